@@ -1,0 +1,107 @@
+"""Parquet tables that jobs can change safely."""
+
+import json
+import uuid
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tableferry.sources.workspace import Folder, escape_glob
+
+FILE_COLUMN = "_file"
+
+
+class StoredTable:
+    """Parquet files below ``data/`` and, below ``versions/``, lists of the files that count.
+
+    A change writes new files first and then publishes the next list, so a job that stops midway
+    leaves the table as it was. Files are never changed or removed. A table takes one writer at a
+    time; file names are all that passes through the application process.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self._data = self.folder.child("data")
+        self._versions = self.folder.child("versions")
+
+    def side_table(self, name: str) -> "StoredTable":
+        """A table that is kept inside this one's folder, such as its rejected rows."""
+        return StoredTable(self.spark, self.folder.child(name).path)
+
+    def create_if_absent(self, schema: StructType | str) -> None:
+        """Make a table without rows, unless there is a table already."""
+        if self._latest()["number"] < 0:
+            parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._publish(0, parsed, [], None)
+
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self._latest()["files"]
+
+    def label(self) -> str | None:
+        """What the last writer noted about its change, to recognise work that is already done."""
+        return self._latest()["label"]
+
+    def read(self, only_files: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some files. Later changes do not affect the result."""
+        version = self._latest()
+        if version["number"] < 0:
+            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
+        schema = StructType.fromJson(version["schema"])
+        files = version["files"] if only_files is None else only_files
+        if not files:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [escape_glob(self._data.child(name).path) for name in files]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def read_with_files(self) -> DataFrame:
+        """The current rows with the name of the file that holds each, in ``FILE_COLUMN``."""
+        rows = self.read()
+        if self.is_empty():
+            return rows.withColumn(FILE_COLUMN, F.lit(None).cast("string"))
+        return rows.withColumn(FILE_COLUMN, F.substring_index("_metadata.file_path", "/", -2))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows, making the table if there is none."""
+        self.swap_files((), rows, label)
+
+    def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make the rows, with their schema, the table's whole content."""
+        self._publish(self._latest()["number"] + 1, rows.schema, self._write(rows), label)
+
+    def swap_files(self, files: Collection[str], rows: DataFrame, label: str | None = None) -> None:
+        """In one step, take the files out of the table and put the rows in."""
+        version = self._latest()
+        if version["number"] >= 0:
+            schema = StructType.fromJson(version["schema"])
+            stored_types = {field.name: field.dataType.simpleString() for field in schema}
+            if dict(rows.dtypes) != stored_types:
+                raise ValueError(f"rows of {rows.dtypes} do not fit a table of {stored_types}")
+            rows = rows.to(schema)
+        kept = sorted(set(version["files"]) - set(files))
+        self._publish(version["number"] + 1, rows.schema, kept + self._write(rows), label)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        batch, observation = uuid.uuid4().hex, Observation()
+        written = self._data.write_table(batch, rows.observe(observation, F.count("*").alias("n")))
+        if not observation.get["n"]:
+            return []
+        return [f"{batch}/{path.rpartition('/')[2]}" for path in written.inputFiles()]
+
+    def _publish(self, number: int, schema: StructType, files: list, label: str | None) -> None:
+        version = {
+            "number": number,
+            "label": label,
+            "schema": schema.toNullable().jsonValue(),
+            "files": files,
+        }
+        self._versions.write_text(f"{number:020d}.json", json.dumps(version))
+
+    def _latest(self) -> dict:
+        names = [name for name in self._versions.names() if name.endswith(".json")]
+        if not names:
+            return {"number": -1, "label": None, "files": []}
+        return json.loads(self._versions.read_text(names[-1]))
