@@ -26,7 +26,7 @@ CONDITIONS = ("length", "tier", "concurrency", "started_at")
 _TIERS_WITH_OWN_EFFECT = 32
 # Sizes, as powers of two, at which the effect of size may bend: small files cost a fixed latency,
 # large ones cost bandwidth.
-_SIZE_KNOTS = (0, 17, 20, 22, 24, 27)
+_SIZE_KNOTS = (17, 20, 22, 24, 27)
 _HOURS_PER_SHIFT = 3
 _LARGEST_SCORE = 30.0
 
@@ -41,7 +41,7 @@ class CopyModel:
 
     def score(self, transfers: DataFrame) -> DataFrame:
         """Add a finite ``score`` to rows that have the ``CONDITIONS``."""
-        features = _features(self.tiers)
+        features = _features(self.tiers, detailed=True)
         terms = [features[name] * weight for name, weight in self.weights.items()]
         total = F.aggregate(
             F.array(*terms).cast("array<double>"), F.lit(self.intercept), lambda a, b: a + b
@@ -102,7 +102,7 @@ def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
     examples = materialize(examples.select(*CONDITIONS, label.cast("decimal(8,4)").alias("label")))
     by_tier = examples.groupBy("tier").count().orderBy(F.desc("count"), "tier")
     tiers = [row.tier for row in by_tier.take(_TIERS_WITH_OWN_EFFECT)]
-    grid, features = _grid(tiers), _features(tiers)
+    grid, features = _grid(tiers), _features(tiers, detailed=family == "gaussian")
     cells = materialize(
         examples.groupBy(*[value.alias(name) for name, value in grid.items()])
         .agg(F.count("*").alias("weight"), F.sum("label").alias("total"))
@@ -125,7 +125,7 @@ def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
         F.col("weight").cast("double"),
     )
     # The penalty is worth a few attempts, so it steadies small samples and fades in large ones.
-    penalty = (20.0 if family == "binomial" else 1.0) / summary.n + 1e-6
+    penalty = (50.0 if family == "binomial" else 1.0) / summary.n + 1e-6
     fitted = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=penalty, tol=1e-3
     ).fit(training)
@@ -152,18 +152,22 @@ def _grid(tiers: list[str | None]) -> dict[str, Column]:
     }
 
 
-def _features(tiers: list[str | None]) -> dict[str, Column]:
-    """The terms of the score, as expressions over the ``_grid``, scaled to about unit range."""
+def _features(tiers: list[str | None], detailed: bool) -> dict[str, Column]:
+    """The terms of the score, as expressions over the ``_grid``, scaled to about unit range.
+
+    A duration tells far more than a yes or no, so only durations support the detailed terms.
+    """
 
     def size_above(knot: int) -> Column:
         return F.greatest(F.col("size_class") - knot, F.lit(0.0)) / 8
 
     load = F.col("load_class") / 8
-    features = {"load": load, "load_squared": load * load, "weekend": F.col("is_weekend")}
-    features |= {f"size_above_{knot}": size_above(knot) for knot in _SIZE_KNOTS}
+    in_tier = {f"tier_{n}": (F.col("tier_number") == n).cast("int") for n in range(len(tiers))}
+    features = {"load": load, "size": size_above(0), "size_above_20": size_above(20), **in_tier}
     features |= {f"shift_{n}": F.col("shift") == n for n in range(24 // _HOURS_PER_SHIFT)}
-    large = F.least(size_above(20), F.lit(1.0))
-    for number in range(len(tiers)):
-        in_tier = (F.col("tier_number") == number).cast("double")
-        features |= {f"tier_{number}": in_tier, f"tier_{number}_large": in_tier * large}
+    if detailed:
+        large = F.least(size_above(20), F.lit(1.0))
+        features |= {"load_squared": load * load, "weekend": F.col("is_weekend")}
+        features |= {f"size_above_{knot}": size_above(knot) for knot in _SIZE_KNOTS}
+        features |= {f"{name}_large": flag * large for name, flag in in_tier.items()}
     return {name: value.cast("double") for name, value in features.items()}

@@ -14,10 +14,14 @@ logger = logging.getLogger("tableferry")
 
 
 class PairsFailed(RuntimeError):
-    """Some pairs were not copied or did not pass. The full report lies in ``folder``."""
+    """Some pairs were not copied or did not pass.
 
-    def __init__(self, message: str, folder: Folder):
+    ``failures`` holds their rows of the report, all of which lies in ``folder``.
+    """
+
+    def __init__(self, message: str, failures: DataFrame, folder: Folder):
         super().__init__(f"{message}; see {folder.path}")
+        self.failures = failures
         self.folder = folder
 
 
@@ -27,4 +31,4 @@ def conclude(failures: DataFrame, problem: str, folder: Folder, on_failure: OnFa
         return
     count, first = failures.agg(F.count_distinct("pair_id"), F.min("pair_id")).first()
     if count:
-        raise PairsFailed(f"{count} pair(s) {problem}, the first being {first}", folder)
+        raise PairsFailed(f"{count} pair(s) {problem}, the first being {first}", failures, folder)

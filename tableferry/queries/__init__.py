@@ -5,9 +5,39 @@ Every public function of the modules here takes ``(spark, data_dir)`` and return
 that change storage are rehearsed on a copy in the scratch folder.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
 
-def duckdb_statement(name: str) -> str:
-    """A second, independent statement of a query in DuckDB's SQL, over views of the inventory."""
-    return resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+from tableferry.queries import (
+    files,
+    folders,
+    histories,
+    loads,
+    rows,
+    runs,
+    specs,
+    streams,
+    validation,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """All queries by name."""
+    modules = (folders, validation, specs, histories, rows, files, loads, runs, streams)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def duckdb_statement(name: str) -> str | None:
+    """A second statement of the query in DuckDB's SQL, to test it by; None if SQL cannot say it."""
+    file = resources.files(__name__).joinpath("sql", f"{name}.sql")
+    return file.read_text(encoding="utf-8") if file.is_file() else None

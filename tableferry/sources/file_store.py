@@ -6,6 +6,7 @@ import errno
 import os
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -55,19 +56,18 @@ class FileStore:
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in a folder; nothing if there is no such folder."""
-        try:
+        with _unless_absent():
             file_system, path = self._resolve(folder)
             found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        except OSError as error:
-            if error.errno in _NOTHING_THERE:
-                return []
-            raise
-        return [entry for info in found if (entry := _entry(info))]
+            return [entry for info in found if (entry := _entry(info))]
+        return []
 
     def stat(self, location: str) -> Entry | None:
         """What lies at the location, if anything."""
-        file_system, path = self._resolve(location)
-        return _entry(file_system.get_file_info(path))
+        with _unless_absent():
+            file_system, path = self._resolve(location)
+            return _entry(file_system.get_file_info(path))
+        return None
 
     def open(self, location: str) -> pa.NativeFile:
         """Open a file for reading at any offset."""
@@ -124,6 +124,16 @@ class FileStore:
         return file_system, f"{base}/{path}".rstrip("/")
 
 
+@contextmanager
+def _unless_absent() -> Iterator[None]:
+    """Leave the block quietly if an error only says that nothing can lie at the path."""
+    try:
+        yield
+    except OSError as error:
+        if error.errno not in _NOTHING_THERE:
+            raise
+
+
 def _is_local(address: str) -> bool:
     return address.startswith("file:") or "://" not in address
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.sources.workspace import escape_glob
 
@@ -51,6 +52,19 @@ SCHEMAS = {
 }
 
 
+def read_specs(spark: SparkSession, path: str) -> DataFrame:
+    """Specs from Parquet or, if the path ends in .json or .jsonl, from JSON lines.
+
+    Optional columns may be left out. A list without a unique ``pair_id`` on every spec is rejected.
+    """
+    file_format = "json" if path.endswith((".json", ".jsonl")) else "parquet"
+    specs = spark.read.load(escape_glob(path), file_format, SPEC_SCHEMA, mode="FAILFAST")
+    n_specs, n_ids = specs.agg(F.count("*"), F.count_distinct("pair_id")).first()
+    if n_specs != n_ids:
+        raise ValueError(f"every spec in {path} needs a pair_id of its own")
+    return specs
+
+
 @dataclass(frozen=True)
 class Inventory:
     """Reads ``NAME.parquet``, a file or a folder of files, with the table's declared schema."""
