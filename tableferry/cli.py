@@ -3,26 +3,31 @@
 import argparse
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import fields
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.operators.counts import GROUPINGS
 from tableferry.operators.specs import Accounts
-from tableferry.plans.folder_validation import validate_folders
+from tableferry.plans import scan_validation, stocktaking
+from tableferry.plans.folder_validation import CheckOptions, validate_folders
 from tableferry.plans.migration import migrate
 from tableferry.plans.outcome import PairsFailed
-from tableferry.plans.transfer import DEFAULT_CONCURRENCY, transfer, write_manifest
+from tableferry.plans.transfer import CopyOptions, preview_transfer, transfer
 from tableferry.queries import catalog
 from tableferry.session import build_session
 from tableferry.sources.file_store import FileStore
-from tableferry.sources.inventory import read_specs
+from tableferry.sources.inventory import Inventory, read_specs
+
+Options = TypeVar("Options")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a pair was refused, failed or did not pass."""
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "queries":
+    args = _parser().parse_args(argv)
+    if args.command == "queries":
         for name, query in catalog().items():
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
         return 0
@@ -30,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        _run(spark, arguments).show(truncate=False)
+        args.run(spark, args).show(truncate=False)
     except PairsFailed as failure:
         failure.failures.show(truncate=False)
         print(failure, file=sys.stderr)
@@ -38,60 +43,124 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.command == "query":
-        result = catalog()[arguments.name](spark, arguments.data_dir)
-        if not arguments.output:
-            return result
-        result.write.parquet(arguments.output)
-        return spark.read.parquet(arguments.output)
-
-    options = vars(arguments)
-    command = options.pop("command")
-    inputs = read_specs(spark, options.pop("specs")), FileStore(options.pop("store"))
-    options["accounts"] = Accounts(options.pop("src_account"), options.pop("dst_account"))
-    if command == "transfer":
-        return transfer(*inputs, **options).summary
-    if command == "validate":
-        return validate_folders(*inputs, **options).verdicts
-    if command == "migrate":
-        return migrate(*inputs, **options).verdicts
-    return write_manifest(*inputs, **options)
-
-
-def _parser() -> argparse.ArgumentParser:
-    pairs = argparse.ArgumentParser(add_help=False)
-    pairs.add_argument("--specs", required=True, help="the specs, as Parquet or as JSON lines")
-    pairs.add_argument("--store", required=True, help="folder or address template of the accounts")
-    pairs.add_argument("--src-account", default=Accounts.source, help="for specs that name none")
-    pairs.add_argument("--dst-account", default=Accounts.destination, help="likewise")
-
-    copying = argparse.ArgumentParser(add_help=False)
-    copying.add_argument("--state-dir", required=True, help="keeps plans and reports between runs")
-    copying.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY)
-    copying.add_argument("--log-level", default="ERROR", choices=("INFO", "WARNING", "ERROR"))
-
-    checking = argparse.ArgumentParser(add_help=False)
-    checking.add_argument("--table-format", default="parquet")
-    checking.add_argument(
-        "--groupings", nargs="+", default=GROUPINGS, help="what a spec's group_column may name"
-    )
-    checking.add_argument(
-        "--quick", dest="decode_all", action="store_false", help="read only the grouping column"
+def _transfer(spark: SparkSession, args: Namespace) -> DataFrame:
+    inputs = *_specs_and_store(spark, args), _options(CopyOptions, args)
+    if args.dry_run:
+        return preview_transfer(*inputs, accounts=_accounts(args), output_dir=args.state_dir)
+    return transfer(*inputs, accounts=_accounts(args), state_dir=args.state_dir).summary
+
+
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    inputs = *_specs_and_store(spark, args), _options(CheckOptions, args)
+    return validate_folders(*inputs, accounts=_accounts(args), output_dir=args.output_dir).verdicts
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    options = _options(CopyOptions, args), _options(CheckOptions, args)
+    inputs = *_specs_and_store(spark, args), *options
+    return migrate(*inputs, accounts=_accounts(args), state_dir=args.state_dir).verdicts
+
+
+def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
+    inputs = _specs_and_store(spark, args)
+    return stocktaking.write_manifest(*inputs, accounts=_accounts(args), output_dir=args.output_dir)
+
+
+def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
+    inventory = stocktaking.take_inventory(
+        *_specs_and_store(spark, args), accounts=_accounts(args), output_dir=args.output_dir
     )
+    return spark.createDataFrame([(inventory.data_dir,)], "data_dir string")
+
+
+def _validate_scans(spark: SparkSession, args: Namespace) -> DataFrame:
+    inventory = Inventory(spark, args.data_dir)
+    scans = inventory.table("transfer_specs"), inventory.sides("rows"), inventory.sides("history")
+    job = scan_validation.validate_scans
+    if args.legacy_rules:
+        job = scan_validation.validate_waves_by_legacy_rules
+    on_failure = "report" if args.report_only else "raise"
+    return job(*scans, output_dir=args.output_dir, on_failure=on_failure).verdicts
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    result = catalog()[args.name](spark, args.data_dir)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
 
-    reporting = argparse.ArgumentParser(add_help=False)
+def _specs_and_store(spark: SparkSession, args: Namespace) -> tuple[DataFrame, FileStore]:
+    return read_specs(spark, args.specs), FileStore(args.store)
+
+
+def _accounts(args: Namespace) -> Accounts:
+    return Accounts(args.src_account, args.dst_account)
+
+
+def _options(kind: type[Options], args: Namespace) -> Options:
+    return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tableferry")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: object, summary: str, *parents: ArgumentParser) -> ArgumentParser:
+        style = argparse.ArgumentDefaultsHelpFormatter
+        added = commands.add_parser(name, parents=parents, help=summary, formatter_class=style)
+        added.set_defaults(run=run)
+        return added
+
+    pairs, copying, checking = _pair_arguments(), _copy_arguments(), _check_arguments()
+    reporting = ArgumentParser(add_help=False)
     reporting.add_argument("--output-dir", required=True, help="gets a new folder for each run")
+    reading = ArgumentParser(add_help=False)
+    reading.add_argument("--data-dir", required=True, help="the inventory's folder")
 
-    parser = argparse.ArgumentParser(prog="tableferry")
-    command = parser.add_subparsers(dest="command", required=True).add_parser
-    command("transfer", parents=[pairs, copying], help="copy what is absent or older")
-    command("validate", parents=[pairs, checking, reporting], help="check the copies")
-    command("migrate", parents=[pairs, copying, checking], help="copy, then check")
-    command("manifest", parents=[pairs, reporting], help="list the files of both sides")
-    command("queries", help="list the ready-made queries")
-    query = command("query", help="run a ready-made query on an inventory")
+    copy = command("transfer", _transfer, "copy what is absent or older", pairs, copying)
+    copy.add_argument("--dry-run", action="store_true", help="only say what would be copied")
+    command("validate", _validate, "check the copies", pairs, checking, reporting)
+    command("migrate", _migrate, "copy, then check", pairs, copying, checking)
+    command("manifest", _manifest, "list the files of both sides", pairs, reporting)
+    command("inventory", _inventory, "write the tables that queries read", pairs, reporting)
+    scans = command("validate-scans", _validate_scans, "check an inventory", reading, reporting)
+    scans.add_argument("--legacy-rules", action="store_true", help="judge as a sequential check")
+    scans.add_argument("--report-only", action="store_true", help="exit with 0 whatever is found")
+    command("queries", None, "list the ready-made queries")
+    query = command("query", _query, "run a ready-made query on an inventory", reading)
     query.add_argument("name", choices=catalog(), metavar="NAME")
-    query.add_argument("--data-dir", required=True, help="the inventory's folder")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
     return parser
+
+
+def _pair_arguments() -> ArgumentParser:
+    group = ArgumentParser(add_help=False)
+    group.add_argument("--specs", required=True, help="the specs, as Parquet or as JSON lines")
+    group.add_argument("--store", required=True, help="folder or address template of the accounts")
+    group.add_argument("--src-account", default=Accounts.source, help="for specs that name none")
+    group.add_argument("--dst-account", default=Accounts.destination, help="likewise")
+    return group
+
+
+def _copy_arguments() -> ArgumentParser:
+    group = ArgumentParser(add_help=False)
+    group.add_argument("--state-dir", required=True, help="keeps plans and reports between runs")
+    group.add_argument("--concurrency", type=int, help="most transfers in flight")
+    group.add_argument("--log-level", choices=("INFO", "WARNING", "ERROR"), help="of the job's log")
+    group.add_argument("--max-tries", type=int, help="per file, for errors that may pass")
+    group.add_argument("--compare-lengths", action="store_true", help="recopy cut-off files")
+    group.set_defaults(**vars(CopyOptions()))
+    return group
+
+
+def _check_arguments() -> ArgumentParser:
+    group = ArgumentParser(add_help=False)
+    group.add_argument("--table-format", help="parquet, orc or any that Spark has a reader for")
+    group.add_argument("--groupings", nargs="+", help="what a spec's group_column may name")
+    group.add_argument(
+        "--quick", dest="decode_all", action="store_false", help="read only the grouping column"
+    )
+    group.set_defaults(**vars(CheckOptions()))
+    return group

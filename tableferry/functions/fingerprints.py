@@ -1,7 +1,8 @@
 """Fingerprints of rows and of bags of rows.
 
-They let a comparison shuffle 16 bytes per row, or one digest per group, in place of the rows.
-They detect accidental damage and are no defence against deliberately crafted collisions.
+They let a comparison shuffle 8 bytes per row, or one digest per group, in place of the rows. Only
+fingerprints of the same key are ever compared, so a difference goes unnoticed with a chance of
+about 2^-63 however large the table is. They are no defence against crafted collisions.
 """
 
 from collections.abc import Sequence
@@ -9,23 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HASH_COLUMNS = ("hash_high", "hash_low")
+ROW_HASH = "row_hash"
 
+# A hash is summed in pieces this wide, so that a bigint holds the sum of four trillion of them.
+_PIECE_BITS = 21
 
-def row_hashes(columns: Sequence[str]) -> list[Column]:
-    """Two differently seeded 64-bit hashes of the columns, named as in ``HASH_COLUMNS``.
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns, named ``ROW_HASH``.
 
     ``xxhash64`` skips nulls, so each value is preceded by a flag that says whether it is null.
     """
-    cells = [part for name in columns for part in (F.isnull(name), F.col(name))]
-    return [F.xxhash64(F.lit(name), *cells).alias(name) for name in HASH_COLUMNS]
+    cells = [part for name in columns for part in (F.isnull(name), name)]
+    return F.xxhash64(*cells).alias(ROW_HASH)
 
 
 def bag_digest(included: Column) -> Column:
-    """Aggregate the ``row_hashes`` of the included rows to 32 hex digits; null without rows.
+    """Aggregate the ``row_hash`` of the included rows to 32 hex digits; null without rows.
 
     The hashes are summed, so row order does not matter and repeated rows do not cancel.
     """
-    sums = [F.sum(F.when(included, F.col(name)).cast("decimal(20,0)")) for name in HASH_COLUMNS]
+    hashes, mask = F.when(included, F.col(ROW_HASH)), (1 << _PIECE_BITS) - 1
+    sums = [F.sum(F.shiftright(hashes, n * _PIECE_BITS).bitwiseAND(mask)) for n in range(3)]
     rows = F.count_if(included)
     return F.when(rows > 0, F.md5(F.concat_ws(":", rows, *sums)))

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType
 from tableferry.functions.paths import join_path, parent_folder
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.manifests import FILE_KEY
-from tableferry.operators.sides import SIDES, join_sides
+from tableferry.operators.sides import SIDES, join_sides, split_sides
 from tableferry.operators.specs import Accounts, complete_specs, files_below, roots_by_side
 from tableferry.sources.workspace import materialize
 
@@ -23,11 +23,8 @@ def verify_contents(routes: DataFrame, archive: DataFrame) -> DataFrame:
     digests = archive.select(
         "location", F.md5("content").alias("md5"), F.sha2("content", 256).alias("sha")
     )
-    covered = materialize(
-        files_below(digests, Lookup(roots_by_side(routes), "root")).drop("root")
-    )
-    sides = [covered.where(F.col("side") == side).drop("side") for side in SIDES]
-    copies = join_sides(*sides, FILE_KEY, "inner").withColumn(
+    covered = materialize(files_below(digests, Lookup(roots_by_side(routes), "root")).drop("root"))
+    copies = join_sides(*split_sides(covered), FILE_KEY, "inner").withColumn(
         "identical", F.col("source_sha") == F.col("destination_sha")
     )
 

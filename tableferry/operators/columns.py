@@ -1,14 +1,16 @@
 """Checks that look at one column at a time."""
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructField, TimestampNTZType, TimestampType
 
 from tableferry.functions.aggregates import max_if, min_if, sum_if
 from tableferry.functions.times import floor_to_second, format_micros
-from tableferry.operators.records import RECORD_KEY, keyed, value_columns
-from tableferry.operators.sides import SIDES, on_side, side_counts, stack_sides
+from tableferry.operators.records import RECORD_KEY, changed_records, value_columns
+from tableferry.operators.sides import SIDES, side_counts, stack_sides
 
 _FIGURES = ("nulls", "distinct", "min", "max")
 
@@ -20,17 +22,11 @@ def mismatch_causes(source: DataFrame, destination: DataFrame) -> DataFrame:
     of null_at_source, null_at_destination, spaces, unicode_form, case, precision and other.
     """
     names = value_columns(source)
-    changed = (
-        stack_sides(keyed(source), keyed(destination))
-        .groupBy(*RECORD_KEY)
-        .agg(*side_counts(), *[max_if(on_side(s), F.struct(*names)).alias(s) for s in SIDES])
-        .where((F.col("source_count") == 1) & (F.col("destination_count") == 1))
-        .where(F.col("source") != F.col("destination"))
-    )
     cells = F.array_compact(F.array(*[_differing_cell(source.schema[name]) for name in names]))
     text_cause = F.pandas_udf(_text_cause, StringType())("source_text", "destination_text")
     return (
-        changed.select(*RECORD_KEY, F.inline(cells))
+        changed_records(source, destination)
+        .select(*RECORD_KEY, F.inline(cells))
         .withColumn("cause", F.coalesce("cause", text_cause, F.lit("other")))
         .groupBy("pair_id", "column_name", "cause")
         .agg(F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id"))
@@ -39,12 +35,12 @@ def mismatch_causes(source: DataFrame, destination: DataFrame) -> DataFrame:
 
 def _differing_cell(field: StructField) -> Column:
     """Null if the cell is equal; else its cause, or the two texts that ``_text_cause`` needs."""
-    before, after = F.col("source")[field.name], F.col("destination")[field.name]
+    before, after = (F.col(f"{side}_{field.name}") for side in SIDES)
     is_text = isinstance(field.dataType, StringType)
     cause = F.when(before.isNull(), "null_at_source").when(after.isNull(), "null_at_destination")
     if is_text:
         cause = cause.when(F.trim(before) == F.trim(after), "spaces")
-    if _is_time(field):
+    if _is_time(field.dataType):
         cause = cause.when(floor_to_second(before) == floor_to_second(after), "precision")
     undecided = F.lit(is_text) & cause.isNull()
     cell = F.struct(
@@ -68,45 +64,41 @@ def _text_cause(before: pd.Series, after: pd.Series) -> pd.Series:
 def compare_profiles(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Each column's nulls, exact distinct values, least and greatest value on both sides.
 
-    One scan counts every value of every column through grouping sets; values keep their own type
-    and order until they are shown as text at the end.
+    Columns of one type are profiled together. Values thus keep their own order, and each scan
+    reads and shuffles only its own narrow columns.
     """
-    fields = [field for field in source.schema if field.name != "pair_id"]
-    names = [field.name for field in fields]
-    column_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])
-    is_null = F.coalesce(*[F.when(F.isnotnull(name), False) for name in names], F.lit(True))
-    values = (
-        stack_sides(source, destination)
-        .groupingSets([["pair_id", name] for name in names], "pair_id", *names)
-        .agg(column_name.alias("column_name"), *side_counts())
-        .withColumn("_value", F.when(~is_null, F.struct(*names)))
-    )
-
-    def shown(value: Column) -> Column:
-        return F.coalesce(*[_as_text(value[field.name], field) for field in fields])
-
-    def figure(side: str, name: str) -> Column:
-        count, value = F.col(f"{side}_count"), F.col("_value")
-        return {
-            "nulls": lambda: sum_if(value.isNull(), count),
-            "distinct": lambda: F.count_if((count > 0) & value.isNotNull()),
-            "min": lambda: shown(min_if(count > 0, value)),
-            "max": lambda: shown(max_if(count > 0, value)),
-        }[name]().alias(f"{side}_{name}")
-
-    source_profile, destination_profile = (
-        F.struct(*[F.col(f"{side}_{name}").alias(name) for name in _FIGURES]) for side in SIDES
-    )
+    names_by_type: dict[DataType, list[str]] = {}
+    for field in source.drop("pair_id").schema:
+        names_by_type.setdefault(field.dataType, []).append(field.name)
+    rows = stack_sides(source, destination)
+    profiles = [_profile(rows, names, kind) for kind, names in names_by_type.items()]
+    agree = [F.equal_null(f"source_{name}", f"destination_{name}") for name in _FIGURES]
+    return reduce(DataFrame.union, profiles).withColumn("is_match", reduce(Column.__and__, agree))
+
+
+def _profile(rows: DataFrame, names: list[str], kind: DataType) -> DataFrame:
+    value, figures = F.col("value"), {}
+    for side in SIDES:
+        count = F.col(f"{side}_count")
+        present = count > 0
+        figures[side] = {
+            "nulls": sum_if(value.isNull(), count),
+            "distinct": F.count(F.when(present, value)),
+            "min": _as_text(min_if(present, value), kind),
+            "max": _as_text(max_if(present, value), kind),
+        }
     return (
-        values.groupBy("pair_id", "column_name")
-        .agg(*[figure(side, name) for name in _FIGURES for side in SIDES])
-        .withColumn("is_match", source_profile.eqNullSafe(destination_profile))
+        rows.unpivot(["pair_id", "is_source"], names, "column_name", "value")
+        .groupBy("pair_id", "column_name", "value")
+        .agg(*side_counts())
+        .groupBy("pair_id", "column_name")
+        .agg(*[figures[side][name].alias(f"{side}_{name}") for name in _FIGURES for side in SIDES])
     )
 
 
-def _is_time(field: StructField) -> bool:
-    return isinstance(field.dataType, (TimestampNTZType, TimestampType))
+def _is_time(kind: DataType) -> bool:
+    return isinstance(kind, (TimestampNTZType, TimestampType))
 
 
-def _as_text(value: Column, field: StructField) -> Column:
-    return format_micros(value) if _is_time(field) else value.cast("string")
+def _as_text(value: Column, kind: DataType) -> Column:
+    return format_micros(value) if _is_time(kind) else value.cast("string")

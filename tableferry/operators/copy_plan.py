@@ -1,239 +1,104 @@
 """Works out from one listing what a list of copies would do if they ran one after another.
 
-Specs may overlap: several may write to one place, and one may copy onward what another has just
-written. Instead of running them in turn, the outcome is worked out per file. Each spec *offers* a
-file to a destination, and the offer is *due* if it is newer than what lies there by then. A file
-copied in this run is newer than all listed files and than the copies of all earlier specs.
-
-Every due offer is traced back to its ``origin``, the listed file whose bytes it carries, so the
-copies need not wait for each other's output.
+Most routes have their folders to themselves, and a join of their two listings decides each file.
+The few that overlap go through ``relays``.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.aggregates import max_if, min_if
 from tableferry.functions.paths import join_path
-from tableferry.operators.graphs import longest_paths
+from tableferry.operators import relays
 from tableferry.operators.lookup import Lookup
-from tableferry.operators.manifests import is_due
-from tableferry.operators.spec_overlaps import with_zones
+from tableferry.operators.manifests import FILE_KEY, is_due
+from tableferry.operators.sides import join_sides, split_sides, stack
+from tableferry.operators.spec_overlaps import mark_overlaps
 from tableferry.operators.specs import files_below, roots_by_side
-from tableferry.sources.workspace import materialize, materialize_and_measure
-
-_OFFER = ("relayed_by", "source_mtime", "origin", "length", "source", "destination_root")
 
 
-def plan_copies(routes: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per route and file that lies below its source root when its turn comes.
+@dataclass(frozen=True)
+class CopyPlan:
+    """What each route finds and does when its turn comes.
 
-    ``files`` is a listing of all roots of the routes. The result has:
+    ``files`` has one row per route and source file:
 
-    - ``pair_id``, ``destination_root``, ``destination``, ``origin`` and ``length``;
+    - ``pair_id``, ``destination_root``, ``destination`` and ``length``;
+    - ``origin``: the listed file that holds the bytes, which an earlier pair may have relayed;
     - ``destination_mtime``: the listed time of the destination, null if it was absent;
     - ``due``: whether the pair copies the file;
     - ``written_before``: whether an earlier pair writes the destination;
     - ``last_writer``: the last pair that writes the destination, whose copy is the one to make;
     - ``stage``: copies of lower stages must land first, to give files the right order of times;
     - ``origin_replaced``: whether the run also writes over the origin, which must be saved first.
-    """
-    zoned = materialize(with_zones(routes))
-    relay_zones = Lookup(
-        zoned.where(F.isnotnull("source_zone"))
-        .select(F.explode(F.array("source_zone", "destination_zone")).alias("destination_zone"))
-        .distinct()
-        .withColumn("in_relay", F.lit(True)),
-        "destination_zone",
-    )
-    flagged = relay_zones.join(zoned, "left").fillna(False, ["in_relay"])
-    roots = Lookup(
-        roots_by_side(flagged, "destination_root", "in_relay")
-        # What lies at a destination is needed once, however many pairs share it.
-        .withColumn("pair_id", F.when(F.col("side") == "source", F.col("pair_id")))
-        .distinct(),
-        "root",
-    )
-    listed = roots.join(files)
 
-    plan = _decide(_listed_facts(listed.where(~F.col("in_relay")))).withColumns(
-        {"stage": F.lit(0).cast("bigint"), "origin_replaced": F.lit(False)}
-    )
-    if not relay_zones.is_empty():
-        relayed = _follow_relays(_listed_facts(listed.where("in_relay")), roots)
-        plan = plan.unionByName(_with_stages(relayed))
-    return plan.select(
-        "pair_id",
-        "destination_root",
-        "destination",
-        "origin",
-        "length",
-        "destination_mtime",
-        "due",
-        "written_before",
-        "last_writer",
-        "stage",
-        "origin_replaced",
-    )
+    ``present`` has ``pair_id, n_present``: the number of files below its destination root.
+    """
 
+    files: DataFrame
+    present: DataFrame
 
-def files_at_destination(routes: DataFrame, files: DataFrame, plan: DataFrame) -> DataFrame:
-    """How many files lie below each route's destination root when its turn comes: ``n_present``.
 
-    Files are counted per root and not per pair, as many pairs may share one large destination.
-    """
-    turns = routes.select(F.col("destination_root").alias("root"), "pair_id")
-    created = plan.where(F.col("due") & ~F.col("written_before") & F.isnull("destination_mtime"))
-    arrivals = files_below(
-        created.select(F.col("destination").alias("location"), "pair_id"),
-        Lookup(turns.select("root").distinct(), "root"),
-    )
-    # Listed files have no pair, which sorts before every turn. A root has one row per spec at most.
-    earlier = Window.partitionBy("root").orderBy("pair_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _stack(
-            files.select("root", F.lit(1).alias("n_files")),
-            arrivals.select("root", "pair_id", F.lit(1).alias("n_files")),
-            turns.withColumn("is_turn", F.lit(True)),
-        )
-        .groupBy("root", "pair_id")
-        .agg(F.sum("n_files").alias("n_files"), F.max("is_turn").alias("is_turn"))
-        .withColumn("n_present", F.zeroifnull(F.sum("n_files").over(earlier)))
-        .where("is_turn")
-        .select("pair_id", "n_present")
-    )
+def plan_copies(routes: DataFrame, files: DataFrame, compare_lengths: bool = False) -> CopyPlan:
+    """Plan the routes, given ``files``, a listing of all their roots. The rule is ``is_due``."""
+    roots = Lookup(_roots_of(mark_overlaps(routes)), "root", reused=True)
+    listed, due = roots.join(files), is_due(compare_lengths)
+    plan = _plan_separately(listed.where("NOT overlaps"), due)
+    arrivals = [files.select("root")]
 
+    tangled = Lookup(roots.table.where("overlaps"), "root")
+    if not tangled.is_empty():
+        turns = relays.decide_in_turn(listed.where("overlaps"), tangled, due)
+        plan = plan.union(relays.with_stages(turns, tangled).select(*plan.columns))
+        arrivals.append(_new_files(turns, tangled))
+    return CopyPlan(plan, _count_present(routes, stack(*arrivals)))
 
-def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
 
-
-def _offers(found: DataFrame) -> DataFrame:
-    """Offers made from files that are joined to the routes of their roots."""
+def _roots_of(routes: DataFrame) -> DataFrame:
+    """``roots_by_side``, but a shared destination comes only once, without a pair."""
+    shared = F.col("overlaps") & (F.col("side") == "destination")
     return (
-        found.where(F.col("side") == "source")
-        .withColumn("source", F.col("location"))
-        .select(
-            join_path("destination_root", "rel_path").alias("destination"),
-            "pair_id",
-            F.struct(*_OFFER).alias("offer"),
-        )
+        roots_by_side(routes, "destination_root", "overlaps")
+        .withColumn("pair_id", F.when(~shared, F.col("pair_id")))
+        .distinct()
     )
 
 
-def _listed_facts(listed: DataFrame) -> DataFrame:
-    """What the listing says about each destination: the offers to it and the file already there."""
-    unrelayed = {
-        "relayed_by": F.lit(None).cast("bigint"),
-        "source_mtime": F.col("mtime"),
-        "origin": F.col("location"),
-    }
-    present = listed.where(F.col("side") == "destination").select(
-        F.col("location").alias("destination"),
-        F.col("mtime").alias("destination_mtime"),
-        F.lit(None).cast("string").alias("assumed_origin"),
+def _plan_separately(listed: DataFrame, due: Column) -> DataFrame:
+    return join_sides(*split_sides(listed), FILE_KEY, "left").select(
+        "pair_id",
+        F.col("source_destination_root").alias("destination_root"),
+        join_path("source_destination_root", "rel_path").alias("destination"),
+        F.col("source_location").alias("origin"),
+        F.col("source_length").alias("length"),
+        "destination_mtime",
+        due.alias("due"),
+        F.lit(False).alias("written_before"),
+        F.when(due, F.col("pair_id")).alias("last_writer"),
+        F.lit(0).cast("bigint").alias("stage"),
+        F.lit(False).alias("origin_replaced"),
     )
-    return _stack(_offers(listed.withColumns(unrelayed)), present)
-
 
-def _decide(facts: DataFrame) -> DataFrame:
-    """Judge the offers to each destination in pair order, given the writes assumed so far.
-
-    A destination has one row per spec at most, however many files there are.
-    """
-    same_file = Window.partitionBy("destination").orderBy("pair_id")
-    earlier = same_file.rowsBetween(Window.unboundedPreceding, -1)
-    all_turns = same_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pair, due = F.col("pair_id"), F.col("due")
-
-    beats_listed = F.isnotnull("origin") & (F.isnotnull("relayed_by") | is_due())
-    latest_write = F.greatest(
-        min_if(beats_listed, pair).over(earlier),
-        max_if(F.isnotnull("assumed_origin"), pair).over(earlier),
-    )
-    beats_written = F.coalesce(F.col("relayed_by") > F.col("latest_write"), F.lit(False))
-    written_before = F.isnotnull("latest_write")
-    return (
-        facts.repartition("destination")
-        .groupBy("destination", "pair_id")
-        # A relayed offer sorts above the listed file that it has replaced in the source.
-        .agg(*[F.max(name).alias(name) for name in ("offer", "destination_mtime", "assumed_origin")])
-        .select(
-            "destination",
-            "pair_id",
-            "offer.*",
-            "assumed_origin",
-            F.max("destination_mtime").over(all_turns).alias("destination_mtime"),
-        )
-        .where(F.isnotnull("origin"))
-        .withColumn("latest_write", latest_write)
-        .withColumn("written_before", written_before)
-        .withColumn("due", F.when(written_before, beats_written).otherwise(beats_listed))
-        .withColumns(
-            {
-                "next_writer": F.lead(F.when(due, pair)).over(
-                    Window.partitionBy("destination", "due").orderBy("pair_id")
-                ),
-                "last_writer": max_if(due, pair).over(all_turns),
-            }
-        )
-    )
 
+def _new_files(turns: DataFrame, roots: Lookup) -> DataFrame:
+    """The pair that creates a file, once for every destination ``root`` above that file."""
+    created = turns.where("due AND NOT written_before AND destination_mtime IS NULL")
+    below = files_below(created.selectExpr("destination AS location", "pair_id AS creator"), roots)
+    return below.where("side = 'destination'").selectExpr("root", "creator AS pair_id")
 
-def _follow_relays(listed_facts: DataFrame, roots: Lookup) -> DataFrame:
-    """Decide again with the previous pass's writes as sources, until the writes stay the same.
 
-    A decision depends only on earlier pairs, so each pass settles at least one more hop of every
-    chain. The number of passes follows the longest chain and not the number of specs.
-    """
-    listed_facts = materialize(listed_facts)
-    revised = ~F.when(F.col("due"), F.col("origin")).eqNullSafe(F.col("assumed_origin"))
-    facts = listed_facts
-    while True:
-        plan, progress = materialize_and_measure(_decide(facts), revised=F.count_if(revised))
-        if not progress["revised"]:
-            return plan
-        writes = plan.where("due")
-        sources = writes.select(
-            F.col("destination").alias("location"),
-            F.col("pair_id").alias("relayed_by"),
-            F.lit(None).cast("timestamp_ntz").alias("source_mtime"),
-            "origin",
-            "length",
-            "next_writer",
-        )
-        reader = F.col("pair_id")
-        still_there = F.isnull("next_writer") | (reader <= F.col("next_writer"))
-        read = files_below(sources, roots).where((F.col("relayed_by") < reader) & still_there)
-        assumed = writes.select("destination", "pair_id", F.col("origin").alias("assumed_origin"))
-        facts = _stack(listed_facts, _offers(read), assumed)
-
-
-def _with_stages(plan: DataFrame) -> DataFrame:
-    """Order the pairs so that a later run finds the times that a run in turn would have left.
-
-    Where both ends of an offer are written, the end with the earlier last writer must land first.
-    """
-    written = plan.where(F.col("pair_id") == F.col("last_writer")).select(
-        F.col("destination").alias("source"), F.col("pair_id").alias("source_writer")
-    )
-    writers = ("source_writer", "last_writer")
-    order = (
-        plan.join(written, "source")
-        .where(F.col("source_writer") != F.col("last_writer"))
-        .select(
-            F.greatest(*writers).alias("node"),
-            F.least(*writers).alias("parent"),
-            F.lit(1).alias("weight"),
-        )
-        .distinct()
-    )
-    stages = longest_paths(materialize(order)).toDF("pair_id", "stage")
-    replaced = written.select(F.col("source").alias("origin"), F.lit(True).alias("origin_replaced"))
+def _count_present(routes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Files are counted per root and not per pair, as many pairs may share one large folder."""
+    turns = routes.selectExpr("destination_root AS root", "pair_id", "true AS is_turn")
+    # Listed files have no pair, which sorts before every turn. A root has one row per spec at most.
+    in_order = Window.partitionBy("root").orderBy("pair_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        Lookup(stages, "pair_id")
-        .join(plan, "left")
-        .join(replaced, "origin", "left")
-        .fillna({"stage": 0, "origin_replaced": False})
+        stack(turns, arrivals)
+        .groupBy("root", "pair_id")
+        .agg(F.count_if(F.isnull("is_turn")).alias("n_files"), F.max("is_turn").alias("is_turn"))
+        .withColumn("n_present", F.zeroifnull(F.sum("n_files").over(earlier)))
+        .where("is_turn")
+        .select("pair_id", "n_present")
     )

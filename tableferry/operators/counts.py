@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.aggregates import max_if, sum_if
+from tableferry.functions.aggregates import sum_if
 from tableferry.operators.lookup import Lookup
+from tableferry.operators.records import changed_records
 from tableferry.operators.sides import (
     SIDES,
     count_sides,
     counts_differ,
-    on_side,
     side_counts,
     side_sums,
     stack_sides,
@@ -28,30 +28,37 @@ def grouping_of(groupings: Sequence[str] = GROUPINGS) -> Column:
 
 
 class PairGroups:
-    """Gives rows the ``group_key`` that their pair's spec asks for, as text.
+    """Puts rows into the groups that their pair's spec asks for.
 
     ``groupings`` are the column names or SQL expressions that specs may choose from. All pairs are
-    grouped in one pass over the rows, whichever each of them chose.
+    grouped in one pass over the rows, whichever each of them chose. The ``key`` of a group has one
+    column per grouping, null unless chosen, so values keep their type until they are shown.
     """
 
     def __init__(self, specs: DataFrame, groupings: Sequence[str] = GROUPINGS):
-        self._groupings = groupings
+        self._values = {f"group_value_{n}": grouping for n, grouping in enumerate(groupings)}
         self._choices = Lookup(
             specs.select("pair_id", grouping_of(groupings).alias("grouping")), "pair_id"
         )
+        self.key = ["pair_id", *self._values]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``grouping`` and ``group_key``; both are null without a usable spec."""
-        keys = [
-            F.when(F.col("grouping") == grouping, F.expr(grouping).cast("string"))
-            for grouping in self._groupings
-        ]
-        return self._choices.join(rows, "left").withColumn("group_key", F.coalesce(*keys))
+        """Add ``grouping`` and the columns of the ``key``; they are null without a usable spec."""
+        chosen = F.col("grouping")
+        values = {name: F.when(chosen == sql, F.expr(sql)) for name, sql in self._values.items()}
+        return self._choices.join(rows, "left").withColumns(values)
+
+    def shown(self, prefix: str = "") -> Column:
+        """The group's value as text, from key columns whose names may have a prefix."""
+        return F.coalesce(*[F.col(prefix + name).cast("string") for name in self._values])
 
     def count(self, source: DataFrame, destination: DataFrame) -> DataFrame:
-        """Both sides' rows per ``pair_id, grouping, group_key``; 0 where a side has none."""
-        return count_sides(
-            self.assign(source), self.assign(destination), ["pair_id", "grouping", "group_key"]
+        """Both sides' rows per group, 0 for none, with its ``grouping`` and its ``group_key``."""
+        return (
+            self.assign(stack_sides(source, destination))
+            .groupBy("grouping", *self.key)
+            .agg(*side_counts())
+            .withColumn("group_key", self.shown())
         )
 
 
@@ -65,11 +72,15 @@ def total_rows(specs: DataFrame, source: DataFrame, destination: DataFrame) -> D
     )
 
 
+def is_failed_group() -> Column:
+    """Whether a row of ``PairGroups.count`` has a usable spec and unequal counts."""
+    return F.isnotnull("grouping") & counts_differ()
+
+
 def differing_groups(group_counts: DataFrame) -> DataFrame:
     """The groups of ``PairGroups.count`` whose counts differ; null for a side without the group."""
-    return group_counts.where(F.col("grouping").isNotNull() & counts_differ()).select(
-        "pair_id", "group_key", *[F.nullifzero(f"{s}_count").alias(f"{s}_count") for s in SIDES]
-    )
+    counts = [F.nullifzero(f"{side}_count").alias(f"{side}_count") for side in SIDES]
+    return group_counts.where(is_failed_group()).select("pair_id", "group_key", *counts)
 
 
 def unmatched_source_groups(group_counts: DataFrame) -> DataFrame:
@@ -90,23 +101,19 @@ def group_moves(groups: PairGroups, source: DataFrame, destination: DataFrame) -
 
     Only records with exactly one row on each side can be followed.
     """
-    rows = stack_sides(groups.assign(source), groups.assign(destination))
-    moved = (
-        rows.where(F.col("grouping").isNotNull() & F.col("record_id").isNotNull())
-        .groupBy("pair_id", "record_id")
-        .agg(*side_counts(), *[max_if(on_side(side), "group_key").alias(side) for side in SIDES])
-        .where((F.col("source_count") == 1) & (F.col("destination_count") == 1))
-        .where(~F.col("source").eqNullSafe(F.col("destination")))
-    )
 
     def direction(start: str, end: str, taken: bool) -> Column:
         return F.struct(
-            F.col(start).alias("from_key"), F.col(end).alias("to_key"), F.lit(taken).alias("taken")
+            groups.shown(f"{start}_").alias("from_key"),
+            groups.shown(f"{end}_").alias("to_key"),
+            F.lit(taken).alias("taken"),
         )
 
+    placed = [groups.assign(rows).select("record_id", *groups.key) for rows in (source, destination)]
     both = F.array(direction(*SIDES, True), direction(*reversed(SIDES), False))
     return (
-        moved.select("pair_id", F.inline(both))
+        changed_records(*placed)
+        .select("pair_id", F.inline(both))
         .groupBy("pair_id", "from_key", "to_key")
         .agg(
             F.count_if(F.col("taken")).alias("n_records"),

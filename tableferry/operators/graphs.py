@@ -3,12 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.aggregates import max_if
 from tableferry.sources.workspace import materialize_and_measure
 
 # Weights double in every pass on a cycle. This ceiling, beyond any real path, stops an overflow.
 _HEAVIEST = 1 << 60
 
+# An edge whose parent waits for no node becomes a known depth. If the parent waits for one node,
+# the edge takes over the parent's known depth and goes straight to that node. Other edges stay.
+_SHORTEN_PATHS = """
+    WITH parents AS (
+        SELECT node AS parent, count(parent) AS n_grandparents, max(parent) AS grandparent,
+               max(weight) FILTER (WHERE parent IS NOT NULL) AS further_weight,
+               max(weight) FILTER (WHERE parent IS NULL) AS known_depth
+        FROM {state} GROUP BY node
+    ), waiting AS (
+        SELECT node, parent, weight, coalesce(n_grandparents, 0) AS n_grandparents,
+               struct(NULL AS parent, weight + coalesce(known_depth, 0) AS weight) AS inherited,
+               struct(grandparent AS parent, weight + further_weight AS weight) AS bypass
+        FROM {state} LEFT JOIN parents USING (parent)
+        WHERE parent IS NOT NULL
+    ), shortened AS (
+        SELECT node, n_grandparents = 0 AS settled, inline(
+                   CASE n_grandparents
+                       WHEN 0 THEN array(inherited)
+                       WHEN 1 THEN array(inherited, bypass)
+                       ELSE array(struct(parent, weight))
+                   END
+               )
+        FROM waiting
+        UNION ALL
+        SELECT node, false, parent, weight FROM {state} WHERE parent IS NULL
+    )
+    SELECT node, parent, least(max(weight), {heaviest}) AS weight, bool_or(settled) AS settled
+    FROM shortened GROUP BY node, parent
+"""
+
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """For every ``node`` that has a ``parent``, the greatest total ``weight`` of a path into it.
@@ -23,46 +52,15 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     waits = F.col("parent").isNotNull()
     state = edges.select("node", "parent", F.col("weight").cast("bigint"))
     while True:
+        shortened = edges.sparkSession.sql(_SHORTEN_PATHS, state=state, heaviest=_HEAVIEST)
         state, progress = materialize_and_measure(
-            _shorten(state), settled=F.count_if(F.col("settled")), waiting=F.count_if(waits)
+            shortened, settled=F.count_if("settled"), waiting=F.count("parent")
         )
         if not (progress["settled"] and progress["waiting"]):
             break
     return state.groupBy("node").agg(F.when(~F.bool_or(waits), F.max("weight")).alias("depth"))
 
 
-def _shorten(state: DataFrame) -> DataFrame:
-    waits = F.col("parent").isNotNull()
-    parents = state.groupBy(F.col("node").alias("via")).agg(
-        max_if(~waits, "weight").alias("known_depth"),
-        F.count("parent").alias("n_grandparents"),
-        F.max("parent").alias("grandparent"),
-        max_if(waits, "weight").alias("grandparent_weight"),
-    )
-
-    def edge(parent, weight, settled):
-        weight = F.least(weight, F.lit(_HEAVIEST))
-        return F.struct(parent.alias("parent"), weight.alias("weight"), settled.alias("settled"))
-
-    weight, n_grandparents = F.col("weight"), F.zeroifnull("n_grandparents")
-    no_parent, no = F.lit(None).cast(state.schema["parent"].dataType), F.lit(False)
-    inherited = edge(no_parent, weight + F.zeroifnull("known_depth"), n_grandparents == 0)
-    bypass = edge(F.col("grandparent"), weight + F.col("grandparent_weight"), no)
-    replacements = (
-        F.when(n_grandparents == 0, F.array(inherited))
-        .when(n_grandparents == 1, F.array(inherited, bypass))
-        .otherwise(F.array(edge(F.col("parent"), weight, no)))
-    )
-    return (
-        state.where(waits)
-        .join(parents, F.col("parent") == F.col("via"), "left")
-        .select("node", F.inline(replacements))
-        .unionByName(state.where(~waits).select("node", "parent", "weight", no.alias("settled")))
-        .groupBy("node", "parent")
-        .agg(F.max("weight").alias("weight"), F.bool_or("settled").alias("settled"))
-    )
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges ``(a, b)``: ``node, component``.
 

@@ -33,31 +33,36 @@ def canonical_history(history: DataFrame) -> DataFrame:
 def commit_content(history: DataFrame, keep_map_order: bool = False) -> Column:
     """A struct of all that makes two commits alike, with maps as lists of entries."""
     entries = F.map_entries if keep_map_order else sorted_entries
-    return F.struct(
-        *[entries(name).alias(name) if _is_map(history, name) else name for name in _fields(history)]
-    )
+    names = _fields(history)
+    return F.struct(*[entries(n).alias(n) if _is_map(history, n) else n for n in names])
 
 
 def pair_commits(
     source: DataFrame, destination: DataFrame, keep_map_order: bool = False
 ) -> DataFrame:
-    """One row per version on either side, with each side's ``_time`` and ``_commit``.
+    """One row per version on either side, with ``in_source``, ``in_destination`` and ``alike``.
 
-    ``alike`` says that both sides have the version with the same content. With ``keep_map_order``
-    the legacy rule applies, under which maps differ if their entries are stored in another order.
+    ``alike`` says that both sides have the version with the same content. Each side's ``_time`` is
+    given, but its ``_commit`` only where they are not alike, which keeps the result small. With
+    ``keep_map_order`` the legacy rule applies, under which maps differ if their entries are stored
+    in another order.
     """
     content = commit_content(source, keep_map_order).alias("commit")
     sides = [
         history.select(*COMMIT_KEY, F.col("commit_time").alias("time"), content)
         for history in (source, destination)
     ]
-    alike = F.col("source_commit").eqNullSafe(F.col("destination_commit"))
-    return join_sides(*sides, COMMIT_KEY).withColumn("alike", alike)
+    alike = F.equal_null("source_commit", "destination_commit")
+    return join_sides(*sides, COMMIT_KEY).withColumns(
+        {"alike": alike}
+        | {f"in_{side}": F.isnotnull(f"{side}_commit") for side in SIDES}
+        | {f"{side}_commit": F.when(~alike, F.col(f"{side}_commit")) for side in SIDES}
+    )
 
 
 def is_unmatched(side: str) -> Column:
     """Whether a row of ``pair_commits`` holds a commit of that side which the other lacks."""
-    return F.col(f"{side}_commit").isNotNull() & ~F.col("alike")
+    return F.col(f"in_{side}") & ~F.col("alike")
 
 
 def unmatched_commits(paired: DataFrame) -> DataFrame:
@@ -81,19 +86,21 @@ def differing_fields(source: DataFrame, destination: DataFrame) -> DataFrame:
         _map_changes(name) if _is_map(source, name) else _column_change(name)
         for name in _fields(source)
     ]
-    both = join_sides(source, destination, COMMIT_KEY, "inner")
-    return both.select(*COMMIT_KEY, F.inline(F.array_compact(F.concat(*changes))))
+    unlike = pair_commits(source, destination).where("in_source AND in_destination AND NOT alike")
+    return unlike.select(*COMMIT_KEY, F.inline(F.array_compact(F.concat(*changes))))
 
 
 def _column_change(name: str) -> Column:
-    before, after = F.col(f"source_{name}"), F.col(f"destination_{name}")
+    before, after = (F.col(f"{side}_commit")[name] for side in SIDES)
     change = F.when(~before.eqNullSafe(after), "changed")
     return F.array(_change(name, F.lit(None), change, before, after))
 
 
 def _map_changes(name: str) -> Column:
     empty = F.create_map().cast("map<string,string>")
-    before, after = (F.coalesce(f"{side}_{name}", empty) for side in SIDES)
+    before, after = (
+        F.coalesce(F.map_from_entries(F.col(f"{side}_commit")[name]), empty) for side in SIDES
+    )
 
     def entry_change(key: Column) -> Column:
         change = (

@@ -1,38 +1,77 @@
 """Joins of a large, skewed table with a smaller one whose size is not known in advance."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.sources.workspace import materialize_and_measure
 
 BROADCAST_BYTES = 64 << 20
-REPLICATION_BYTES = 32 << 30
-MAX_SALTS = 256
+HOT_SHARE = 0.005
+MIN_SALTS = 256
 
 
 class Lookup:
-    """A table that is stored and measured once, and then joined to rows with hot keys.
+    """A table to join to rows of which one key may hold any share.
+
+    The way of joining follows from the table's size:
 
-    Up to ``BROADCAST_BYTES`` it is broadcast, and the rows are not shuffled at all. Beyond that it
-    is replicated under as many salts as ``REPLICATION_BYTES`` allows, and each partition of the
-    rows takes one salt, so the rows of a hot key go to many tasks.
+    - If Spark can tell from the input files that it is small, a plain join is left to Spark.
+    - Otherwise it is stored and measured. Up to ``BROADCAST_BYTES`` it is broadcast, so the rows
+      are not shuffled at all.
+    - Beyond that both sides are shuffled. The rows of keys that hold more than ``HOT_SHARE`` are
+      salted over all tasks, and only those keys of the table are replicated.
+
+    ``reused`` stores even a small table, so that several actions do not each compute it.
+    With ``match_nulls`` a null key matches a null key.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
-        self.keys = list(keys)
-        row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes))
-        self.size = measured["size"] or 0
+    def __init__(
+        self, table: DataFrame, *keys: str, reused: bool = False, match_nulls: bool = False
+    ):
+        self.table, self.keys = table, list(keys)
+        self._equal = Column.eqNullSafe if match_nulls else Column.__eq__
+        self._measured_bytes: int | None = None
+        if reused or not _is_known_to_be_small(table):
+            row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+            self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes))
+            self._measured_bytes = measured["size"] or 0
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return self.size == 0
+        return self.table.isEmpty() if self._measured_bytes is None else not self._measured_bytes
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)`` for inner, left, left_semi and left_anti joins."""
-        if self.size <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        salts = max(2, min(MAX_SALTS, REPLICATION_BYTES // self.size))
-        replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        """An inner, left, left_semi or left_anti join; the table's other columns come last."""
+        if self._measured_bytes is None:
+            return self._join_on(self.keys, rows, self.table, how)
+        if self._measured_bytes <= BROADCAST_BYTES:
+            return self._join_on(self.keys, rows, F.broadcast(self.table), how)
+
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(self._is_hot_in(rows), max(tasks, MIN_SALTS)).otherwise(1)
+        replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # A retried task has the same partition, so it sends each row to the same place again.
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        return salted.join(replicas.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        joined = self._join_on([*self.keys, "_salt"], salted, replicas.hint("merge"), how)
+        return joined.drop("_salt")
+
+    def _is_hot_in(self, rows: DataFrame) -> Column:
+        """Tests for the frequent keys, of which one pass finds at most ``1 / HOT_SHARE``."""
+        key = F.xxhash64(*[F.col(name).cast("string") for name in self.keys])
+        (frequent,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+        return key.isin(frequent)
+
+    def _join_on(self, keys: list[str], rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        theirs = {key: f"_lookup_{key}" for key in keys}
+        matches = [self._equal(F.col(key), F.col(other)) for key, other in theirs.items()]
+        condition = reduce(Column.__and__, matches)
+        return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
+def _is_known_to_be_small(table: DataFrame) -> bool:
+    """Whether the table is within the size up to which Spark broadcasts without being asked."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= min(threshold, BROADCAST_BYTES)

@@ -16,10 +16,13 @@ FILE_KEY = ("pair_id", "rel_path")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def is_due() -> Column:
-    """The rule of the incremental copy: the destination lacks the file or has an older one."""
-    copy_time = F.col("destination_mtime")
-    return copy_time.isNull() | (F.col("source_mtime") > copy_time)
+def is_due(compare_lengths: bool = False) -> Column:
+    """The rule of the incremental copy: the destination lacks the file or has an older one.
+
+    With ``compare_lengths`` a file of another length is due too, whatever its time.
+    """
+    by_time = F.expr("destination_mtime IS NULL OR source_mtime > destination_mtime")
+    return by_time | F.expr("source_length != destination_length") if compare_lengths else by_time
 
 
 def source_files(source: DataFrame, destination: DataFrame) -> DataFrame:

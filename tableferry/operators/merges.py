@@ -1,36 +1,82 @@
-"""Works out which rows a load must add to or replace in a table of records."""
+"""Works out which rows a load must add to, replace in or remove from a table of records.
 
-from pyspark.sql import Column, DataFrame
+The changes are first found from keys, times or hashes alone. Only the rows that they concern are
+then read in full, so a load with little to do shuffles next to none of the payload.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.aggregates import max_if
+from tableferry.functions.fingerprints import ROW_HASH, row_hash
+from tableferry.operators.lookup import Lookup
 from tableferry.operators.records import RECORD_KEY, keyed, value_columns
+from tableferry.operators.sides import SIDES, count_sides, on_side, stack_sides
 
 UPDATE_TIME = "updated_at"
 
 _COPIES_PER_CHUNK = 10_000
 
 
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per record: the last updated, ties going to the greatest values. Null is lowest."""
+    others = [name for name in value_columns(rows) if name != UPDATE_TIME]
+    return (
+        keyed(rows)
+        .groupBy(*RECORD_KEY)
+        .agg(F.max(F.struct(UPDATE_TIME, *others)).alias("newest"))
+        .select(*[name if name in RECORD_KEY else f"newest.{name}" for name in rows.columns])
+    )
+
+
 def absent_records(source: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest source row of every key that the stored rows lack."""
-    return _newest_where(source, stored, F.lit(True), F.isnull("stored")).drop("replaces")
+    absent = (
+        stack_sides(keyed(source), keyed(stored))
+        .groupBy(*RECORD_KEY)
+        .agg(F.bool_and(on_side("source")).alias("absent"))
+        .where("absent")
+    )
+    return newest_rows(Lookup(absent.drop("absent"), *RECORD_KEY).join(source, "left_semi"))
 
 
-def later_records(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest source row of every key that is absent or stored with only earlier update times.
+def later_keys(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys that are not stored, or only with update times before the source's latest.
 
-    ``replaces`` says whether the key is stored. A null time is the earliest.
+    A null time is the earliest.
     """
-    later = F.struct(F.col(f"newest.{UPDATE_TIME}")) > F.col("stored")
-    return _newest_where(source, stored, F.struct(UPDATE_TIME), F.isnull("stored") | later)
+    offered, held = (max_if(on_side(side), UPDATE_TIME) for side in SIDES)
+    later = (offered > held) | (offered.isNotNull() & held.isNull())
+    return (
+        stack_sides(keyed(source), keyed(stored))
+        .groupBy(*RECORD_KEY)
+        .agg((F.bool_and(on_side("source")) | later).alias("due"))
+        .where("due")
+        .drop("due")
+    )
 
 
-def winning_records(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """Like ``later_records``, but a tie in time is broken by the values, as within the source.
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Add the hash of the whole row, whatever the order of its columns."""
+    return rows.select("*", row_hash(sorted(rows.columns)))
 
-    The outcome of a series of such merges does not depend on how the rows are spread over them.
+
+def surplus_copies(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that are stored more than once and more often than the source has them.
+
+    Each comes once, with how many of its copies are ``n_kept`` and ``n_surplus``. Hashes only pick
+    the candidates, which are then counted by their values.
     """
-    wins = F.isnull("stored") | (F.col("newest") > F.col("stored"))
-    return _newest_where(source, stored, _by_recency(source), wins)
+    hashes = with_row_hash(stored).groupBy(ROW_HASH).count()
+    repeated = Lookup(hashes.where("count > 1").select(ROW_HASH), ROW_HASH)
+    candidates = [repeated.join(with_row_hash(rows), "left_semi") for rows in (source, stored)]
+    kept = F.greatest("source_count", F.lit(1))
+    surplus = F.col("destination_count") - kept
+    return (
+        count_sides(*candidates, stored.columns)
+        .where(surplus > 0)
+        .select(*stored.columns, kept.alias("n_kept"), surplus.alias("n_surplus"))
+    )
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -53,24 +99,3 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
         .withColumn(times, F.explode(F.array_repeat(F.lit(0), count.cast("int"))))
         .drop(times)
     )
-
-
-def _by_recency(rows: DataFrame) -> Column:
-    """A row's values as a struct that sorts by update time, then by the rest; nulls come first."""
-    return F.struct(UPDATE_TIME, *[name for name in value_columns(rows) if name != UPDATE_TIME])
-
-
-def _newest_where(
-    source: DataFrame, stored: DataFrame, stored_value: Column, condition: Column
-) -> DataFrame:
-    """Compare each key's ``newest`` source row with its greatest ``stored`` value in one shuffle."""
-    offered = keyed(source).select(*RECORD_KEY, _by_recency(source).alias("newest"))
-    present = keyed(stored).select(*RECORD_KEY, stored_value.alias("stored"))
-    return (
-        offered.unionByName(present, allowMissingColumns=True)
-        .groupBy(*RECORD_KEY)
-        .agg(F.max("newest").alias("newest"), F.max("stored").alias("stored"))
-        .where(F.isnotnull("newest") & condition)
-        .select(*RECORD_KEY, "newest.*", F.isnotnull("stored").alias("replaces"))
-        .select(*source.columns, "replaces")
-    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.times import seconds_between
 from tableferry.operators.attempts import distinct_attempts
-from tableferry.sources.workspace import Folder, materialize
+from tableferry.sources.workspace import Folder, materialize, materialize_and_measure
 
 CONDITIONS = ("length", "tier", "concurrency", "started_at")
 
@@ -30,6 +30,15 @@ _SIZE_KNOTS = (17, 20, 22, 24, 27)
 _HOURS_PER_SHIFT = 3
 _LARGEST_SCORE = 30.0
 
+# The conditions other than the tier, coarsened so that each has a bounded number of values.
+_GRID = (
+    "rint(log2(greatest(length, 1)) * 2) / 2 AS size_class",
+    "rint(log2(greatest(concurrency, 1))) AS load_class",
+    f"hour(started_at) DIV {_HOURS_PER_SHIFT} AS shift",
+    "weekday(started_at) >= 5 AS is_weekend",
+)
+_CELL = ("size_class", "load_class", "shift", "is_weekend")
+
 
 @dataclass(frozen=True)
 class CopyModel:
@@ -41,15 +50,12 @@ class CopyModel:
 
     def score(self, transfers: DataFrame) -> DataFrame:
         """Add a finite ``score`` to rows that have the ``CONDITIONS``."""
-        features = _features(self.tiers, detailed=True)
-        terms = [features[name] * weight for name, weight in self.weights.items()]
-        total = F.aggregate(
-            F.array(*terms).cast("array<double>"), F.lit(self.intercept), lambda a, b: a + b
-        )
+        features = _features(len(self.tiers), detailed=True)
+        terms = [f"{features[name]} * {weight}D" for name, weight in self.weights.items()]
+        total = F.expr(" + ".join([f"{self.intercept}D", *terms]))
         bounded = F.least(F.greatest(total, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
-        return transfers.withColumns(_grid(self.tiers)).select(
-            *transfers.columns, bounded.alias("score")
-        )
+        placed = transfers.selectExpr("*", *_GRID).select("*", _tier_number(self.tiers))
+        return placed.select(*transfers.columns, bounded.alias("score"))
 
     def save(self, folder: Folder) -> None:
         """Store the model in a folder that holds none yet."""
@@ -98,34 +104,26 @@ def predict_failures(model: CopyModel, transfers: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
-    # Summing labels as decimals makes the result independent of the order of the rows.
-    examples = materialize(examples.select(*CONDITIONS, label.cast("decimal(8,4)").alias("label")))
-    by_tier = examples.groupBy("tier").count().orderBy(F.desc("count"), "tier")
-    tiers = [row.tier for row in by_tier.take(_TIERS_WITH_OWN_EFFECT)]
-    grid, features = _grid(tiers), _features(tiers, detailed=family == "gaussian")
-    cells = materialize(
-        examples.groupBy(*[value.alias(name) for name, value in grid.items()])
-        .agg(F.count("*").alias("weight"), F.sum("label").alias("total"))
-        .sort(*grid)
-        .withColumns(features)
+    tiers, cells = _count_into_cells(examples, label)
+    features = _features(len(tiers), detailed=family == "gaussian")
+    cells, seen = materialize_and_measure(
+        cells.selectExpr("n", "total", *[f"{sql} AS {name}" for name, sql in features.items()]),
+        n=F.zeroifnull(F.sum("n")),
+        total=F.zeroifnull(F.sum("total")).cast("double"),
+        **{name: F.expr(f"min({name}) < max({name})") for name in features},
     )
-    summary = cells.agg(
-        F.zeroifnull(F.sum("weight")).alias("n"),
-        F.zeroifnull(F.sum("total")).cast("double").alias("total"),
-        *[(F.min(name) < F.max(name)).alias(name) for name in features],
-    ).first()
-    varying = [name for name in features if summary[name]]
-    one_outcome = family == "binomial" and summary.total in (0, summary.n)
+    varying = [name for name in features if seen[name]]
+    one_outcome = family == "binomial" and seen["total"] in (0, seen["n"])
     if one_outcome or not varying:
-        return CopyModel(tiers, _flat_score(summary.total, summary.n, family), {})
+        return CopyModel(tiers, _flat_score(seen["total"], seen["n"], family), {})
 
     training = cells.select(
         array_to_vector(F.array(*varying)).alias("features"),
-        (F.col("total").cast("double") / F.col("weight")).alias("label"),
-        F.col("weight").cast("double"),
+        F.expr("double(total) / n AS label"),
+        F.expr("double(n) AS weight"),
     )
     # The penalty is worth a few attempts, so it steadies small samples and fades in large ones.
-    penalty = (50.0 if family == "binomial" else 1.0) / summary.n + 1e-6
+    penalty = (50.0 if family == "binomial" else 1.0) / seen["n"] + 1e-6
     fitted = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=penalty, tol=1e-3
     ).fit(training)
@@ -133,6 +131,22 @@ def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
     return CopyModel(tiers, round(fitted.intercept, 6), weights)
 
 
+def _count_into_cells(examples: DataFrame, label: Column) -> tuple[list[str | None], DataFrame]:
+    """The most frequent tiers, and the number ``n`` and ``total`` of the labels in each cell."""
+    # Summing labels as decimals makes the result independent of the order of the rows.
+    by_tier = materialize(
+        examples.selectExpr("*", *_GRID)
+        .groupBy("tier", *_CELL)
+        .agg(F.count("*").alias("n"), F.sum(label.cast("decimal(8,4)")).alias("total"))
+    )
+    ranking = by_tier.groupBy("tier").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tier")
+    tiers = [row.tier for row in ranking.take(_TIERS_WITH_OWN_EFFECT)]
+    cells = by_tier.groupBy(_tier_number(tiers), *_CELL).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    return tiers, cells.sort("tier_number", *_CELL)
+
+
 def _flat_score(total: float, n: int, family: str) -> float:
     """The best constant score, for training rows that teach nothing more."""
     if family == "binomial":
@@ -140,34 +154,27 @@ def _flat_score(total: float, n: int, family: str) -> float:
     return total / n if n else 0.0
 
 
-def _grid(tiers: list[str | None]) -> dict[str, Column]:
-    """The conditions, coarsened so that each has a bounded number of values."""
+def _tier_number(tiers: list[str | None]) -> Column:
+    """The tier's place in the list, or -1."""
     numbers = [F.when(F.col("tier").eqNullSafe(tier), n) for n, tier in enumerate(tiers)]
-    return {
-        "tier_number": F.coalesce(*numbers, F.lit(-1)),
-        "size_class": F.rint(F.log2(F.greatest("length", F.lit(1))) * 2) / 2,
-        "load_class": F.rint(F.log2(F.greatest("concurrency", F.lit(1)))),
-        "shift": F.floor(F.hour("started_at") / _HOURS_PER_SHIFT),
-        "is_weekend": F.weekday("started_at") >= 5,
-    }
+    return F.coalesce(*numbers, F.lit(-1)).alias("tier_number")
 
 
-def _features(tiers: list[str | None], detailed: bool) -> dict[str, Column]:
-    """The terms of the score, as expressions over the ``_grid``, scaled to about unit range.
+def _features(n_tiers: int, detailed: bool) -> dict[str, str]:
+    """The terms of the score, as SQL over a cell of the grid, scaled to about unit range.
 
     A duration tells far more than a yes or no, so only durations support the detailed terms.
     """
 
-    def size_above(knot: int) -> Column:
-        return F.greatest(F.col("size_class") - knot, F.lit(0.0)) / 8
+    def size_above(knot: int) -> str:
+        return f"greatest(size_class - {knot}, 0) / 8"
 
-    load = F.col("load_class") / 8
-    in_tier = {f"tier_{n}": (F.col("tier_number") == n).cast("int") for n in range(len(tiers))}
-    features = {"load": load, "size": size_above(0), "size_above_20": size_above(20), **in_tier}
-    features |= {f"shift_{n}": F.col("shift") == n for n in range(24 // _HOURS_PER_SHIFT)}
+    in_tier = {f"tier_{n}": f"tier_number = {n}" for n in range(n_tiers)}
+    features = {"load": "load_class / 8", "size": size_above(0), "size_above_20": size_above(20)}
+    features |= in_tier | {f"shift_{n}": f"shift = {n}" for n in range(24 // _HOURS_PER_SHIFT)}
     if detailed:
-        large = F.least(size_above(20), F.lit(1.0))
-        features |= {"load_squared": load * load, "weekend": F.col("is_weekend")}
+        large = f"least({size_above(20)}, 1)"
+        features |= {"load_squared": "pow(load_class / 8, 2)", "weekend": "is_weekend"}
         features |= {f"size_above_{knot}": size_above(knot) for knot in _SIZE_KNOTS}
-        features |= {f"{name}_large": flag * large for name, flag in in_tier.items()}
-    return {name: value.cast("double") for name, value in features.items()}
+        features |= {f"{name}_large": f"IF({test}, {large}, 0)" for name, test in in_tier.items()}
+    return {name: f"double({sql})" for name, sql in features.items()}

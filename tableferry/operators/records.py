@@ -5,16 +5,20 @@ have any number of rows, and rows with a null ``record_id`` belong to none. The
 be any that Spark can group by.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import sum_if
-from tableferry.functions.fingerprints import HASH_COLUMNS, bag_digest, row_hashes
+from tableferry.functions.fingerprints import ROW_HASH, bag_digest, row_hash
+from tableferry.operators.lookup import Lookup
 from tableferry.operators.running import with_running
 from tableferry.operators.sides import (
     SIDES,
     count_sides,
     counts_differ,
+    join_sides,
     on_side,
     side_counts,
     side_sums,
@@ -51,7 +55,7 @@ def differing_records(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Each record whose rows differ, with its ``kind``: missing, extra, repeats or changed."""
     variants = (
         _hashed_sides(keyed(source), keyed(destination), *RECORD_KEY)
-        .groupBy(*RECORD_KEY, *HASH_COLUMNS)
+        .groupBy(*RECORD_KEY, ROW_HASH)
         .agg(*side_counts())
     )
     on_both_sides = F.least("source_count", "destination_count") > 0
@@ -68,6 +72,22 @@ def differing_records(source: DataFrame, destination: DataFrame) -> DataFrame:
     )
 
 
+def changed_records(source: DataFrame, destination: DataFrame) -> DataFrame:
+    """The records with exactly one row on each side whose two rows differ, as in ``join_sides``.
+
+    They are found by their hashes, and only their rows are then read in full.
+    """
+    changed = (
+        _hashed_sides(keyed(source), keyed(destination), *RECORD_KEY)
+        .groupBy(*RECORD_KEY)
+        .agg(*side_counts(), F.bit_xor(ROW_HASH).alias("unequal_bits"))
+        .where("source_count = 1 AND destination_count = 1 AND unequal_bits != 0")
+    )
+    keys = Lookup(changed.select(*RECORD_KEY), *RECORD_KEY)
+    rows = [keys.join(side, "left_semi") for side in (source, destination)]
+    return join_sides(*rows, RECORD_KEY, "inner")
+
+
 def group_fingerprints(source: DataFrame, destination: DataFrame, group: str = "date") -> DataFrame:
     """A digest of each group's rows on both sides, and whether counts and content agree.
 
@@ -106,7 +126,8 @@ def audit_duplicates(source: DataFrame, destination: DataFrame) -> DataFrame:
     has_id, stored = F.col("record_id").isNotNull(), F.col("destination_count")
     justified = F.greatest("source_count", F.lit(1))
     introduced = F.when(has_id & (stored > justified), stored - justified)
-    worst_first = F.when(introduced > 0, F.struct((-introduced).alias("rank"), "record_id"))
+    # More rows, then a lower id, as one number: a struct would make Spark sort all the keys.
+    severity = introduced.cast("decimal(16,0)") * F.lit(Decimal(2**64)) - F.col("record_id")
     return (
         count_sides(keyed(source), destination, RECORD_KEY)
         .where(stored > 0)
@@ -117,7 +138,7 @@ def audit_duplicates(source: DataFrame, destination: DataFrame) -> DataFrame:
             sum_if(has_id, introduced).alias("introduced_rows"),
             sum_if(has_id, F.least(stored, justified) - 1).alias("inherited_rows"),
             sum_if(~has_id, stored).alias("keyless_rows"),
-            F.min(worst_first)["record_id"].alias("worst_record_id"),
+            F.max_by("record_id", severity).alias("worst_record_id"),
         )
     )
 
@@ -165,8 +186,7 @@ def missing_key_ranges(source: DataFrame, destination: DataFrame) -> DataFrame:
 
 
 def _hashed_sides(source: DataFrame, destination: DataFrame, *keys: str) -> DataFrame:
-    hashes = row_hashes(source.columns)
-    return stack_sides(source, destination).select(*keys, "is_source", *hashes)
+    return stack_sides(source, destination).select(*keys, "is_source", row_hash(source.columns))
 
 
 def _digests(source: DataFrame, destination: DataFrame, *keys: str) -> DataFrame:

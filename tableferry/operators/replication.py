@@ -21,7 +21,7 @@ def newest_versions(history: DataFrame, name: str) -> Lookup:
 
 def replication_state(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Whether each pair's copy is not_started, forked, behind, ahead or level."""
-    in_source, in_destination = (F.col(f"{side}_commit").isNotNull() for side in SIDES)
+    in_source, in_destination = F.col("in_source"), F.col("in_destination")
     copied_up_to = F.col("destination_version")
     waiting = in_source & (copied_up_to.isNull() | (F.col("version") > copied_up_to))
     state = (
@@ -47,43 +47,36 @@ def replication_state(source: DataFrame, destination: DataFrame) -> DataFrame:
 
 
 def version_gaps(source: DataFrame, destination: DataFrame) -> DataFrame:
-    """The runs of versions missing inside each history, and how many of them the other side has."""
-    version = F.col("version")
+    """The runs of versions missing inside each history, and how many of them the other side has.
+
+    Every version of either side is filed under each side's nearest version below it. Such a group
+    holds the other side's versions within a gap, and the side's own version that closes the gap.
+    """
+    version, below, above, own = map(F.col, ("version", "below", "above", "own"))
+    has = {side: F.col(f"{side}_count") > 0 for side in SIDES}
     versions = with_running(
         count_sides(source, destination, COMMIT_KEY),
         ["pair_id"],
         ["version"],
-        sums={f"{side}_rank": F.col(f"{side}_count") for side in SIDES},
+        maxima={side: F.when(has[side], version) for side in SIDES},
+        include_current=False,
     )
-
-    def borders(side: str, other: str) -> list[Column]:
-        """A side's n-th version is the lower border of its n-th gap and ends the one before."""
-        rank, others = F.col(f"{side}_rank"), F.col(f"{other}_rank")
-        ends = ((rank, others), (rank - 1, others - F.col(f"{other}_count")))
-        return [
-            F.when(
-                F.col(f"{side}_count") > 0,
-                F.struct(F.lit(side).alias("side"), gap.alias("gap"), seen.alias("others")),
-            )
-            for gap, seen in ends
-        ]
-
-    all_borders = F.array_compact(F.array(*borders(*SIDES), *borders(*reversed(SIDES))))
+    views = [
+        F.struct(F.lit(side).alias("side"), F.col(side).alias("below"), has[side].alias("own"))
+        for side in SIDES
+    ]
     return (
-        versions.select("pair_id", version, F.inline(all_borders))
-        .groupBy("pair_id", "side", "gap")
-        .agg(
-            F.min(version).alias("below"),
-            F.max(version).alias("above"),
-            (F.max("others") - F.min("others")).alias("n_on_other_side"),
-        )
-        .where(F.col("above") - F.col("below") > 1)
+        versions.select("pair_id", version, F.inline(F.array(*views)))
+        .where(below.isNotNull() & (~own | (version - 1 > below)))
+        .groupBy("pair_id", "side", below)
+        .agg(max_if(own, version).alias("above"), F.count_if(~own).alias("n_on_other_side"))
+        .where(above.isNotNull())
         .select(
             "pair_id",
             "side",
-            (F.col("below") + 1).alias("first_version"),
-            (F.col("above") - 1).alias("last_version"),
-            (F.col("above") - F.col("below") - 1).alias("n_missing"),
+            (below + 1).alias("first_version"),
+            (above - 1).alias("last_version"),
+            (above - 1 - below).alias("n_missing"),
             "n_on_other_side",
         )
     )
@@ -163,9 +156,10 @@ def _net_rows() -> Column:
         return F.when(text.rlike(r"\A[0-9]{1,12}\z"), text.cast("bigint")).otherwise(0)
 
     operation = F.col("operation")
+    merged = metric("numTargetRowsInserted") - metric("numTargetRowsDeleted")
     return (
         F.when(operation.isin(*_APPENDING_OPERATIONS), metric("numOutputRows"))
-        .when(operation == "MERGE", metric("numTargetRowsInserted") - metric("numTargetRowsDeleted"))
+        .when(operation == "MERGE", merged)
         .when(operation == "DELETE", -metric("numDeletedRows"))
         .otherwise(0)
     )

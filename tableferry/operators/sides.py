@@ -5,6 +5,7 @@ key like any other. A join suits tables that already have one row per key, such
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,25 @@ from pyspark.sql import functions as F
 SIDES = ("source", "destination")
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with nulls in the columns that a table lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def stack_sides(source: DataFrame, destination: DataFrame) -> DataFrame:
     """The rows of both sides, told apart by the boolean ``is_source``."""
-    return source.withColumn("is_source", F.lit(True)).unionByName(
-        destination.withColumn("is_source", F.lit(False))
+    return stack(
+        source.withColumn("is_source", F.lit(True)),
+        destination.withColumn("is_source", F.lit(False)),
     )
 
 
+def split_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The source and the destination part of a table whose column ``side`` names them."""
+    source, destination = (rows.where(F.col("side") == side).drop("side") for side in SIDES)
+    return source, destination
+
+
 def on_side(side: str) -> Column:
     """Whether a stacked row comes from the named side."""
     return F.col("is_source") if side == "source" else ~F.col("is_source")
@@ -41,9 +54,8 @@ def counts_differ() -> Column:
 
 def count_sides(source: DataFrame, destination: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of rows that each side holds for every value of the keys."""
-    return stack_sides(source.select(*keys), destination.select(*keys)).groupBy(*keys).agg(
-        *side_counts()
-    )
+    stacked = stack_sides(source.select(*keys), destination.select(*keys))
+    return stacked.groupBy(*keys).agg(*side_counts())
 
 
 def join_sides(

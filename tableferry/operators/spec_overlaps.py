@@ -20,7 +20,8 @@ def conflicting_specs(routes: DataFrame) -> DataFrame:
     """One row per two specs whose destinations overlap, with the kind of the conflict.
 
     The result itself is quadratic in the number of specs that share a destination. The specs are
-    spread by id before the join, so producing it is shared by all tasks.
+    spread by id before the join, so producing it is shared by all tasks. Where thousands of specs
+    may share one, ``count_conflicts`` names the same specs without listing their combinations.
     """
     outer = routes.select(
         F.col("destination_root").alias("outer_root"),
@@ -50,6 +51,60 @@ def conflicting_specs(routes: DataFrame) -> DataFrame:
     )
 
 
+def count_conflicts(routes: DataFrame) -> DataFrame:
+    """For each spec in ``conflicting_specs``, its number of conflicts of each kind.
+
+    ``outermost_root`` is the same for all specs whose destinations lie in one tree.
+    """
+    copies = routes.groupBy("source_root", "destination_root").agg(F.count("*").alias("n_alike"))
+    places = copies.groupBy("destination_root").agg(F.sum("n_alike").alias("n_here"))
+
+    def seen_from(end: str, other: str) -> Column:
+        n_nested = F.when(F.col(end) != F.col(other), F.col(f"n_{other}")).otherwise(0)
+        here = F.col(end).alias("destination_root"), F.col(f"n_{end}").alias("n_here")
+        return F.struct(*here, n_nested.alias("n_nested"))
+
+    inner = places.toDF("inner", "n_inner").withColumn("outer", F.explode(prefixes(F.col("inner"))))
+    contested = (
+        Lookup(places.toDF("outer", "n_outer"), "outer")
+        .join(inner)
+        .select("outer", F.inline(F.array(seen_from("inner", "outer"), seen_from("outer", "inner"))))
+        .groupBy("destination_root", "n_here")
+        .agg(F.min("outer").alias("outermost_root"), F.sum("n_nested").alias("n_nested"))
+        .where("n_here > 1 OR n_nested > 0")
+    )
+    figures = Lookup(contested, "destination_root").join(copies)
+    return (
+        Lookup(figures, "source_root", "destination_root")
+        .join(routes)
+        .selectExpr(
+            "pair_id",
+            "outermost_root",
+            "n_alike - 1 AS n_repeated",
+            "n_here - n_alike AS n_same_destination",
+            "n_nested",
+        )
+    )
+
+
+def mark_overlaps(routes: DataFrame) -> DataFrame:
+    """Add ``overlaps``. If it is false, no copy affects the route's folders but its own.
+
+    It is true for a route with a root at or below a contested one: a root that is, or holds,
+    another root, with a destination among them.
+    """
+    uses = roots_by_side(routes, *[name for name in routes.columns if name != "pair_id"])
+    uses = uses.withColumn("folder", F.explode(prefixes(F.col("root"))))
+    is_contested = "count(*) > 1 AND bool_or(folder = root) AND bool_or(side = 'destination')"
+    folders = uses.groupBy("folder").agg(F.expr(is_contested).alias("contested"))
+    return (
+        Lookup(folders.where("contested"), "folder")
+        .join(uses, "left")
+        .groupBy(*routes.columns)
+        .agg((F.count("contested") > 0).alias("overlaps"))
+    )
+
+
 def with_zones(routes: DataFrame) -> DataFrame:
     """Add ``destination_zone`` and ``source_zone`` to the routes.
 

@@ -13,7 +13,7 @@ from tableferry.functions.aggregates import max_if, min_if, sum_if
 from tableferry.operators.history import is_unmatched
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.manifests import is_due
-from tableferry.operators.sides import SIDES, counts_differ, side_sums
+from tableferry.operators.sides import SIDES, counts_differ, side_sums, stack
 
 CHECKS = ("total_rows", "rows_per_group", "history")
 
@@ -28,7 +28,7 @@ def pair_figures(pairs: DataFrame, group_counts: DataFrame, commits: DataFrame)
         F.count_if(in_source & (counts_differ() | F.isnull("group_key"))).alias("unmatched_groups"),
     )
     history = commits.groupBy("pair_id").agg(
-        *[F.count(f"{side}_commit").alias(f"{side}_commits") for side in SIDES],
+        *[F.count_if(f"in_{side}").alias(f"{side}_commits") for side in SIDES],
         F.count_if(is_unmatched("source")).alias("unmatched_commits"),
     )
     joined = pairs.join(rows, "pair_id", "left").join(history, "pair_id", "left")
@@ -121,16 +121,15 @@ def wave_readiness(
 
     ``files`` is what ``manifests.source_files`` gives; ``totals`` has both row counts per pair.
     """
+    due_files = files.where(is_due(compare_lengths=True))
     obstacles = [
-        files.where(is_due() | (F.col("source_length") != F.col("destination_length"))).select(
-            "pair_id", F.col("source_length").alias("due_bytes")
-        ),
+        due_files.select("pair_id", F.col("source_length").alias("due_bytes")),
         totals.where(counts_differ()).select("pair_id", F.lit(1).alias("row_gap")),
         commits.where(is_unmatched("source")).select("pair_id", F.lit(1).alias("history_gap")),
     ]
     kinds = ("due_bytes", "row_gap", "history_gap")
     per_pair = (
-        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), obstacles)
+        stack(*obstacles)
         .groupBy("pair_id")
         .agg(*[F.sum(kind).alias(kind) for kind in kinds])
     )

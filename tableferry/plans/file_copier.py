@@ -1,25 +1,23 @@
 """Carries out a frozen copy plan on the executors."""
 
-import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import partial, reduce
+from dataclasses import dataclass, fields
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tableferry.functions.aggregates import sum_if
 from tableferry.functions.paths import in_any_log, relative_to
 from tableferry.operators.lookup import Lookup
+from tableferry.operators.sides import stack
 from tableferry.plans.outcome import logger
-from tableferry.sources.file_store import FileStore, Staging
-from tableferry.sources.file_tasks import RowAction, for_each_row, run_for_each_row, task_count
-from tableferry.sources.workspace import materialize, materialize_and_measure
+from tableferry.sources import file_copy
+from tableferry.sources.file_copy import OUTCOME_SCHEMA
+from tableferry.sources.file_store import Staging
+from tableferry.sources.file_tasks import for_each_row, over_all_cores, run_for_each_row, task_count
+from tableferry.sources.workspace import empty_table, materialize_and_measure
 
-OUTCOME_SCHEMA = (
-    "destination string, resumed boolean, error string, "
-    "started_at timestamp_ntz, finished_at timestamp_ntz"
-)
+LARGE_FILE_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -32,6 +30,7 @@ class FileCopier:
 
     staging: Staging
     concurrency: int
+    max_tries: int
 
     def run(self, plan: DataFrame) -> DataFrame:
         """Write each destination once and return its outcome, as rows of ``OUTCOME_SCHEMA``.
@@ -40,55 +39,69 @@ class FileCopier:
         back, so that no reader sees a commit whose files are missing.
         """
         rel_path = relative_to(F.col("destination"), F.col("destination_root"))
-        copies = plan.where(F.col("pair_id") == F.col("last_writer")).withColumns(
+        copies = plan.where("pair_id = last_writer").withColumns(
             {"is_log": in_any_log(rel_path), "held_back": F.lit(False)}
         )
-        steps = sorted(
-            copies.groupBy("is_log", "stage")
-            .agg(F.count("*"), F.sum("length"), F.count_if(F.col("origin_replaced")))
-            .collect()
-        )
-        if n_to_save := sum(replaced for *_, replaced in steps):
-            to_save = copies.where("origin_replaced")
-            materialize(self._on_executors(to_save, _save_origin, n_to_save, 0))
-
-        outcomes = [plan.sparkSession.createDataFrame([], OUTCOME_SCHEMA).limit(0)]
-        data_lost = False
-        for is_log, stage, n_files, n_bytes, _ in steps:
-            if is_log and data_lost:
-                copies = _hold_back(copies, plan, reduce(DataFrame.union, outcomes))
-                data_lost = False
-            step = copies.where((F.col("is_log") == is_log) & (F.col("stage") == stage))
-            outcome, seen = materialize_and_measure(
-                self._on_executors(step, _copy_file, n_files, n_bytes),
-                errors=F.count("error"),
-                example=F.min("error"),
-            )
-            outcomes.append(outcome)
-            kind = "log" if is_log else "data"
-            logger.info("stage %d: %d %s files, %d bytes", stage, n_files, kind, n_bytes)
-            if seen["errors"]:
-                logger.error("%d %s files failed, as in: %s", seen["errors"], kind, seen["example"])
-                data_lost = not is_log
+        steps = _steps(copies)
+        self._save_origins(copies, sum(step.n_to_save for step in steps))
+
+        outcomes, data_lost = empty_table(plan.sparkSession, OUTCOME_SCHEMA), False
+        for step in steps:
+            if step.is_log and data_lost:
+                copies, data_lost = _hold_back(copies, with_outcomes(plan, outcomes)), False
+            files = copies.where(f"is_log = {step.is_log} AND stage = {step.stage}")
+            kind = "log" if step.is_log else "data"
+            logger.info("stage %d: copying %d %s files", step.stage, step.n_files, kind)
+            outcome, n_failed = self._on_executors(*self._spread(files, step), file_copy.land_copy)
+            outcomes = outcomes.union(outcome)
+            data_lost |= n_failed > 0 and not step.is_log
         clear_staging(self.staging, copies)
-        return reduce(DataFrame.union, outcomes)
+        return outcomes
+
+    def _save_origins(self, copies: DataFrame, n_files: int) -> None:
+        if n_files:
+            tasks = min(task_count(copies.sparkSession, n_files), self.concurrency)
+            files = copies.where("origin_replaced").repartition(tasks, "destination")
+            self._on_executors(files, tasks, file_copy.save_origin)
+
+    def _spread(self, files: DataFrame, step: Row) -> tuple[DataFrame, int]:
+        """Partition a step's files, and say into how many tasks.
+
+        Large files get a task each and come first, so that none of them is left for the end.
+        """
+        spark = files.sparkSession
+        small_tasks = task_count(spark, step.n_files - step.n_large, step.small_bytes)
+        tasks = small_tasks + step.n_large
+        if self.concurrency < min(tasks, spark.sparkContext.defaultParallelism):
+            return files.repartition(self.concurrency, "destination"), self.concurrency
+        parts = [files.where(f"length < {LARGE_FILE_BYTES}").repartition(small_tasks, "destination")]
+        if step.n_large:
+            large = files.where(f"length >= {LARGE_FILE_BYTES}")
+            parts.insert(0, large.repartitionByRange(step.n_large, F.desc("length"), "destination"))
+        return stack(*parts), tasks
 
     def _on_executors(
-        self, copies: DataFrame, action: RowAction, n_files: int, n_bytes: int
-    ) -> DataFrame:
-        cores = task_count(copies.sparkSession)
-        tasks = min(task_count(copies.sparkSession, n_files, n_bytes), n_files)
-        if self.concurrency < cores:
-            tasks = min(tasks, self.concurrency)
-        threads = min(self.staging.store.threads, self.concurrency // min(tasks, cores))
-        spread = copies.select(*_Copy.__annotations__).repartition(tasks, "destination")
-        return for_each_row(spread, partial(_attempt, action, self.staging), OUTCOME_SCHEMA, threads)
+        self, files: DataFrame, tasks: int, step: file_copy.Step
+    ) -> tuple[DataFrame, int]:
+        """Take a step for every file; gives the stored outcomes and how many are errors."""
+        running = min(tasks, files.sparkSession.sparkContext.defaultParallelism)
+        threads = min(self.staging.store.threads, self.concurrency // running)
+        outcomes = for_each_row(
+            files.select(*[field.name for field in fields(file_copy.Copy)]),
+            partial(file_copy.attempt, step, self.staging, self.max_tries),
+            OUTCOME_SCHEMA,
+            max(threads, 1),
+        )
+        outcomes, seen = materialize_and_measure(outcomes, n=F.count("error"), one=F.min("error"))
+        if seen["n"]:
+            logger.error("%d files failed, as in: %s", seen["n"], seen["one"])
+        return outcomes, seen["n"]
 
 
 def clear_staging(staging: Staging, copies: DataFrame) -> None:
     """Remove the staging folders that the run made below each ``destination_root``."""
-    roots = copies.select(F.col("destination_root").alias("root"))
-    run_for_each_row(roots.distinct(), "root", staging.clear, staging.store.threads)
+    roots = over_all_cores(copies.select(F.col("destination_root").alias("root")), "root")
+    run_for_each_row(roots.distinct(), staging.clear, staging.store.threads)
 
 
 def with_outcomes(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -98,66 +111,19 @@ def with_outcomes(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
     return plan.join(written, involved & (F.col("destination") == F.col("written")), "left")
 
 
-def _hold_back(copies: DataFrame, plan: DataFrame, outcomes: DataFrame) -> DataFrame:
-    hurt = with_outcomes(plan, outcomes).where(F.isnotnull("error"))
-    pairs = Lookup(hurt.select("pair_id", F.lit(True).alias("held_back")).distinct(), "pair_id")
-    return pairs.join(copies.drop("held_back"), "left")
+def _steps(copies: DataFrame) -> list[Row]:
+    """The sizes of the steps in their order: two rows per stage at most, data before logs."""
+    is_large = F.col("length") >= LARGE_FILE_BYTES
+    sizes = copies.groupBy("is_log", "stage").agg(
+        F.count("*").alias("n_files"),
+        F.count_if(is_large).alias("n_large"),
+        sum_if(~is_large, "length").alias("small_bytes"),
+        F.count_if("origin_replaced").alias("n_to_save"),
+    )
+    return sorted(sizes.collect())
 
 
-@dataclass(frozen=True)
-class _Copy:
-    destination_root: str
-    destination: str
-    destination_mtime: datetime | None
-    origin: str
-    origin_replaced: bool
-    length: int
-    held_back: bool | None
-
-    def saved_origin(self, staging: Staging) -> str:
-        name = hashlib.sha256(self.destination.encode()).hexdigest()
-        return staging.location(self.destination_root, f"origin-{name}")
-
-
-def _attempt(action: RowAction, staging: Staging, **row: object) -> Iterator[tuple]:
-    copy, started_at = _Copy(**row), _now()
-    try:
-        resumed, error = not action(staging, copy), None
-    except OSError as problem:
-        resumed, error = False, str(problem)
-    yield copy.destination, resumed, error, started_at, _now()
-
-
-def _save_origin(staging: Staging, copy: _Copy) -> bool:
-    """Put an origin that the run will write over out of harm's way; False if it is there already."""
-    saved = copy.saved_origin(staging)
-    if staging.store.stat(saved):
-        return False
-    blocks = _steady_blocks(staging.store, copy.origin, copy.length)
-    staging.land(copy.destination_root, saved, blocks)
-    return True
-
-
-def _copy_file(staging: Staging, copy: _Copy) -> bool:
-    """Land one file; False if an earlier attempt has done so."""
-    found = staging.store.stat(copy.destination)
-    if found and found.length == copy.length and found.mtime != copy.destination_mtime:
-        return False
-    if copy.held_back:
-        raise OSError("held back, because a data file of the pair failed")
-    source = copy.saved_origin(staging) if copy.origin_replaced else copy.origin
-    blocks = _steady_blocks(staging.store, source, copy.length)
-    staging.land(copy.destination_root, copy.destination, blocks)
-    return True
-
-
-def _steady_blocks(store: FileStore, location: str, length: int) -> Iterator[bytes]:
-    """A file's blocks, ending in an error if it changes: a torn copy would pass for a newer one."""
-    before = store.stat(location)
-    yield from store.blocks(location)
-    if before is None or before.length != length or before != store.stat(location):
-        raise OSError(f"{location} changed after it was listed")
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+def _hold_back(copies: DataFrame, results: DataFrame) -> DataFrame:
+    """Mark the files of the pairs that have an error among their results so far."""
+    hurt = results.where(F.isnotnull("error")).select("pair_id", F.lit(True).alias("held_back"))
+    return Lookup(hurt.distinct(), "pair_id", reused=True).join(copies.drop("held_back"), "left")

@@ -1,6 +1,7 @@
 """The validation job: loads both table folders of every spec and compares them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,89 +10,118 @@ from tableferry.functions.aggregates import sum_if
 from tableferry.operators.counts import GROUPINGS, differing_groups, grouping_of
 from tableferry.operators.history import COMMIT_KEY, pair_commits, unmatched_commits
 from tableferry.operators.lookup import Lookup
-from tableferry.operators.sides import SIDES
+from tableferry.operators.sides import SIDES, split_sides, stack
 from tableferry.operators.specs import Accounts, complete_specs, roots_by_side
 from tableferry.operators.verdicts import folder_verdicts, pair_figures
 from tableferry.plans.outcome import OnFailure, conclude
 from tableferry.plans.scan_validation import ValidationReport
-from tableferry.sources.commit_log import COMMIT_FIELDS, fetch_commit_files, scan_commits
+from tableferry.sources import commit_log
 from tableferry.sources.data_files import FILE_FORMATS, count_by_file, count_by_table
 from tableferry.sources.file_store import FileStore
-from tableferry.sources.listing import list_files
-from tableferry.sources.workspace import materialize, run_folder
+from tableferry.sources.listing import Listing, list_files
+from tableferry.sources.workspace import materialize_all, run_folder
+
+
+@dataclass(frozen=True)
+class CheckOptions:
+    """How the tables are read.
+
+    ``groupings`` are what a spec's ``group_column`` may name. Parquet and ORC tables grouped by
+    plain columns are all read in one job; there, ``decode_all`` decodes every column to find
+    damage anywhere in a file. Any other ``table_format``, such as "delta", and groupings that are
+    SQL expressions go through Spark's reader, table by table.
+    """
+
+    table_format: str = "parquet"
+    groupings: Sequence[str] = GROUPINGS
+    decode_all: bool = True
 
 
 def validate_folders(
     specs: DataFrame,
     store: FileStore,
+    options: CheckOptions = CheckOptions(),
     *,
     accounts: Accounts = Accounts(),
-    table_format: str = "parquet",
-    groupings: Sequence[str] = GROUPINGS,
-    decode_all: bool = True,
     output_dir: str | None = None,
     on_failure: OnFailure = "raise",
 ) -> ValidationReport:
     """Compare total rows, rows per group and commit history of each spec's two tables.
 
     A pair is *missing* if a side has no commit file and *unreadable* if a side is damaged; neither
-    stops the other pairs. Parquet and ORC tables grouped by plain columns are all read in one job
-    (see ``count_by_file`` for ``decode_all``). Any other format, such as "delta", and groupings
-    that are SQL expressions go through Spark's reader, table by table.
+    stops the other pairs. A table that several specs share is read once for each grouping.
 
     The job fails after the report unless all pairs passed or ``on_failure`` is "report".
     """
-    pairs = complete_specs(specs, accounts).withColumn("grouping", grouping_of(groupings))
-    sides = roots_by_side(pairs, "grouping")
-    listing = list_files(store, sides)
-    history = materialize(scan_commits(fetch_commit_files(store, listing)))
-    history = history.withColumnRenamed("table_root", "root")
-
-    sightings = history.select("root", "error").union(listing.errors.select("root", "error"))
-    tables = _sound_sides(sides, _problems(sides, sightings)).select("root", "grouping").distinct()
-    if table_format in FILE_FORMATS and all(name.isidentifier() for name in groupings):
-        counted = count_by_file(store, listing, tables, table_format, decode_all)
-    else:
-        counted = count_by_table(store, tables, table_format)
-    counts = materialize(
-        counted.groupBy("root", F.col("grouping").alias("counted_by"), "group_key", "error").agg(
-            F.sum("n_rows").alias("n_rows")
-        )
+    pairs = complete_specs(specs, accounts).withColumn("grouping", grouping_of(options.groupings))
+    listing = list_files(store, roots_by_side(pairs))
+    sides = Lookup(_sides_of_present_pairs(pairs, listing), "root", reused=True)
+    group_counts, commits = materialize_all(
+        _count_groups(store, listing, sides, options),
+        sides.join(commit_log.read_commits(store, listing)),
     )
-
-    problems = materialize(_problems(sides, sightings.union(counts.select("root", "error"))))
-    readable = Lookup(_sound_sides(sides, problems), "root")
-    group_counts = (
-        readable.join(counts)
-        .where(F.col("grouping").eqNullSafe(F.col("counted_by")))
-        .groupBy("pair_id", "grouping", "group_key")
-        .agg(*[sum_if(F.col("side") == side, "n_rows").alias(f"{side}_count") for side in SIDES])
+    errors = stack(group_counts, commits, sides.join(listing.errors)).where(F.isnotnull("error"))
+    compared = commits.select("side", *COMMIT_KEY, "commit_time", *commit_log.COMMIT_FIELDS)
+    paired, judged = materialize_all(
+        pair_commits(*split_sides(compared)), _with_problems(pairs, sides.table, errors)
     )
-    commits = readable.join(history).select("side", *COMMIT_KEY, "commit_time", *COMMIT_FIELDS)
-    paired = pair_commits(*[commits.where(F.col("side") == side).drop("side") for side in SIDES])
 
+    sound = Lookup(judged.where(F.isnull("problem")).select("pair_id"), "pair_id")
     folder = run_folder(specs.sparkSession, "validation", output_dir)
     written = folder.write_tables(
-        verdicts=folder_verdicts(pair_figures(problems, group_counts, paired)),
-        differing_groups=differing_groups(group_counts),
-        unmatched_commits=unmatched_commits(paired),
+        verdicts=folder_verdicts(pair_figures(judged, group_counts, paired)),
+        differing_groups=sound.join(differing_groups(group_counts), "left_semi"),
+        unmatched_commits=sound.join(unmatched_commits(paired), "left_semi"),
     )
     conclude(written["verdicts"].where("status != 'passed'"), "did not pass", folder, on_failure)
     return ValidationReport(folder, **written)
 
 
-def _problems(sides: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Each pair's ``problem``, if any, given rows of ``root, error`` for the roots with a table."""
-    tables = sightings.groupBy("root").agg(F.min("error").alias("error"), F.lit(1).alias("found"))
-    problem = F.when(F.count("found") < len(SIDES), "missing").when(
-        F.count("error") > 0, "unreadable"
+def _sides_of_present_pairs(pairs: DataFrame, listing: Listing) -> DataFrame:
+    """``roots_by_side`` for the pairs with a commit file, or a folder that may hide one, on both."""
+    tables = stack(commit_log.listed_commits(listing), listing.errors).select("root").distinct()
+    present = (
+        Lookup(tables, "root")
+        .join(roots_by_side(pairs, "grouping"), "left_semi")
+        .groupBy("pair_id", "grouping")
+        .agg(F.collect_list(F.struct("side", "root")).alias("sides"))
+        .where(F.size("sides") == len(SIDES))
+    )
+    return present.select("pair_id", "grouping", F.inline("sides"))
+
+
+def _count_groups(
+    store: FileStore, listing: Listing, sides: Lookup, options: CheckOptions
+) -> DataFrame:
+    """Both sides' rows per pair and group, with an ``error`` where a file could not be read."""
+    tables = sides.table.select("root", "grouping").distinct()
+    by_column = all(name.isidentifier() for name in options.groupings)
+    if options.table_format in FILE_FORMATS and by_column:
+        counts = count_by_file(store, listing, tables, options.table_format, options.decode_all)
+    else:
+        counts = count_by_table(store, tables, options.table_format)
+    per_table = counts.groupBy("root", F.col("grouping").alias("counted_by"), "group_key").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("error").alias("error")
     )
     return (
-        sides.join(tables, "root", "left")
-        .groupBy("pair_id", "grouping")
-        .agg(problem.alias("problem"), F.min("error").alias("error"))
+        sides.join(per_table)
+        .where(F.equal_null("grouping", "counted_by"))
+        .groupBy("pair_id", "grouping", "group_key")
+        .agg(
+            *[sum_if(F.col("side") == side, "n_rows").alias(f"{side}_count") for side in SIDES],
+            F.min("error").alias("error"),
+        )
     )
 
 
-def _sound_sides(sides: DataFrame, problems: DataFrame) -> DataFrame:
-    return sides.join(problems.where(F.isnull("problem")), "pair_id", "left_semi")
+def _with_problems(pairs: DataFrame, present_sides: DataFrame, errors: DataFrame) -> DataFrame:
+    """Each pair's ``grouping``, its ``problem`` if it has one, and an ``error`` behind that."""
+    problem = F.when(F.count("side") == 0, "missing").when(F.count("error") > 0, "unreadable")
+    findings = stack(
+        pairs.select("pair_id", "grouping"),
+        present_sides.select("pair_id", "grouping", "side"),
+        errors.select("pair_id", "grouping", "error"),
+    )
+    return findings.groupBy("pair_id", "grouping").agg(
+        problem.alias("problem"), F.min("error").alias("error")
+    )

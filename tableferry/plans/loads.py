@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import max_if
-from tableferry.operators.counts import GROUPINGS, PairGroups, differing_groups
+from tableferry.operators import merges
+from tableferry.operators.counts import GROUPINGS, PairGroups, differing_groups, is_failed_group
 from tableferry.operators.lookup import Lookup
-from tableferry.operators.merges import UPDATE_TIME, absent_records, later_records, repeat_rows
+from tableferry.operators.merges import UPDATE_TIME
 from tableferry.operators.records import RECORD_KEY, keyed, keyless
 from tableferry.operators.sides import count_sides
 from tableferry.plans.outcome import conclude
 from tableferry.plans.table_edits import replace_rows
 from tableferry.sources.stored_table import StoredTable
-from tableferry.sources.workspace import Folder, materialize, materialize_and_measure, run_folder
+from tableferry.sources.workspace import Folder, run_folder
 
 
 def append_absent(source: DataFrame, table: StoredTable, output_dir: str | None = None) -> Folder:
@@ -30,7 +31,7 @@ def append_absent(source: DataFrame, table: StoredTable, output_dir: str | None
     folder = run_folder(table.spark, "append", output_dir)
     folder.write_table("keyless_rows", keyless(source))
     table.create_if_absent(source.schema)
-    table.append(absent_records(source, table.read()))
+    table.append(merges.absent_records(source, table.read()))
     return folder
 
 
@@ -42,8 +43,9 @@ def merge_later(source: DataFrame, table: StoredTable, output_dir: str | None =
     folder = run_folder(table.spark, "merge", output_dir)
     folder.write_table("keyless_rows", keyless(source))
     table.create_if_absent(source.schema)
-    changes = materialize(later_records(source, table.read()))
-    replace_rows(table, changes.where("replaces").select(*RECORD_KEY), changes.drop("replaces"))
+    due = Lookup(merges.later_keys(source, table.read()), *RECORD_KEY, reused=True)
+    if not due.is_empty():
+        replace_rows(table, due, merges.newest_rows(due.join(source, "left_semi")))
     return folder
 
 
@@ -60,17 +62,16 @@ def repair_groups(
     """
     folder = run_folder(table.spark, "repair", output_dir)
     groups = PairGroups(specs, groupings)
-
-    def check(name: str) -> DataFrame:
-        return folder.write_table(name, differing_groups(groups.count(source, table.read())))
-
-    failed = check("repaired_groups").select("pair_id", "group_key")
-    group = F.struct(*failed.columns).alias("_group")
-    replacements = Lookup(failed.select(group), "_group").join(
-        groups.assign(source).select(*source.columns, group), "left_semi"
-    )
-    replace_rows(table, failed, replacements.drop("_group"), derive_keys=groups.assign)
-    conclude(check("remaining_groups"), "still differ after the repair", folder, "raise")
+    counted = groups.count(source, table.read())
+    failed = Lookup(counted.where(is_failed_group()), *groups.key, reused=True, match_nulls=True)
+    folder.write_table("repaired_groups", differing_groups(failed.table))
+    if not failed.is_empty():
+        replacements = failed.join(groups.assign(source), "left_semi").select(*source.columns)
+        replace_rows(table, failed, replacements, derive_keys=groups.assign)
+
+    recounted = groups.count(source, table.read())
+    remaining = folder.write_table("remaining_groups", differing_groups(recounted))
+    conclude(remaining, "still differ after the repair", folder, "raise")
     return folder
 
 
@@ -79,20 +80,16 @@ def remove_surplus_copies(
 ) -> Folder:
     """Keep each stored row at most as often as the source has it, but at least once.
 
-    The other copies go to the table ``removed_rows``.
+    The other copies go to the table ``removed_rows``, before they leave the stored one.
     """
-    folder = run_folder(table.spark, "dedup", output_dir)
-    stored = F.col("destination_count")
-    kept = F.least(stored, F.greatest("source_count", F.lit(1)))
-    rows, totals = materialize_and_measure(
-        count_sides(source, table.read(), source.columns)
-        .where(stored > 0)
-        .select(*source.columns, kept.alias("_kept"), (stored - kept).alias("_removed")),
-        removed=F.sum("_removed"),
-    )
-    folder.write_table("removed_rows", repeat_rows(rows.drop("_kept"), "_removed"))
-    if totals["removed"]:
-        table.overwrite(repeat_rows(rows.drop("_removed"), "_kept"))
+    folder, stored = run_folder(table.spark, "dedup", output_dir), table.read()
+    surplus = merges.surplus_copies(source, stored)
+    repeated = Lookup(surplus, *stored.columns, reused=True, match_nulls=True)
+    removed = merges.repeat_rows(repeated.table.drop("n_kept"), "n_surplus")
+    folder.write_table("removed_rows", removed)
+    if not repeated.is_empty():
+        kept = merges.repeat_rows(repeated.table.drop("n_surplus"), "n_kept")
+        replace_rows(table, repeated, kept)
     return folder
 
 
@@ -106,15 +103,15 @@ def cut_increment(
     """
     folder = run_folder(source.sparkSession, "increment", output_dir)
     old_marks = destination.groupBy("pair_id").agg(F.max(UPDATE_TIME).alias("old_mark"))
-    marked = Lookup(old_marks, "pair_id").join(source, "left")
+    marked = Lookup(old_marks, "pair_id", reused=True).join(source, "left")
     after_mark = F.isnull("old_mark") | (F.col(UPDATE_TIME) > F.col("old_mark")).eqNullSafe(True)
     increment = folder.write_table("increment", marked.where(after_mark).select(*source.columns))
 
     outside = keyed(marked.where(~after_mark))
     covered = keyed(destination.select(*RECORD_KEY).union(increment.select(*RECORD_KEY)))
     lost_keys = count_sides(outside, covered, RECORD_KEY).where("destination_count = 0")
-    missed = Lookup(lost_keys.select(*RECORD_KEY), *RECORD_KEY).join(outside, "left_semi")
-    missed = folder.write_table("missed_rows", missed.select(*source.columns))
+    missed = Lookup(lost_keys.select(*RECORD_KEY), *RECORD_KEY).join(source, "left_semi")
+    missed = folder.write_table("missed_rows", missed)
 
     marks = marked.groupBy("pair_id", "old_mark").agg(
         F.greatest("old_mark", max_if(after_mark, UPDATE_TIME)).alias("new_mark"),

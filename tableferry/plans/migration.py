@@ -1,17 +1,15 @@
 """The whole migration: copy all folders, then check what has arrived."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.counts import GROUPINGS
 from tableferry.operators.specs import Accounts
-from tableferry.plans.folder_validation import validate_folders
+from tableferry.plans.folder_validation import CheckOptions, validate_folders
 from tableferry.plans.outcome import OnFailure, conclude
 from tableferry.plans.scan_validation import ValidationReport
-from tableferry.plans.transfer import DEFAULT_CONCURRENCY, TransferReport, transfer
+from tableferry.plans.transfer import CopyOptions, TransferReport, transfer
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.workspace import Folder, run_folder
 
@@ -29,14 +27,11 @@ class MigrationReport:
 def migrate(
     specs: DataFrame,
     store: FileStore,
+    copying: CopyOptions = CopyOptions(),
+    checking: CheckOptions = CheckOptions(),
     *,
     accounts: Accounts = Accounts(),
     state_dir: str | None = None,
-    log_level: str = "ERROR",
-    concurrency: int = DEFAULT_CONCURRENCY,
-    table_format: str = "parquet",
-    groupings: Sequence[str] = GROUPINGS,
-    decode_all: bool = True,
     on_failure: OnFailure = "raise",
 ) -> MigrationReport:
     """Run ``transfer`` and then ``validate_folders`` on the storage as the copies left it.
@@ -45,23 +40,10 @@ def migrate(
     completed and passed, or ``on_failure`` is "report".
     """
     copies = transfer(
-        specs,
-        store,
-        accounts=accounts,
-        state_dir=state_dir,
-        log_level=log_level,
-        concurrency=concurrency,
-        on_failure="report",
+        specs, store, copying, accounts=accounts, state_dir=state_dir, on_failure="report"
     )
     checks = validate_folders(
-        specs,
-        store,
-        accounts=accounts,
-        table_format=table_format,
-        groupings=groupings,
-        decode_all=decode_all,
-        output_dir=state_dir,
-        on_failure="report",
+        specs, store, checking, accounts=accounts, output_dir=state_dir, on_failure="report"
     )
     copied = copies.summary.select("pair_id", F.col("status").alias("copy_status"), "files_copied")
     checked = checks.verdicts.select(

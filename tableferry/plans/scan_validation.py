@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tableferry.operators import counts, history, verdicts
 from tableferry.operators.lookup import Lookup
 from tableferry.plans.outcome import OnFailure, conclude
-from tableferry.sources.workspace import Folder, materialize, run_folder
+from tableferry.sources.workspace import Folder, materialize, materialize_all, run_folder
 
 Sides = tuple[DataFrame, DataFrame]
 
@@ -34,11 +34,12 @@ def validate_scans(
 ) -> ValidationReport:
     """Check total rows, rows per group and history of all pairs: three verdicts for each.
 
-    ``rows`` and ``histories`` each hold the source, then the destination. The rows are read once.
+    ``rows`` and ``histories`` each hold the source, then the destination. Both are read once.
     """
     pairs = specs.select("pair_id", counts.grouping_of(groupings).alias("grouping"))
-    group_counts = materialize(counts.PairGroups(specs, groupings).count(*rows))
-    commits = history.pair_commits(*histories)
+    group_counts, commits = materialize_all(
+        counts.PairGroups(specs, groupings).count(*rows), history.pair_commits(*histories)
+    )
 
     folder = run_folder(specs.sparkSession, "validation", output_dir)
     written = folder.write_tables(
@@ -65,17 +66,18 @@ def validate_waves_by_legacy_rules(
     evidence covers the one failed pair of each wave.
     """
     pairs = specs.select("pair_id", "wave_id", counts.grouping_of(groupings).alias("grouping"))
-    group_counts = materialize(counts.PairGroups(specs, groupings).count(*rows))
-    commits = history.pair_commits(*histories, keep_map_order=True)
+    group_counts, commits = materialize_all(
+        counts.PairGroups(specs, groupings).count(*rows),
+        history.pair_commits(*histories, keep_map_order=True),
+    )
     figures = materialize(verdicts.pair_figures(pairs, group_counts, commits))
 
-    report = verdicts.legacy_wave_report(figures)
-    failed = Lookup(report.where("status = 'failed'").select("pair_id"), "pair_id")
     folder = run_folder(specs.sparkSession, "legacy-validation", output_dir)
-    written = folder.write_tables(
-        verdicts=report,
+    report = folder.write_table("verdicts", verdicts.legacy_wave_report(figures))
+    failed = Lookup(report.where("status = 'failed'").select("pair_id"), "pair_id")
+    evidence = folder.write_tables(
         differing_groups=failed.join(counts.unmatched_source_groups(group_counts)),
         unmatched_commits=failed.join(history.unmatched_source_commits(commits)),
     )
     conclude(failed.table, "stopped their wave", folder, on_failure)
-    return ValidationReport(folder, **written)
+    return ValidationReport(folder, report, **evidence)

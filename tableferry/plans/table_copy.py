@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.fingerprints import bag_digest, row_hashes
+from tableferry.functions.fingerprints import bag_digest, row_hash
 from tableferry.operators.sides import count_sides, counts_differ
 from tableferry.session import side_by_side
 from tableferry.sources.stored_table import StoredTable
@@ -57,4 +57,4 @@ def _files_digest(table: DataFrame) -> str | None:
     """A digest of the paths, sizes and times of a table's files; no column of theirs is read."""
     facts = ("file_path", "file_size", "file_modification_time")
     files = table.select(*[f"_metadata.{fact}" for fact in facts]).distinct()
-    return files.select(*row_hashes(facts)).agg(bag_digest(F.lit(True))).first()[0]
+    return files.select(row_hash(facts)).agg(bag_digest(F.lit(True))).first()[0]

@@ -1,42 +1,39 @@
-"""Replaces rows of a stored table, rewriting only the files that hold them."""
+"""Changes rows of a stored table, rewriting only the files that hold them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableferry.operators.lookup import Lookup
 from tableferry.sources.stored_table import FILE_COLUMN, StoredTable
-from tableferry.sources.workspace import materialize
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def replace_rows(
-    table: StoredTable,
-    outdated: DataFrame,
-    rows: DataFrame,
-    derive_keys: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+
+def rewrite_rows(
+    table: StoredTable, keys: Lookup, rewrite: Transform, derive_keys: Transform | None = None
 ) -> None:
-    """In one step, drop the stored rows that match a row of ``outdated`` and add ``rows``.
+    """In one step, put ``rewrite(rows)`` in the place of the stored rows that have the keys.
 
-    Rows match on all columns of ``outdated``, null being equal to null. ``derive_keys`` adds those
-    of them that the table does not store.
+    The files to rewrite are found from the key columns alone. Their other rows are carried over as
+    they are. ``derive_keys`` adds those key columns that the table does not store.
     """
+
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        return keys.join(derive_keys(rows) if derive_keys else rows, how).select(*rows.columns)
+
     if table.is_empty():
-        table.append(rows)
+        table.append(rewrite(table.read()))
         return
-    key = F.struct(*outdated.columns).alias("_key")
-    keys = Lookup(outdated.select(key), "_key")
-    if keys.is_empty():
-        table.append(rows)
-        return
-    hits = keys.join(derive_keys(table.read_with_files()).select(key, FILE_COLUMN), "left_semi")
+    hits = matching(table.read_with_files(), "left_semi")
     files = [name for (name,) in hits.select(FILE_COLUMN).distinct().collect()]
-    neighbours = keys.join(derive_keys(table.read(files)).select("*", key), "left_anti")
-    table.swap_files(files, neighbours.select(*rows.columns).unionByName(rows))
+    touched = table.read(files)
+    rewritten = rewrite(matching(touched, "left_semi"))
+    table.swap_files(files, matching(touched, "left_anti").unionByName(rewritten))
 
 
-def upsert_rows(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Make ``rows`` the only stored rows with their keys. Doing it twice changes nothing."""
-    if not table.is_empty():
-        rows = materialize(rows)
-    replace_rows(table, rows.select(*keys), rows)
+def replace_rows(
+    table: StoredTable, keys: Lookup, rows: DataFrame, derive_keys: Transform | None = None
+) -> None:
+    """In one step, drop the stored rows that have the keys and add ``rows``."""
+    rewrite_rows(table, keys, lambda _: rows, derive_keys)

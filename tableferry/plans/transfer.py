@@ -7,23 +7,39 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import sum_if
 from tableferry.functions.paths import relative_to
-from tableferry.functions.times import floor_to_second, seconds_between
-from tableferry.operators.copy_plan import files_at_destination, plan_copies
-from tableferry.operators.lookup import Lookup
+from tableferry.functions.times import seconds_between
+from tableferry.operators.copy_plan import plan_copies
 from tableferry.operators.records import differing_rows
-from tableferry.operators.specs import Accounts, accepted_routes, complete_specs, roots_by_side
+from tableferry.operators.specs import Accounts, complete_specs, roots_by_side
 from tableferry.plans.file_copier import FileCopier, with_outcomes
 from tableferry.plans.outcome import OnFailure, conclude, logger
-from tableferry.sources.file_store import STAGING_PREFIX, FileStore, Staging
-from tableferry.sources.listing import list_files
+from tableferry.sources.file_store import FileStore, Staging
+from tableferry.sources.listing import Listing, list_files
 from tableferry.sources.workspace import Folder, run_folder
 
-DEFAULT_CONCURRENCY = 4000
-
 _JOB = "transfer"
 _PLANNED, _FINISHED = "PLANNED", "FINISHED"
 
 
+@dataclass(frozen=True)
+class CopyOptions:
+    """How files are copied.
+
+    ``concurrency`` is the most transfers in flight on the whole cluster. A transfer that fails in a
+    way that may pass gets up to ``max_tries``. With ``compare_lengths`` a file is also copied if
+    the destination has it with another length, which mends cut-off copies that look new.
+    """
+
+    concurrency: int = 4000
+    log_level: str = "ERROR"
+    max_tries: int = 3
+    compare_lengths: bool = False
+
+    def __post_init__(self) -> None:
+        if self.concurrency < 1 or self.max_tries < 1:
+            raise ValueError("concurrency and max_tries must be at least 1")
+
+
 @dataclass(frozen=True)
 class TransferReport:
     """The tables that a run wrote to ``folder``: one row per source file, and one per spec."""
@@ -33,14 +49,22 @@ class TransferReport:
     summary: DataFrame
 
 
+@dataclass(frozen=True)
+class _Run:
+    """A run's folder and the two tables that were frozen in it before the first copy."""
+
+    folder: Folder
+    plan: DataFrame
+    pairs: DataFrame
+
+
 def transfer(
     specs: DataFrame,
     store: FileStore,
+    options: CopyOptions = CopyOptions(),
     *,
     accounts: Accounts = Accounts(),
     state_dir: str | None = None,
-    log_level: str = "ERROR",
-    concurrency: int = DEFAULT_CONCURRENCY,
     on_failure: OnFailure = "raise",
 ) -> TransferReport:
     """Copy each file below a spec's source root that is absent or older below its destination.
@@ -53,93 +77,109 @@ def transfer(
     copies up with the original files. The job fails after the report if any pair was refused or
     failed, unless ``on_failure`` is "report".
     """
-    if concurrency < 1:
-        raise ValueError("concurrency must be at least 1")
-    logger.setLevel(log_level.upper())
-    pairs = complete_specs(specs, accounts).select(
-        "pair_id", "accepted", "source_root", "destination_root"
-    )
-    run = _stopped_run(pairs, state_dir) or _plan_run(pairs, store, state_dir)
-
-    plan = run.read_table("plan")
-    staging = Staging(store, run.read_text(_PLANNED))
-    results = with_outcomes(plan, FileCopier(staging, concurrency).run(plan))
-    folder = run.fresh("report")
-    files = folder.write_table("files", _file_records(results))
-    summary = folder.write_table("summary", _summarize(run.read_table("pairs"), files))
-    run.write_text(_FINISHED, folder.path)
+    logger.setLevel(options.log_level.upper())
+    pairs = _pairs(specs, accounts)
+    run = _stopped_run(pairs, state_dir)
+    if run is None:
+        run = _plan_run(pairs, store, options, run_folder(specs.sparkSession, _JOB, state_dir))
+        run.folder.write_text(_PLANNED, run.folder.identity())
+
+    staging = Staging(store, run.folder.read_text(_PLANNED))
+    outcomes = FileCopier(staging, options.concurrency, options.max_tries).run(run.plan)
+    folder = run.folder.fresh("report")
+    files = folder.write_table("files", _file_records(with_outcomes(run.plan, outcomes)))
+    summary = folder.write_table("summary", _summarize(run.pairs, files))
+    run.folder.write_text(_FINISHED, folder.path)
     logger.info("report written to %s", folder.path)
 
     conclude(summary.where("status != 'completed'"), "were refused or failed", folder, on_failure)
     return TransferReport(folder, files, summary)
 
 
-def write_manifest(
+def preview_transfer(
     specs: DataFrame,
     store: FileStore,
+    options: CopyOptions = CopyOptions(),
     *,
     accounts: Accounts = Accounts(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """List both sides of every accepted spec: ``pair_id, side, rel_path, length, mtime``.
+    """What ``transfer`` would do for each spec, without touching the store.
 
-    Times are cut to whole seconds, which is all that many stores keep.
+    Shows above all how many existing files would be written over. The plan for every file is
+    written too.
     """
-    roots = Lookup(roots_by_side(accepted_routes(specs, accounts)), "root")
-    manifest = roots.join(list_files(store, roots.table).complete_files()).select(
-        "pair_id", "side", "rel_path", "length", floor_to_second(F.col("mtime")).alias("mtime")
+    folder = run_folder(specs.sparkSession, "preview", output_dir)
+    run = _plan_run(_pairs(specs, accounts), store, options, folder)
+    due, was_present = F.col("due"), F.col("written_before") | F.isnotnull("destination_mtime")
+    totals = run.plan.groupBy("pair_id").agg(
+        F.count_if(due & ~was_present).alias("files_to_add"),
+        F.count_if(due & was_present).alias("files_to_replace"),
+        sum_if(due, "length").alias("bytes_to_copy"),
+        F.count_if(~due).alias("files_to_skip"),
+    )
+    status = (
+        F.when(~F.col("accepted"), "refused").when(F.isnull("error"), "ready").otherwise("failed")
     )
-    return run_folder(specs.sparkSession, "manifest", output_dir).write_table("manifest", manifest)
+    pairs = run.pairs.select("pair_id", status.alias("status"))
+    return folder.write_table("summary", pairs.join(totals, "pair_id", "left").fillna(0))
+
+
+def _pairs(specs: DataFrame, accounts: Accounts) -> DataFrame:
+    completed = complete_specs(specs, accounts)
+    return completed.select("pair_id", "accepted", "source_root", "destination_root")
 
 
-def _stopped_run(pairs: DataFrame, state_dir: str | None) -> Folder | None:
+def _stopped_run(pairs: DataFrame, state_dir: str | None) -> _Run | None:
     """The last run in the state folder, if it began to copy and did not finish."""
     if state_dir is None:
         return None
     state = Folder(pairs.sparkSession, state_dir)
-    runs = [state.child(name) for name in state.names() if name.startswith(f"{_JOB}-")]
-    marks = runs[-1].names() if runs else []
-    if _PLANNED not in marks or _FINISHED in marks:
+    names = [name for name in state.names() if name.startswith(f"{_JOB}-")]
+    if not names:
         return None
-    if not differing_rows(pairs, runs[-1].read_table("pairs")).isEmpty():
-        raise ValueError(f"{runs[-1].path} stopped with other specs; finish it with those first")
-    logger.warning("resuming %s", runs[-1].path)
-    return runs[-1]
-
-
-def _plan_run(pairs: DataFrame, store: FileStore, state_dir: str | None) -> Folder:
-    run = run_folder(pairs.sparkSession, _JOB, state_dir)
-    roots = roots_by_side(pairs.where("accepted"))
-    listing = list_files(store, roots)
-    if listing.n_errors:
-        errors = listing.errors.groupBy("root").agg(F.min("error").alias("error"))
-        unlisted = roots.join(errors, "root").groupBy("pair_id").agg(F.min("error").alias("error"))
-        pairs = pairs.join(unlisted, "pair_id", "left")
-        logger.error("%d folders could not be listed", listing.n_errors)
-    else:
-        pairs = pairs.withColumn("error", F.lit(None).cast("string"))
-
-    routes = pairs.where(F.col("accepted") & F.isnull("error")).drop("accepted", "error")
-    files = listing.files.where(~F.col("location").contains(f"/{STAGING_PREFIX}"))
-    plan = run.write_table("plan", plan_copies(routes, files))
-    present = files_at_destination(routes, files, plan)
-    run.write_table("pairs", pairs.join(present, "pair_id", "left"))
-    run.write_text(_PLANNED, run.identity())
+    last = state.child(names[-1])
+    if not last.holds(_PLANNED) or last.holds(_FINISHED):
+        return None
+    run = _Run(last, last.read_table("plan"), last.read_table("pairs"))
+    if not differing_rows(pairs, run.pairs).isEmpty():
+        raise ValueError(f"{last.path} stopped with other specs; finish it with those first")
+    logger.warning("resuming %s", last.path)
     return run
 
 
+def _plan_run(pairs: DataFrame, store: FileStore, options: CopyOptions, folder: Folder) -> _Run:
+    listing = list_files(store, roots_by_side(pairs.where("accepted")))
+    pairs = _with_listing_errors(pairs, listing)
+    routes = pairs.where("accepted AND error IS NULL").drop("accepted", "error")
+    plan = plan_copies(routes, listing.finished_files(), options.compare_lengths)
+    pairs = pairs.join(plan.present, "pair_id", "left")
+    return _Run(folder, **folder.write_tables(plan=plan.files, pairs=pairs))
+
+
+def _with_listing_errors(pairs: DataFrame, listing: Listing) -> DataFrame:
+    """Add an ``error`` to the pairs with a folder that could not be listed; they are not copied."""
+    if not listing.n_errors:
+        return pairs.withColumn("error", F.lit(None).cast("string"))
+    logger.error("%d folders could not be listed", listing.n_errors)
+    any_error = F.min("error").alias("error")
+    unlisted = roots_by_side(pairs).join(listing.errors.groupBy("root").agg(any_error), "root")
+    return pairs.join(unlisted.groupBy("pair_id").agg(any_error), "pair_id", "left")
+
+
 def _file_records(results: DataFrame) -> DataFrame:
     """``superseded`` marks a copy that a later pair replaces; only the last one is really made."""
-    status = F.when(F.isnotnull("error"), "failed").when(F.col("due"), "copied").otherwise("skipped")
+    outcome = F.when(F.col("due"), "copied").otherwise("skipped")
     return results.select(
         "pair_id",
         relative_to(F.col("destination"), F.col("destination_root")).alias("rel_path"),
         "length",
-        status.alias("status"),
-        (F.col("written_before") | F.isnotnull("destination_mtime")).alias("was_present"),
-        (F.col("due") & (F.col("pair_id") != F.col("last_writer"))).alias("superseded"),
+        F.when(F.isnull("error"), outcome).otherwise("failed").alias("status"),
+        F.expr("written_before OR destination_mtime IS NOT NULL").alias("was_present"),
+        F.expr("due AND pair_id != last_writer").alias("superseded"),
         "origin",
         "resumed",
+        "tries",
         "error",
         "started_at",
         "finished_at",
@@ -154,7 +194,7 @@ def _summarize(pairs: DataFrame, files: DataFrame) -> DataFrame:
         sum_if(copied, "length").alias("bytes_copied"),
         F.count_if(skipped).alias("files_skipped"),
         F.count("error").alias("files_failed"),
-        F.count_if(F.col("was_present")).alias("n_matched"),
+        F.count_if("was_present").alias("n_matched"),
         seconds_between(F.min(started), F.max(finished)).alias("elapsed_seconds"),
         F.min("error").alias("file_error"),
     )

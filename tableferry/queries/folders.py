@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.maps import render_entries, sorted_entries
-from tableferry.operators import archives, schemas
+from tableferry.operators import archives, live_files, schemas
 from tableferry.operators.specs import accepted_routes, complete_specs
-from tableferry.plans import folder_validation, migration, transfer
+from tableferry.plans import folder_validation, migration, stocktaking, transfer
 from tableferry.sources import commit_log
 from tableferry.sources.archive import rehearsal_store
 from tableferry.sources.file_store import FileStore
@@ -18,6 +18,18 @@ def transfer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.summary.drop("files_failed", "error")
 
 
+def transfer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the copy job: the files that each pair would add, write over and skip."""
+    return transfer.preview_transfer(*_rehearsal(spark, data_dir))
+
+
+def transfer_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the copy job with the stricter rule that also mends cut-off copies."""
+    options = transfer.CopyOptions(compare_lengths=True)
+    report = transfer.transfer(*_rehearsal(spark, data_dir), options, on_failure="report")
+    return report.summary.drop("files_failed", "error")
+
+
 def sync_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the copy job and give each file's outcome, and whose bytes it was offered."""
     report = transfer.transfer(*_rehearsal(spark, data_dir), on_failure="report")
@@ -39,7 +51,7 @@ def transfer_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every file below both roots of each accepted spec from storage, hidden ones too."""
-    return transfer.write_manifest(*_rehearsal(spark, data_dir))
+    return stocktaking.write_manifest(*_rehearsal(spark, data_dir))
 
 
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +62,19 @@ def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendered.withColumnsRenamed(labels).drop("location")
 
 
+def file_actions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files that the commits of every archived table add and remove."""
+    return commit_log.scan_file_actions(Inventory(spark, data_dir).table("stored_files"))
+
+
+def folder_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take stock of the folders and name the data files that each copy lacks; no data is read."""
+    table = stocktaking.take_inventory(*_rehearsal(spark, data_dir)).table
+    return live_files.missing_live_files(
+        table("file_actions"), table("destination_manifest"), table("destination_history")
+    )
+
+
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields, nested ones too, in which the current schemas of a pair's tables differ."""
     specs, archive = _specs_and_archive(spark, data_dir)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.operators import attempts, models, run_logs
+from tableferry.operators import attempts, forecast, manifests, models, run_logs
+from tableferry.plans.transfer import CopyOptions
 from tableferry.sources.inventory import Inventory
 from tableferry.sources.workspace import run_folder
 
@@ -60,6 +61,17 @@ def copy_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_failures(model, later).select("attempt_id", "failed", "failure_chance")
 
 
+def transfer_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy time that each wave still needs, if it started when the last attempt did."""
+    inventory, earlier = Inventory(spark, data_dir), _attempts(spark, data_dir)
+    (last_start,) = earlier.agg(F.max("started_at").cast("string")).first()
+    files = manifests.source_files(*inventory.sides("manifest"))
+    start = last_start or HOLDOUT_START
+    transfers = forecast.planned_transfers(files, earlier, start, CopyOptions.concurrency)
+    model = models.fit_durations(models.timed_copies(earlier))
+    return forecast.forecast_waves(inventory.table("transfer_specs"), transfers, model)
+
+
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inventory(spark, data_dir).table("copy_attempts")
 

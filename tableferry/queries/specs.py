@@ -17,6 +17,11 @@ def spec_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spec_overlaps.conflicting_specs(_routes(spark, data_dir))
 
 
+def spec_conflict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many others each spec conflicts with; one row per spec, however many share a place."""
+    return spec_overlaps.count_conflicts(_routes(spark, data_dir))
+
+
 def spec_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stages in which each folder is filled before it is copied onward; cycles are blocked."""
     return spec_overlaps.run_order(_routes(spark, data_dir))

@@ -13,52 +13,62 @@ from tableferry.sources.listing import digest_files, list_files
 from tableferry.sources.stored_table import StoredTable
 from tableferry.sources.workspace import run_folder
 from tableferry.streaming import file_sync, incidents, replica, status
+from tableferry.streaming.status_table import StatusTable
 
 
 def stream_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the archived files into an empty store as they arrive, and read that store back."""
     inventory = Inventory(spark, data_dir)
     routes = accepted_routes(inventory.table("folder_specs"))
-    store = FileStore(run_folder(spark, "store").uri())
-    ledger = _run(file_sync.sync_files, inventory.stream("stored_files"), routes, store)
+    store, ledger = FileStore(run_folder(spark, "store").uri()), _new_table(spark, "ledger")
+    file_sync.sync_files(inventory.stream("stored_files"), routes, store, ledger).awaitTermination()
     listing = list_files(store, routes.select(F.col("destination_root").alias("root")))
     return (
         digest_files(store, listing)
-        .join(ledger, "location", "left")
+        .join(ledger.read(), "location", "left")
         .select("location", "source_location", "length", "content_md5")
     )
 
 
 def stream_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A replica with the newest row of each record, built from the stream of source rows."""
-    return _run(replica.replicate, Inventory(spark, data_dir).stream("source_rows"))
+    rows, table = Inventory(spark, data_dir).stream("source_rows"), _new_table(spark, "replica")
+    replica.replicate(rows, table).awaitTermination()
+    return table.read()
 
 
 def stream_group_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows-per-day check, kept current while rows arrive on both sides."""
     stream = Inventory(spark, data_dir).stream
-    return _run(status.reconcile_groups, stream("source_rows"), stream("destination_rows"))
+    return _status(status.reconcile_groups, stream("source_rows"), stream("destination_rows"))
 
 
 def stream_commit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, how and how late each commit reached the destination."""
     stream = Inventory(spark, data_dir).stream
-    return _run(status.match_commits, stream("source_history"), stream("destination_history"))
+    return _status(status.match_commits, stream("source_history"), stream("destination_history"))
 
 
 def stream_sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes and bytes of running copies per pair, in five-minute windows."""
-    return _run(status.track_progress, Inventory(spark, data_dir).stream("copy_attempts"))
+    return _status(status.track_progress, Inventory(spark, data_dir).stream("copy_attempts"))
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incident per burst of failed transfers, in place of one alert per file."""
-    return _run(incidents.raise_incidents, Inventory(spark, data_dir).stream("copy_attempts"))
+    attempts = Inventory(spark, data_dir).stream("copy_attempts")
+    table = _new_table(spark, "incidents")
+    incidents.raise_incidents(attempts, table).awaitTermination()
+    return table.read()
 
 
-def _run(job: Callable[..., StreamingQuery], stream: DataFrame, *arguments: object) -> DataFrame:
-    """Let a job work off its input into a new table, which it takes as its last argument."""
-    spark = stream.sparkSession
-    table = StoredTable(spark, run_folder(spark, job.__name__).path)
-    job(stream, *arguments, table).awaitTermination()
+def _status(job: Callable[..., StreamingQuery], *streams: DataFrame) -> DataFrame:
+    """Let a job work off its streams into a new status table."""
+    spark = streams[0].sparkSession
+    table = StatusTable(spark, run_folder(spark, job.__name__).path)
+    job(*streams, table).awaitTermination()
     return table.read()
+
+
+def _new_table(spark: SparkSession, label: str) -> StoredTable:
+    return StoredTable(spark, run_folder(spark, label).path)

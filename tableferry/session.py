@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many short queries, whose generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _ACTIONS_AT_ONCE = 8
@@ -36,6 +40,9 @@ def side_by_side(
 ) -> list[Result]:
     """Run a Spark action for each item, several at once, so small jobs share the cluster."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
-        # Each call needs its own copy of the caller's job group and other local properties.
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each call needs its own copy of the caller's context, job group and local properties.
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [call.result() for call in calls]

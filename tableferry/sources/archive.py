@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tableferry.sources.file_store import FileStore
-from tableferry.sources.file_tasks import run_for_each_row
+from tableferry.sources.file_tasks import over_all_cores, run_for_each_row
 from tableferry.sources.workspace import run_folder
 
 
@@ -16,7 +16,8 @@ def unpack(archive: DataFrame, store: FileStore) -> None:
         store.write(location, [content])
         store.set_mtime(location, mtime)
 
-    run_for_each_row(archive.select("location", "mtime", "content"), "location", restore)
+    files = archive.select("location", "mtime", "content")
+    run_for_each_row(over_all_cores(files, "location"), restore)
 
 
 def rehearsal_store(archive: DataFrame) -> FileStore:

@@ -1,18 +1,21 @@
-"""Commit histories and schemas read from the JSON files of table logs.
+"""Commit histories, file actions and schemas read from the JSON files of table logs.
 
-No connector is needed. Commits that log cleaning has already removed cannot be recovered.
+The ``scan_`` functions parse a table of files (``location, mtime, content``), and the ``read_``
+functions first fetch those files from storage. No connector is needed. Commits that log cleaning
+has already removed cannot be recovered.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.json_text import parse_object
-from tableferry.functions.paths import LOG_FOLDER
+from tableferry.functions.paths import LOG_FOLDER, percent_decode
 from tableferry.sources.file_store import FileStore
-from tableferry.sources.file_tasks import for_each_row
+from tableferry.sources.file_tasks import RowAction, for_each_row
 from tableferry.sources.listing import Listing
 
 # History column, then its member in a commitInfo object and the member's type.
@@ -27,42 +30,42 @@ COMMIT_FIELDS = {
     "engine_info": ("engineInfo", "string"),
 }
 
+_FILE_ACTIONS = ("add", "remove")
 _COMMIT_FILE = rf"{LOG_FOLDER}/([0-9]{{20}})\.json\z"
 _COMMIT_LOCATION = rf"(?s)\A(.*)/{_COMMIT_FILE}"
 
 
-def fetch_commit_files(store: FileStore, listing: Listing) -> DataFrame:
-    """Read the commit files of the listed roots: ``location, mtime, content, error``."""
+def listed_commits(listing: Listing) -> DataFrame:
+    """The listed files that are commits of the table at their root."""
+    return listing.files.where(F.col("rel_path").rlike(rf"\A{_COMMIT_FILE}"))
 
-    def fetch(location: str, mtime: datetime) -> Iterator[tuple]:
-        try:
-            yield location, mtime, b"".join(store.blocks(location)), None
-        except OSError as error:
-            yield location, mtime, b"", str(error)
 
-    wanted = listing.files.where(F.col("rel_path").rlike(rf"\A{_COMMIT_FILE}"))
-    return for_each_row(
-        wanted.select("location", "mtime").repartition(listing.tasks, "location"),
-        fetch,
-        "location string, mtime timestamp_ntz, content binary, error string",
-        store.threads,
-    )
+def read_commits(store: FileStore, listing: Listing) -> DataFrame:
+    """``scan_commits`` for each listed ``root``, with an ``error`` if a file could not be read.
+
+    A commit may add millions of files. Those lines are dropped as the file streams by.
+    """
+    files = _fetch(store, listing, _without_file_actions)
+    return scan_commits(files).withColumnRenamed("table_root", "root").drop("bad_lines")
+
+
+def read_file_actions(store: FileStore, listing: Listing) -> DataFrame:
+    """``scan_file_actions`` for each listed ``root``; large commits are read in pieces."""
+    pieces = _fetch(store, listing, _in_pieces)
+    return scan_file_actions(pieces).withColumnRenamed("table_root", "root")
 
 
 def scan_commits(files: DataFrame) -> DataFrame:
-    """One history row per commit file among ``files`` (``location, mtime, content``).
+    """One history row per commit file.
 
     The row has ``table_root``, ``version``, ``commit_time`` and the ``COMMIT_FIELDS`` of the
     file's first ``commitInfo`` line. Lines that are not JSON objects are skipped and counted in
     ``bad_lines``. Further columns of ``files`` are kept.
     """
     members = ", ".join(f"{member}: {kind}" for member, kind in COMMIT_FIELDS.values())
-    parsed = F.transform(
-        _lines(F.col("content")), lambda line: parse_object(line, f"commitInfo: struct<{members}>")
-    )
     return (
         _commit_files(files)
-        .withColumn("lines", parsed)
+        .withColumn("lines", _parsed_lines(f"commitInfo: struct<{members}>"))
         .withColumn("info", F.get(F.array_compact("lines.commitInfo"), 0))
         .select(
             "table_root",
@@ -77,12 +80,33 @@ def scan_commits(files: DataFrame) -> DataFrame:
 
 def scan_schema_texts(files: DataFrame) -> DataFrame:
     """Every schema that a commit file declares: ``table_root, version, line, schema_text``."""
-    lines = _commit_files(files).select(
-        "table_root", "version", F.posexplode(_lines(F.col("content"))).alias("line", "text")
+    texts = _parsed_lines("metaData: struct<schemaString: string>")["metaData"]["schemaString"]
+    return (
+        _commit_files(files)
+        .select("table_root", "version", F.posexplode(texts).alias("line", "schema_text"))
+        .where(F.isnotnull("schema_text"))
+    )
+
+
+def scan_file_actions(files: DataFrame) -> DataFrame:
+    """The data files that commits add and remove, one row per version and file.
+
+    Gives ``table_root, version, action, rel_path, length, stats``. Logs spell paths as URIs, so
+    they are decoded to match listings. A file that a commit both removes and adds stays live.
+    """
+    members = "struct<path: string, size: bigint, stats: string>"
+    lines = _parsed_lines(", ".join(f"{action}: {members}" for action in _FILE_ACTIONS))
+    file = F.coalesce(*_FILE_ACTIONS)
+    action = F.when(F.isnotnull("add"), "add").otherwise("remove").alias("action")
+    add_first = F.min(F.struct(action, file["size"].alias("length"), file["stats"].alias("stats")))
+    return (
+        _commit_files(files)
+        .select("table_root", "version", F.inline(lines))
+        .where(file["path"].isNotNull())
+        .groupBy("table_root", "version", percent_decode(file["path"]).alias("rel_path"))
+        .agg(add_first.alias("kept"))
+        .select("table_root", "version", "kept.action", "rel_path", "kept.length", "kept.stats")
     )
-    declared = parse_object(F.col("text"), "metaData: struct<schemaString: string>")
-    texts = F.array_compact(F.array(declared["metaData"]["schemaString"]))
-    return lines.select("table_root", "version", "line", F.explode(texts).alias("schema_text"))
 
 
 def _commit_files(files: DataFrame) -> DataFrame:
@@ -94,6 +118,49 @@ def _commit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(content: Column) -> Column:
-    """The lines that are not blank. A CR before the LF stays, as white space that JSON allows."""
-    return F.filter(F.split(content.cast("string"), "\n"), lambda line: line.rlike(r"\S"))
+def _parsed_lines(members: str) -> Column:
+    """The lines that are not blank, as in ``parse_object``. A CR is white space to JSON."""
+    lines = F.split(F.col("content").cast("string"), "\n")
+    filled = F.filter(lines, lambda line: line.rlike(r"\S"))
+    return F.transform(filled, lambda line: parse_object(line, members))
+
+
+def _fetch(store: FileStore, listing: Listing, read: RowAction) -> DataFrame:
+    wanted = listed_commits(listing).select("location", "mtime")
+    return for_each_row(
+        wanted.repartition(listing.tasks, "location"),
+        partial(read, store),
+        "location string, mtime timestamp_ntz, content binary, error string",
+        store.threads,
+    )
+
+
+def _without_file_actions(store: FileStore, location: str, mtime: datetime) -> Iterator[tuple]:
+    openings = tuple(f'{{"{action}":'.encode() for action in _FILE_ACTIONS)
+    try:
+        lines = [
+            line
+            for piece in _whole_lines(store.blocks(location))
+            for line in piece.split(b"\n")
+            if b"commitInfo" in line or not line.startswith(openings)
+        ]
+    except OSError as error:
+        yield location, mtime, b"", str(error)
+    else:
+        yield location, mtime, b"\n".join(lines), None
+
+
+def _in_pieces(store: FileStore, location: str, mtime: datetime) -> Iterator[tuple]:
+    for piece in _whole_lines(store.blocks(location)):
+        yield location, mtime, piece, None
+
+
+def _whole_lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes, cut only at line ends."""
+    rest = b""
+    for block in blocks:
+        piece, _, rest = (rest + block).rpartition(b"\n")
+        if piece:
+            yield piece
+    if rest:
+        yield rest

@@ -6,7 +6,7 @@ to be summed per group. What cannot be read gives a row with an ``error``.
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +25,7 @@ from tableferry.sources.listing import Listing
 from tableferry.sources.workspace import escape_glob, run_folder
 
 FILE_FORMATS = ("parquet", "orc")
+BYTES_PER_PART = 256 << 20
 COUNT_SCHEMA = "root string, grouping string, group_key string, n_rows bigint, error string"
 
 
@@ -36,14 +37,21 @@ def count_by_file(
     Spark's own reader needs all paths in the application process and can only fail on a damaged
     file or skip it silently. Data files are those with the format's extension that are not hidden.
     A column that a file lacks is null. With ``decode_all`` every column is decoded to find damage
-    anywhere in the file; without it only the footer and the grouping column are read.
+    anywhere in the file; without it only the footer and the grouping column are read. The row
+    groups of a large file are shared out among several tasks.
     """
     rel_path = F.col("rel_path")
     data_files = listing.files.where(rel_path.endswith(f".{file_format}") & ~is_hidden(rel_path))
-    wanted = Lookup(tables, "root").join(data_files).select("root", "grouping", "location")
+    parts = (
+        Lookup(tables, "root")
+        .join(data_files)
+        .withColumn("n_parts", F.floor(F.col("length") / BYTES_PER_PART) + 1)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .select("root", "grouping", "location", "part", "n_parts")
+    )
     return for_each_row(
-        wanted.repartition(listing.tasks, "location"),
-        partial(_count_file, store, file_format, decode_all),
+        parts.repartition(listing.tasks, "location", "part"),
+        _PartCounter(store, file_format, decode_all),
         COUNT_SCHEMA,
         store.threads,
     )
@@ -78,31 +86,46 @@ def count_by_table(store: FileStore, tables: DataFrame, table_format: str) -> Da
     return spark.read.schema(COUNT_SCHEMA).parquet(*paths)
 
 
-def _count_file(
-    store: FileStore, file_format: str, decode_all: bool, root: str, grouping: str, location: str
-) -> Iterator[tuple]:
-    counts: Counter = Counter()
-    try:
-        with store.open(location) as stream:
-            for batch in _batches(stream, file_format, None if decode_all else {grouping}):
-                if grouping in batch.schema.names:
-                    keys, numbers = pc.value_counts(batch[grouping]).flatten()
-                    counts.update(dict(zip(keys.cast("string").to_pylist(), numbers.to_pylist())))
-                else:
-                    counts[None] += batch.num_rows
-    except (OSError, ValueError, pa.ArrowException) as error:
-        yield root, grouping, None, None, f"{location}: {error}"
-        return
-    for group_key, n_rows in counts.items():
-        yield root, grouping, group_key, n_rows, None
-
-
-def _batches(stream: pa.NativeFile, file_format: str, only: set | None) -> Iterator[pa.RecordBatch]:
-    if file_format == "parquet":
-        file = parquet.ParquetFile(stream, page_checksum_verification=True)
-        columns = only and [name for name in file.schema_arrow.names if name in only]
-        yield from file.iter_batches(columns=columns, use_threads=False)
-    else:
-        file = orc.ORCFile(stream)
-        columns = only and [name for name in file.schema.names if name in only]
-        yield from (file.read_stripe(stripe, columns or None) for stripe in range(file.nstripes))
+@dataclass(frozen=True)
+class _PartCounter:
+    """Counts every ``n_parts``-th row group of a file, beginning with number ``part``."""
+
+    store: FileStore
+    file_format: str
+    decode_all: bool
+
+    def __call__(
+        self, root: str, grouping: str | None, location: str, part: int, n_parts: int
+    ) -> Iterator[tuple]:
+        counts: Counter = Counter()
+        try:
+            with self.store.open(location) as stream:
+                for batch in self._batches(stream, grouping, part, n_parts):
+                    counts.update(_count_batch(batch, grouping))
+        except (OSError, ValueError, pa.ArrowException) as error:
+            yield root, grouping, None, None, f"{location}: {error}"
+            return
+        for group_key, n_rows in counts.items():
+            yield root, grouping, group_key, n_rows, None
+
+    def _batches(
+        self, stream: pa.NativeFile, grouping: str | None, part: int, n_parts: int
+    ) -> Iterator[pa.RecordBatch]:
+        def wanted(schema: pa.Schema) -> list[str] | None:
+            return None if self.decode_all else [name for name in schema.names if name == grouping]
+
+        if self.file_format == "parquet":
+            file = parquet.ParquetFile(stream, page_checksum_verification=True)
+            groups, columns = range(part, file.num_row_groups, n_parts), wanted(file.schema_arrow)
+            yield from file.iter_batches(row_groups=groups, columns=columns, use_threads=False)
+        else:
+            file = orc.ORCFile(stream)
+            for stripe in range(part, file.nstripes, n_parts):
+                yield file.read_stripe(stripe, wanted(file.schema) or None)
+
+
+def _count_batch(batch: pa.RecordBatch, grouping: str | None) -> dict[str | None, int]:
+    if grouping not in batch.schema.names:
+        return {None: batch.num_rows}
+    keys, numbers = pc.value_counts(batch[grouping]).flatten()
+    return dict(zip(keys.cast("string").to_pylist(), numbers.to_pylist()))

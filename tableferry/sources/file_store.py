@@ -13,11 +13,26 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 from pyarrow import fs
 
+from tableferry.sources.file_tasks import map_ahead
+
 BLOCK_BYTES = 8 << 20
 STAGING_PREFIX = "_tableferry_staging_"
 
 _EPOCH = datetime(1970, 1, 1)
 _NOTHING_THERE = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG, errno.EINVAL)
+_IMPOSSIBLE_PATH = (errno.EINVAL, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.ENAMETOOLONG)
+_LASTING = (*_IMPOSSIBLE_PATH, errno.ENOENT, errno.EACCES, errno.EPERM, errno.EROFS, errno.ENOSPC)
+_READS_PER_FILE = 4
+
+
+def is_impossible_path(error: OSError) -> bool:
+    """Whether an error says that the path can never hold a file."""
+    return error.errno in _IMPOSSIBLE_PATH
+
+
+def is_lasting(error: OSError) -> bool:
+    """Whether an error needs someone to step in, unlike throttling or a lost connection."""
+    return error.errno in _LASTING
 
 
 @dataclass(frozen=True)
@@ -75,11 +90,16 @@ class FileStore:
         return file_system.open_input_file(path)
 
     def blocks(self, location: str) -> Iterator[bytes]:
-        """The bytes of a file, a bounded block at a time."""
+        """The bytes of a file, a bounded block at a time; a remote file is read ahead."""
         with self.open(location) as stream:
-            block_bytes = min(BLOCK_BYTES, stream.size())
-            while block := stream.read(block_bytes):
-                yield block
+            size = stream.size()
+            offsets = range(0, size, BLOCK_BYTES)
+            threads = max(1, min(self.threads, _READS_PER_FILE, len(offsets)))
+
+            def read(offset: int) -> bytes:
+                return stream.read_at(min(BLOCK_BYTES, size - offset), offset)
+
+            yield from map_ahead(read, offsets, threads)
 
     def write(self, location: str, blocks: Iterable[bytes]) -> None:
         """Write a file, with the folders it needs."""

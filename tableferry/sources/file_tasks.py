@@ -1,8 +1,11 @@
 """Runs storage calls for the rows of a DataFrame on the executors."""
 
+import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import chain
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +15,27 @@ from pyspark.sql.types import StructType
 FILES_PER_TASK = 4000
 BYTES_PER_TASK = 1 << 30
 
+# A task with less work than this share of the above is not worth starting.
+_LEAST_SHARE = 1 / 128
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 4 << 20
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 RowAction = Callable[..., Iterable[tuple]]
 
 
-def task_count(spark: SparkSession, files: int = 0, total_bytes: int = 0) -> int:
+def task_count(spark: SparkSession, files: int, total_bytes: int = 0) -> int:
     """Enough tasks to use every core and to keep the work lost with an executor small."""
+    full_tasks = files / FILES_PER_TASK + total_bytes / BYTES_PER_TASK
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, files // FILES_PER_TASK, total_bytes // BYTES_PER_TASK)
+    wanted = max(full_tasks, min(cores, full_tasks / _LEAST_SHARE))
+    return max(1, math.ceil(wanted))
+
+
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows by a key. Left alone, Spark would put small rows of slow work into few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def for_each_row(rows: DataFrame, action: RowAction, schema: str, threads: int = 1) -> DataFrame:
@@ -34,40 +48,45 @@ def for_each_row(rows: DataFrame, action: RowAction, schema: str, threads: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arguments = (row for batch in batches for row in batch.to_pylist())
-        for chunk in _chunks(_call_all(action, arguments, threads)):
+        calls = map_ahead(lambda row: _started(action(**row)), arguments, threads)
+        for chunk in _chunks(chain.from_iterable(calls)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     return rows.mapInArrow(run, result_type)
 
 
-def run_for_each_row(
-    rows: DataFrame, spread_by: str, action: Callable[..., None], threads: int = 1
-) -> None:
-    """Spread the rows over all cores and call ``action(**row)`` for its effect, right away."""
+def run_for_each_row(rows: DataFrame, action: Callable[..., None], threads: int = 1) -> None:
+    """Call ``action(**row)`` for its effect, right away."""
 
     def without_result(**row: object) -> tuple:
         action(**row)
         return ()
 
-    spread = rows.repartition(task_count(rows.sparkSession), spread_by)
-    for_each_row(spread, without_result, "unused int", threads).write.save(
-        format="noop", mode="append"
-    )
+    calls = for_each_row(rows, without_result, "unused int", threads)
+    calls.write.save(format="noop", mode="append")
 
 
-def _call_all(action: RowAction, arguments: Iterable[dict], threads: int) -> Iterator[tuple]:
+def map_ahead(
+    function: Callable[[Item], Result], items: Iterable[Item], threads: int
+) -> Iterator[Result]:
+    """Like ``map``, with up to ``threads`` calls running and as many again done or waiting."""
     if threads == 1:
-        for row in arguments:
-            yield from action(**row)
+        yield from map(function, items)
         return
     with ThreadPoolExecutor(threads) as pool:
         in_flight: deque[Future] = deque()
-        for row in arguments:
-            in_flight.append(pool.submit(lambda given: list(action(**given)), row))
-            if len(in_flight) >= 4 * threads:
-                yield from in_flight.popleft().result()
-        for call in in_flight:
-            yield from call.result()
+        for item in items:
+            in_flight.append(pool.submit(function, item))
+            if len(in_flight) >= 2 * threads:
+                yield in_flight.popleft().result()
+        while in_flight:
+            yield in_flight.popleft().result()
+
+
+def _started(results: Iterable[tuple]) -> Iterator[tuple]:
+    """Produce the first chunk of a call now and the rest on demand, so memory stays bounded."""
+    remaining = iter(results)
+    return chain(next(_chunks(remaining), ()), remaining)
 
 
 def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tableferry.sources.workspace import escape_glob
+from tableferry.sources.workspace import Folder, escape_glob
 
 SPEC_SCHEMA = (
     "pair_id bigint, wave_id bigint, src_container string, dst_container string, "
@@ -84,6 +85,14 @@ class Inventory:
         """The source and the destination table of a kind: rows, history or manifest."""
         return self.table(f"source_{kind}"), self.table(f"destination_{kind}")
 
+    def write(self, **tables: DataFrame) -> None:
+        """Add tables that the inventory does not have yet, keeping just their declared columns."""
+        declared = {
+            f"{name}.parquet": table.select(*StructType.fromDDL(SCHEMAS[name]).names)
+            for name, table in tables.items()
+        }
+        Folder(self.spark, self.data_dir).write_tables(**declared)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up files as they are added."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -1,5 +1,7 @@
 """Recursive listing of many folders at once, and reading of the listed files."""
 
+from __future__ import annotations
+
 import hashlib
 from collections import deque
 from collections.abc import Iterator
@@ -10,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.paths import relative_to
-from tableferry.sources.file_store import FileStore
-from tableferry.sources.file_tasks import for_each_row, task_count
+from tableferry.sources.file_store import STAGING_PREFIX, FileStore
+from tableferry.sources.file_tasks import for_each_row, over_all_cores, task_count
 from tableferry.sources.workspace import materialize_and_measure
 
 FOLDERS_PER_WALK = 64
@@ -35,12 +37,16 @@ class Listing:
     n_errors: int
     tasks: int
 
-    def complete_files(self) -> DataFrame:
-        """``files``, for callers that cannot work with a partial listing."""
+    def finished_files(self) -> DataFrame:
+        """``files`` without the drafts that a running or stopped copy has in its staging folder."""
+        return self.files.where(~F.col("location").contains(f"/{STAGING_PREFIX}"))
+
+    def complete(self) -> Listing:
+        """The listing itself, for callers that cannot work with a partial one."""
         if self.n_errors:
             example = self.errors.first()
             raise OSError(f"{self.n_errors} folders could not be listed, such as: {example.error}")
-        return self.files
+        return self
 
 
 def list_files(
@@ -57,7 +63,7 @@ def list_files(
     pending = roots.select("root", F.col("root").alias("folder"))
     passes, n_files, n_bytes, n_errors = [], 0, 0, 0
     while True:
-        starts = pending.repartition(task_count(spark), "folder").distinct()
+        starts = over_all_cores(pending, "folder").distinct()
         walked = for_each_row(
             starts, partial(_walk, store, folders_per_walk), _WALK_SCHEMA, store.threads
         )
@@ -116,7 +122,7 @@ def digest_files(store: FileStore, listing: Listing) -> DataFrame:
             length += len(block)
         yield location, mtime, length, md5.hexdigest()
 
-    files = listing.complete_files().select("location", "mtime")
+    files = listing.complete().files.select("location", "mtime")
     return for_each_row(
         files.repartition(listing.tasks, "location").dropDuplicates(["location"]),
         digest,

@@ -1,18 +1,31 @@
-"""Parquet tables that jobs can change safely."""
+"""Parquet tables that jobs can change safely where no table format's connector is installed."""
+
+from __future__ import annotations
 
 import json
 import uuid
 from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.sources.workspace import Folder, escape_glob
+from tableferry.sources.workspace import Folder, empty_table, escape_glob
 
 FILE_COLUMN = "_file"
 
 
+@dataclass(frozen=True)
+class _Version:
+    """``files`` maps the name of each data file, which Spark makes unique, to its folder."""
+
+    number: int = -1
+    label: str | None = None
+    schema: dict | None = None
+    files: dict[str, str] = field(default_factory=dict)
+
+
 class StoredTable:
     """Parquet files below ``data/`` and, below ``versions/``, lists of the files that count.
 
@@ -26,43 +39,41 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self._data = self.folder.child("data")
         self._versions = self.folder.child("versions")
+        self._last_seen = _Version()
 
-    def side_table(self, name: str) -> "StoredTable":
+    def side_table(self, name: str) -> StoredTable:
         """A table that is kept inside this one's folder, such as its rejected rows."""
         return StoredTable(self.spark, self.folder.child(name).path)
 
     def create_if_absent(self, schema: StructType | str) -> None:
         """Make a table without rows, unless there is a table already."""
-        if self._latest()["number"] < 0:
+        version = self._latest()
+        if version.schema is None:
             parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(0, parsed, [], None)
+            self._publish(version, parsed, {}, None)
 
     def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        return not self._latest()["files"]
+        """Whether the table has no data files."""
+        return not self._latest().files
 
     def label(self) -> str | None:
         """What the last writer noted about its change, to recognise work that is already done."""
-        return self._latest()["label"]
+        return self._latest().label
 
     def read(self, only_files: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some files. Later changes do not affect the result."""
         version = self._latest()
-        if version["number"] < 0:
-            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        schema = StructType.fromJson(version["schema"])
-        files = version["files"] if only_files is None else only_files
-        if not files:
-            return self.spark.createDataFrame([], schema).limit(0)
-        paths = [escape_glob(self._data.child(name).path) for name in files]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(version, version.files if only_files is None else only_files)
+
+    def read_with_label(self) -> tuple[DataFrame, str | None]:
+        """The current rows and the label of the change that made them, even while others write."""
+        version = self._latest()
+        return self._read(version, version.files), version.label
 
     def read_with_files(self) -> DataFrame:
         """The current rows with the name of the file that holds each, in ``FILE_COLUMN``."""
-        rows = self.read()
-        if self.is_empty():
-            return rows.withColumn(FILE_COLUMN, F.lit(None).cast("string"))
-        return rows.withColumn(FILE_COLUMN, F.substring_index("_metadata.file_path", "/", -2))
+        name = F.lit(None).cast("string") if self.is_empty() else F.col("_metadata.file_name")
+        return self.read().withColumn(FILE_COLUMN, name)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, making the table if there is none."""
@@ -70,38 +81,47 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
         """Make the rows, with their schema, the table's whole content."""
-        self._publish(self._latest()["number"] + 1, rows.schema, self._write(rows), label)
+        self._publish(self._latest(), rows.schema, self._write(rows), label)
 
     def swap_files(self, files: Collection[str], rows: DataFrame, label: str | None = None) -> None:
         """In one step, take the files out of the table and put the rows in."""
-        version = self._latest()
-        if version["number"] >= 0:
-            schema = StructType.fromJson(version["schema"])
-            stored_types = {field.name: field.dataType.simpleString() for field in schema}
+        version, schema, dropped = self._latest(), rows.schema, set(files)
+        if version.schema is not None:
+            schema = StructType.fromJson(version.schema)
+            stored_types = {column.name: column.dataType.simpleString() for column in schema}
             if dict(rows.dtypes) != stored_types:
                 raise ValueError(f"rows of {rows.dtypes} do not fit a table of {stored_types}")
             rows = rows.to(schema)
-        kept = sorted(set(version["files"]) - set(files))
-        self._publish(version["number"] + 1, rows.schema, kept + self._write(rows), label)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        batch, observation = uuid.uuid4().hex, Observation()
-        written = self._data.write_table(batch, rows.observe(observation, F.count("*").alias("n")))
-        if not observation.get["n"]:
-            return []
-        return [f"{batch}/{path.rpartition('/')[2]}" for path in written.inputFiles()]
-
-    def _publish(self, number: int, schema: StructType, files: list, label: str | None) -> None:
-        version = {
-            "number": number,
-            "label": label,
-            "schema": schema.toNullable().jsonValue(),
-            "files": files,
-        }
-        self._versions.write_text(f"{number:020d}.json", json.dumps(version))
-
-    def _latest(self) -> dict:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
+        kept = {name: folder for name, folder in version.files.items() if name not in dropped}
+        self._publish(version, schema, kept | self._write(rows), label)
+
+    def _read(self, version: _Version, names: Collection[str]) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
+        schema = StructType.fromJson(version.schema)
         if not names:
-            return {"number": -1, "label": None, "files": []}
-        return json.loads(self._versions.read_text(names[-1]))
+            return empty_table(self.spark, schema)
+        paths = [escape_glob(f"{self._data.path}/{version.files[name]}/{name}") for name in names]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder, seen = uuid.uuid4().hex, Observation()
+        written = self._data.write_table(folder, rows.observe(seen, F.count("*").alias("n_rows")))
+        if not seen.get["n_rows"]:
+            return {}
+        return {path.rpartition("/")[2]: folder for path in written.inputFiles()}
+
+    def _publish(self, base: _Version, schema: StructType, files: dict, label: str | None) -> None:
+        version = _Version(base.number + 1, label, schema.toNullable().jsonValue(), files)
+        self._versions.write_text(_file_name(version.number), json.dumps(asdict(version)))
+        self._last_seen = version
+
+    def _latest(self) -> _Version:
+        if self._versions.holds(_file_name(self._last_seen.number + 1)):
+            newest = max(name for name in self._versions.names() if name.endswith(".json"))
+            self._last_seen = _Version(**json.loads(self._versions.read_text(newest)))
+        return self._last_seen
+
+
+def _file_name(number: int) -> str:
+    return f"{number:020d}.json"

@@ -6,20 +6,31 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from tableferry.session import side_by_side
 
+_temporary_folder: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
+
 
 def escape_glob(path: str) -> str:
     """Protect a literal path from the pattern matching of Spark's file readers."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on any file system that Spark can reach. Nothing in it is ever overwritten."""
@@ -51,6 +62,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def holds(self, name: str) -> bool:
+        """Whether something of that name lies in the folder."""
+        file_system, path = self.child(name)._hadoop()
+        return file_system.exists(path)
+
     def write_table(self, name: str, table: DataFrame) -> DataFrame:
         """Write a new Parquet table and return it as read back."""
         path = self.child(name).path
@@ -89,7 +105,7 @@ class Folder:
             stream.close()
 
     def _hadoop(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -114,10 +130,28 @@ def run_folder(spark: SparkSession, job: str, output_dir: str | None = None) ->
     return parent.fresh(job)
 
 
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Let the block ``materialize`` into a new folder of its own, which is removed at its end."""
+    folder = run_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        file_system, path = folder._hadoop()
+        file_system.delete(path, True)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute the table once and keep it on shared storage, where it outlives any executor."""
-    intermediates = scratch_folder(table.sparkSession).child("intermediate")
-    return intermediates.write_table(uuid.uuid4().hex, table)
+    folder = _temporary_folder.get() or scratch_folder(table.sparkSession).child("intermediate")
+    return folder.write_table(uuid.uuid4().hex, table)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several tables at the same time."""
+    return side_by_side(tables[0].sparkSession, materialize, tables)
 
 
 def materialize_and_measure(table: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:

@@ -1,6 +1,5 @@
 """Copies files continuously, as they arrive."""
 
-import errno
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
@@ -11,20 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.paths import in_any_log, join_path, relative_to
 from tableferry.operators.lookup import Lookup
+from tableferry.operators.sides import stack
 from tableferry.operators.specs import files_below
 from tableferry.plans.file_copier import clear_staging
 from tableferry.plans.table_edits import replace_rows
-from tableferry.sources.file_store import FileStore, Staging
-from tableferry.sources.file_tasks import for_each_row, task_count
+from tableferry.sources.file_store import FileStore, Staging, is_impossible_path
+from tableferry.sources.file_tasks import for_each_row, over_all_cores
 from tableferry.sources.stored_table import StoredTable
 from tableferry.sources.workspace import materialize
 from tableferry.streaming.runner import start
 
 LEDGER_SCHEMA = "location string, source_location string, mtime timestamp_ntz, error string"
 
-# Errors that say a path can never hold the file. Any other error fails the batch, to be retried.
-_IMPOSSIBLE_PATH = (errno.EINVAL, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.ENAMETOOLONG)
-
 
 def sync_files(
     arrivals: DataFrame,
@@ -45,30 +42,38 @@ def sync_files(
     ledger.create_if_absent(LEDGER_SCHEMA)
 
     def copy_batch(batch: DataFrame, _: int) -> None:
-        winners = Lookup(_winners(batch, sources, ledger.read()), "source_location", "mtime")
+        offers = _offers(batch, sources)
+        rivals = ledger.read()
+        if not ledger.is_empty():
+            rivals = Lookup(offers.select("location"), "location").join(rivals, "left_semi")
+        winners = Lookup(_winners(offers, rivals), "source_location", "mtime", reused=True)
         files = winners.join(batch.withColumnRenamed("location", "source_location"))
         is_log = in_any_log(relative_to(F.col("location"), F.col("destination_root")))
         data = _write_files(staging, files.where(~is_log))
         logs = _write_files(staging, files.where(is_log))
         clear_staging(staging, winners.table)
-        replace_rows(ledger, winners.table.select("location"), data.union(logs))
+        replace_rows(ledger, Lookup(winners.table.select("location"), "location"), data.union(logs))
 
-    return start(arrivals.select("location", "mtime", "content"), ledger, copy_batch, every)
+    return start(arrivals.select("location", "mtime", "content"), ledger.folder, copy_batch, every)
 
 
-def _winners(batch: DataFrame, sources: Lookup, recorded: DataFrame) -> DataFrame:
-    """The arrivals that beat all others for a location, judged without their contents."""
-    offers = files_below(batch.select("location", "mtime"), sources).select(
+def _offers(batch: DataFrame, sources: Lookup) -> DataFrame:
+    """Each arrival, without its content, once for every ``location`` that a route sends it to."""
+    return files_below(batch.select("location", "mtime"), sources).select(
         join_path("destination_root", "rel_path").alias("location"),
         F.col("location").alias("source_location"),
         "mtime",
         "destination_root",
     )
+
+
+def _winners(offers: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The offers that beat all others, and the recorded file, for their location."""
     age = (F.lit("1970-01-01").cast("timestamp_ntz") - F.col("mtime")).alias("age")
     # A recorded file has no destination root, so it beats an arrival that merely repeats it.
     best = F.min(F.struct(age, "source_location", "destination_root", "mtime"))
     return (
-        offers.unionByName(recorded, allowMissingColumns=True)
+        stack(offers, recorded)
         .groupBy("location")
         .agg(best.alias("best"))
         .select("location", "best.source_location", "best.mtime", "best.destination_root")
@@ -77,7 +82,7 @@ def _winners(batch: DataFrame, sources: Lookup, recorded: DataFrame) -> DataFram
 
 
 def _write_files(staging: Staging, files: DataFrame) -> DataFrame:
-    spread = files.repartition(task_count(files.sparkSession), "location")
+    spread = over_all_cores(files, "location")
     write = partial(_write_file, staging)
     return materialize(for_each_row(spread, write, LEDGER_SCHEMA, staging.store.threads))
 
@@ -90,10 +95,11 @@ def _write_file(
     destination_root: str,
     content: bytes,
 ) -> Iterator[tuple]:
+    """Record a path that can never hold the file. Any other error fails the batch, to be rerun."""
     try:
         staging.land(destination_root, location, [content])
         yield location, source_location, mtime, None
     except OSError as error:
-        if error.errno not in _IMPOSSIBLE_PATH:
+        if not is_impossible_path(error):
             raise
         yield location, source_location, mtime, str(error)

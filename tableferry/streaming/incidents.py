@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableferry.functions.aggregates import min_if
 from tableferry.functions.times import floor_to_minutes, minutes
 from tableferry.operators.lookup import Lookup
+from tableferry.operators.sides import stack
 from tableferry.plans.table_edits import replace_rows
 from tableferry.sources.stored_table import StoredTable
 from tableferry.sources.workspace import materialize
@@ -37,43 +38,51 @@ def raise_incidents(
         .dropDuplicates(["attempt_id"])
     )
     log = table.side_table("failures")
+    log.create_if_absent(failures.schema)
     table.create_if_absent(INCIDENT_SCHEMA)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if log.is_empty():
+            append_once(log, batch, batch_id)
+            table.overwrite(find_bursts(log.read(), gap_minutes, min_failures))
+            return
+        batch = materialize(batch)
+        append_once(log, batch, batch_id)
+        _revise_incidents(table, log.read(), batch, gap_minutes, min_failures)
+
+    return start(failures, table.folder, update, every)
+
+
+def _revise_incidents(
+    table: StoredTable, failures: DataFrame, new: DataFrame, gap_minutes: int, min_failures: int
+) -> None:
+    """Replace the incidents that the ``new`` ones among all ``failures`` may have changed."""
+
     def near_news(margin: int) -> Column:
         return (F.col("last_failure") >= F.col("first_new") - minutes(margin)) & (
             F.col("first_failure") <= F.col("last_new") + minutes(margin)
         )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        append_once(log, batch, batch_id)
-        news = Lookup(
-            batch.groupBy("pair_id").agg(
-                F.min("started_at").alias("first_new"), F.max("started_at").alias("last_new")
-            ),
-            "pair_id",
-        )
-        outdated = news.join(table.read()).where(near_news(gap_minutes))
-        # A burst too small to be an incident cannot reach further from a new failure than this.
-        reach = minutes(gap_minutes * (min_failures - 1))
-        stretches = (
-            news.table.unionByName(outdated, allowMissingColumns=True)
-            .groupBy("pair_id")
-            .agg(
-                F.least(F.min("first_failure"), F.min("first_new") - reach).alias("since"),
-                F.greatest(F.max("last_failure"), F.max("last_new") + reach).alias("until"),
-            )
-        )
-        nearby = (
-            Lookup(stretches, "pair_id")
-            .join(log.read())
-            .where(F.col("started_at").between(F.col("since"), F.col("until")))
-        )
-        bursts = find_bursts(nearby, gap_minutes, min_failures)
-        current = news.join(bursts).where(near_news(0)).select(*bursts.columns)
-        replace_rows(table, outdated.select("pair_id", "first_failure"), current)
+    spans = new.groupBy("pair_id").agg(
+        F.min("started_at").alias("first_new"), F.max("started_at").alias("last_new")
+    )
+    news = Lookup(spans, "pair_id")
+    touched = news.join(table.read()).where(near_news(gap_minutes))
+    outdated = Lookup(touched, "pair_id", "first_failure", reused=True)
 
-    return start(failures, table, update, every)
+    # A burst too small to be an incident cannot reach further from a new failure than this.
+    reach = minutes(gap_minutes * (min_failures - 1))
+    stretches = (
+        stack(news.table, outdated.table)
+        .groupBy("pair_id")
+        .agg(
+            F.least(F.min("first_failure"), F.min("first_new") - reach).alias("since"),
+            F.greatest(F.max("last_failure"), F.max("last_new") + reach).alias("until"),
+        )
+    )
+    nearby = Lookup(stretches, "pair_id").join(failures).where("started_at BETWEEN since AND until")
+    bursts = find_bursts(materialize(nearby), gap_minutes, min_failures)
+    replace_rows(table, outdated, news.join(bursts).where(near_news(0)).select(*bursts.columns))
 
 
 def find_bursts(failures: DataFrame, gap_minutes: int, min_failures: int) -> DataFrame:

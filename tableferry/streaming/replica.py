@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.operators.merges import winning_records
-from tableferry.operators.records import RECORD_KEY, keyless
-from tableferry.plans.table_edits import replace_rows
+from tableferry.operators.lookup import Lookup
+from tableferry.operators.merges import newest_rows
+from tableferry.operators.records import RECORD_KEY, keyed, keyless
+from tableferry.plans.table_edits import rewrite_rows
 from tableferry.sources.stored_table import StoredTable
-from tableferry.sources.workspace import materialize
 from tableferry.streaming.runner import append_once, start
 
 
 def replicate(rows: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep the newest row of every record in the table, however late or often rows arrive.
 
-    The table itself is the state. Rows without a ``record_id`` go to its side table
-    ``keyless_rows``.
+    The table itself is the state: each batch competes with just the stored rows of its own keys.
+    Rows without a ``record_id`` go to the side table ``keyless_rows``.
     """
     set_aside = table.side_table("keyless_rows")
     table.create_if_absent(rows.schema)
@@ -23,7 +23,10 @@ def replicate(rows: DataFrame, table: StoredTable, every: str | None = None) ->
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_once(set_aside, keyless(batch), batch_id)
-        changes = materialize(winning_records(batch, table.read()))
-        replace_rows(table, changes.where("replaces").select(*RECORD_KEY), changes.drop("replaces"))
+        if table.is_empty():
+            table.append(newest_rows(batch))
+            return
+        keys = Lookup(keyed(batch).select(*RECORD_KEY).distinct(), *RECORD_KEY, reused=True)
+        rewrite_rows(table, keys, lambda stored: newest_rows(stored.unionByName(batch)))
 
-    return start(rows, table, merge, every)
+    return start(rows, table.folder, merge, every)

@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.plans.table_edits import upsert_rows
 from tableferry.sources.stored_table import StoredTable
+from tableferry.sources.workspace import Folder, temporary_intermediates
+from tableferry.streaming.status_table import StatusTable
 
 
 def start(
     stream: DataFrame,
-    table: StoredTable,
+    folder: Folder,
     handle_batch: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
@@ -23,14 +24,19 @@ def start(
 
     The stream's checkpoint lies in the folder of the table that it maintains, so starting it again
     on that table resumes it. ``every`` is an interval such as "1 minute"; without one, the stream
-    works off what is there and ends.
+    works off what is there and ends. A batch's intermediate tables go when the batch is done.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_intermediates(folder.spark):
+            handle_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", table.folder.child("checkpoint").path)
+        .option("checkpointLocation", folder.child("checkpoint").path)
         .trigger(**trigger)
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle_and_tidy)
         .start()
     )
 
@@ -38,13 +44,13 @@ def start(
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless this is a replay of the batch that was appended last."""
     label = f"batch {batch_id}"
-    if table.label() != label:
+    if table.is_empty() or table.label() != label:
         table.append(rows, label)
 
 
 def keep_current(
-    aggregate: DataFrame, table: StoredTable, keys: Sequence[str], every: str | None
+    aggregate: DataFrame, table: StatusTable, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate in a stored table, replacing the rows whose values change."""
-    table.create_if_absent(aggregate.schema)
-    return start(aggregate, table, lambda changed, _: upsert_rows(table, changed, keys), every)
+    """Mirror a streaming aggregate, which is grouped by the keys, in a status table."""
+    table.create_if_absent(aggregate.schema, keys)
+    return start(aggregate, table.folder, table.put, every)

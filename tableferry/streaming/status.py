@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.aggregates import max_if, sum_if
-from tableferry.functions.fingerprints import HASH_COLUMNS, row_hashes
+from tableferry.functions.fingerprints import ROW_HASH, row_hash
 from tableferry.functions.times import floor_to_minutes, seconds_between
 from tableferry.operators.history import COMMIT_KEY, commit_content
 from tableferry.operators.merges import UPDATE_TIME
 from tableferry.operators.sides import SIDES, counts_differ, on_side, side_counts, stack_sides
-from tableferry.sources.stored_table import StoredTable
 from tableferry.streaming.runner import keep_current
+from tableferry.streaming.status_table import StatusTable
 
 _OUTCOMES = ("copied", "skipped", "failed")
 
@@ -19,7 +19,7 @@ _OUTCOMES = ("copied", "skipped", "failed")
 def reconcile_groups(
     source: DataFrame,
     destination: DataFrame,
-    table: StoredTable,
+    table: StatusTable,
     group: str = "date",
     every: str | None = None,
 ) -> StreamingQuery:
@@ -41,7 +41,7 @@ def reconcile_groups(
 
 
 def match_commits(
-    source: DataFrame, destination: DataFrame, table: StoredTable, every: str | None = None
+    source: DataFrame, destination: DataFrame, table: StatusTable, every: str | None = None
 ) -> StreamingQuery:
     """Track each commit as pending, destination_only, matched or different, with its delay.
 
@@ -51,11 +51,9 @@ def match_commits(
     commits = (
         stack_sides(source, destination)
         .withColumn("content", F.to_json(commit_content(source)))
-        .select(*COMMIT_KEY, "commit_time", "is_source", *row_hashes(["content"]))
+        .select(*COMMIT_KEY, "commit_time", "is_source", row_hash(["content"]))
     )
-    alike = F.lit(True)
-    for name in HASH_COLUMNS:
-        alike &= F.min(name) == F.max(name)
+    alike = F.min(ROW_HASH) == F.max(ROW_HASH)
     state = (
         F.when(F.isnull("destination_time"), "pending")
         .when(F.isnull("source_time"), "destination_only")
@@ -79,7 +77,7 @@ def match_commits(
 
 
 def track_progress(
-    attempts: DataFrame, table: StoredTable, window_minutes: int = 5, every: str | None = None
+    attempts: DataFrame, table: StatusTable, window_minutes: int = 5, every: str | None = None
 ) -> StreamingQuery:
     """Count outcomes and copied bytes per pair and time window, each attempt once."""
     status = F.col("status")

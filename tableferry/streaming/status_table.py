@@ -1,0 +1,55 @@
+"""A stored table with one row per key, for streams that keep changing a few of its rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tableferry.sources.stored_table import StoredTable
+
+_BATCH = "_batch"
+_FOLDED = "folded"
+
+
+class StatusTable:
+    """Takes each batch's changed rows by appending them, and shows the latest row of every key.
+
+    A batch thus costs as much as it changes, however large the table has grown. Every
+    ``fold_every`` batches the outdated rows are left behind, which also bounds the rows per key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 50):
+        self.changes = StoredTable(spark, path)
+        self.folder = self.changes.folder
+        self._fold_every = fold_every
+
+    def create_if_absent(self, schema: StructType, keys: Sequence[str]) -> None:
+        """Make a table without rows. Its schema notes the keys, so readers need not know them."""
+        columns = [
+            StructField(column.name, column.dataType, metadata={"is_key": column.name in keys})
+            for column in schema
+        ]
+        self.changes.create_if_absent(StructType(columns).add(_BATCH, LongType()))
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows, which have distinct keys, the current ones. A replay changes nothing."""
+        stamped = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        if batch_id % self._fold_every:
+            self.changes.append(stamped)
+            return
+        stored = self.changes.read()
+        stamped = stamped.to(stored.schema)
+        current = stamped if self.changes.is_empty() else _latest(stored.union(stamped))
+        self.changes.overwrite(current, _FOLDED)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        rows, label = self.changes.read_with_label()
+        return (rows if label == _FOLDED else _latest(rows)).drop(_BATCH)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    keys = [column.name for column in rows.schema if column.metadata.get("is_key")]
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_BATCH)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -327,4 +327,10 @@ def _commit_file(rng: random.Random) -> bytes:
     objects += [{"metaData": {"schemaString": s}} for s in (text, text, text[:-1], "[]", None)]
     lines = [json.dumps(line, ensure_ascii=False) for line in objects] * 2
     lines += ["", "  ", "{}", *_BAD_JSON_LINES]
-    return rng.choice(("\n", "\r\n")).join(rng.sample(lines, rng.randrange(9))).encode()
+    actions = [
+        json.dumps({action: {"path": path, "size": rng.choice((None, 3)), "stats": "{}"}})
+        for action in ("add", "remove")
+        for path in ("p.parquet", "date=x%3Ay/q+%20r.parquet", "lost%2541.parquet")
+    ]
+    chosen = rng.sample(lines, rng.randrange(9)) + rng.sample(actions, rng.randrange(4))
+    return rng.choice(("\n", "\r\n")).join(rng.sample(chosen, len(chosen))).encode()

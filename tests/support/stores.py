@@ -76,8 +76,17 @@ def below(files: dict[str, File], root: str) -> dict[str, File]:
     return {place.removeprefix(start): f for place, f in files.items() if place.startswith(start)}
 
 
-def copy_in_turn(specs: list[dict], files: dict[str, File]) -> list[tuple]:
+def copy_in_turn(
+    specs: list[dict], files: dict[str, File], compare_lengths: bool = False
+) -> list[tuple]:
     """Run the specs one by one, changing ``files``; gives each one's status and four counts."""
+    began = max((file.mtime for file in files.values()), default=EARLY)
+
+    def is_due(file: File, copy: File | None) -> bool:
+        if copy is None or copy.mtime < file.mtime:
+            return True
+        return compare_lengths and copy.mtime <= began and len(copy.content) != len(file.content)
+
     outcomes = []
     for spec in sorted(specs, key=lambda spec: spec["pair_id"]):
         if not is_accepted(spec):
@@ -85,7 +94,7 @@ def copy_in_turn(specs: list[dict], files: dict[str, File]) -> list[tuple]:
             continue
         now = max((file.mtime for file in files.values()), default=EARLY) + timedelta(seconds=1)
         source, present = (below(files, root) for root in roots(spec))
-        due = [p for p in source if p not in present or present[p].mtime < source[p].mtime]
+        due = [path for path in source if is_due(source[path], present.get(path))]
         files.update({f"{roots(spec)[1]}/{p}": File(source[p].content, now) for p in due})
         n_bytes = sum(len(source[path].content) for path in due)
         counts = len(due), n_bytes, len(source) - len(due), len(present.keys() - source.keys())

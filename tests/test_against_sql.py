@@ -2,8 +2,9 @@
 
 import pytest
 
+from tableferry.operators import lookup
 from tableferry.queries import catalog, duckdb_statement
-from tests.support.tables import assert_same_rows, run_duckdb
+from tests.support.tables import assert_same_rows, run_duckdb, settings
 
 STATED = [name for name in catalog() if duckdb_statement(name)]
 
@@ -16,3 +17,13 @@ def test_query_matches_its_statement(spark, many_partitions, data_dir, name):
     assert expected.num_rows > 0
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["group_moves", "incremental_upsert", "repair_failed_groups", "destination_dedup"]
+)
+def test_results_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        actual = catalog()[name](spark, awkward_dir)
+        assert_same_rows(actual, run_duckdb(awkward_dir, duckdb_statement(name)))

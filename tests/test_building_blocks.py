@@ -61,6 +61,14 @@ def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, many_partitions,
     assert max(size for _, size in sizes) <= 6400 / 4
 
 
+@pytest.mark.parametrize("limit", [0, lookup.BROADCAST_BYTES])
+def test_lookup_can_match_null_keys(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
+    rows = spark.createDataFrame([(None, 1), (1, None), (None, None), (1, 1)], "a int, b int")
+    table = lookup.Lookup(rows.where("a IS NULL"), "a", "b", match_nulls=True)
+    assert_same_rows(table.join(rows, "left_anti"), [(1, None), (1, 1)])
+
+
 def test_longest_paths_in_a_random_graph_with_cycles(spark):
     rng = random.Random(5)
     edges = [(n, rng.randrange(max(n - 9, 0), n), rng.randrange(3)) for n in [*range(1, 60)] * 2]

@@ -39,6 +39,22 @@ def test_migration_and_manifest(spark, pair_options, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lists/*/manifest").count() == 4
 
 
+def test_dry_run_copies_nothing_and_inventory_feeds_queries(pair_options, tmp_path, capsys):
+    assert main(["transfer", *pair_options, "--state-dir", f"{tmp_path}/state", "--dry-run"]) == 0
+    assert main(["inventory", *pair_options, "--output-dir", f"{tmp_path}/stock"]) == 0
+    (data_dir,) = tmp_path.glob("stock/inventory-*")
+    assert str(data_dir) in capsys.readouterr().out
+    assert main(["query", "sync_plan", "--data-dir", str(data_dir)]) == 0
+    assert capsys.readouterr().out.count("copy_missing") == 2
+
+
+@pytest.mark.parametrize(("option", "code"), [("--report-only", 0), ("--legacy-rules", 1)])
+def test_validation_of_scans_fails_unless_told_not_to(spark, awkward_dir, tmp_path, option, code):
+    folders = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path)]
+    assert main(["validate-scans", *folders, option]) == code
+    assert len(list(tmp_path.glob("*/verdicts"))) == 1
+
+
 def test_specs_with_a_repeated_id_are_rejected(pair_options, tmp_path):
     (tmp_path / "specs.jsonl").write_text(f"{json.dumps(SPEC)}\n" * 2)
     with pytest.raises(ValueError, match="pair_id"):

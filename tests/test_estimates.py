@@ -9,7 +9,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.operators import manifests, models, sketches
+from tableferry.operators import forecast, manifests, models, sketches
 from tableferry.queries import duckdb_statement, files, rows, runs
 from tableferry.sources.inventory import Inventory
 from tableferry.sources.workspace import Folder
@@ -183,3 +183,28 @@ def test_stored_models_predict_sanely_from_little_training(spark, tmp_path, trai
         model.save(folder)
         assert models.CopyModel.load(folder) == model
         assert all(0 < row[-1] < ceiling for row in tuples(predict(model, examples)))
+
+
+def test_forecast_covers_exactly_the_due_files_of_each_wave(spark, data_dir):
+    due = f"""
+        SELECT wave_id, count(*), sum(bytes_to_copy)::BIGINT
+        FROM ({duckdb_statement("sync_plan")}) JOIN transfer_specs USING (pair_id)
+        WHERE action LIKE 'copy%' GROUP BY wave_id
+    """
+    result = tuples(runs.transfer_time_forecast(spark, data_dir))
+    assert_same_rows([row[:3] for row in result], run_duckdb(data_dir, due))
+    assert all(0 < window <= total for *_, total, window in result)
+
+
+def test_a_window_is_shared_by_the_transfers_in_flight_but_holds_the_slowest(spark):
+    model = models.CopyModel(["cold"], math.log(2), {"tier_0": math.log(50)})
+    transfers = spark.range(200).selectExpr(
+        "id % 2 pair_id",
+        "1L length",
+        "IF(id = 1, 'cold', NULL) tier",
+        "10 concurrency",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' started_at",
+    )
+    specs = spark.range(2).selectExpr("id pair_id", "id wave_id")
+    expected = [(0, 100, 100, 200.0, 20.0), (1, 100, 100, 298.0, 100.0)]
+    assert_same_rows(forecast.forecast_waves(specs, transfers, model), expected)

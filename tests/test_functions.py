@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tableferry.functions import paths, times
-from tableferry.functions.fingerprints import bag_digest, row_hashes
+from tableferry.functions.fingerprints import bag_digest, row_hash
 from tests.support.tables import tuples
 
 a_few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -58,6 +58,6 @@ def test_bag_digests_tell_look_alike_bags_apart(spark):
     ]
     rows = [(n, *row) for n, bag in enumerate(bags) for row in bag]
     table = spark.createDataFrame(rows, "bag int, a string, b string")
-    hashed = table.select("bag", *row_hashes(["a", "b"]))
+    hashed = table.select("bag", row_hash(["a", "b"]))
     digests = tuples(hashed.groupBy("bag").agg(bag_digest(F.lit(True))))
     assert len({digest for _, digest in digests}) == len(bags)

@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
+from tableferry.operators.lookup import Lookup
 from tableferry.operators.merges import repeat_rows
 from tableferry.plans import loads
 from tableferry.plans.table_copy import TableCopy, copy_tables
-from tableferry.plans.table_edits import upsert_rows
+from tableferry.plans.table_edits import replace_rows
 from tableferry.queries import duckdb_statement
 from tableferry.sources.inventory import Inventory
 from tableferry.sources.stored_table import StoredTable
@@ -104,7 +105,8 @@ def test_upsert_rewrites_only_the_files_it_touches_and_matches_null_keys(spark,
     table.append(rows((None, "old"), (2, "neighbour")))
     before = table.read()
 
-    upsert_rows(table, rows((None, "new")), ["key"])
+    new = rows((None, "new"))
+    replace_rows(table, Lookup(new, "key", match_nulls=True), new)
     assert tuples(table.read()) == [(1, "apart"), (2, "neighbour"), (None, "new")]
     assert set(before.inputFiles()) & set(table.read().inputFiles()) == untouched
     assert (None, "old") in tuples(before)

@@ -1,13 +1,15 @@
 """Listings, file access and working folders."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tableferry.sources import file_store
 from tableferry.sources.file_store import FileStore, Staging
+from tableferry.sources.file_tasks import for_each_row
 from tableferry.sources.listing import list_files
-from tableferry.sources.workspace import Folder, materialize, scratch_folder
+from tableferry.sources.workspace import Folder, materialize, scratch_folder, temporary_intermediates
 from tests.support.stores import EARLY, File, contents_on_disk, lay_out
 from tests.support.tables import assert_same_rows
 
@@ -22,7 +24,7 @@ def test_a_tree_larger_than_one_walk_is_listed_in_full(spark, tmp_path):
         folders_per_walk=2,
     )
     expected = [("a/c/t", f"a/c/t/{name}", name, 2, EARLY) for name in names]
-    assert_same_rows(listing.complete_files(), expected)
+    assert_same_rows(listing.complete().files, expected)
 
 
 def test_files_move_in_bounded_blocks_and_unchanged(tmp_path, monkeypatch):
@@ -33,6 +35,24 @@ def test_files_move_in_bounded_blocks_and_unchanged(tmp_path, monkeypatch):
     assert (tmp_path / "a/c/to/f.gz").read_bytes() == b"0123456789"
 
 
+def test_blocks_that_are_read_ahead_come_in_order(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_store, "BLOCK_BYTES", 3)
+    lay_out(tmp_path, {"a/c/f": File(bytes(range(200))), "a/c/empty": File(b"")})
+    store = FileStore(str(tmp_path), threads=8)
+    assert b"".join(store.blocks("a/c/f")) == bytes(range(200))
+    assert list(store.blocks("a/c/empty")) == []
+
+
+@pytest.mark.parametrize("threads", [1, 3])
+def test_calls_may_yield_more_rows_than_one_batch_holds(spark, threads):
+    def count_up(n: int):
+        yield from ((number,) for number in range(n))
+
+    calls = spark.createDataFrame([(25_000,), (0,), (3,)], "n int").coalesce(1)
+    result = for_each_row(calls, count_up, "number int", threads)
+    assert_same_rows(result, [(number,) for number in (*range(25_000), 0, 1, 2)])
+
+
 def test_a_broken_write_leaves_the_old_file_in_place(tmp_path):
     def broken():
         yield b"half"
@@ -64,6 +84,17 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_temporary_intermediates_go_and_others_stay(spark):
+    def file_of(table) -> Path:
+        return Path(materialize(table).inputFiles()[0].removeprefix("file://"))
+
+    lasting = file_of(spark.range(1))
+    with temporary_intermediates(spark):
+        temporary = file_of(spark.range(1))
+        assert temporary.exists()
+    assert (lasting.exists(), temporary.exists()) == (True, False)
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

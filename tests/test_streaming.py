@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from tableferry.operators.specs import TransferSpec, accepted_routes, spec_table
 from tableferry.queries import duckdb_statement
@@ -15,6 +16,7 @@ from tableferry.sources.file_store import FileStore
 from tableferry.sources.inventory import Inventory
 from tableferry.sources.stored_table import StoredTable
 from tableferry.streaming import file_sync, incidents, replica, status
+from tableferry.streaming.status_table import StatusTable
 from tests.support.awkward_inventory import write_table
 from tests.support.stores import EARLY, contents_on_disk
 from tests.support.tables import assert_same_rows, run_duckdb, tuples
@@ -41,8 +43,8 @@ def feed(spark, awkward_dir, tmp_path, table, monkeypatch):
         (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         parquet.write_table(rows.take(order[part::PARTS]), inbox / f"{name}.parquet/{part}.parquet")
 
-    def run(names: list[str], start) -> None:
-        real = table.swap_files
+    def run(names: list[str], start, table: StoredTable = table) -> None:
+        real = table._publish
         for part in range(PARTS):
             for name in names:
                 deliver(name, part)
@@ -55,7 +57,7 @@ def feed(spark, awkward_dir, tmp_path, table, monkeypatch):
 
             if part:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(table, "swap_files", dying)
+                    patch.setattr(table, "_publish", dying)
                     start(*streams).awaitTermination()
             start(*streams).awaitTermination()
 
@@ -68,14 +70,36 @@ def feed(spark, awkward_dir, tmp_path, table, monkeypatch):
         ("stream_group_reconcile", status.reconcile_groups, ["source_rows", "destination_rows"]),
         ("stream_commit_match", status.match_commits, ["source_history", "destination_history"]),
         ("stream_sync_progress", status.track_progress, ["copy_attempts"]),
-        ("stream_failure_bursts", incidents.raise_incidents, ["copy_attempts"]),
     ],
 )
-def test_status_table_survives_stops(feed, table, awkward_dir, query, job, inputs):
-    feed(inputs, lambda *streams: job(*streams, table))
+def test_status_table_survives_stops(spark, feed, awkward_dir, tmp_path, query, job, inputs):
+    table = StatusTable(spark, str(tmp_path / "status"), fold_every=2)
+    feed(inputs, lambda *streams: job(*streams, table), table.changes)
     assert_same_rows(table.read(), run_duckdb(awkward_dir, duckdb_statement(query)))
 
 
+def test_status_table_appends_changes_and_folds_them_now_and_then(spark, tmp_path):
+    def put(batch_id: int, *rows: tuple) -> int:
+        table.put(spark.createDataFrame(rows, schema), batch_id)
+        return table.changes.read().count()
+
+    schema = StructType.fromDDL("key int, value string")
+    table, reader = StatusTable(spark, str(tmp_path), 3), StatusTable(spark, str(tmp_path))
+    table.create_if_absent(schema, ["key"])
+    assert put(0, (None, "first"), (1, "first")) == 2
+    assert [put(1, (None, "second")), put(1, (None, "second")), put(2, (2, "third"))] == [3, 4, 5]
+    assert tuples(reader.read()) == [(1, "first"), (2, "third"), (None, "second")]
+    assert put(3, (1, "fourth")) == 3
+    assert put(4, (2, "fifth")) == 4
+    assert tuples(reader.read()) == [(1, "fourth"), (2, "fifth"), (None, "second")]
+
+
+def test_incidents_survive_stops(feed, table, awkward_dir):
+    feed(["copy_attempts"], lambda attempts: incidents.raise_incidents(attempts, table))
+    expected = run_duckdb(awkward_dir, duckdb_statement("stream_failure_bursts"))
+    assert_same_rows(table.read(), expected)
+
+
 def test_replica_survives_stops_and_sets_keyless_rows_aside_once(feed, table, awkward_dir):
     feed(["source_rows"], lambda rows: replica.replicate(rows, table))
     expected = run_duckdb(awkward_dir, duckdb_statement("stream_incremental_upsert"))

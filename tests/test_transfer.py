@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark import cloudpickle
 
+from tableferry.operators import relays
 from tableferry.operators.specs import Accounts, TransferSpec, spec_table
 from tableferry.plans import file_copier
 from tableferry.plans.outcome import PairsFailed
-from tableferry.plans.transfer import transfer
+from tableferry.plans.transfer import CopyOptions, preview_transfer, transfer
 from tableferry.queries import folders
 from tableferry.sources.file_store import STAGING_PREFIX, FileStore
 from tests.support.stores import (
@@ -53,6 +54,18 @@ class GrowingFileStore(FileStore):
         Path(self.address, location).write_bytes(b"rewritten while it was being read")
 
 
+class ThrottledStore(FileStore):
+    """Turns down the first two writes of each task."""
+
+    n_writes = 0
+
+    def write(self, location, blocks):
+        self.n_writes += 1
+        if self.n_writes <= 2:
+            raise OSError("503 the server is busy")
+        super().write(location, blocks)
+
+
 @pytest.fixture
 def lake(tmp_path) -> Path:
     return tmp_path / "lake"
@@ -94,6 +107,33 @@ def test_rehearsal_matches_copying_in_turn(spark, data_dir):
     assert_same_rows(folders.transfer_run(spark, data_dir).select(*COUNTS), expected)
 
 
+def test_comparing_lengths_also_copies_cut_off_files(spark, data_dir):
+    specs = read_rows(data_dir, "folder_specs")
+    expected = copy_in_turn(specs, archived_files(data_dir), compare_lengths=True)
+    assert expected != copy_in_turn(specs, archived_files(data_dir))
+    assert_same_rows(folders.transfer_by_length(spark, data_dir).select(*COUNTS), expected)
+
+
+def test_preview_announces_the_copies_made_in_turn(spark, sample_dir):
+    expected = copy_in_turn(read_rows(sample_dir, "folder_specs"), archived_files(sample_dir))
+    announced = folders.transfer_preview(spark, sample_dir).selectExpr(
+        "pair_id", "files_to_add + files_to_replace", "bytes_to_copy", "files_to_skip"
+    )
+    assert_same_rows(announced, [(pair, *counts[:3]) for pair, _, *counts in expected])
+
+
+def test_preview_changes_nothing_and_is_not_taken_for_a_stopped_run(spark, lake, tmp_path):
+    files = table_at("from") | {"a/c/to/_SUCCESS": File(b"old", EARLY - timedelta(1))}
+    specs, state = routes(spark, "from>to"), str(tmp_path / "state")
+    preview = preview_transfer(specs, lay_out(lake, files), output_dir=state)
+    assert tuples(preview.drop("bytes_to_copy")) == [(1, "ready", 4, 1, 0)]
+    assert files_on_disk(lake) == files
+
+    files["a/c/from/later"] = File(b"came after the preview")
+    lay_out(lake, files)
+    run_and_compare(specs, lake, files, state_dir=state)
+
+
 def test_file_records_add_up_to_the_copies_made_in_turn(spark, sample_dir):
     expected = copy_in_turn(read_rows(sample_dir, "folder_specs"), archived_files(sample_dir))
     copied = folders.sync_apply(spark, sample_dir).where("status = 'copied'")
@@ -199,9 +239,40 @@ def test_file_that_changes_while_it_is_read_does_not_land(spark, lake):
     assert list(contents_on_disk(lake)) == ["a/c/from/f"]
 
 
+@pytest.mark.parametrize(("max_tries", "status"), [(2, "failed"), (3, "copied")])
+def test_errors_that_may_pass_are_tried_again(spark, lake, max_tries, status):
+    lay_out(lake, {"a/c/from/f": File(b"1")})
+    store, options = ThrottledStore(str(lake)), CopyOptions(max_tries=max_tries)
+    report = transfer(routes(spark, "from>to"), store, options, on_failure="report")
+    assert tuples(report.files.select("status", "tries")) == [(status, max_tries)]
+
+
+def test_large_and_small_files_are_all_copied_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(file_copier, "LARGE_FILE_BYTES", 10)
+    files = {f"a/c/from/{size}": File(bytes(size)) for size in range(20)}
+    lay_out(lake, files)
+    assert run_and_compare(routes(spark, "from>to"), lake, files).files.count() == 20
+
+
+def test_passes_follow_the_hops_and_not_the_specs_that_share_a_folder(spark, lake, monkeypatch):
+    real, passes = relays.materialize_and_measure, []
+
+    def counting(table, **metrics):
+        passes.append(table)
+        return real(table, **metrics)
+
+    monkeypatch.setattr(relays, "materialize_and_measure", counting)
+    files = {f"a/c/in{n}/{name}": File(bytes(n)) for n in range(40) for name in ("same", n % 5)}
+    specs = routes(spark, *[f"in{n}>hub" for n in range(40)], *[f"hub>out{n}" for n in range(40)])
+    lay_out(lake, files)
+    run_and_compare(specs, lake, files)
+    assert len(passes) == 3
+
+
 def test_concurrency_of_one_copies_one_file_at_a_time(spark, lake):
     lay_out(lake, table_at("from", 30))
-    report = transfer(routes(spark, "from>to"), FileStore(str(lake), threads=8), concurrency=1)
+    store = FileStore(str(lake), threads=8)
+    report = transfer(routes(spark, "from>to"), store, CopyOptions(concurrency=1))
     spans = sorted(tuples(report.files.select("started_at", "finished_at")))
     assert all(end <= next_start for (_, end), (next_start, _) in zip(spans, spans[1:]))
 

@@ -1,16 +1,20 @@
 """The validation jobs: verdicts, written evidence and how they fail."""
 
+import io
 import json
 from datetime import date
 
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from tableferry.operators.specs import TransferSpec, spec_table
-from tableferry.plans.folder_validation import validate_folders
+from tableferry.plans.folder_validation import CheckOptions, validate_folders
 from tableferry.plans.migration import migrate
 from tableferry.plans.outcome import PairsFailed
 from tableferry.plans.scan_validation import validate_scans, validate_waves_by_legacy_rules
 from tableferry.queries import duckdb_statement, folders
+from tableferry.sources import data_files
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.inventory import Inventory
 from tests.support.awkward_inventory import parquet_bytes
@@ -70,7 +74,8 @@ def test_damage_outside_the_grouping_column_needs_decode_all(spark, tmp_path, de
     # Made up for the test: the header of the first page of notes is overwritten.
     files[f"{DESTINATION}/t/part.parquet"] = File(sound[: page - 16] + b"\xff" * 16 + sound[page:])
     specs, store = spec_table(spark, [TransferSpec("c", "t")]), lay_out(tmp_path, files)
-    report = validate_folders(specs, store, decode_all=decode_all, on_failure="report")
+    options = CheckOptions(decode_all=decode_all)
+    report = validate_folders(specs, store, options, on_failure="report")
     assert report.verdicts.first().status == status
 
 
@@ -89,13 +94,8 @@ def test_other_formats_and_group_expressions(spark, tmp_path, table_format, grou
     store = lay_out(tmp_path, junk | commit(f"{SOURCE}/bad") | commit(f"{DESTINATION}/bad"))
     specs = [TransferSpec("c", name, group_column=grouping) for name in (*tables, "bad", "absent")]
 
-    report = validate_folders(
-        spec_table(spark, specs),
-        store,
-        table_format=table_format,
-        groupings=[grouping],
-        on_failure="report",
-    )
+    options = CheckOptions(table_format, groupings=[grouping])
+    report = validate_folders(spec_table(spark, specs), store, options, on_failure="report")
     assert tuples(report.verdicts.select("pair_id", "status", "source_count", "groups_match")) == [
         (1, "passed", 4, True),
         (2, "failed", 3, False),
@@ -104,6 +104,19 @@ def test_other_formats_and_group_expressions(spark, tmp_path, table_format, grou
     ]
 
 
+def test_a_large_file_is_counted_in_parts(spark, tmp_path, monkeypatch):
+    def stored(root: str, rows_per_group: int) -> dict[str, File]:
+        content = io.BytesIO()
+        rows = pa.table({"date": [date(2024, 1, n % 3 + 1) for n in range(100)]})
+        parquet.write_table(rows, content, row_group_size=rows_per_group)
+        return commit(root) | {f"{root}/part.parquet": File(content.getvalue())}
+
+    monkeypatch.setattr(data_files, "BYTES_PER_PART", 400)
+    store = lay_out(tmp_path, stored(f"{SOURCE}/t", 7) | stored(f"{DESTINATION}/t", 100))
+    report = validate_folders(spec_table(spark, [TransferSpec("c", "t")]), store)
+    assert tuples(report.verdicts) == [(1, "passed", 100, 100, True, True, None)]
+
+
 def test_migration_passes_for_a_clean_copy_and_fails_for_a_refused_one(spark, tmp_path):
     lay_out(tmp_path, table("c@srcstorageaccount/t", 1, 1, 2))
     store = FileStore(f"{tmp_path}/{{container}}@{{account}}")
