@@ -22,7 +22,7 @@ def distinct_attempts(attempts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def summarize_runs(attempts: DataFrame) -> DataFrame:
-    """Files, bytes, retries, elapsed time and final status of each run; a file's last try counts."""
+    """Files, bytes, retries, elapsed time and status of each run; a file's last try counts."""
     outcome = F.when(_is_good(), F.col("status")).otherwise("failed").alias("outcome")
     ended_at = F.greatest("started_at", "finished_at").alias("ended_at")
     files = (

@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, TimestampNTZType, TimestampType
 
-from tableferry.functions.aggregates import max_if, min_if, sum_if
 from tableferry.functions.times import floor_to_second, format_micros
 from tableferry.operators.records import RECORD_KEY, changed_records, value_columns
 from tableferry.operators.sides import SIDES, side_counts, stack_sides
 
-_FIGURES = ("nulls", "distinct", "min", "max")
+# A side's figures, as aggregates over each distinct value and its number of rows on that side.
+_FIGURES = {
+    "nulls": "sum(IF(value IS NULL, {count}, 0))",
+    "distinct": "count_if({count} > 0 AND value IS NOT NULL)",
+    "min": "min(IF({count} > 0, value, NULL))",
+    "max": "max(IF({count} > 0, value, NULL))",
+}
 
 
 def mismatch_causes(source: DataFrame, destination: DataFrame) -> DataFrame:
@@ -64,41 +69,30 @@ def _text_cause(before: pd.Series, after: pd.Series) -> pd.Series:
 def compare_profiles(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Each column's nulls, exact distinct values, least and greatest value on both sides.
 
-    Columns of one type are profiled together. Values thus keep their own order, and each scan
-    reads and shuffles only its own narrow columns.
+    Every column is scanned and counted on its own. Its values thus keep their type and order, and
+    a wide column does not widen the shuffle of the others.
     """
-    names_by_type: dict[DataType, list[str]] = {}
-    for field in source.drop("pair_id").schema:
-        names_by_type.setdefault(field.dataType, []).append(field.name)
     rows = stack_sides(source, destination)
-    profiles = [_profile(rows, names, kind) for kind, names in names_by_type.items()]
-    agree = [F.equal_null(f"source_{name}", f"destination_{name}") for name in _FIGURES]
-    return reduce(DataFrame.union, profiles).withColumn("is_match", reduce(Column.__and__, agree))
-
-
-def _profile(rows: DataFrame, names: list[str], kind: DataType) -> DataFrame:
-    value, figures = F.col("value"), {}
-    for side in SIDES:
-        count = F.col(f"{side}_count")
-        present = count > 0
-        figures[side] = {
-            "nulls": sum_if(value.isNull(), count),
-            "distinct": F.count(F.when(present, value)),
-            "min": _as_text(min_if(present, value), kind),
-            "max": _as_text(max_if(present, value), kind),
-        }
+    profiles = [_profile(rows, field) for field in source.drop("pair_id").schema]
+    agree = " AND ".join(f"source_{name} <=> destination_{name}" for name in _FIGURES)
+    return reduce(DataFrame.union, profiles).withColumn("is_match", F.expr(agree))
+
+
+def _profile(rows: DataFrame, field: StructField) -> DataFrame:
+    def figure(name: str, side: str) -> Column:
+        result = F.expr(_FIGURES[name].format(count=f"{side}_count"))
+        if name in ("min", "max"):
+            result = format_micros(result) if _is_time(field.dataType) else result.cast("string")
+        return result.alias(f"{side}_{name}")
+
+    figures = [figure(name, side) for name in _FIGURES for side in SIDES]
     return (
-        rows.unpivot(["pair_id", "is_source"], names, "column_name", "value")
-        .groupBy("pair_id", "column_name", "value")
+        rows.groupBy("pair_id", F.col(field.name).alias("value"))
         .agg(*side_counts())
-        .groupBy("pair_id", "column_name")
-        .agg(*[figures[side][name].alias(f"{side}_{name}") for name in _FIGURES for side in SIDES])
+        .groupBy("pair_id")
+        .agg(F.lit(field.name).alias("column_name"), *figures)
     )
 
 
 def _is_time(kind: DataType) -> bool:
     return isinstance(kind, (TimestampNTZType, TimestampType))
-
-
-def _as_text(value: Column, kind: DataType) -> Column:
-    return format_micros(value) if _is_time(kind) else value.cast("string")

@@ -109,10 +109,12 @@ def group_moves(groups: PairGroups, source: DataFrame, destination: DataFrame) -
             F.lit(taken).alias("taken"),
         )
 
-    placed = [groups.assign(rows).select("record_id", *groups.key) for rows in (source, destination)]
+    def placed(rows: DataFrame) -> DataFrame:
+        return groups.assign(rows).select("record_id", *groups.key)
+
     both = F.array(direction(*SIDES, True), direction(*reversed(SIDES), False))
     return (
-        changed_records(*placed)
+        changed_records(placed(source), placed(destination))
         .select("pair_id", F.inline(both))
         .groupBy("pair_id", "from_key", "to_key")
         .agg(

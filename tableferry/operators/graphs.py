@@ -3,41 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators.lookup import Lookup
 from tableferry.sources.workspace import materialize_and_measure
 
 # Weights double in every pass on a cycle. This ceiling, beyond any real path, stops an overflow.
 _HEAVIEST = 1 << 60
 
-# An edge whose parent waits for no node becomes a known depth. If the parent waits for one node,
-# the edge takes over the parent's known depth and goes straight to that node. Other edges stay.
-_SHORTEN_PATHS = """
-    WITH parents AS (
-        SELECT node AS parent, count(parent) AS n_grandparents, max(parent) AS grandparent,
-               max(weight) FILTER (WHERE parent IS NOT NULL) AS further_weight,
-               max(weight) FILTER (WHERE parent IS NULL) AS known_depth
-        FROM {state} GROUP BY node
-    ), waiting AS (
-        SELECT node, parent, weight, coalesce(n_grandparents, 0) AS n_grandparents,
-               struct(NULL AS parent, weight + coalesce(known_depth, 0) AS weight) AS inherited,
-               struct(grandparent AS parent, weight + further_weight AS weight) AS bypass
-        FROM {state} LEFT JOIN parents USING (parent)
-        WHERE parent IS NOT NULL
-    ), shortened AS (
-        SELECT node, n_grandparents = 0 AS settled, inline(
-                   CASE n_grandparents
-                       WHEN 0 THEN array(inherited)
-                       WHEN 1 THEN array(inherited, bypass)
-                       ELSE array(struct(parent, weight))
-                   END
-               )
-        FROM waiting
-        UNION ALL
-        SELECT node, false, parent, weight FROM {state} WHERE parent IS NULL
-    )
-    SELECT node, parent, least(max(weight), {heaviest}) AS weight, bool_or(settled) AS settled
-    FROM shortened GROUP BY node, parent
-"""
-
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """For every ``node`` that has a ``parent``, the greatest total ``weight`` of a path into it.
@@ -49,16 +20,42 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     a parent that waits for just one node. A chain of n nodes thus takes about log2(n) passes, and
     the number of edges never grows. Rows with a null parent hold the depth known so far.
     """
-    waits = F.col("parent").isNotNull()
-    state = edges.select("node", "parent", F.col("weight").cast("bigint"))
+    progress = {"settled": F.count_if("settled"), "waiting": F.count("parent")}
+    state = edges.selectExpr("node", "parent", "bigint(weight) AS weight")
     while True:
-        shortened = edges.sparkSession.sql(_SHORTEN_PATHS, state=state, heaviest=_HEAVIEST)
-        state, progress = materialize_and_measure(
-            shortened, settled=F.count_if("settled"), waiting=F.count("parent")
-        )
-        if not (progress["settled"] and progress["waiting"]):
+        state, seen = materialize_and_measure(_shorten(state), **progress)
+        if not (seen["settled"] and seen["waiting"]):
             break
-    return state.groupBy("node").agg(F.when(~F.bool_or(waits), F.max("weight")).alias("depth"))
+    return state.groupBy("node").agg(F.expr("IF(count(parent) = 0, max(weight), NULL) AS depth"))
+
+
+def _shorten(state: DataFrame) -> DataFrame:
+    parents = state.groupBy("node").agg(
+        F.expr("count(parent) AS n_grandparents"),
+        F.expr("max(parent) AS grandparent"),
+        F.expr("max(IF(parent IS NULL, NULL, weight)) AS further_weight"),
+        F.expr("max(IF(parent IS NULL, weight, NULL)) AS known_depth"),
+    )
+    inherited = "struct(NULL AS parent, weight + coalesce(known_depth, 0) AS weight)"
+    bypass = "struct(grandparent AS parent, weight + further_weight AS weight)"
+    replacements = f"""
+        CASE coalesce(n_grandparents, 0)
+            WHEN 0 THEN array({inherited})
+            WHEN 1 THEN array({inherited}, {bypass})
+            ELSE array(struct(parent, weight))
+        END
+    """
+    settled = "parent IS NOT NULL AND grandparent IS NULL"
+    return (
+        Lookup(parents.withColumnRenamed("node", "parent"), "parent")
+        .join(state, "left")
+        .selectExpr("node", f"inline({replacements})", f"{settled} AS settled")
+        .groupBy("node", "parent")
+        .agg(
+            F.expr(f"least(max(weight), {_HEAVIEST}) AS weight"),
+            F.expr("bool_or(settled) AS settled"),
+        )
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,36 +65,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the least hash, under a new hash each time, which takes O(log n) passes whatever the shape of
     the graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges: list[DataFrame] = []
+    merges: list[Lookup] = []
     while True:
         edges, left = materialize_and_measure(edges, edges=F.count("*"))
         if merges and not left["edges"]:
             break
-        merge = _pick_neighbours(edges, seed=len(merges))
+        merge = Lookup(_pick_neighbours(edges, seed=len(merges)), "node")
         merges.append(merge)
+        one_end_merged = merge.join(edges.selectExpr("a AS node", "b"))
         edges = (
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .where(F.col("new_a") != F.col("new_b"))
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+            merge.join(one_end_merged.selectExpr("component AS a", "b AS node"))
+            .where("a != component")
+            .selectExpr("least(a, component) AS a", "greatest(a, component) AS b")
             .distinct()
         )
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+    labels = merges[0].table
+    for merge in merges[1:]:
+        followed = merge.join(labels.toDF("member", "node"), "left")
+        labels = followed.selectExpr("member AS node", "coalesce(component, node) AS component")
     return labels
 
 
 def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+    a, b = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lesser"))
+        edges.selectExpr(f"least({a}, {b}) AS lesser", "explode(array(a, b)) AS node")
         .groupBy("node")
-        .agg(F.min("lesser")["node"].alias("component"))
+        .agg(F.expr("min(lesser).node AS component"))
     )

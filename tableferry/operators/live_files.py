@@ -10,6 +10,7 @@ from tableferry.functions.aggregates import max_if
 from tableferry.functions.json_text import parse_object
 from tableferry.functions.paths import is_hidden
 from tableferry.operators.history import COMMIT_KEY
+from tableferry.operators.lookup import Lookup
 from tableferry.operators.manifests import FILE_KEY
 from tableferry.operators.replication import newest_versions
 from tableferry.operators.running import with_running
@@ -33,10 +34,10 @@ def missing_live_files(
     """
     copied = destination_history.select(*COMMIT_KEY, F.lit(True).alias("copied"))
     problem = F.when(F.isnull("found_length"), "absent").otherwise("wrong_length")
+    live = _with_found_length(last_actions(actions, "length").where("live"), destination_manifest)
     return (
-        _with_found_length(last_actions(actions, "length").where("live"), destination_manifest)
-        .where(~_arrived_whole())
-        .join(copied, list(COMMIT_KEY), "left")
+        Lookup(copied, *COMMIT_KEY)
+        .join(live.where(~_arrived_whole()), "left")
         .select(
             *FILE_KEY,
             problem.alias("problem"),

@@ -1,16 +1,21 @@
 """Joins of a large, skewed table with a smaller one whose size is not known in advance."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tableferry.operators import bloom
 from tableferry.sources.workspace import materialize_and_measure
 
 BROADCAST_BYTES = 64 << 20
+# The largest Bloom filter that is broadcast: 32 MB of bits.
+MAX_BLOOM_BLOCKS = 1 << 19
 HOT_SHARE = 0.005
 MIN_SALTS = 256
 
+_ROW_OVERHEAD_BYTES = 48
+_VARIABLE_WIDTH = (ArrayType, BinaryType, MapType, StringType, StructType)
+
 
 class Lookup:
     """A table to join to rows of which one key may hold any share.
@@ -20,8 +25,9 @@ class Lookup:
     - If Spark can tell from the input files that it is small, a plain join is left to Spark.
     - Otherwise it is stored and measured. Up to ``BROADCAST_BYTES`` it is broadcast, so the rows
       are not shuffled at all.
-    - Beyond that both sides are shuffled. The rows of keys that hold more than ``HOT_SHARE`` are
-      salted over all tasks, and only those keys of the table are replicated.
+    - Beyond that, a Bloom filter of bounded size keeps most rows without a match out of the
+      shuffle. Keys that hold more than ``HOT_SHARE`` of the others are salted over all tasks, and
+      only those keys of the table are replicated.
 
     ``reused`` stores even a small table, so that several actions do not each compute it.
     With ``match_nulls`` a null key matches a null key.
@@ -31,42 +37,59 @@ class Lookup:
         self, table: DataFrame, *keys: str, reused: bool = False, match_nulls: bool = False
     ):
         self.table, self.keys = table, list(keys)
-        self._equal = Column.eqNullSafe if match_nulls else Column.__eq__
-        self._measured_bytes: int | None = None
+        self._equals = "<=>" if match_nulls else "="
+        self._measured: dict[str, int] | None = None
         if reused or not _is_known_to_be_small(table):
-            row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-            self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes))
-            self._measured_bytes = measured["size"] or 0
+            self.table, self._measured = materialize_and_measure(
+                table, rows=F.count("*"), bytes=_total_bytes(table)
+            )
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return self.table.isEmpty() if self._measured_bytes is None else not self._measured_bytes
+        return self.table.isEmpty() if self._measured is None else not self._measured["rows"]
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join; the table's other columns come last."""
-        if self._measured_bytes is None:
+        if self._measured is None:
             return self._join_on(self.keys, rows, self.table, how)
-        if self._measured_bytes <= BROADCAST_BYTES:
+        if self._measured["bytes"] <= BROADCAST_BYTES:
             return self._join_on(self.keys, rows, F.broadcast(self.table), how)
-
+        n_keys = self._measured["rows"]
+        if how == "left" or bloom.blocks_for(n_keys, bits_per_key=4) > MAX_BLOOM_BLOCKS:
+            return self._join_salted(rows, how)
+        candidates, others = self._split(rows, min(bloom.blocks_for(n_keys), MAX_BLOOM_BLOCKS))
+        joined = self._join_salted(candidates, how)
+        return joined.union(others) if how == "left_anti" else joined
+
+    def _split(self, rows: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a match, and those that surely have none."""
+        layout = bloom.BloomLayout(self._key_hash(), n_blocks)
+        blocks = F.broadcast(layout.build(self.table))
+        probed = rows.select("*", layout.block()).join(blocks, bloom.BLOCK, "left")
+        may_match, names = layout.may_hold(), rows.columns
+        return probed.where(may_match).select(*names), probed.where(~may_match).select(*names)
+
+    def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:
+        """One pass over the keys finds the hot ones; it returns ``1 / HOT_SHARE`` at most."""
+        key = self._key_hash()
+        (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(self._is_hot_in(rows), max(tasks, MIN_SALTS)).otherwise(1)
+        salts = F.when(key.isin(hot_keys), max(tasks, MIN_SALTS)).otherwise(1)
         replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         # A retried task has the same partition, so it sends each row to the same place again.
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
         joined = self._join_on([*self.keys, "_salt"], salted, replicas.hint("merge"), how)
         return joined.drop("_salt")
 
-    def _is_hot_in(self, rows: DataFrame) -> Column:
-        """Tests for the frequent keys, of which one pass finds at most ``1 / HOT_SHARE``."""
-        key = F.xxhash64(*[F.col(name).cast("string") for name in self.keys])
-        (frequent,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-        return key.isin(frequent)
+    def _key_hash(self) -> Column:
+        """The same for equal keys on both sides, even if the rows give them another type."""
+        schema = self.table.schema
+        return F.xxhash64(*[F.col(key).try_cast(schema[key].dataType) for key in self.keys])
 
     def _join_on(self, keys: list[str], rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         theirs = {key: f"_lookup_{key}" for key in keys}
-        matches = [self._equal(F.col(key), F.col(other)) for key, other in theirs.items()]
-        condition = reduce(Column.__and__, matches)
+        matches = [f"`{key}` {self._equals} `{other}`" for key, other in theirs.items()]
+        condition = F.expr(" AND ".join(matches))
         return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
@@ -75,3 +98,13 @@ def _is_known_to_be_small(table: DataFrame) -> bool:
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= min(threshold, BROADCAST_BYTES)
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    """Aggregates about how much memory the rows take up once they are broadcast."""
+    parts = [str(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))] + [
+        f"coalesce(octet_length(string(`{column.name}`)), 0)"
+        for column in table.schema
+        if isinstance(column.dataType, _VARIABLE_WIDTH)
+    ]
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")

@@ -115,8 +115,8 @@ def differing_partitions(source: DataFrame, destination: DataFrame) -> DataFrame
 
 def backlog_by_folder(source: DataFrame, destination: DataFrame) -> DataFrame:
     """All and due source files and bytes at any depth of each folder that holds a due file."""
-    slash = F.lit("/")
-    below_root = F.transform(ancestors(F.col("rel_path")), lambda path: F.concat(slash, path, slash))
+    slash, folders = F.lit("/"), ancestors(F.col("rel_path"))
+    below_root = F.transform(folders, lambda path: F.concat(slash, path, slash))
     return (
         source_files(source, destination)
         .withColumn("folder", F.explode(F.array_prepend(below_root, "/")))

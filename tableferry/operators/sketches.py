@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators import bloom
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.records import RECORD_KEY, keyed
 from tableferry.operators.sides import SIDES, on_side, stack_sides
 
-_WORDS = tuple(f"word_{number}" for number in range(8))
-_BLOCK_BITS = 64 * len(_WORDS)
-
 
 def estimate_distinct_keys(
     source: DataFrame, destination: DataFrame, precision_bits: int = 13
@@ -77,46 +75,25 @@ def estimate_quantiles(
 
 
 def summarize_keys(rows: DataFrame, bits_per_key: int = 16) -> DataFrame:
-    """A Bloom filter of the record keys, as a table with one row per 512-bit block.
-
-    A key sets one bit in each of the eight words of one block, so the filter is built and probed
-    by ordinary grouping and joining and may be of any size. At 16 bits per key it mistakes about
-    one absent key in a thousand for a present one.
-    """
+    """A Bloom filter of the record keys, as a table that notes its own size in ``n_blocks``."""
     keys = keyed(rows)
-    n_keys = keys.agg(F.approx_count_distinct(F.xxhash64(*RECORD_KEY))).first()[0]
-    n_blocks = n_keys * bits_per_key // _BLOCK_BITS + 1
-    return (
-        keys.groupBy(_block(n_blocks).alias("block"))
-        .agg(*[F.bit_or(bit).alias(word) for word, bit in _bits().items()])
-        .withColumn("n_blocks", F.lit(n_blocks).cast("bigint"))
-    )
+    (n_keys,) = keys.agg(F.approx_count_distinct(F.xxhash64(*RECORD_KEY))).first()
+    n_blocks = bloom.blocks_for(n_keys, bits_per_key)
+    return _layout(n_blocks).build(keys).withColumn("n_blocks", F.lit(n_blocks).cast("bigint"))
 
 
 def keys_absent_from(summary: DataFrame, source: DataFrame) -> DataFrame:
     """The source keys that are certainly not in a ``summarize_keys`` table, with their rows."""
     any_block = summary.select("n_blocks").first()
-    probes = keyed(source).select(
-        *RECORD_KEY, _block(any_block.n_blocks if any_block else 1).alias("block")
-    )
-    hits = [F.zeroifnull(word).bitwiseAND(bit) for word, bit in _bits().items()]
+    layout = _layout(any_block.n_blocks if any_block else 1)
     return (
-        Lookup(summary.drop("n_blocks"), "block")
-        .join(probes, "left")
-        .where(F.array_contains(F.array(*hits), 0))
+        Lookup(summary.drop("n_blocks"), bloom.BLOCK)
+        .join(keyed(source).select(*RECORD_KEY, layout.block()), "left")
+        .where(~layout.may_hold())
         .groupBy(*RECORD_KEY)
         .agg(F.count("*").alias("source_count"))
     )
 
 
-def _block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("block"), *RECORD_KEY), F.lit(n_blocks))
-
-
-def _bits() -> dict[str, Column]:
-    """The key's bit in each word; every word takes its own six bits of one hash."""
-    picks, one = F.xxhash64(F.lit("bits"), *RECORD_KEY), F.lit(1).cast("bigint")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(picks, 6 * n).bitwiseAND(63).cast("int"))
-        for n, word in enumerate(_WORDS)
-    }
+def _layout(n_blocks: int) -> bloom.BloomLayout:
+    return bloom.BloomLayout(F.xxhash64(*RECORD_KEY), n_blocks)

@@ -65,10 +65,11 @@ def count_conflicts(routes: DataFrame) -> DataFrame:
         return F.struct(*here, n_nested.alias("n_nested"))
 
     inner = places.toDF("inner", "n_inner").withColumn("outer", F.explode(prefixes(F.col("inner"))))
+    both_ends = F.array(seen_from("inner", "outer"), seen_from("outer", "inner"))
     contested = (
         Lookup(places.toDF("outer", "n_outer"), "outer")
         .join(inner)
-        .select("outer", F.inline(F.array(seen_from("inner", "outer"), seen_from("outer", "inner"))))
+        .select("outer", F.inline(both_ends))
         .groupBy("destination_root", "n_here")
         .agg(F.min("outer").alias("outermost_root"), F.sum("n_nested").alias("n_nested"))
         .where("n_here > 1 OR n_nested > 0")
@@ -105,7 +106,7 @@ def mark_overlaps(routes: DataFrame) -> DataFrame:
     )
 
 
-def with_zones(routes: DataFrame) -> DataFrame:
+def _with_zones(routes: DataFrame) -> DataFrame:
     """Add ``destination_zone`` and ``source_zone`` to the routes.
 
     A zone is an outermost root among those that are written or overlap a written one, so no file
@@ -135,7 +136,7 @@ def isolation_groups(routes: DataFrame) -> DataFrame:
 
     Gives ``pair_id, group_id, group_size, n_waves``; a group is named after its lowest pair.
     """
-    zoned = materialize(with_zones(routes))
+    zoned = materialize(_with_zones(routes))
     links = zoned.where(F.col("source_zone") != F.col("destination_zone")).select(
         F.col("source_zone").alias("a"), F.col("destination_zone").alias("b")
     )
@@ -171,13 +172,14 @@ def run_order(routes: DataFrame) -> DataFrame:
     readers = nodes.select("source_root", "reads").distinct()
     own_output = F.coalesce(F.col("writes.owner") == F.col("reads.owner"), F.lit(False))
     feeds = materialize(
-        _feeding_roots(nodes)
-        .join(writers, "destination_root")
-        .join(readers, "source_root")
+        Lookup(readers, "source_root")
+        .join(Lookup(writers, "destination_root").join(_feeding_roots(nodes)))
         .select("reads", "writes", "n_specs", own_output.alias("own_output"))
     )
 
-    relays = nodes.join(feeds, "reads", "left_semi").join(feeds, "writes", "left_semi")
+    fed = Lookup(feeds.groupBy("reads").agg(F.sum("n_specs").alias("n_writers")), "reads")
+    feeding = Lookup(feeds.select("writes").distinct(), "writes")
+    relays = feeding.join(fed.join(nodes, "left_semi"), "left_semi")
     edges = (
         feeds.where(~F.col("own_output"))
         .select("reads", "writes", F.lit(1))
@@ -187,12 +189,11 @@ def run_order(routes: DataFrame) -> DataFrame:
     depths = longest_paths(materialize(edges)).select(
         F.col("node").alias("reads"), "depth", F.isnull("depth").alias("blocked")
     )
-    fed = feeds.groupBy("reads").agg(F.sum("n_specs").alias("n_writers"))
 
     blocked = F.coalesce("blocked", F.lit(False))
     return (
-        Lookup(fed.join(depths, "reads", "left"), "reads")
-        .join(nodes, "left")
+        Lookup(depths, "reads")
+        .join(fed.join(nodes, "left"), "left")
         .select(
             "pair_id",
             (F.zeroifnull("n_writers") - _feeds_itself().cast("bigint")).alias("n_feeders"),
@@ -237,11 +238,9 @@ def _nested_roots(routes: DataFrame) -> DataFrame:
         .groupBy("root")
         .agg(F.bool_or(F.col("side") == "source"), F.bool_or(F.col("side") == "destination"))
     )
-    return (
-        roots.toDF("inner", "inner_read", "inner_written")
-        .withColumn("outer", F.explode(prefixes(F.col("inner"))))
-        .join(roots.toDF("outer", "outer_read", "outer_written"), "outer")
-    )
+    outer = Lookup(roots.toDF("outer", "outer_read", "outer_written"), "outer")
+    inner = outer.table.toDF("inner", "inner_read", "inner_written")
+    return outer.join(inner.withColumn("outer", F.explode(prefixes(F.col("inner")))))
 
 
 def _feeding_roots(routes: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.paths import ancestors, join_path, relative_to
 from tableferry.operators.lookup import Lookup
-from tableferry.operators.sides import SIDES
 from tableferry.sources.inventory import SPEC_SCHEMA
 
 # Addresses of a table for reading and of a folder for copying, and the start of a log's name.
@@ -63,10 +62,11 @@ def complete_specs(specs: DataFrame, accounts: Accounts = Accounts()) -> DataFra
             "dst_path": F.coalesce("dst_path", "src_path"),
         }
     )
-    fields = F.array(*_address_fields("src"), *_address_fields("dst"))
+    fields = *_address_fields("src"), *_address_fields("dst")
+    all_filled = " AND ".join(f"coalesce({field}, '') != ''" for field in fields)
     return filled.withColumns(
         {
-            "accepted": F.forall(fields, lambda field: field.isNotNull() & (field != "")),
+            "accepted": F.expr(all_filled),
             "dst_container": F.coalesce("dst_container", "src_container"),
         }
     ).withColumns({"source_root": _root("src"), "destination_root": _root("dst")})
@@ -80,10 +80,8 @@ def accepted_routes(specs: DataFrame, accounts: Accounts = Accounts()) -> DataFr
 
 def roots_by_side(routes: DataFrame, *kept: str) -> DataFrame:
     """Two rows per route: ``pair_id, side, root`` and the kept columns."""
-    sides = [
-        F.struct(F.lit(side).alias("side"), F.col(f"{side}_root").alias("root")) for side in SIDES
-    ]
-    return routes.select("pair_id", F.inline(F.array(*sides)), *kept)
+    sides = "stack(2, 'source', source_root, 'destination', destination_root) AS (side, root)"
+    return routes.selectExpr("pair_id", sides, *kept)
 
 
 def files_below(files: DataFrame, roots: Lookup) -> DataFrame:

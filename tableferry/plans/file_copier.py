@@ -3,13 +3,12 @@
 from dataclasses import dataclass, fields
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import sum_if
 from tableferry.functions.paths import in_any_log, relative_to
 from tableferry.operators.lookup import Lookup
-from tableferry.operators.sides import stack
 from tableferry.plans.outcome import logger
 from tableferry.sources import file_copy
 from tableferry.sources.file_copy import OUTCOME_SCHEMA
@@ -67,18 +66,18 @@ class FileCopier:
     def _spread(self, files: DataFrame, step: Row) -> tuple[DataFrame, int]:
         """Partition a step's files, and say into how many tasks.
 
-        Large files get a task each and come first, so that none of them is left for the end.
+        Large files have as many tasks as there are of them. These start first, so that no large
+        file is left for the end.
         """
         spark = files.sparkSession
         small_tasks = task_count(spark, step.n_files - step.n_large, step.small_bytes)
         tasks = small_tasks + step.n_large
         if self.concurrency < min(tasks, spark.sparkContext.defaultParallelism):
             return files.repartition(self.concurrency, "destination"), self.concurrency
-        parts = [files.where(f"length < {LARGE_FILE_BYTES}").repartition(small_tasks, "destination")]
+        spread = files.where(~_is_large()).repartition(small_tasks, "destination")
         if step.n_large:
-            large = files.where(f"length >= {LARGE_FILE_BYTES}")
-            parts.insert(0, large.repartitionByRange(step.n_large, F.desc("length"), "destination"))
-        return stack(*parts), tasks
+            spread = files.where(_is_large()).repartition(step.n_large).union(spread)
+        return spread, tasks
 
     def _on_executors(
         self, files: DataFrame, tasks: int, step: file_copy.Step
@@ -111,13 +110,16 @@ def with_outcomes(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
     return plan.join(written, involved & (F.col("destination") == F.col("written")), "left")
 
 
+def _is_large() -> Column:
+    return F.col("length") >= LARGE_FILE_BYTES
+
+
 def _steps(copies: DataFrame) -> list[Row]:
     """The sizes of the steps in their order: two rows per stage at most, data before logs."""
-    is_large = F.col("length") >= LARGE_FILE_BYTES
     sizes = copies.groupBy("is_log", "stage").agg(
         F.count("*").alias("n_files"),
-        F.count_if(is_large).alias("n_large"),
-        sum_if(~is_large, "length").alias("small_bytes"),
+        F.count_if(_is_large()).alias("n_large"),
+        sum_if(~_is_large(), "length").alias("small_bytes"),
         F.count_if("origin_replaced").alias("n_to_save"),
     )
     return sorted(sizes.collect())

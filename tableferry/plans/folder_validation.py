@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import sum_if
+from tableferry.functions.paths import LOG_FOLDER
 from tableferry.operators.counts import GROUPINGS, differing_groups, grouping_of
 from tableferry.operators.history import COMMIT_KEY, pair_commits, unmatched_commits
 from tableferry.operators.lookup import Lookup
@@ -54,7 +55,7 @@ def validate_folders(
     The job fails after the report unless all pairs passed or ``on_failure`` is "report".
     """
     pairs = complete_specs(specs, accounts).withColumn("grouping", grouping_of(options.groupings))
-    listing = list_files(store, roots_by_side(pairs))
+    listing = list_files(store, roots_by_side(pairs), marker=LOG_FOLDER)
     sides = Lookup(_sides_of_present_pairs(pairs, listing), "root", reused=True)
     group_counts, commits = materialize_all(
         _count_groups(store, listing, sides, options),
@@ -78,7 +79,7 @@ def validate_folders(
 
 
 def _sides_of_present_pairs(pairs: DataFrame, listing: Listing) -> DataFrame:
-    """``roots_by_side`` for the pairs with a commit file, or a folder that may hide one, on both."""
+    """``roots_by_side`` for the pairs whose roots both have a commit file or a listing error."""
     tables = stack(commit_log.listed_commits(listing), listing.errors).select("root").distinct()
     present = (
         Lookup(tables, "root")

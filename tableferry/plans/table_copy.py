@@ -46,15 +46,15 @@ def compare_groups(source: DataFrame, destination: DataFrame, group_by: str) ->
 def _copy_and_compare(spark: SparkSession, table: TableCopy) -> DataFrame:
     source = spark.read.format(table.source_format).load(escape_glob(table.source_path))
     copy = StoredTable(spark, table.destination_path)
-    label = f"copy of {_files_digest(source)}"
+    label = f"copy of {_files_digest(spark, table.source_path)}"
     if copy.label() != label:
         copy.overwrite(source, label)
     comparison = compare_groups(source, copy.read(), table.group_by)
     return comparison.select(F.lit(table.name).alias("table_name"), "*")
 
 
-def _files_digest(table: DataFrame) -> str | None:
-    """A digest of the paths, sizes and times of a table's files; no column of theirs is read."""
-    facts = ("file_path", "file_size", "file_modification_time")
-    files = table.select(*[f"_metadata.{fact}" for fact in facts]).distinct()
-    return files.select(row_hash(facts)).agg(bag_digest(F.lit(True))).first()[0]
+def _files_digest(spark: SparkSession, path: str) -> str | None:
+    """A digest of the paths, sizes and times of a table's files, none of which is opened."""
+    files = spark.read.load(escape_glob(path), "binaryFile", recursiveFileLookup=True)
+    hashes = files.select(row_hash(["path", "length", "modificationTime"]))
+    return hashes.agg(bag_digest(F.lit(True))).first()[0]

@@ -69,13 +69,16 @@ class FileStore:
         """The location as a path for Spark's readers."""
         return "/".join(self._split(location))
 
-    def entries(self, folder: str) -> list[Entry]:
+    def entries(self, folder: str) -> Iterable[Entry]:
         """What lies directly in a folder; nothing if there is no such folder."""
         with _unless_absent():
             file_system, path = self._resolve(folder)
-            found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            return [entry for info in found if (entry := _entry(info))]
-        return []
+            if isinstance(file_system, fs.LocalFileSystem):
+                found = (file_system.get_file_info(item.path) for item in os.scandir(path))
+            else:
+                found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            return filter(None, map(_entry, found))
+        return ()
 
     def stat(self, location: str) -> Entry | None:
         """What lies at the location, if anything."""
@@ -116,6 +119,14 @@ class FileStore:
         file_system.create_dir(target_path.rpartition("/")[0])
         file_system.move(path, target_path)
 
+    def remove_staging_folder(self, folder: str) -> None:
+        """Remove a folder that ``Staging`` made, if it is there. No other folder can be removed."""
+        if not folder.rpartition("/")[2].startswith(STAGING_PREFIX):
+            raise PermissionError(errno.EACCES, "is no staging folder", folder)
+        if self.stat(folder):
+            file_system, path = self._resolve(folder)
+            file_system.delete_dir(path)
+
     def set_mtime(self, location: str, mtime: datetime) -> None:
         """Set a file's modified time, which only local and mounted file systems allow."""
         file_system, path = self._resolve(location)
@@ -198,9 +209,7 @@ class Staging:
 
     def clear(self, root: str) -> None:
         """Remove this run's staging folder, with whatever stopped tasks left in it."""
-        if self.store.stat(self._folder(root)):
-            file_system, path = self.store._resolve(self._folder(root))
-            file_system.delete_dir(path)
+        self.store.remove_staging_folder(self._folder(root))
 
     def _folder(self, root: str) -> str:
         return f"{root}/{STAGING_PREFIX}{self.run_id}"

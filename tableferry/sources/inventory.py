@@ -93,10 +93,8 @@ class Inventory:
         }
         Folder(self.spark, self.data_dir).write_tables(**declared)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up files as they are added."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
+        """The table as a stream that picks up files as they are added, in bounded batches."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes)
         # A file stream insists that a plain path is a folder, but a pattern may match a file.
         return reader.parquet(f"{escape_glob(self.data_dir.rstrip('/'))}/{{{name}.parquet}}")

@@ -50,25 +50,27 @@ class Listing:
 
 
 def list_files(
-    store: FileStore, roots: DataFrame, folders_per_walk: int = FOLDERS_PER_WALK
+    store: FileStore,
+    roots: DataFrame,
+    *,
+    marker: str | None = None,
+    folders_per_walk: int = FOLDERS_PER_WALK,
 ) -> Listing:
     """List every file below each ``root``, hidden ones too. An absent root is just empty.
 
     A task walks at most ``folders_per_walk`` folders from one starting point and hands back the
     folders it did not reach, which the next pass spreads over the cluster. Small trees are thus
     done in one pass, and a huge tree is never left to a single task.
+
+    With a ``marker``, only the roots that directly hold something of that name are listed.
     """
     spark = roots.sparkSession
-    kind = F.col("kind")
-    pending = roots.select("root", F.col("root").alias("folder"))
+    kind, walk = F.col("kind"), partial(_walk, store, folders_per_walk, marker)
+    starts = over_all_cores(roots.selectExpr("root", "root AS folder"), "folder").distinct()
     passes, n_files, n_bytes, n_errors = [], 0, 0, 0
     while True:
-        starts = over_all_cores(pending, "folder").distinct()
-        walked = for_each_row(
-            starts, partial(_walk, store, folders_per_walk), _WALK_SCHEMA, store.threads
-        )
         found, seen = materialize_and_measure(
-            walked,
+            for_each_row(starts, walk, _WALK_SCHEMA, store.threads),
             folders=F.count_if(kind == "folder"),
             files=F.count("length"),
             bytes=F.sum("length"),
@@ -80,7 +82,9 @@ def list_files(
         n_errors += seen["errors"]
         if not seen["folders"]:
             break
-        pending = found.where(kind == "folder").select("root", F.col("location").alias("folder"))
+        pending = found.where(kind == "folder").selectExpr("root", "location AS folder")
+        tasks = task_count(spark, seen["folders"] * folders_per_walk)
+        starts = pending.repartition(tasks, "folder")
 
     found = reduce(DataFrame.unionByName, passes)
     rel_path = relative_to(F.col("location"), F.col("root")).alias("rel_path")
@@ -92,24 +96,26 @@ def list_files(
     )
 
 
-def _walk(store: FileStore, budget: int, root: str, folder: str) -> Iterator[tuple]:
-    waiting = deque([folder])
-    while waiting and budget:
+def _walk(
+    store: FileStore, budget: int, marker: str | None, root: str, folder: str
+) -> Iterator[tuple]:
+    waiting, taken = deque([folder]), 1
+    while waiting:
         current = waiting.popleft()
-        budget -= 1
         try:
-            entries = store.entries(current)
+            if marker and current == root and not store.stat(f"{root}/{marker}"):
+                return
+            for entry in store.entries(current):
+                location = f"{current}/{entry.name}"
+                if not entry.is_folder:
+                    yield root, location, "file", entry.length, entry.mtime, None
+                elif taken < budget:
+                    waiting.append(location)
+                    taken += 1
+                else:
+                    yield root, location, "folder", None, None, None
         except OSError as error:
             yield root, current, "error", None, None, str(error)
-            continue
-        for entry in entries:
-            location = f"{current}/{entry.name}"
-            if entry.is_folder:
-                waiting.append(location)
-            else:
-                yield root, location, "file", entry.length, entry.mtime, None
-    for unvisited in waiting:
-        yield root, unvisited, "folder", None, None, None
 
 
 def digest_files(store: FileStore, listing: Listing) -> DataFrame:

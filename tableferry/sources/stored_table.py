@@ -117,9 +117,10 @@ class StoredTable:
         self._last_seen = version
 
     def _latest(self) -> _Version:
-        if self._versions.holds(_file_name(self._last_seen.number + 1)):
-            newest = max(name for name in self._versions.names() if name.endswith(".json"))
-            self._last_seen = _Version(**json.loads(self._versions.read_text(newest)))
+        number = self._last_seen.number
+        if number < 0 or self._versions.holds(_file_name(number + 1)):
+            if names := [name for name in self._versions.names() if name.endswith(".json")]:
+                self._last_seen = _Version(**json.loads(self._versions.read_text(names[-1])))
         return self._last_seen
 
 

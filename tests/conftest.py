@@ -7,22 +7,27 @@ from pyspark.sql import SparkSession
 
 from tableferry.session import build_session
 from tests.support.awkward_inventory import write_awkward_inventory
-from tests.support.tables import settings
+from tests.support.tables import NO_COALESCING, settings
+
+# The tables are too small for the JVM's optimizing compiler to pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session in a zone with daylight saving, which no result may depend on.
+
+    As on a cluster, a task that dies is run again.
+    """
     session = build_session(
-        master="local[*]",
+        master="local[*,2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tables are too small for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -52,5 +57,5 @@ def data_dir(request) -> str:
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Keeps small tables spread over all shuffle partitions, as large ones would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, NO_COALESCING):
         yield

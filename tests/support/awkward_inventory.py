@@ -66,7 +66,8 @@ _LOG_ENDINGS = (
     *["-2024-01-01_24-00-00.log", "-2024-01-01_10-00-60.log", "-2024-01-01_10-00-00.log.1"],
     *["-2024-01-01_10-00-00.log\n", "-2024-1-1_10-00-00.log", "_2024-01-01_10-00-00.log"],
 )
-_BAD_JSON_LINES = ('{"commitInfo":{"operation":"CUT"}', "[1]", "null", "7", '{"add":{}} x', "{'a':1}")
+_BAD_LINES = ('{"commitInfo":{"operation":"CUT"}', "[1]", "null", "7", '{"add":{}} x', "{'a':1}")
+_OPERATIONS = (None, "WRITE", "write", "MERGE", "DELETE", "STREAMING UPDATE")
 _TABLE_PATHS = ("t", "t/in", "t/in/deep", "t_old", "u v", "w%20[1]#é", "_hidden/t", "x", "y", "z")
 
 
@@ -155,7 +156,7 @@ def _histories(rng: random.Random) -> tuple[list[dict], list[dict]]:
     def content() -> dict:
         return {
             "commit_time": rng.choice(_TIMES),
-            "operation": rng.choice((None, "WRITE", "write", "MERGE", "DELETE", "STREAMING UPDATE")),
+            "operation": rng.choice(_OPERATIONS),
             "operation_parameters": entries(),
             "operation_metrics": entries(),
             "read_version": rng.choice((None, 0, 1)),
@@ -229,7 +230,8 @@ def _attempts(rng: random.Random, files: list[dict]) -> list[dict]:
     for attempt_id in range(400):
         pair, path = rng.choice(places)
         day = rng.choice((_START, _START, datetime(2024, 12, 17, 23)))
-        start = day + timedelta(minutes=5 * rng.randrange(40), seconds=rng.choice((0, 0, 1e-6, 59.5)))
+        start = day + timedelta(minutes=5 * rng.randrange(40))
+        start += timedelta(seconds=rng.choice((0, 0, 1e-6, 59.5)))
         seconds = rng.choice((None, -1, 0, 0.5, 60, 300, 700.25, 86400, 86400.000001))
         end = None if seconds is None else start + timedelta(seconds=seconds)
         identity = {"attempt_id": attempt_id, "pair_id": pair, "rel_path": path}
@@ -238,7 +240,7 @@ def _attempts(rng: random.Random, files: list[dict]) -> list[dict]:
 
 
 def _run_logs(rng: random.Random, specs: list[dict]) -> list[dict]:
-    prefixes = {f"logs-{spec['src_container']}-{spec['src_path'].replace('/', '_')}" for spec in specs}
+    prefixes = {f"logs-{s['src_container']}-{s['src_path'].replace('/', '_')}" for s in specs}
     return [
         {
             "log_name": prefix + ending,
@@ -277,16 +279,16 @@ def _stored_files(rng: random.Random) -> list[dict]:
                 copy = rng.choice((None, other[name], other[name], content[: len(content) // 2]))
             for account, stored in (("srcstorageaccount", content), ("dststorageaccount", copy)):
                 if stored is not None:
-                    location = f"{account}/c/{path}/{name}"
-                    files.append({"location": location, "mtime": rng.choice(_TIMES), "content": stored})
+                    location, mtime = f"{account}/c/{path}/{name}", rng.choice(_TIMES)
+                    files.append({"location": location, "mtime": mtime, "content": stored})
     strays = ("srcstorageaccount/c/loose.txt", "srcstorageaccount/c2/f", "elsewhere/c/t/f")
     return files + [{"location": place, "mtime": _START, "content": b"stray"} for place in strays]
 
 
 def _table_files(rng: random.Random) -> dict[str, bytes]:
     def data_file() -> bytes:
-        names = ["record_id", *rng.sample(["date", "market", "status", "quantity"], rng.randint(3, 4))]
-        pools = {name: _ROW_VALUES[name] for name in names}
+        names = rng.sample(["date", "market", "status", "quantity"], rng.randint(3, 4))
+        pools = {name: _ROW_VALUES[name] for name in ("record_id", *names)}
         return parquet_bytes([_pick(rng, pools) for _ in range(3)])
 
     files = {name: data_file() for name in ("p.parquet", "date=x:y/q+ r.parquet", "_tmp/p.parquet")}
@@ -326,7 +328,7 @@ def _commit_file(rng: random.Random) -> bytes:
     objects = [{"commitInfo": commit_info()}, {"commitInfo": commit_info()}, {"commitInfo": None}]
     objects += [{"metaData": {"schemaString": s}} for s in (text, text, text[:-1], "[]", None)]
     lines = [json.dumps(line, ensure_ascii=False) for line in objects] * 2
-    lines += ["", "  ", "{}", *_BAD_JSON_LINES]
+    lines += ["", "  ", "{}", *_BAD_LINES]
     actions = [
         json.dumps({action: {"path": path, "size": rng.choice((None, 3)), "stats": "{}"}})
         for action in ("add", "remove")

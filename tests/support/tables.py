@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
     """A table of an inventory as plain dictionaries."""
@@ -40,7 +42,8 @@ def assert_same_rows(actual, expected) -> None:
     for found, wanted in zip(actual, expected):
         same = len(found) == len(wanted) and all(map(_same_cell, found, wanted))
         assert same, f"found {found} where {wanted} was expected"
-    assert len(actual) == len(expected), f"left over: {actual[len(expected):] or expected[len(actual):]}"
+    left_over = actual[len(expected) :] or expected[len(actual) :]
+    assert not left_over, f"left over: {left_over}"
 
 
 @contextmanager

@@ -108,7 +108,8 @@ def test_group_content_diff(spark, data_dir):
     assert_same_rows([row[:5] for row in actual], expected)
     for *_, n_source, n_destination, verdict, source_digest, destination_digest in actual:
         assert (source_digest == destination_digest) == (verdict == "equal")
-        assert (source_digest is None, destination_digest is None) == (not n_source, not n_destination)
+        assert (source_digest is None) == (not n_source)
+        assert (destination_digest is None) == (not n_destination)
 
 
 def test_sampled_record_check(spark, data_dir):

@@ -1,21 +1,40 @@
 """Every query that SQL can state gives the same columns and rows as its statement in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tableferry.operators import lookup
 from tableferry.queries import catalog, duckdb_statement
-from tests.support.tables import assert_same_rows, run_duckdb, settings
+from tests.support.tables import NO_COALESCING, assert_same_rows, run_duckdb, settings
 
 STATED = [name for name in catalog() if duckdb_statement(name)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    """The selected queries, run side by side over tables that stay spread over all partitions."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == test_query_matches_its_statement.__name__
+    }
+
+    def run(name: str) -> pa.Table:
+        return catalog()[name](spark, data_dir).toArrow()
+
+    with settings(spark, NO_COALESCING), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, many_partitions, data_dir, name):
+def test_query_matches_its_statement(results, data_dir, name):
     expected = run_duckdb(data_dir, duckdb_statement(name))
-    actual = catalog()[name](spark, data_dir)
+    actual = results[name].result()
 
     assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
 
 

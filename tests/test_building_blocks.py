@@ -61,6 +61,20 @@ def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, many_partitions,
     assert max(size for _, size in sizes) <= 6400 / 4
 
 
+def test_lookup_too_large_to_broadcast_shuffles_few_rows_without_a_match(spark, monkeypatch):
+    real, shuffled = lookup.Lookup._join_salted, []
+
+    def counting(self, rows, how):
+        shuffled.append(rows.count())
+        return real(self, rows, how)
+
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup.Lookup, "_join_salted", counting)
+    table = lookup.Lookup(spark.range(0, 50_000, 50).selectExpr("int(id) id"), "id")
+    assert table.join(spark.range(50_000), "left_anti").count() == 49_000
+    assert 1000 <= shuffled[0] <= 1200
+
+
 @pytest.mark.parametrize("limit", [0, lookup.BROADCAST_BYTES])
 def test_lookup_can_match_null_keys(spark, monkeypatch, limit):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
@@ -94,7 +108,8 @@ def test_a_long_chain_takes_few_passes(spark, passes):
 
 def test_components_of_chains_and_stars_take_few_passes(spark, passes):
     edges = [(n, n + 1) for n in range(999)] + [(1000, n) for n in range(1001, 1500)]
-    graph = spark.createDataFrame([*edges, (2000, 2000), (3000, 3001), (3001, 3000)], "a int, b int")
+    edges += [(2000, 2000), (3000, 3001), (3001, 3000)]
+    graph = spark.createDataFrame(edges, "a int, b int")
     labels = tuples(graphs.connected_components(graph))
     assert len(labels) == 1503
     assert all(node // 1000 == component // 1000 for node, component in labels)

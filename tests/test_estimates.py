@@ -93,7 +93,8 @@ def assert_good_packing(packed: list[tuple], max_files: int, max_bytes: int) ->
         assert sum(sorted(length for _, length in members)[:-1]) <= max_bytes
     for phase in (1, 2):
         lengths = [row[2] for row in packed if row[3] == phase]
-        assert phases.count({phase}) <= 4 + 2 * (len(lengths) / max_files + sum(lengths) / max_bytes)
+        full_batches = len(lengths) / max_files + sum(lengths) / max_bytes
+        assert phases.count({phase}) <= 4 + 2 * full_batches
 
 
 def test_batches_hold_exactly_the_due_files(spark, data_dir):

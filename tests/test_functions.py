@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import datetime
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -42,7 +43,8 @@ def test_times_are_cut_and_shown_without_a_zone(spark, values):
         return lambda text: expression(text.cast("timestamp_ntz"))
 
     texts = [time.isoformat(" ", "microseconds") for time in (*values, datetime(2024, 3, 10, 2, 7))]
-    expressions = (times.format_micros, times.floor_to_second, lambda t: times.floor_to_minutes(t, 5))
+    floor_to_slot = partial(times.floor_to_minutes, step=5)
+    expressions = (times.format_micros, times.floor_to_second, floor_to_slot)
     for text, shown, second, slot in evaluate(spark, texts, *map(as_time, expressions)):
         time = datetime.fromisoformat(text)
         assert shown == text

@@ -119,7 +119,7 @@ def test_rows_of_another_schema_are_rejected(spark, table):
 
 def test_table_copy_keeps_types_and_follows_its_source(spark, tmp_path):
     source_path, copy = str(tmp_path / "source"), StoredTable(spark, str(tmp_path / "copy"))
-    rows = spark.range(4).selectExpr("id count", "named_struct('odd', id % 2) n", "map('k', 1.50) m")
+    rows = spark.range(4).selectExpr("id count", "struct(id % 2 AS odd) n", "map('k', 1.50) m")
     tables = [TableCopy("t", source_path, copy.folder.path, "n.odd")]
     rows.write.parquet(source_path)
 

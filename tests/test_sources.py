@@ -9,7 +9,12 @@ from tableferry.sources import file_store
 from tableferry.sources.file_store import FileStore, Staging
 from tableferry.sources.file_tasks import for_each_row
 from tableferry.sources.listing import list_files
-from tableferry.sources.workspace import Folder, materialize, scratch_folder, temporary_intermediates
+from tableferry.sources.workspace import (
+    Folder,
+    materialize,
+    scratch_folder,
+    temporary_intermediates,
+)
 from tests.support.stores import EARLY, File, contents_on_disk, lay_out
 from tests.support.tables import assert_same_rows
 

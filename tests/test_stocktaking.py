@@ -39,7 +39,8 @@ def test_folder_missing_files(spark, data_dir):
     archive, expected = stores.archived_files(data_dir), []
     for spec in filter(stores.is_accepted, read_rows(data_dir, "folder_specs")):
         source, destination = stores.roots(spec)
-        copied, present = stores.commit_files(archive, destination), stores.below(archive, destination)
+        copied = stores.commit_files(archive, destination)
+        present = stores.below(archive, destination)
         last = {
             path: (version, *action)
             for version, content in stores.commit_files(archive, source).items()
@@ -70,7 +71,8 @@ def test_queries_run_on_an_inventory_of_commits_read_in_pieces(spark, tmp_path,
         "new/c/t/d=a b/1.parquet": File(b"1"),
     }
     monkeypatch.setattr(file_store, "BLOCK_BYTES", 30)
-    pairs, store = spec_table(spark, [TransferSpec("c", "t", "c")]), stores.lay_out(tmp_path, stored)
+    pairs = spec_table(spark, [TransferSpec("c", "t", "c")])
+    store = stores.lay_out(tmp_path, stored)
     data_dir = take_inventory(pairs, store, accounts=Accounts("old", "new")).data_dir
 
     assert tuples(histories.replication_state(spark, data_dir)) == [

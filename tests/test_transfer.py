@@ -1,13 +1,14 @@
 """The copy job against running its specs one by one, and its promises about storage."""
 
 import logging
+import os
 import random
 import sys
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from tableferry.operators import relays
 from tableferry.operators.specs import Accounts, TransferSpec, spec_table
@@ -66,6 +67,19 @@ class ThrottledStore(FileStore):
         super().write(location, blocks)
 
 
+class DyingStore(FileStore):
+    """The first attempt of each task lands two files, then its process dies amid the third."""
+
+    n_writes = 0
+
+    def write(self, location, blocks):
+        self.n_writes += 1
+        if self.n_writes == 3 and TaskContext.get().attemptNumber() == 0:
+            super().write(location, [b"half"])
+            os._exit(1)
+        super().write(location, blocks)
+
+
 @pytest.fixture
 def lake(tmp_path) -> Path:
     return tmp_path / "lake"
@@ -247,6 +261,17 @@ def test_errors_that_may_pass_are_tried_again(spark, lake, max_tries, status):
     assert tuples(report.files.select("status", "tries")) == [(status, max_tries)]
 
 
+def test_tasks_that_die_are_rerun_without_copying_a_file_twice(spark, lake):
+    files, specs = table_at("from", 80), routes(spark, "from>to")
+    lay_out(lake, files)
+    report = transfer(specs, DyingStore(str(lake)))
+
+    expected = copy_in_turn([specs.first().asDict()], files)
+    assert_same_rows(report.summary.select(*COUNTS), expected)
+    assert contents_on_disk(lake) == contents(files)
+    assert report.files.where("resumed").count() >= 2
+
+
 def test_large_and_small_files_are_all_copied_once(spark, lake, monkeypatch):
     monkeypatch.setattr(file_copier, "LARGE_FILE_BYTES", 10)
     files = {f"a/c/from/{size}": File(bytes(size)) for size in range(20)}
@@ -288,7 +313,8 @@ def test_restart_ends_like_an_uninterrupted_run(spark, lake, tmp_path, monkeypat
         transfer(specs, store, state_dir=str(state))
     (staging,) = (lake / "a/c/c").glob(f"{STAGING_PREFIX}*")
     (staging / "half-written").write_bytes(b"ne")
-    finished = {p: p.stat().st_ino for p in lake.rglob("part.parquet") if p.stat().st_mtime > 1.75e9}
+    parts = {path: path.stat() for path in lake.rglob("part.parquet")}
+    finished = {path: found.st_ino for path, found in parts.items() if found.st_mtime > 1.75e9}
 
     report = run_and_compare(specs, lake, files, state_dir=str(state))
     assert {path: path.stat().st_ino for path in finished} == finished
