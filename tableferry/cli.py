@@ -4,7 +4,7 @@ import argparse
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import TypeVar
 
@@ -20,6 +20,7 @@ from tableferry.queries import catalog
 from tableferry.session import build_session
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.inventory import Inventory, read_specs
+from tableferry.sources.workspace import Folder
 
 Options = TypeVar("Options")
 
@@ -47,18 +48,21 @@ def _transfer(spark: SparkSession, args: Namespace) -> DataFrame:
     inputs = *_specs_and_store(spark, args), _options(CopyOptions, args)
     if args.dry_run:
         return preview_transfer(*inputs, accounts=_accounts(args), output_dir=args.state_dir)
-    return transfer(*inputs, accounts=_accounts(args), state_dir=args.state_dir).summary
+    report = transfer(*inputs, accounts=_accounts(args), state_dir=args.state_dir)
+    return _announced(report.folder, report.summary)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     inputs = *_specs_and_store(spark, args), _options(CheckOptions, args)
-    return validate_folders(*inputs, accounts=_accounts(args), output_dir=args.output_dir).verdicts
+    report = validate_folders(*inputs, accounts=_accounts(args), output_dir=args.output_dir)
+    return _announced(report.folder, report.verdicts)
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     options = _options(CopyOptions, args), _options(CheckOptions, args)
     inputs = *_specs_and_store(spark, args), *options
-    return migrate(*inputs, accounts=_accounts(args), state_dir=args.state_dir).verdicts
+    report = migrate(*inputs, accounts=_accounts(args), state_dir=args.state_dir)
+    return _announced(report.folder, report.verdicts)
 
 
 def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -80,7 +84,8 @@ def _validate_scans(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.legacy_rules:
         job = scan_validation.validate_waves_by_legacy_rules
     on_failure = "report" if args.report_only else "raise"
-    return job(*scans, output_dir=args.output_dir, on_failure=on_failure).verdicts
+    report = job(*scans, output_dir=args.output_dir, on_failure=on_failure)
+    return _announced(report.folder, report.verdicts)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,6 +96,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.output)
 
 
+def _announced(folder: Folder, overview: DataFrame) -> DataFrame:
+    print(f"The full report lies in {folder.path}")
+    return overview
+
+
 def _specs_and_store(spark: SparkSession, args: Namespace) -> tuple[DataFrame, FileStore]:
     return read_specs(spark, args.specs), FileStore(args.store)
 
@@ -107,7 +117,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tableferry")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: object, summary: str, *parents: ArgumentParser) -> ArgumentParser:
+    def command(name: str, run: Callable, summary: str, *parents: ArgumentParser) -> ArgumentParser:
         style = argparse.ArgumentDefaultsHelpFormatter
         added = commands.add_parser(name, parents=parents, help=summary, formatter_class=style)
         added.set_defaults(run=run)
@@ -128,7 +138,7 @@ def _parser() -> ArgumentParser:
     scans = command("validate-scans", _validate_scans, "check an inventory", reading, reporting)
     scans.add_argument("--legacy-rules", action="store_true", help="judge as a sequential check")
     scans.add_argument("--report-only", action="store_true", help="exit with 0 whatever is found")
-    command("queries", None, "list the ready-made queries")
+    commands.add_parser("queries", help="list the ready-made queries")
     query = command("query", _query, "run a ready-made query on an inventory", reading)
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")

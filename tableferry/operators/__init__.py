@@ -2,4 +2,7 @@
 
 A *pair* is one source table with its destination. Operators handle any number of pairs in one
 plan: their inputs carry a ``pair_id`` column, and none assumes that a pair fits in one task.
+
+Most are lazy. Those that must measure a table, put it in order or iterate over it run that part
+when they are called, and keep it below ``spark.checkpoint.dir``.
 """

@@ -12,8 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "bloom_block"
-WORDS = tuple(f"bloom_word_{number}" for number in range(8))
-BLOCK_BITS = 64 * len(WORDS)
+BLOCK_BITS = 512
+
+_HASH = "bloom_hash"
+# Every word takes its own six bits of the hash to pick the key's bit.
+_BIT_IN_WORD = {
+    f"bloom_word_{n}": f"shiftleft(1L, int(shiftright({_HASH}, {6 * n}) & 63))"
+    for n in range(BLOCK_BITS // 64)
+}
 
 
 def blocks_for(n_keys: int, bits_per_key: int = 16) -> int:
@@ -28,25 +34,18 @@ class BloomLayout:
     key_hash: Column
     n_blocks: int
 
-    def block(self) -> Column:
-        """The number of the key's block, named ``BLOCK``."""
-        return F.pmod(F.xxhash64(self.key_hash), F.lit(self.n_blocks)).alias(BLOCK)
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the hash of each row's key and the number of its ``BLOCK``."""
+        block = F.pmod(F.xxhash64(_HASH), F.lit(self.n_blocks))
+        return rows.withColumn(_HASH, self.key_hash).withColumn(BLOCK, block)
 
     def build(self, rows: DataFrame) -> DataFrame:
-        """The filter of the rows' keys: ``BLOCK`` and ``WORDS``. Empty blocks have no row."""
-        words = [F.bit_or(bit).alias(word) for word, bit in self._bits().items()]
-        return rows.groupBy(self.block()).agg(*words)
-
-    def may_hold(self) -> Column:
-        """For rows left-joined to the filter by ``block``: false if the key is surely not in it."""
-        missed = [bit.bitwiseAND(F.zeroifnull(word)) == 0 for word, bit in self._bits().items()]
-        return ~F.greatest(*missed)
-
-    def _bits(self) -> dict[str, Column]:
-        """The key's bit in each word; every word takes its own six bits of the hash."""
+        """The filter of the rows' keys: each ``BLOCK`` that is not empty, with its words."""
+        words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BIT_IN_WORD.items()]
+        return self.place(rows).groupBy(BLOCK).agg(*words)
 
-        def bit(number: int) -> Column:
-            place = F.shiftright(self.key_hash, 6 * number).bitwiseAND(63).cast("int")
-            return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-        return {word: bit(number) for number, word in enumerate(WORDS)}
+def may_hold() -> Column:
+    """For placed rows, left-joined to a filter on ``BLOCK``: false if the key is surely absent."""
+    tests = [f"(coalesce({word}, 0) & {bit}) != 0" for word, bit in _BIT_IN_WORD.items()]
+    return F.expr(" AND ".join(tests))

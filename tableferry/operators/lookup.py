@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tableferry.operators import bloom
-from tableferry.sources.workspace import materialize_and_measure
+from tableferry.sources.workspace import checkpoint_and_measure
 
 BROADCAST_BYTES = 64 << 20
 # The largest Bloom filter that is broadcast: 32 MB of bits.
@@ -22,9 +22,8 @@ class Lookup:
 
     The way of joining follows from the table's size:
 
-    - If Spark can tell from the input files that it is small, a plain join is left to Spark.
-    - Otherwise it is stored and measured. Up to ``BROADCAST_BYTES`` it is broadcast, so the rows
-      are not shuffled at all.
+    - Up to ``BROADCAST_BYTES`` it is broadcast, so the rows are not shuffled at all. It is stored
+      and measured first, unless its input files are so small that Spark would broadcast it anyway.
     - Beyond that, a Bloom filter of bounded size keeps most rows without a match out of the
       shuffle. Keys that hold more than ``HOT_SHARE`` of the others are salted over all tasks, and
       only those keys of the table are replicated.
@@ -40,7 +39,7 @@ class Lookup:
         self._equals = "<=>" if match_nulls else "="
         self._measured: dict[str, int] | None = None
         if reused or not _is_known_to_be_small(table):
-            self.table, self._measured = materialize_and_measure(
+            self.table, self._measured = checkpoint_and_measure(
                 table, rows=F.count("*"), bytes=_total_bytes(table)
             )
 
@@ -50,9 +49,7 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join; the table's other columns come last."""
-        if self._measured is None:
-            return self._join_on(self.keys, rows, self.table, how)
-        if self._measured["bytes"] <= BROADCAST_BYTES:
+        if self._measured is None or self._measured["bytes"] <= BROADCAST_BYTES:
             return self._join_on(self.keys, rows, F.broadcast(self.table), how)
         n_keys = self._measured["rows"]
         if how == "left" or bloom.blocks_for(n_keys, bits_per_key=4) > MAX_BLOOM_BLOCKS:
@@ -65,8 +62,8 @@ class Lookup:
         """The rows that may have a match, and those that surely have none."""
         layout = bloom.BloomLayout(self._key_hash(), n_blocks)
         blocks = F.broadcast(layout.build(self.table))
-        probed = rows.select("*", layout.block()).join(blocks, bloom.BLOCK, "left")
-        may_match, names = layout.may_hold(), rows.columns
+        probed = layout.place(rows).join(blocks, bloom.BLOCK, "left")
+        may_match, names = bloom.may_hold(), rows.columns
         return probed.where(may_match).select(*names), probed.where(~may_match).select(*names)
 
     def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:

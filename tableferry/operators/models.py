@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.times import seconds_between
 from tableferry.operators.attempts import distinct_attempts
-from tableferry.sources.workspace import Folder, materialize, materialize_and_measure
+from tableferry.sources.workspace import Folder, checkpoint, checkpoint_and_measure
 
 CONDITIONS = ("length", "tier", "concurrency", "started_at")
 
@@ -106,7 +106,7 @@ def predict_failures(model: CopyModel, transfers: DataFrame) -> DataFrame:
 def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
     tiers, cells = _count_into_cells(examples, label)
     features = _features(len(tiers), detailed=family == "gaussian")
-    cells, seen = materialize_and_measure(
+    cells, seen = checkpoint_and_measure(
         cells.selectExpr("n", "total", *[f"{sql} AS {name}" for name, sql in features.items()]),
         n=F.zeroifnull(F.sum("n")),
         total=F.zeroifnull(F.sum("total")).cast("double"),
@@ -134,7 +134,7 @@ def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
 def _count_into_cells(examples: DataFrame, label: Column) -> tuple[list[str | None], DataFrame]:
     """The most frequent tiers, and the number ``n`` and ``total`` of the labels in each cell."""
     # Summing labels as decimals makes the result independent of the order of the rows.
-    by_tier = materialize(
+    by_tier = checkpoint(
         examples.selectExpr("*", *_GRID)
         .groupBy("tier", *_CELL)
         .agg(F.count("*").alias("n"), F.sum(label.cast("decimal(8,4)")).alias("total"))

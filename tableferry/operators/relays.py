@@ -17,7 +17,7 @@ from tableferry.operators.graphs import longest_paths
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.sides import split_sides, stack
 from tableferry.operators.specs import files_below
-from tableferry.sources.workspace import materialize, materialize_and_measure
+from tableferry.sources.workspace import checkpoint_and_measure, materialize
 
 _DESTINATION = "concat(destination_root, '/', rel_path) AS destination"
 
@@ -83,7 +83,7 @@ def decide_in_turn(listed: DataFrame, roots: Lookup, is_due: Column) -> DataFram
     facts = _listed_facts(listed)
     while True:
         turns = spark.sql(_GATHER_TURNS, facts=facts).withColumn("beats_listed", relayed_or_newer)
-        judged, seen = materialize_and_measure(spark.sql(_JUDGE_TURNS, turns=turns), n=revisions)
+        judged, seen = checkpoint_and_measure(spark.sql(_JUDGE_TURNS, turns=turns), n=revisions)
         if not seen["n"]:
             return judged.where("origin IS NOT NULL")
         carried_over = judged.selectExpr(

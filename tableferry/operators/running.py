@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.sources.workspace import materialize
+from tableferry.sources.workspace import checkpoint
 
 
 def with_running(
@@ -25,7 +25,7 @@ def with_running(
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    ranges = materialize(
+    ranges = checkpoint(
         rows.withColumns({**sums, **maxima})
         .repartitionByRange(*group_by, *order_by)
         .withColumn("_range", F.spark_partition_id())

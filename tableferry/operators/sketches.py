@@ -88,8 +88,8 @@ def keys_absent_from(summary: DataFrame, source: DataFrame) -> DataFrame:
     layout = _layout(any_block.n_blocks if any_block else 1)
     return (
         Lookup(summary.drop("n_blocks"), bloom.BLOCK)
-        .join(keyed(source).select(*RECORD_KEY, layout.block()), "left")
-        .where(~layout.may_hold())
+        .join(layout.place(keyed(source)), "left")
+        .where(~bloom.may_hold())
         .groupBy(*RECORD_KEY)
         .agg(F.count("*").alias("source_count"))
     )

@@ -14,7 +14,7 @@ from tableferry.sources import file_copy
 from tableferry.sources.file_copy import OUTCOME_SCHEMA
 from tableferry.sources.file_store import Staging
 from tableferry.sources.file_tasks import for_each_row, over_all_cores, run_for_each_row, task_count
-from tableferry.sources.workspace import empty_table, materialize_and_measure
+from tableferry.sources.workspace import checkpoint_and_measure, empty_table
 
 LARGE_FILE_BYTES = 256 << 20
 
@@ -91,7 +91,7 @@ class FileCopier:
             OUTCOME_SCHEMA,
             max(threads, 1),
         )
-        outcomes, seen = materialize_and_measure(outcomes, n=F.count("error"), one=F.min("error"))
+        outcomes, seen = checkpoint_and_measure(outcomes, n=F.count("error"), one=F.min("error"))
         if seen["n"]:
             logger.error("%d files failed, as in: %s", seen["n"], seen["one"])
         return outcomes, seen["n"]

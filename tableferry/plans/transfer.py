@@ -47,6 +47,24 @@ class TransferReport:
     folder: Folder
     files: DataFrame
     summary: DataFrame
+    options: CopyOptions
+
+    def attempts(self, run_id: int) -> DataFrame:
+        """The transfers that were made, as rows of ``copy_attempts`` for the reports on runs."""
+        run = F.lit(run_id).cast("bigint")
+        return self.files.where("status != 'skipped' AND NOT superseded").select(
+            F.xxhash64(run, "pair_id", "rel_path").alias("attempt_id"),
+            run.alias("run_id"),
+            "pair_id",
+            "rel_path",
+            "length",
+            F.lit(None).cast("string").alias("tier"),
+            F.lit(self.options.concurrency).alias("concurrency"),
+            "status",
+            F.lit(None).cast("int").alias("error_code"),
+            "started_at",
+            "finished_at",
+        )
 
 
 @dataclass(frozen=True)
@@ -93,7 +111,7 @@ def transfer(
     logger.info("report written to %s", folder.path)
 
     conclude(summary.where("status != 'completed'"), "were refused or failed", folder, on_failure)
-    return TransferReport(folder, files, summary)
+    return TransferReport(folder, files, summary, options)
 
 
 def preview_transfer(

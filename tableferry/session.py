@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs run many short queries, whose generated code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",

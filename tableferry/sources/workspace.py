@@ -110,18 +110,9 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """This application's folder below ``spark.checkpoint.dir``.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root).child(f"tableferry-{context.applicationId}")
+    """This application's folder below ``spark.checkpoint.dir``."""
+    root = Folder(spark, _checkpoint_dir(spark))
+    return root.child(f"tableferry-{spark.sparkContext.applicationId}")
 
 
 def run_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> Folder:
@@ -144,11 +135,27 @@ def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute the table once and keep it on shared storage, where it outlives any executor."""
+    """Compute the table once and keep it on shared storage, where it outlives any executor.
+
+    It is written as Parquet, so later plans know its true size and read only what they need.
+    """
     folder = _temporary_folder.get() or scratch_folder(table.sparkSession).child("intermediate")
     return folder.write_table(uuid.uuid4().hex, table)
 
 
+def checkpoint(table: DataFrame) -> DataFrame:
+    """A quicker ``materialize``, after which Spark still goes by its earlier estimate of the size.
+
+    So it does not suit results that may far outgrow their input, or that a loop joins to itself.
+    """
+    if _temporary_folder.get():
+        return materialize(table)
+    context = table.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_checkpoint_dir(table.sparkSession))
+    return table.checkpoint()
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several tables at the same time."""
     return side_by_side(tables[0].sparkSession, materialize, tables)
@@ -156,6 +163,28 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 def materialize_and_measure(table: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """``materialize`` the table and take the named aggregates over it in the same pass."""
+    observed, observation = _observe(table, metrics)
+    return materialize(observed), observation.get
+
+
+def checkpoint_and_measure(table: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``checkpoint`` the table and take the named aggregates over it in the same pass."""
+    observed, observation = _observe(table, metrics)
+    return checkpoint(observed), observation.get
+
+
+def _observe(table: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(table.observe(observation, *named)), observation.get
+    return table.observe(observation, *named), observation
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
+    """Only a local session may leave the setting out; it then gets a temporary folder."""
+    context = spark.sparkContext
+    if given := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return given
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
+    return context.getCheckpointDir()

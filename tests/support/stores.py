@@ -1,6 +1,5 @@
 """Plain, one-file-at-a-time versions of the storage jobs, to compare the Spark jobs with."""
 
-import io
 import json
 import os
 import re
@@ -155,5 +154,5 @@ def _group_counts(files: dict[str, File], root: str, column: str) -> Counter:
         row.get(column)
         for path, file in below(files, root).items()
         if path.endswith(".parquet") and not any(name[0] in "_." for name in path.split("/"))
-        for row in parquet.read_table(io.BytesIO(file.content)).to_pylist()
+        for row in parquet.read_table(pa.BufferReader(file.content)).to_pylist()
     )

@@ -70,6 +70,24 @@ def test_a_broken_write_leaves_the_old_file_in_place(tmp_path):
     assert contents_on_disk(tmp_path) == {"a/c/t/f": b"old"}
 
 
+def test_a_store_that_is_not_local_lists_lands_and_clears():
+    # The scheme "mock" is PyArrow's file system in memory.
+    staging = Staging(FileStore("mock:///{account}/{container}"), "run")
+    staging.land("a/c/t", "a/c/t/_log/f %41", [b"12", b"3"])
+    staging.clear("a/c/t")
+
+    store = staging.store
+    assert [(entry.name, entry.is_folder) for entry in store.entries("a/c/t")] == [("_log", True)]
+    assert [(entry.name, entry.length) for entry in store.entries("a/c/t/_log")] == [("f %41", 3)]
+    assert list(store.blocks("a/c/t/_log/f %41")) == [b"123"]
+    assert not list(store.entries("a/c/absent"))
+
+
+def test_only_staging_folders_can_be_removed(tmp_path):
+    with pytest.raises(PermissionError):
+        lay_out(tmp_path, {"a/c/t/f": File(b"")}).remove_staging_folder("a/c/t")
+
+
 def test_nothing_lands_outside_its_root(tmp_path):
     with pytest.raises(PermissionError):
         Staging(FileStore(str(tmp_path)), "run").land("a/c/t", "a/c/t_old/f", [b""])

@@ -11,12 +11,14 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 
 from tableferry.operators import relays
+from tableferry.operators.attempts import summarize_runs
 from tableferry.operators.specs import Accounts, TransferSpec, spec_table
 from tableferry.plans import file_copier
 from tableferry.plans.outcome import PairsFailed
 from tableferry.plans.transfer import CopyOptions, preview_transfer, transfer
 from tableferry.queries import folders
 from tableferry.sources.file_store import STAGING_PREFIX, FileStore
+from tableferry.sources.inventory import ATTEMPT_SCHEMA
 from tests.support.stores import (
     EARLY,
     LATE,
@@ -193,6 +195,11 @@ def test_rerun_copies_only_what_is_absent_or_older(spark, lake, tmp_path):
     copied = report.files.where("status = 'copied'").select("rel_path")
     assert tuples(copied) == [("_SUCCESS",), ("new",)]
 
+    attempts = report.attempts(run_id=9)
+    assert attempts.dtypes == spark.createDataFrame([], ATTEMPT_SCHEMA).dtypes
+    run = summarize_runs(attempts).select("run_id", "files_copied", "final_status")
+    assert tuples(run) == [(9, 2, "Completed")]
+
 
 def test_logs_land_after_all_data_also_in_nested_tables(spark, lake):
     store = lay_out(lake, table_at("from", 20) | table_at("from/nested", 20))
@@ -280,13 +287,13 @@ def test_large_and_small_files_are_all_copied_once(spark, lake, monkeypatch):
 
 
 def test_passes_follow_the_hops_and_not_the_specs_that_share_a_folder(spark, lake, monkeypatch):
-    real, passes = relays.materialize_and_measure, []
+    real, passes = relays.checkpoint_and_measure, []
 
     def counting(table, **metrics):
         passes.append(table)
         return real(table, **metrics)
 
-    monkeypatch.setattr(relays, "materialize_and_measure", counting)
+    monkeypatch.setattr(relays, "checkpoint_and_measure", counting)
     files = {f"a/c/in{n}/{name}": File(bytes(n)) for n in range(40) for name in ("same", n % 5)}
     specs = routes(spark, *[f"in{n}>hub" for n in range(40)], *[f"hub>out{n}" for n in range(40)])
     lay_out(lake, files)
