@@ -1 +1 @@
-"""Column expressions: paths, times, maps, JSON text and fingerprints."""
+"""Column expressions: names, paths, times, maps, JSON text and fingerprints."""

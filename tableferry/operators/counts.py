@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import sum_if
+from tableferry.functions.text import lower_name
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.records import changed_records
 from tableferry.operators.sides import (
@@ -23,8 +24,9 @@ GROUPINGS = ("date", "market", "status", "quantity")
 
 def grouping_of(groupings: Sequence[str] = GROUPINGS) -> Column:
     """Which of the groupings a spec's ``group_column`` names, in any case; null if none."""
-    named = F.lower(F.coalesce("group_column", F.lit(DEFAULT_GROUPING)))
-    return F.coalesce(*[F.when(named == grouping.lower(), grouping) for grouping in groupings])
+    by_name = {grouping.lower(): grouping for grouping in groupings}
+    choices = F.create_map(*[F.lit(text) for entry in by_name.items() for text in entry])
+    return choices[lower_name(F.coalesce("group_column", F.lit(DEFAULT_GROUPING)))]
 
 
 class PairGroups:

@@ -99,8 +99,8 @@ class FileCopier:
 
 def clear_staging(staging: Staging, copies: DataFrame) -> None:
     """Remove the staging folders that the run made below each ``destination_root``."""
-    roots = over_all_cores(copies.select(F.col("destination_root").alias("root")), "root")
-    run_for_each_row(roots.distinct(), staging.clear, staging.store.threads)
+    roots = copies.select(F.col("destination_root").alias("root")).distinct()
+    run_for_each_row(over_all_cores(roots), staging.clear, staging.store.threads)
 
 
 def with_outcomes(plan: DataFrame, outcomes: DataFrame) -> DataFrame:

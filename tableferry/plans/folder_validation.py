@@ -80,15 +80,11 @@ def validate_folders(
 
 def _sides_of_present_pairs(pairs: DataFrame, listing: Listing) -> DataFrame:
     """``roots_by_side`` for the pairs whose roots both have a commit file or a listing error."""
-    tables = stack(commit_log.listed_commits(listing), listing.errors).select("root").distinct()
-    present = (
-        Lookup(tables, "root")
-        .join(roots_by_side(pairs, "grouping"), "left_semi")
-        .groupBy("pair_id", "grouping")
-        .agg(F.collect_list(F.struct("side", "root")).alias("sides"))
-        .where(F.size("sides") == len(SIDES))
-    )
-    return present.select("pair_id", "grouping", F.inline("sides"))
+    sightings = stack(commit_log.listed_commits(listing), listing.errors)
+    tables = Lookup(sightings.select("root").distinct(), "root")
+    for side in SIDES:
+        pairs = tables.join(pairs.withColumn("root", F.col(f"{side}_root")), "left_semi")
+    return roots_by_side(pairs.drop("root"), "grouping")
 
 
 def _count_groups(

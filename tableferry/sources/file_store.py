@@ -5,10 +5,12 @@ from __future__ import annotations
 import errno
 import os
 import re
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
@@ -107,8 +109,8 @@ class FileStore:
     def write(self, location: str, blocks: Iterable[bytes]) -> None:
         """Write a file, with the folders it needs."""
         file_system, path = self._resolve(location)
-        file_system.create_dir(path.rpartition("/")[0])
-        with file_system.open_output_stream(path, compression=None) as stream:
+        create = partial(file_system.open_output_stream, compression=None)
+        with _making_folders(file_system, create, path) as stream:
             for block in blocks:
                 stream.write(block)
 
@@ -116,8 +118,7 @@ class FileStore:
         """Rename a file within its container, replacing a file at the target."""
         file_system, path = self._resolve(location)
         _, target_path = self._resolve(target)
-        file_system.create_dir(target_path.rpartition("/")[0])
-        file_system.move(path, target_path)
+        _making_folders(file_system, partial(file_system.move, path), target_path)
 
     def remove_staging_folder(self, folder: str) -> None:
         """Remove a folder that ``Staging`` made, if it is there. No other folder can be removed."""
@@ -165,6 +166,14 @@ def _unless_absent() -> Iterator[None]:
             raise
 
 
+def _making_folders(file_system: fs.FileSystem, create: Callable[[str], Any], path: str) -> Any:
+    """Call ``create(path)``. Most files find their folder there, so it is only made on failure."""
+    with suppress(OSError):
+        return create(path)
+    file_system.create_dir(path.rpartition("/")[0])
+    return create(path)
+
+
 def _is_local(address: str) -> bool:
     return address.startswith("file:") or "://" not in address
 

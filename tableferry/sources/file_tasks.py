@@ -33,9 +33,9 @@ def task_count(spark: SparkSession, files: int, total_bytes: int = 0) -> int:
     return max(1, math.ceil(wanted))
 
 
-def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows by a key. Left alone, Spark would put small rows of slow work into few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread the rows. Left alone, Spark would put small rows of slow work into few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def for_each_row(rows: DataFrame, action: RowAction, schema: str, threads: int = 1) -> DataFrame:

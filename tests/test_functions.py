@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions import paths, times
 from tableferry.functions.fingerprints import bag_digest, row_hash
+from tableferry.functions.text import lower_name
 from tests.support.tables import tuples
 
 a_few_large_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -29,6 +30,12 @@ def test_percent_decoding_of_all_short_escape_sequences(spark):
         assert decoded == unquote(text), text
 
 
+def test_names_are_lowered_as_in_python(spark):
+    names = ["", "DATE", "Market_1 ", "ÉTAT", "MAR\N{KELVIN SIGN}ET", "QUANTİTY"]
+    for name, lowered in evaluate(spark, names, lower_name):
+        assert lowered == name.lower()
+
+
 def test_ancestors_and_parents(spark):
     assert evaluate(spark, ["a/a//f", "f"], paths.ancestors, paths.parent_folder) == [
         ("a/a//f", ["a", "a/a", "a/a/"], "a/a/"),
