@@ -42,7 +42,7 @@ class CopyPlan:
 
 def plan_copies(routes: DataFrame, files: DataFrame, compare_lengths: bool = False) -> CopyPlan:
     """Plan the routes, given ``files``, a listing of all their roots. The rule is ``is_due``."""
-    roots = Lookup(_roots_of(mark_overlaps(routes)), "root", reused=True)
+    roots = Lookup(_roots_of(mark_overlaps(routes)), "root")
     listed, due = roots.join(files), is_due(compare_lengths)
     plan = _plan_separately(listed.where("NOT overlaps"), due)
     arrivals = [files.select("root")]

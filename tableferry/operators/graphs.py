@@ -1,5 +1,8 @@
 """Two graph algorithms on DataFrames. Both shrink the graph in every pass and store each pass."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from tableferry.sources.workspace import materialize_and_measure
 
 # Weights double in every pass on a cycle. This ceiling, beyond any real path, stops an overflow.
 _HEAVIEST = 1 << 60
+EDGES_PER_TASK = 500_000
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -63,12 +67,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is some node of the component. Each pass merges every node into the neighbour with
     the least hash, under a new hash each time, which takes O(log n) passes whatever the shape of
-    the graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    the graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once
+    no more than ``EDGES_PER_TASK`` edges are left, a last pass merges all that remains.
     """
     merges: list[Lookup] = []
     while True:
-        edges, left = materialize_and_measure(edges, edges=F.count("*"))
-        if merges and not left["edges"]:
+        edges, left = materialize_and_measure(edges.select("a", "b"), edges=F.count("*"))
+        if left["edges"] <= EDGES_PER_TASK:
             break
         merge = Lookup(_pick_neighbours(edges, seed=len(merges)), "node")
         merges.append(merge)
@@ -80,13 +85,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    labels = merges[0].table
-    for merge in merges[1:]:
-        followed = merge.join(labels.toDF("member", "node"), "left")
+    labels = edges.coalesce(1).mapInArrow(_merge_all, edges.schema).toDF("node", "component")
+    for merge in reversed(merges):
+        followed = Lookup(labels, "node").join(merge.table.toDF("member", "node"), "left")
         labels = followed.selectExpr("member AS node", "coalesce(component, node) AS component")
     return labels
 
 
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over a bounded number of edges; gives an edge from each node to its root."""
+    parents, schema = {}, None
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        nodes = list(parents)
+        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
+
+
 def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
     return (

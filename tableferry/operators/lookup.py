@@ -4,97 +4,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tableferry.operators import bloom
 from tableferry.sources.workspace import checkpoint_and_measure
 
 BROADCAST_BYTES = 64 << 20
-# The largest Bloom filter that is broadcast: 32 MB of bits.
-MAX_BLOOM_BLOCKS = 1 << 19
-HOT_SHARE = 0.005
-MIN_SALTS = 256
 
 _ROW_OVERHEAD_BYTES = 48
 _VARIABLE_WIDTH = (ArrayType, BinaryType, MapType, StringType, StructType)
 
 
 class Lookup:
-    """A table to join to rows of which one key may hold any share.
+    """A table that is stored and measured once, to be joined to rows that are read only once.
 
-    The way of joining follows from the table's size:
-
-    - Up to ``BROADCAST_BYTES`` it is broadcast, so the rows are not shuffled at all. It is stored
-      and measured first, unless its input files are so small that Spark would broadcast it anyway.
-    - Beyond that, a Bloom filter of bounded size keeps most rows without a match out of the
-      shuffle. Keys that hold more than ``HOT_SHARE`` of the others are salted over all tasks, and
-      only those keys of the table are replicated.
-
-    ``reused`` stores even a small table, so that several actions do not each compute it.
+    Up to ``BROADCAST_BYTES`` it is broadcast, so the rows are not shuffled at all. Beyond that it
+    takes part in a sort-merge join, whose hot keys adaptive execution splits over several tasks.
     With ``match_nulls`` a null key matches a null key.
     """
 
-    def __init__(
-        self, table: DataFrame, *keys: str, reused: bool = False, match_nulls: bool = False
-    ):
-        self.table, self.keys = table, list(keys)
+    def __init__(self, table: DataFrame, *keys: str, match_nulls: bool = False):
+        self.keys = list(keys)
         self._equals = "<=>" if match_nulls else "="
-        self._measured: dict[str, int] | None = None
-        if reused or not _is_known_to_be_small(table):
-            self.table, self._measured = checkpoint_and_measure(
-                table, rows=F.count("*"), bytes=_total_bytes(table)
-            )
+        self.table, size = checkpoint_and_measure(
+            table, rows=F.count("*"), bytes=_total_bytes(table)
+        )
+        self.n_rows: int = size["rows"]
+        self.is_broadcast: bool = size["bytes"] <= BROADCAST_BYTES
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return self.table.isEmpty() if self._measured is None else not self._measured["rows"]
+        return not self.n_rows
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join; the table's other columns come last."""
-        if self._measured is None or self._measured["bytes"] <= BROADCAST_BYTES:
-            return self._join_on(self.keys, rows, F.broadcast(self.table), how)
-        n_keys = self._measured["rows"]
-        if how == "left" or bloom.blocks_for(n_keys, bits_per_key=4) > MAX_BLOOM_BLOCKS:
-            return self._join_salted(rows, how)
-        candidates, others = self._split(rows, min(bloom.blocks_for(n_keys), MAX_BLOOM_BLOCKS))
-        joined = self._join_salted(candidates, how)
-        return joined.union(others) if how == "left_anti" else joined
-
-    def _split(self, rows: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have a match, and those that surely have none."""
-        layout = bloom.BloomLayout(self._key_hash(), n_blocks)
-        blocks = F.broadcast(layout.build(self.table))
-        probed = layout.place(rows).join(blocks, bloom.BLOCK, "left")
-        may_match, names = bloom.may_hold(), rows.columns
-        return probed.where(may_match).select(*names), probed.where(~may_match).select(*names)
-
-    def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:
-        """One pass over the keys finds the hot ones; it returns ``1 / HOT_SHARE`` at most."""
-        key = self._key_hash()
-        (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(key.isin(hot_keys), max(tasks, MIN_SALTS)).otherwise(1)
-        replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        # A retried task has the same partition, so it sends each row to the same place again.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        joined = self._join_on([*self.keys, "_salt"], salted, replicas.hint("merge"), how)
-        return joined.drop("_salt")
-
-    def _key_hash(self) -> Column:
-        """The same for equal keys on both sides, even if the rows give them another type."""
-        schema = self.table.schema
-        return F.xxhash64(*[F.col(key).try_cast(schema[key].dataType) for key in self.keys])
-
-    def _join_on(self, keys: list[str], rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        theirs = {key: f"_lookup_{key}" for key in keys}
+        theirs = {key: f"_lookup_{key}" for key in self.keys}
         matches = [f"`{key}` {self._equals} `{other}`" for key, other in theirs.items()]
-        condition = F.expr(" AND ".join(matches))
-        return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
-
-
-def _is_known_to_be_small(table: DataFrame) -> bool:
-    """Whether the table is within the size up to which Spark broadcasts without being asked."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= min(threshold, BROADCAST_BYTES)
+        table = self.table.withColumnsRenamed(theirs)
+        table = table.hint("broadcast" if self.is_broadcast else "merge")
+        return rows.join(table, F.expr(" AND ".join(matches)), how).drop(*theirs.values())
 
 
 def _total_bytes(table: DataFrame) -> Column:

@@ -128,4 +128,4 @@ def _steps(copies: DataFrame) -> list[Row]:
 def _hold_back(copies: DataFrame, results: DataFrame) -> DataFrame:
     """Mark the files of the pairs that have an error among their results so far."""
     hurt = results.where(F.isnotnull("error")).select("pair_id", F.lit(True).alias("held_back"))
-    return Lookup(hurt.distinct(), "pair_id", reused=True).join(copies.drop("held_back"), "left")
+    return Lookup(hurt.distinct(), "pair_id").join(copies.drop("held_back"), "left")

@@ -56,7 +56,7 @@ def validate_folders(
     """
     pairs = complete_specs(specs, accounts).withColumn("grouping", grouping_of(options.groupings))
     listing = list_files(store, roots_by_side(pairs), marker=LOG_FOLDER)
-    sides = Lookup(_sides_of_present_pairs(pairs, listing), "root", reused=True)
+    sides = Lookup(_sides_of_present_pairs(pairs, listing), "root")
     group_counts, commits = materialize_all(
         _count_groups(store, listing, sides, options),
         sides.join(commit_log.read_commits(store, listing)),

@@ -43,7 +43,7 @@ def merge_later(source: DataFrame, table: StoredTable, output_dir: str | None =
     folder = run_folder(table.spark, "merge", output_dir)
     folder.write_table("keyless_rows", keyless(source))
     table.create_if_absent(source.schema)
-    due = Lookup(merges.later_keys(source, table.read()), *RECORD_KEY, reused=True)
+    due = Lookup(merges.later_keys(source, table.read()), *RECORD_KEY)
     if not due.is_empty():
         replace_rows(table, due, merges.newest_rows(due.join(source, "left_semi")))
     return folder
@@ -63,7 +63,7 @@ def repair_groups(
     folder = run_folder(table.spark, "repair", output_dir)
     groups = PairGroups(specs, groupings)
     counted = groups.count(source, table.read())
-    failed = Lookup(counted.where(is_failed_group()), *groups.key, reused=True, match_nulls=True)
+    failed = Lookup(counted.where(is_failed_group()), *groups.key, match_nulls=True)
     folder.write_table("repaired_groups", differing_groups(failed.table))
     if not failed.is_empty():
         replacements = failed.join(groups.assign(source), "left_semi").select(*source.columns)
@@ -84,7 +84,7 @@ def remove_surplus_copies(
     """
     folder, stored = run_folder(table.spark, "dedup", output_dir), table.read()
     surplus = merges.surplus_copies(source, stored)
-    repeated = Lookup(surplus, *stored.columns, reused=True, match_nulls=True)
+    repeated = Lookup(surplus, *stored.columns, match_nulls=True)
     removed = merges.repeat_rows(repeated.table.drop("n_kept"), "n_surplus")
     folder.write_table("removed_rows", removed)
     if not repeated.is_empty():
@@ -103,7 +103,7 @@ def cut_increment(
     """
     folder = run_folder(source.sparkSession, "increment", output_dir)
     old_marks = destination.groupBy("pair_id").agg(F.max(UPDATE_TIME).alias("old_mark"))
-    marked = Lookup(old_marks, "pair_id", reused=True).join(source, "left")
+    marked = Lookup(old_marks, "pair_id").join(source, "left")
     after_mark = F.isnull("old_mark") | (F.col(UPDATE_TIME) > F.col("old_mark")).eqNullSafe(True)
     increment = folder.write_table("increment", marked.where(after_mark).select(*source.columns))
 

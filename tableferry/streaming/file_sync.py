@@ -46,7 +46,7 @@ def sync_files(
         rivals = ledger.read()
         if not ledger.is_empty():
             rivals = Lookup(offers.select("location"), "location").join(rivals, "left_semi")
-        winners = Lookup(_winners(offers, rivals), "source_location", "mtime", reused=True)
+        winners = Lookup(_winners(offers, rivals), "source_location", "mtime")
         files = winners.join(batch.withColumnRenamed("location", "source_location"))
         is_log = in_any_log(relative_to(F.col("location"), F.col("destination_root")))
         data = _write_files(staging, files.where(~is_log))

@@ -68,7 +68,7 @@ def _revise_incidents(
     )
     news = Lookup(spans, "pair_id")
     touched = news.join(table.read()).where(near_news(gap_minutes))
-    outdated = Lookup(touched, "pair_id", "first_failure", reused=True)
+    outdated = Lookup(touched, "pair_id", "first_failure")
 
     # A burst too small to be an incident cannot reach further from a new failure than this.
     reach = minutes(gap_minutes * (min_failures - 1))

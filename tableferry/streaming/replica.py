@@ -26,7 +26,7 @@ def replicate(rows: DataFrame, table: StoredTable, every: str | None = None) ->
         if table.is_empty():
             table.append(newest_rows(batch))
             return
-        keys = Lookup(keyed(batch).select(*RECORD_KEY).distinct(), *RECORD_KEY, reused=True)
+        keys = Lookup(keyed(batch).select(*RECORD_KEY).distinct(), *RECORD_KEY)
         rewrite_rows(table, keys, lambda stored: newest_rows(stored.unionByName(batch)))
 
     return start(rows, table.folder, merge, every)

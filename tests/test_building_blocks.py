@@ -55,24 +55,30 @@ def test_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, h
 def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     rows = spark.range(6400, numPartitions=64).selectExpr("id * 0 key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = lookup.Lookup(spark.range(1).toDF("key"), "key").join(rows)
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500",
+    }
+    with settings(spark, small_tasks):
+        joined = lookup.Lookup(spark.range(3).toDF("key"), "key").join(rows)
         sizes = tuples(joined.groupBy(F.spark_partition_id()).count())
     assert max(size for _, size in sizes) <= 6400 / 4
 
 
-def test_lookup_too_large_to_broadcast_shuffles_few_rows_without_a_match(spark, monkeypatch):
-    real, shuffled = lookup.Lookup._join_salted, []
+@pytest.mark.parametrize("limit", [0, lookup.BROADCAST_BYTES])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_evaluates_the_rows_once(spark, monkeypatch, how, limit):
+    seen = spark.sparkContext.accumulator(0)
 
-    def counting(self, rows, how):
-        shuffled.append(rows.count())
-        return real(self, rows, how)
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
 
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup.Lookup, "_join_salted", counting)
-    table = lookup.Lookup(spark.range(0, 50_000, 50).selectExpr("int(id) id"), "id")
-    assert table.join(spark.range(50_000), "left_anti").count() == 49_000
-    assert 1000 <= shuffled[0] <= 1200
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
+    rows = spark.range(5000).mapInArrow(counting, "id long")
+    lookup.Lookup(spark.range(0, 5000, 50), "id").join(rows, how).collect()
+    assert seen.value == 5000
 
 
 @pytest.mark.parametrize("limit", [0, lookup.BROADCAST_BYTES])
@@ -106,7 +112,9 @@ def test_a_long_chain_takes_few_passes(spark, passes):
     assert len(passes) <= 11
 
 
-def test_components_of_chains_and_stars_take_few_passes(spark, passes):
+@pytest.mark.parametrize("per_task", [0, 200, graphs.EDGES_PER_TASK])
+def test_components_of_chains_and_stars_take_few_passes(spark, passes, monkeypatch, per_task):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", per_task)
     edges = [(n, n + 1) for n in range(999)] + [(1000, n) for n in range(1001, 1500)]
     edges += [(2000, 2000), (3000, 3001), (3001, 3000)]
     graph = spark.createDataFrame(edges, "a int, b int")
