@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm import byte_pairs, quality_rules, secret_scan
 from tableferry.llm.columns import spare_name
-from tableferry.llm.corpus import read_table, trusted_documents
+from tableferry.llm.corpus import read_table, with_trust
 from tableferry.llm.decontamination import drop_contaminated
 from tableferry.llm.near_duplicates import drop_near_duplicates
 from tableferry.sources.workspace import run_folder, temporary_intermediates
@@ -18,8 +18,8 @@ from tableferry.sources.workspace import run_folder, temporary_intermediates
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts."""
-    trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
-    return quality_rules.drop_rejected(docs, quality_rules.fit_log_ratios(docs, trusted))
+    corpus = with_trust(docs, read_table(spark, sf_dir, "labels"))
+    return quality_rules.drop_rejected(docs, quality_rules.fit_log_ratios(corpus))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,6 +47,13 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def words_in(text: Column) -> Column:
+    """The matches of ``WORD``, several times faster than the pattern finds them."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def windows(items: Column, width: int, combine: Callable[..., Column]) -> Column:
     """``combine`` applied to each run of ``width`` items; none if the array is shorter."""
     firsts = F.slice(items, 1, F.greatest(F.size(items) - (width - 1), F.lit(0)))

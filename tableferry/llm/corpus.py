@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text`` of the documents that have a label of good quality."""
-    good = Lookup(labels.where("quality = 1").select("doc_id"), "doc_id")
-    return good.join(docs.select("doc_id", "text"), "left_semi")
+def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, is_raw, is_trusted``: all documents are raw, and those labelled as good are trusted."""
+    good = labels.where("quality = 1").selectExpr("doc_id", "true AS is_trusted").distinct()
+    return Lookup(good, "doc_id").join(docs.selectExpr("doc_id", "text", "true AS is_raw"), "left")

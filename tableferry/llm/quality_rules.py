@@ -6,6 +6,7 @@ number of n-grams and held against a threshold. Everything runs as DataFrame exp
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,11 @@ from tableferry.llm.columns import (
     let,
     matches,
     once,
-    phrase,
     spare_name,
     text_of,
     windows,
     with_fields,
+    words_in,
 )
 
 # Words, and runs of other signs as tokens of their own. Case is kept: shouting marks junk.
@@ -48,22 +49,23 @@ class Rules:
         return ~self.fails(figures) & (figures["log_ratio"] >= self.min_log_ratio)
 
 
-def fit_log_ratios(
-    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, smoothing: float = 4.0
-) -> list[float]:
-    """log P(bucket | trusted) - log P(bucket | raw), counted over every ``text`` of both tables.
+def fit_log_ratios(corpus: DataFrame, buckets: int = 1 << 14, smoothing: float = 4.0) -> list[float]:
+    """log P(bucket | trusted) - log P(bucket | raw), counted over every ``text`` in one pass.
 
-    Each trusted bucket gets ``smoothing`` further n-grams and each raw one proportionally more, so
-    an n-gram that neither corpus has counts for nothing. If either has no n-gram, all ratios are 0.
+    A row may be in either corpus or both, as ``is_trusted`` and ``is_raw`` say; null is false. Each
+    trusted bucket gets ``smoothing`` further n-grams and each raw one proportionally more, so an
+    n-gram that neither corpus has counts for nothing. If either has no n-gram, all ratios are 0.
     A task sends one row per bucket at most.
     """
-    texts = raw.select(text_of().alias("text"), F.lit(False).alias("is_trusted")).union(
-        trusted.select(text_of(), F.lit(True))
-    )
+    roles, tokens = ("is_trusted", "is_raw"), F.col("token")
+    with_next = F.arrays_zip(tokens, F.slice(tokens, 2, F.size(tokens)).alias("next"))
     counted = (
-        texts.select("is_trusted", F.explode(_buckets(F.col("text"), buckets)).alias("bucket"))
+        corpus.select(*roles, once(matches(text_of(), TOKEN)).alias("token"))
+        .select(*roles, F.inline(with_next))
+        .select(*roles, F.explode(F.array(*_buckets(tokens, F.col("next"), buckets))).alias("bucket"))
+        .where(F.isnotnull("bucket"))
         .groupBy("bucket")
-        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if("is_raw").alias("raw"))
         .collect()
     )
     n_trusted, n_raw = sum(row.trusted for row in counted), sum(row.raw for row in counted)
@@ -115,27 +117,28 @@ def _measure(text: Column, log_ratios: list[float]) -> Column:
             _mean_log_ratio(text, log_ratios).alias("log_ratio"),
         )
 
-    return let(matches(text, WORD), figures)
-
+    return let(words_in(text), figures)
 
-def _buckets(text: Column, buckets: int) -> Column:
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
 
-    return let(
-        matches(text, TOKEN),
-        lambda tokens: F.concat(windows(tokens, 1, bucket), windows(tokens, 2, bucket)),
-    )
+def _buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a unigram and, unless it is the last, of the bigram that it starts."""
+    bigram = F.when(following.isNotNull(), F.hash(token, following))
+    return F.pmod(F.hash(token), F.lit(buckets)), F.pmod(bigram, F.lit(buckets))
 
 
 def _mean_log_ratio(text: Column, log_ratios: list[float]) -> Column:
     table = constant_array(log_ratios)
 
-    def mean(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1))
+    def both(token: Column, following: Column) -> Column:
+        unigram, bigram = _buckets(token, following, len(log_ratios))
+        return table[unigram] + F.coalesce(table[bigram], F.lit(0.0))
+
+    def mean(tokens: Column) -> Column:
+        terms = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), both)
+        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+        return total / F.greatest(2.0 * F.size(tokens) - 1, F.lit(1))
 
-    return let(_buckets(text, len(log_ratios)), mean)
+    return let(matches(text, TOKEN), mean)
 
 
 def _n_repeats(items: Column) -> Column:
@@ -143,17 +146,21 @@ def _n_repeats(items: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Hashes clear most texts at once. The others have their runs sorted and compared as text."""
-    placed = F.transform(
-        windows(words, REPEAT_WORDS, phrase),
-        lambda run, at: F.struct(run.alias("run"), at.alias("start")),
-    )
+    """Hashes clear most texts and most runs. The few runs that are left are compared as text."""
+
+    def with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+        def twins(ordered: Column) -> Column:
+            return F.filter(
+                ordered,
+                lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
+            )
 
-    def repeated_starts(runs: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return own["run"].isin(F.get(runs, at - 1)["run"], F.get(runs, at + 1)["run"])
+        return let(F.sort_array(items), twins)
 
-        return F.sort_array(F.filter(runs, has_twin)["start"])
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        run = F.array_join(F.slice(words, start + 1, REPEAT_WORDS), " ")
+        return F.struct(run.alias("run"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         up_to_next = F.transform(
@@ -161,5 +168,10 @@ def _n_repeat_words(words: Column) -> Column:
         )
         return F.aggregate(up_to_next, F.lit(0), lambda so_far, count: so_far + count)
 
-    may_repeat = let(windows(words, REPEAT_WORDS, F.xxhash64), _n_repeats) > 0
-    return F.when(may_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        hash_then_start = F.transform(hashes, lambda hash_, start: F.shiftleft(hash_, 32) + start)
+        suspects = with_twin(hash_then_start, lambda packed: F.shiftright(packed, 32))
+        repeated = with_twin(F.transform(suspects, spelled), lambda placed: placed["run"])
+        return F.when(_n_repeats(hashes) > 0, let(F.sort_array(repeated["start"]), covered))
+
+    return F.coalesce(let(windows(words, REPEAT_WORDS, F.xxhash64), count), F.lit(0))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.llm import byte_pairs
-from tableferry.llm.corpus import read_table, trusted_documents
+from tableferry.llm.corpus import read_table, with_trust
 from tableferry.llm.decontamination import flag_contaminated
 from tableferry.llm.html_extraction import extract_main_text, fit_block_classifier
 from tableferry.llm.language_id import fit_language_code, identify_language
@@ -121,9 +121,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the rules and resembles those labelled as good."""
     docs = read_table(spark, data_dir, "documents")
-    trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
+    log_ratios = fit_log_ratios(with_trust(docs, read_table(spark, data_dir, "labels")))
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_documents(docs, fit_log_ratios(docs, trusted))
+    judged = judge_documents(docs, log_ratios)
     return judged.select("doc_id", *figures, "base_failed", "kept", "log_ratio")
 
 
