@@ -23,18 +23,19 @@ from tableferry.llm.sampling import bounded_sample
 
 # The features of a block, with the weights that training starts from and is held near.
 PRIOR_WEIGHTS = {
-    "constant": -3.5,
+    "constant": -4.5,
     "log_length": 0.5,
     "link_share": -4.0,
     "ends_sentence": 0.3,
     "is_paragraph_or_title": 0.5,
-    "share_of_container": 3.0,
+    "share_of_container": 4.5,
+    "apart_from_title": -3.5,
 }
 
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 # Elements that arrange text within a container, and do not start a region of the page.
 _FLOW_TAGS = _PROSE_TAGS | frozenset(
-    "caption dd dl dt figcaption figure hgroup li ol table tbody td tfoot th thead tr ul".split()
+    "caption dd dl dt figcaption figure hgroup li ol table tbody tfoot th thead tr ul".split()
 )
 _SENTENCE_ENDS = tuple(".!?\"”。")
 _CAPACITY_PER_NAT = 100
@@ -113,14 +114,14 @@ class _Page:
 
     def __init__(self, html: str):
         self.blocks, elements = parse_page(html)
-        regions = _regions(elements)
+        regions, self.elements = _regions(elements), elements
         containers = {elements[0]: elements[0]}
         for element in elements[1:]:
             flows = element.tag in _FLOW_TAGS and not element.mark
             containers[element] = containers[element.parent] if flows else element
         self.marks = [regions[block.element] for block in self.blocks]
         self.containers = [containers[block.element] for block in self.blocks]
-        # A container of one block, such as a paragraph written as a div, joins the one around it.
+        # A container of one block, such as a cell or a div for a paragraph, joins the one around it.
         sizes = Counter(self.containers)
         for at, own in enumerate(self.containers):
             if sizes[own] == 1 and own.parent and not own.mark:
@@ -131,8 +132,9 @@ class _Page:
         for block, mark, container in zip(self.blocks, self.marks, self.containers):
             prose[container] += (mark != FURNITURE) * (len(block.text) - block.link_chars)
         most = max([1, *prose.values()])
+        titled = self._around_title(least_prose=most / 5)
         for block, container in zip(self.blocks, self.containers):
-            yield _features(block, prose[container] / most)
+            yield *_shape(block), prose[container] / most, float(block.element not in titled)
 
     def examples(self) -> list[tuple[float, ...]]:
         """The label and features of marked blocks, evenly spaced over the page."""
@@ -153,6 +155,22 @@ class _Page:
         is_content = source_side(terminals, self._edges(round(_CAPACITY_PER_NAT * costs.smoothness)))
         return [block.text for block, kept in zip(self.blocks, is_content) if kept]
 
+    def _around_title(self, least_prose: float) -> set[Element]:
+        """The elements of the smallest region that has a main title and some prose; else all."""
+        found, visited = set(), {None}
+        for block, mark in zip(self.blocks, self.marks):
+            region = block.element if block.element.tag == "h1" and mark != FURNITURE else None
+            while region not in visited:
+                visited.add(region)
+                if region.prose - block.element.prose >= least_prose:
+                    found.add(region)
+                else:
+                    region = region.parent
+        for element in self.elements:
+            if element.parent in found:
+                found.add(element)
+        return found or set(self.elements)
+
     def _edges(self, capacity: int) -> Iterator[tuple[int, int, int]]:
         """Ties each block to the one before it, and to the one before it in its container."""
         latest: dict[Element, int] = {}
@@ -164,14 +182,13 @@ class _Page:
             latest[container] = at
 
 
-def _features(block: Block, share_of_container: float) -> tuple[float, ...]:
+def _shape(block: Block) -> tuple[float, ...]:
     return (
         1.0,
         math.log(len(block.text)),
         block.link_chars / len(block.text),
         float(block.text.endswith(_SENTENCE_ENDS)),
         float(block.element.tag in _PROSE_TAGS),
-        share_of_container,
     )
 
 

@@ -35,6 +35,11 @@ PAGES = {
         "</div></div><div>All rights reserved.</div>",
         ARTICLE,
     ),
+    "unmarked notice and comments": (
+        f"<div><p>{REMARK[:150]}.</p></div><div>{BODY}</div><div>"
+        f"{f'<div><b>Ann</b><p>{REMARK}</p></div>' * 4}</div>",
+        ARTICLE,
+    ),
     "table layout": (
         f"<table><tr><td><ul>{MENU}</ul><p>Buy one now.<td>{ONE}<br>Short.<br>{TWO}<tr><td>Imprint</table>",
         f"{ONE}\nShort.\n{TWO}",
