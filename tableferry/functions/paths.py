@@ -35,6 +35,11 @@ def relative_to(path: Column, root: Column) -> Column:
     return F.substr(path, F.length(root) + 2)
 
 
+def is_below(path: Column, root: Column) -> Column:
+    """Whether the path lies in the root at any depth."""
+    return path.startswith(F.concat(root, F.lit("/")))
+
+
 def paths_overlap(one: Column, other: Column) -> Column:
     """Whether two folders are the same or one lies inside the other."""
     one, other = F.concat(one, F.lit("/")), F.concat(other, F.lit("/"))
@@ -56,6 +61,22 @@ def in_any_log(rel_path: Column) -> Column:
     return in_table_log(rel_path) | rel_path.contains(f"/{LOG_FOLDER}/")
 
 
+def table_of_log_file(location: Column) -> Column:
+    """The root of the table whose commit log holds the file."""
+    return F.regexp_extract(location, rf"(?s)\A(.*)/{LOG_FOLDER}/", 1)
+
+
+def log_order(location: Column) -> Column:
+    """Sorts a log's files so that none comes before one that it refers to.
+
+    Files without a version come first, then each commit followed by the other files of its
+    version, and last the pointer to the latest checkpoint.
+    """
+    name = F.substring_index(location, "/", -1)
+    version = F.regexp_extract(name, r"\A[0-9]{20}", 0)
+    return F.struct(name == "_last_checkpoint", version, name != F.concat(version, F.lit(".json")))
+
+
 def percent_decode(text: Column) -> Column:
     """Decode ``%XX`` escapes once, as UTF-8.
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.paths import join_path
+from tableferry.functions.paths import in_any_log, join_path, relative_to
 from tableferry.operators import relays
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.manifests import FILE_KEY, is_due
@@ -17,6 +17,12 @@ from tableferry.operators.sides import join_sides, split_sides, stack
 from tableferry.operators.spec_overlaps import mark_overlaps
 from tableferry.operators.specs import files_below, roots_by_side
 
+PLAN_SCHEMA = (
+    "pair_id bigint, destination_root string, destination string, origin string, length bigint, "
+    "destination_mtime timestamp_ntz, due boolean, written_before boolean, last_writer bigint, "
+    "origin_replaced boolean, phase string, stage bigint"
+)
+
 
 @dataclass(frozen=True)
 class CopyPlan:
@@ -30,6 +36,7 @@ class CopyPlan:
     - ``due``: whether the pair copies the file;
     - ``written_before``: whether an earlier pair writes the destination;
     - ``last_writer``: the last pair that writes the destination, whose copy is the one to make;
+    - ``phase``: "data" or "log" for the copies to make, else null;
     - ``stage``: copies of lower stages must land first, to give files the right order of times;
     - ``origin_replaced``: whether the run also writes over the origin, which must be saved first.
 
@@ -52,7 +59,9 @@ def plan_copies(routes: DataFrame, files: DataFrame, compare_lengths: bool = Fal
         turns = relays.decide_in_turn(listed.where("overlaps"), tangled, due)
         plan = plan.union(relays.with_stages(turns, tangled).select(*plan.columns))
         arrivals.append(_new_files(turns, tangled))
-    return CopyPlan(plan, _count_present(routes, stack(*arrivals)))
+    is_log = in_any_log(relative_to(F.col("destination"), F.col("destination_root")))
+    phase = F.when(F.expr("pair_id = last_writer"), F.when(is_log, "log").otherwise("data"))
+    return CopyPlan(plan.withColumn("phase", phase), _count_present(routes, stack(*arrivals)))
 
 
 def _roots_of(routes: DataFrame) -> DataFrame:

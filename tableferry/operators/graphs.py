@@ -1,5 +1,6 @@
 """Two graph algorithms on DataFrames. Both shrink the graph in every pass and store each pass."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,17 +23,47 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     Each pass settles the edges whose parent no longer waits for anything, and lets every edge skip
     a parent that waits for just one node. A chain of n nodes thus takes about log2(n) passes, and
-    the number of edges never grows. Rows with a null parent hold the depth known so far.
+    the number of edges never grows. Rows with a null parent hold the depth known so far. Once no
+    more than ``EDGES_PER_TASK`` rows are left, a last pass settles all that remains.
     """
-    progress = {"settled": F.count_if("settled"), "waiting": F.count("parent")}
-    state = edges.selectExpr("node", "parent", "bigint(weight) AS weight")
+    progress = {
+        "rows": F.count("*"), "settled": F.count_if("settled"), "waiting": F.count("parent")
+    }
+    state = edges.selectExpr("node", "parent", "bigint(weight) AS weight", "true AS settled")
     while True:
-        state, seen = materialize_and_measure(_shorten(state), **progress)
+        state, seen = materialize_and_measure(state, **progress)
+        if seen["rows"] <= EDGES_PER_TASK:
+            depths = state.select("node", "weight").schema
+            return state.coalesce(1).mapInArrow(_settle_all, depths).toDF("node", "depth")
         if not (seen["settled"] and seen["waiting"]):
             break
+        state = _shorten(state.drop("settled"))
     return state.groupBy("node").agg(F.expr("IF(count(parent) = 0, max(weight), NULL) AS depth"))
 
 
+def _settle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Visits a bounded number of edges in topological order."""
+    depths, n_waiting, children, kind = {}, Counter(), defaultdict(list), None
+    for batch in batches:
+        kind = batch["node"].type
+        for node, parent, weight in _tuples(batch.select(["node", "parent", "weight"])):
+            depths[node] = 0
+            n_waiting[node] += 1
+            children[parent].append((node, weight))
+    settled = [parent for parent in children if parent not in depths]
+    for parent in settled:
+        for node, weight in children.get(parent, ()):
+            depths[node] = max(depths[node], depths.get(parent, 0) + weight)
+            n_waiting[node] -= 1
+            if not n_waiting[node]:
+                settled.append(node)
+    if depths:
+        known = [None if n_waiting[node] else depth for node, depth in depths.items()]
+        yield pa.record_batch(
+            {"node": pa.array(list(depths), kind), "weight": pa.array(known, "int64")}
+        )
+
+
 def _shorten(state: DataFrame) -> DataFrame:
     parents = state.groupBy("node").agg(
         F.expr("count(parent) AS n_grandparents"),
@@ -104,7 +135,7 @@ def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+        for a, b in _tuples(batch):
             parents[root(a)] = root(b)
     if parents:
         nodes = list(parents)
@@ -118,3 +149,9 @@ def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.expr("min(lesser).node AS component"))
     )
+
+
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows, with nodes that are structs as tuples, which can be keys."""
+    for row in zip(*batch.to_pydict().values()):
+        yield tuple(tuple(cell.values()) if isinstance(cell, dict) else cell for cell in row)

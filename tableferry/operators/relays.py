@@ -10,23 +10,25 @@ Every offer is traced back to its ``origin``, the listed file whose bytes it car
 need not read each other's output.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.operators.graphs import longest_paths
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.sides import split_sides, stack
 from tableferry.operators.specs import files_below
-from tableferry.sources.workspace import checkpoint_and_measure, materialize
+from tableferry.sources.workspace import checkpoint
 
 _DESTINATION = "concat(destination_root, '/', rel_path) AS destination"
 
-# One row per destination and turn, with the listed file at the destination beside each offer.
-# A destination has one row per spec at most, however many files there are.
+# One row per destination and turn, with the listed file at the destination beside each offer. Of
+# the facts on a turn, the latest count. A destination has one row per spec at most.
 _GATHER_TURNS = """
     WITH turns AS (
         SELECT destination, pair_id, max(listed) AS listed, max(found) AS found,
-               coalesce(max(relayed), max(listed)) AS offer, max(assumed_origin) AS assumed_origin
+               max_by(relayed, offered_at) AS relayed,
+               max_by(assumed_origin, judged_at) AS assumed_origin,
+               coalesce(max_by(relayed, offered_at), max(listed)) AS offer
         FROM (SELECT * FROM {facts} DISTRIBUTE BY destination)
         GROUP BY destination, pair_id
     )
@@ -38,7 +40,8 @@ _GATHER_TURNS = """
 """
 
 # The first offer that beats the listed file is due. After that only a relayed offer can be, if it
-# was written after the destination's latest write, which is taken from the previous pass.
+# was written after the destination's latest write, which is assumed from its last judgement.
+# A turn is in doubt if that assumption turns out wrong.
 _JUDGE_TURNS = """
     WITH with_writes AS (
         SELECT *, greatest(
@@ -55,9 +58,12 @@ _JUDGE_TURNS = """
                IF(latest_write IS NULL, beats_listed, relayed_by > latest_write) IS TRUE AS due
         FROM with_writes
     )
-    SELECT destination, pair_id, listed, found, destination_root, origin,
+    SELECT destination, pair_id, listed, found, relayed, destination_root, origin,
            source_length AS length, destination_mtime, due, written_before,
-           IF(due, origin, NULL) IS DISTINCT FROM assumed_origin AS revised,
+           assumed_origin IS NOT NULL AS was_due,
+           bool_or(IF(due, origin, NULL) IS DISTINCT FROM assumed_origin) OVER all_turns AS revised,
+           latest_write IS DISTINCT FROM lag(IF(due, pair_id, NULL)) IGNORE NULLS OVER in_order
+               AS in_doubt,
            lead(IF(due, pair_id, NULL)) IGNORE NULLS OVER in_order AS next_writer,
            max(IF(due, pair_id, NULL)) OVER all_turns AS last_writer
     FROM judged
@@ -74,22 +80,25 @@ def decide_in_turn(listed: DataFrame, roots: Lookup, is_due: Column) -> DataFram
 
     ``listed`` holds the listed files joined to ``roots``, and ``is_due`` compares two such files.
 
-    Each pass decides again with the previous pass's writes as further sources, until the writes
-    stay the same. A decision depends only on earlier pairs, so each pass settles at least one more
-    hop of every chain: the number of passes follows the longest chain, not the number of specs.
+    The first pass judges every destination by the listing. Each further one judges, shuffles and
+    stores only the destinations whose offers the pass before has changed. A decision depends only
+    on earlier pairs, so the number of passes follows the longest chain, not the number of specs.
     """
     relayed_or_newer = F.isnotnull("relayed_by") | (F.isnotnull("origin") & is_due)
-    spark, revisions = listed.sparkSession, F.count_if("revised")
-    facts = _listed_facts(listed)
+    spark, facts, passes = listed.sparkSession, _listed_facts(listed), []
     while True:
         turns = spark.sql(_GATHER_TURNS, facts=facts).withColumn("beats_listed", relayed_or_newer)
-        judged, seen = checkpoint_and_measure(spark.sql(_JUDGE_TURNS, turns=turns), n=revisions)
-        if not seen["n"]:
-            return judged.where("origin IS NOT NULL")
-        carried_over = judged.selectExpr(
-            "destination", "pair_id", "listed", "found", "IF(due, origin, NULL) AS assumed_origin"
+        judged = spark.sql(_JUDGE_TURNS, turns=turns)
+        passes.append(checkpoint(judged).withColumn("judged_at", F.lit(len(passes))))
+        news = Lookup(_news(passes[-1], roots), "destination")
+        if news.is_empty():
+            return _latest_judgements(*passes).where("origin IS NOT NULL")
+        known = news.join(stack(*passes), "left_semi").selectExpr(
+            *("destination", "pair_id", "listed", "found", "relayed", "judged_at"),
+            "double(judged_at) AS offered_at",
+            "IF(due, origin, NULL) AS assumed_origin",
         )
-        facts = stack(carried_over, _relayed_offers(judged.where("due"), roots))
+        facts = stack(known, news.table)
 
 
 def with_stages(turns: DataFrame, roots: Lookup) -> DataFrame:
@@ -112,7 +121,7 @@ def with_stages(turns: DataFrame, roots: Lookup) -> DataFrame:
             "1 AS weight",
         )
     )
-    stages = longest_paths(materialize(order)).toDF("pair_id", "stage")
+    stages = longest_paths(order.distinct()).toDF("pair_id", "stage")
     return (
         Lookup(stages, "pair_id")
         .join(turns, "left")
@@ -136,16 +145,38 @@ def _listed_facts(listed: DataFrame) -> DataFrame:
     return stack(
         sources.selectExpr(_DESTINATION, "pair_id", f"{offer} AS listed"),
         destinations.selectExpr("location AS destination", "struct(mtime, length) AS found"),
-    ).selectExpr("*", "NULL AS relayed", "NULL AS assumed_origin")
+    ).selectExpr(
+        "*",
+        "IF(false, listed, NULL) AS relayed",
+        "string(NULL) AS assumed_origin",
+        "0 AS offered_at",
+        "0 AS judged_at",
+    )
+
 
+def _news(judged: DataFrame, roots: Lookup) -> DataFrame:
+    """What a pass leaves for the next: changed offers, and the destinations that are in doubt.
 
-def _relayed_offers(writes: DataFrame, roots: Lookup) -> DataFrame:
-    """The offers of the routes that read a written file before it is written again."""
-    sources = writes.selectExpr(
-        "destination AS location", "pair_id AS writer", "next_writer", "origin", "length"
+    A route is offered the write that it reads before the file is written again. A write that is no
+    longer due withdraws its offers, a moment before those that may take their place are made.
+    """
+    writes = judged.where("revised AND (due OR was_due)").selectExpr(
+        *("destination AS location", "pair_id AS writer", "next_writer", "origin", "length", "due"),
+        "judged_at + IF(due, 0.5D, 0.25D) AS offered_at",
     )
-    return (
-        files_below(sources, roots)
+    offer = f"IF(due, {_offer('origin', relayed_by='writer')}, NULL) AS relayed"
+    offers = (
+        files_below(writes, roots)
         .where("side = 'source' AND writer < pair_id AND pair_id <= coalesce(next_writer, pair_id)")
-        .selectExpr(_DESTINATION, "pair_id", f"{_offer('origin', relayed_by='writer')} AS relayed")
+        .selectExpr(_DESTINATION, "pair_id", offer, "offered_at")
     )
+    return stack(offers, judged.where("in_doubt").select("destination"))
+
+
+def _latest_judgements(first: DataFrame, *later: DataFrame) -> DataFrame:
+    if not later:
+        return first
+    latest = F.max("judged_at").over(Window.partitionBy("destination"))
+    current = stack(*later).withColumn("latest", latest).where("judged_at = latest").drop("latest")
+    revisited = Lookup(current, "destination")
+    return revisited.join(first, "left_anti").union(revisited.table)

@@ -99,8 +99,7 @@ def mark_overlaps(routes: DataFrame) -> DataFrame:
     is_contested = "count(*) > 1 AND bool_or(folder = root) AND bool_or(side = 'destination')"
     folders = uses.groupBy("folder").agg(F.expr(is_contested).alias("contested"))
     return (
-        Lookup(folders.where("contested"), "folder")
-        .join(uses, "left")
+        uses.join(folders.where("contested"), "folder", "left")
         .groupBy(*routes.columns)
         .agg((F.count("contested") > 0).alias("overlaps"))
     )

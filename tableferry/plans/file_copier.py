@@ -7,13 +7,20 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import sum_if
-from tableferry.functions.paths import in_any_log, relative_to
+from tableferry.functions.paths import log_order, table_of_log_file
 from tableferry.operators.lookup import Lookup
 from tableferry.plans.outcome import logger
 from tableferry.sources import file_copy
 from tableferry.sources.file_copy import OUTCOME_SCHEMA
 from tableferry.sources.file_store import Staging
-from tableferry.sources.file_tasks import for_each_row, over_all_cores, run_for_each_row, task_count
+from tableferry.sources.file_tasks import (
+    MemoryLimit,
+    for_each_row,
+    over_all_cores,
+    run_for_each_row,
+    task_count,
+    threads_per_task,
+)
 from tableferry.sources.workspace import checkpoint_and_measure, empty_table
 
 LARGE_FILE_BYTES = 256 << 20
@@ -21,7 +28,9 @@ LARGE_FILE_BYTES = 256 << 20
 
 @dataclass(frozen=True)
 class FileCopier:
-    """Makes the copies of a plan with at most ``concurrency`` transfers in flight.
+    """Makes the copies of a plan with ``concurrency`` transfers in flight, shared by the tasks.
+
+    A task only starts fewer while the buffers of large files take up its ``buffer_bytes``.
 
     Every step can be repeated, by a retried task or by a restarted job: a file that has already
     landed is recognised and left alone.
@@ -30,32 +39,47 @@ class FileCopier:
     staging: Staging
     concurrency: int
     max_tries: int
+    buffer_bytes: int
 
     def run(self, plan: DataFrame) -> DataFrame:
         """Write each destination once and return its outcome, as rows of ``OUTCOME_SCHEMA``.
 
-        All data files land before any log file. The log of a pair that lost a data file is held
-        back, so that no reader sees a commit whose files are missing.
+        All data files land first. Log files are then staged side by side, and each log's are
+        renamed into place in the order of their versions, up to the first that failed. The log of a
+        pair that lost a data file is held back. So no reader sees a commit whose files or earlier
+        commits are missing.
         """
-        rel_path = relative_to(F.col("destination"), F.col("destination_root"))
-        copies = plan.where("pair_id = last_writer").withColumns(
-            {"is_log": in_any_log(rel_path), "held_back": F.lit(False)}
-        )
+        copies = plan.where("phase IS NOT NULL").withColumn("held_back", F.lit(False))
         steps = _steps(copies)
         self._save_origins(copies, sum(step.n_to_save for step in steps))
 
-        outcomes, data_lost = empty_table(plan.sparkSession, OUTCOME_SCHEMA), False
-        for step in steps:
-            if step.is_log and data_lost:
-                copies, data_lost = _hold_back(copies, with_outcomes(plan, outcomes)), False
-            files = copies.where(f"is_log = {step.is_log} AND stage = {step.stage}")
-            kind = "log" if step.is_log else "data"
-            logger.info("stage %d: copying %d %s files", step.stage, step.n_files, kind)
-            outcome, n_failed = self._on_executors(*self._spread(files, step), file_copy.land_copy)
-            outcomes = outcomes.union(outcome)
-            data_lost |= n_failed > 0 and not step.is_log
-        clear_staging(self.staging, copies)
-        return outcomes
+        data, n_lost = self._take_steps(copies, steps, "data", file_copy.land_copy)
+        if n_lost:
+            copies = _hold_back(copies, with_outcomes(plan, data))
+        staged, _ = self._take_steps(copies, steps, "log", file_copy.stage_copy)
+        n_staged = sum(step.n_files for step in steps if step.phase == "log")
+        return data.union(self._publish(staged, n_staged)) if n_staged else data
+
+    def _take_steps(
+        self, copies: DataFrame, steps: list[Row], phase: str, action: file_copy.Step
+    ) -> tuple[DataFrame, int]:
+        outcomes, n_failed = empty_table(copies.sparkSession, OUTCOME_SCHEMA), 0
+        for step in (step for step in steps if step.phase == phase):
+            logger.info("stage %d: copying %d %s files", step.stage, step.n_files, phase)
+            files = copies.where(f"phase = '{phase}' AND stage = {step.stage}")
+            outcome, n_errors = self._on_executors(*self._spread(files, step), action)
+            outcomes, n_failed = outcomes.union(outcome), n_failed + n_errors
+        return outcomes, n_failed
+
+    def _publish(self, staged: DataFrame, n_files: int) -> DataFrame:
+        tasks = min(task_count(staged.sparkSession, n_files), self.concurrency)
+        in_order = (
+            staged.withColumn("table", table_of_log_file(F.col("destination")))
+            .repartition(tasks, "table")
+            .sortWithinPartitions("table", log_order(F.col("destination")))
+        )
+        publisher = file_copy.LogPublisher(self.staging, self.max_tries)
+        return _stored(for_each_row(in_order, publisher, OUTCOME_SCHEMA))[0]
 
     def _save_origins(self, copies: DataFrame, n_files: int) -> None:
         if n_files:
@@ -83,18 +107,15 @@ class FileCopier:
         self, files: DataFrame, tasks: int, step: file_copy.Step
     ) -> tuple[DataFrame, int]:
         """Take a step for every file; gives the stored outcomes and how many are errors."""
-        running = min(tasks, files.sparkSession.sparkContext.defaultParallelism)
-        threads = min(self.staging.store.threads, self.concurrency // running)
+        store = self.staging.store
         outcomes = for_each_row(
             files.select(*[field.name for field in fields(file_copy.Copy)]),
             partial(file_copy.attempt, step, self.staging, self.max_tries),
             OUTCOME_SCHEMA,
-            max(threads, 1),
+            threads_per_task(files.sparkSession, tasks, self.concurrency),
+            MemoryLimit(self.buffer_bytes, lambda row: store.buffer_bytes(row["length"])),
         )
-        outcomes, seen = checkpoint_and_measure(outcomes, n=F.count("error"), one=F.min("error"))
-        if seen["n"]:
-            logger.error("%d files failed, as in: %s", seen["n"], seen["one"])
-        return outcomes, seen["n"]
+        return _stored(outcomes)
 
 
 def clear_staging(staging: Staging, copies: DataFrame) -> None:
@@ -106,17 +127,24 @@ def clear_staging(staging: Staging, copies: DataFrame) -> None:
 def with_outcomes(plan: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Join each plan row to the outcome of the write that it asks for or relies on, if any."""
     involved = F.col("due") | F.col("written_before")
-    written = outcomes.withColumnRenamed("destination", "written")
+    written = outcomes.drop("destination_root").withColumnRenamed("destination", "written")
     return plan.join(written, involved & (F.col("destination") == F.col("written")), "left")
 
 
+def _stored(outcomes: DataFrame) -> tuple[DataFrame, int]:
+    outcomes, seen = checkpoint_and_measure(outcomes, n=F.count("error"), one=F.min("error"))
+    if seen["n"]:
+        logger.error("%d files failed, as in: %s", seen["n"], seen["one"])
+    return outcomes, seen["n"]
+
+
 def _is_large() -> Column:
     return F.col("length") >= LARGE_FILE_BYTES
 
 
 def _steps(copies: DataFrame) -> list[Row]:
     """The sizes of the steps in their order: two rows per stage at most, data before logs."""
-    sizes = copies.groupBy("is_log", "stage").agg(
+    sizes = copies.groupBy("phase", "stage").agg(
         F.count("*").alias("n_files"),
         F.count_if(_is_large()).alias("n_large"),
         sum_if(~_is_large(), "length").alias("small_bytes"),

@@ -31,7 +31,7 @@ def migrate(
     checking: CheckOptions = CheckOptions(),
     *,
     accounts: Accounts = Accounts(),
-    state_dir: str | None = None,
+    state_dir: str,
     on_failure: OnFailure = "raise",
 ) -> MigrationReport:
     """Run ``transfer`` and then ``validate_folders`` on the storage as the copies left it.

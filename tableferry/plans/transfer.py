@@ -8,32 +8,35 @@ from pyspark.sql import functions as F
 from tableferry.functions.aggregates import sum_if
 from tableferry.functions.paths import relative_to
 from tableferry.functions.times import seconds_between
-from tableferry.operators.copy_plan import plan_copies
+from tableferry.operators.copy_plan import PLAN_SCHEMA, plan_copies
 from tableferry.operators.records import differing_rows
 from tableferry.operators.specs import Accounts, complete_specs, roots_by_side
-from tableferry.plans.file_copier import FileCopier, with_outcomes
+from tableferry.plans.file_copier import FileCopier, clear_staging, with_outcomes
 from tableferry.plans.outcome import OnFailure, conclude, logger
+from tableferry.session import side_by_side
 from tableferry.sources.file_store import FileStore, Staging
 from tableferry.sources.listing import Listing, list_files
-from tableferry.sources.workspace import Folder, run_folder
+from tableferry.sources.workspace import Folder, run_folder, temporary_intermediates
 
 _JOB = "transfer"
-_PLANNED, _FINISHED = "PLANNED", "FINISHED"
+_PLANNED, _REPORTED, _FINISHED = "PLANNED", "REPORTED", "FINISHED"
 
 
 @dataclass(frozen=True)
 class CopyOptions:
     """How files are copied.
 
-    ``concurrency`` is the most transfers in flight on the whole cluster. A transfer that fails in a
-    way that may pass gets up to ``max_tries``. With ``compare_lengths`` a file is also copied if
-    the destination has it with another length, which mends cut-off copies that look new.
+    ``concurrency`` is the number of transfers in flight on the whole cluster. A task only starts
+    fewer while the buffers of large files take up its ``buffer_mb``. A transfer that fails in a way
+    that may pass gets up to ``max_tries``. With ``compare_lengths`` a file is also copied if the
+    destination has it with another length, which mends cut-off copies that look new.
     """
 
     concurrency: int = 4000
     log_level: str = "ERROR"
     max_tries: int = 3
     compare_lengths: bool = False
+    buffer_mb: int = 512
 
     def __post_init__(self) -> None:
         if self.concurrency < 1 or self.max_tries < 1:
@@ -82,13 +85,14 @@ def transfer(
     options: CopyOptions = CopyOptions(),
     *,
     accounts: Accounts = Accounts(),
-    state_dir: str | None = None,
+    state_dir: str,
     on_failure: OnFailure = "raise",
 ) -> TransferReport:
     """Copy each file below a spec's source root that is absent or older below its destination.
 
     Incomplete specs are refused and nothing is deleted. Overlapping specs give the same result as
-    if they ran one by one in ``pair_id`` order.
+    if they ran one by one in ``pair_id`` order. The only files left out are the unfinished ones in
+    the staging folder of another run, which the summary counts as ``drafts_ignored``.
 
     The plan is frozen in ``state_dir`` before the first byte moves. If the last run there did not
     finish, it is taken up again instead of planning anew, because a fresh listing would mix its
@@ -103,10 +107,12 @@ def transfer(
         run.folder.write_text(_PLANNED, run.folder.identity())
 
     staging = Staging(store, run.folder.read_text(_PLANNED))
-    outcomes = FileCopier(staging, options.concurrency, options.max_tries).run(run.plan)
-    folder = run.folder.fresh("report")
-    files = folder.write_table("files", _file_records(with_outcomes(run.plan, outcomes)))
-    summary = folder.write_table("summary", _summarize(run.pairs, files))
+    if not run.folder.holds(_REPORTED):
+        _copy_and_report(run, staging, options)
+    folder = run.folder.child(run.folder.read_text(_REPORTED))
+    files, summary = side_by_side(specs.sparkSession, folder.read_table, ("files", "summary"))
+    # Only now, because a restart needs the saved origins to recognise the files that have landed.
+    clear_staging(staging, run.plan.where("phase IS NOT NULL"))
     run.folder.write_text(_FINISHED, folder.path)
     logger.info("report written to %s", folder.path)
 
@@ -148,10 +154,8 @@ def _pairs(specs: DataFrame, accounts: Accounts) -> DataFrame:
     return completed.select("pair_id", "accepted", "source_root", "destination_root")
 
 
-def _stopped_run(pairs: DataFrame, state_dir: str | None) -> _Run | None:
+def _stopped_run(pairs: DataFrame, state_dir: str) -> _Run | None:
     """The last run in the state folder, if it began to copy and did not finish."""
-    if state_dir is None:
-        return None
     state = Folder(pairs.sparkSession, state_dir)
     names = [name for name in state.names() if name.startswith(f"{_JOB}-")]
     if not names:
@@ -159,7 +163,7 @@ def _stopped_run(pairs: DataFrame, state_dir: str | None) -> _Run | None:
     last = state.child(names[-1])
     if not last.holds(_PLANNED) or last.holds(_FINISHED):
         return None
-    run = _Run(last, last.read_table("plan"), last.read_table("pairs"))
+    run = _Run(last, last.read_table("plan", PLAN_SCHEMA), last.read_table("pairs"))
     if not differing_rows(pairs, run.pairs).isEmpty():
         raise ValueError(f"{last.path} stopped with other specs; finish it with those first")
     logger.warning("resuming %s", last.path)
@@ -167,12 +171,26 @@ def _stopped_run(pairs: DataFrame, state_dir: str | None) -> _Run | None:
 
 
 def _plan_run(pairs: DataFrame, store: FileStore, options: CopyOptions, folder: Folder) -> _Run:
-    listing = list_files(store, roots_by_side(pairs.where("accepted")))
-    pairs = _with_listing_errors(pairs, listing)
-    routes = pairs.where("accepted AND error IS NULL").drop("accepted", "error")
-    plan = plan_copies(routes, listing.finished_files(), options.compare_lengths)
-    pairs = pairs.join(plan.present, "pair_id", "left")
-    return _Run(folder, **folder.write_tables(plan=plan.files, pairs=pairs))
+    with temporary_intermediates(folder.spark):
+        listing = list_files(store, roots_by_side(pairs.where("accepted")))
+        pairs = _with_listing_errors(pairs, listing)
+        routes = pairs.where("accepted AND error IS NULL").drop("accepted", "error")
+        plan = plan_copies(routes, listing.finished_files(), options.compare_lengths)
+        drafts = listing.drafts().groupBy("root").count().toDF("source_root", "drafts_ignored")
+        pairs = pairs.join(plan.present, "pair_id", "left").join(drafts, "source_root", "left")
+        tables = ("plan", plan.files, "phase", "stage"), ("pairs", pairs)
+        written = side_by_side(folder.spark, lambda table: folder.write_table(*table), tables)
+    return _Run(folder, *written)
+
+
+def _copy_and_report(run: _Run, staging: Staging, options: CopyOptions) -> None:
+    copier = FileCopier(staging, options.concurrency, options.max_tries, options.buffer_mb << 20)
+    folder = run.folder.fresh("report")
+    with temporary_intermediates(folder.spark):
+        results = with_outcomes(run.plan, copier.run(run.plan))
+        files = folder.write_table("files", _file_records(results))
+    folder.write_table("summary", _summarize(run.pairs, files))
+    run.folder.write_text(_REPORTED, folder.path.rpartition("/")[2])
 
 
 def _with_listing_errors(pairs: DataFrame, listing: Listing) -> DataFrame:
@@ -232,6 +250,7 @@ def _summarize(pairs: DataFrame, files: DataFrame) -> DataFrame:
             (F.col("n_present") - F.col("n_matched")).alias("files_extra"),
             "elapsed_seconds",
             "files_failed",
+            "drafts_ignored",
             error.alias("error"),
         )
     )

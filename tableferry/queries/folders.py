@@ -10,12 +10,14 @@ from tableferry.sources import commit_log
 from tableferry.sources.archive import rehearsal_store
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.inventory import Inventory
+from tableferry.sources.workspace import run_folder
+
+_TROUBLES = ("files_failed", "drafts_ignored", "error")
 
 
 def transfer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the copy job and give each pair's status, files and bytes."""
-    report = transfer.transfer(*_rehearsal(spark, data_dir), on_failure="report")
-    return report.summary.drop("files_failed", "error")
+    return _rehearse_transfer(spark, data_dir).summary.drop(*_TROUBLES)
 
 
 def transfer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,28 +27,27 @@ def transfer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the copy job with the stricter rule that also mends cut-off copies."""
-    options = transfer.CopyOptions(compare_lengths=True)
-    report = transfer.transfer(*_rehearsal(spark, data_dir), options, on_failure="report")
-    return report.summary.drop("files_failed", "error")
+    return _rehearse_transfer(spark, data_dir, compare_lengths=True).summary.drop(*_TROUBLES)
 
 
 def sync_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the copy job and give each file's outcome, and whose bytes it was offered."""
-    report = transfer.transfer(*_rehearsal(spark, data_dir), on_failure="report")
-    return report.files.select(
+    return _rehearse_transfer(spark, data_dir).files.select(
         "pair_id", "rel_path", "length", "status", "was_present", "superseded", "origin"
     )
 
 
 def validate_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both table folders of each spec and compare total rows, groups and history."""
-    report = folder_validation.validate_folders(*_rehearsal(spark, data_dir), on_failure="report")
-    return report.verdicts.drop("error")
+    specs, store = _rehearsal(spark, data_dir, keep_times=False)
+    report = folder_validation.validate_folders(specs, store, on_failure="report")
+    return report.verdicts.drop("error", "warning")
 
 
 def transfer_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the whole migration, copy and check, and give one verdict per pair."""
-    return migration.migrate(*_rehearsal(spark, data_dir), on_failure="report").verdicts
+    inputs, state_dir = _rehearsal(spark, data_dir), run_folder(spark, "state").path
+    return migration.migrate(*inputs, state_dir=state_dir, on_failure="report").verdicts
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def file_actions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of the folders and name the data files that each copy lacks; no data is read."""
-    table = stocktaking.take_inventory(*_rehearsal(spark, data_dir)).table
+    table = stocktaking.take_inventory(*_rehearsal(spark, data_dir, keep_times=False)).table
     return live_files.missing_live_files(
         table("file_actions"), table("destination_manifest"), table("destination_history")
     )
@@ -98,6 +99,19 @@ def _specs_and_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return inventory.table("folder_specs"), inventory.table("stored_files")
 
 
-def _rehearsal(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FileStore]:
+def _rehearsal(
+    spark: SparkSession, data_dir: str, keep_times: bool = True
+) -> tuple[DataFrame, FileStore]:
     specs, archive = _specs_and_archive(spark, data_dir)
-    return specs, rehearsal_store(archive)
+    return specs, rehearsal_store(archive, keep_times)
+
+
+def _rehearse_transfer(
+    spark: SparkSession, data_dir: str, compare_lengths: bool = False
+) -> transfer.TransferReport:
+    return transfer.transfer(
+        *_rehearsal(spark, data_dir),
+        transfer.CopyOptions(compare_lengths=compare_lengths),
+        state_dir=run_folder(spark, "state").path,
+        on_failure="report",
+    )

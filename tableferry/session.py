@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 # Settings that suit these jobs. Results are the same without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEAN_CHECKPOINTS: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs run many short queries, whose generated code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -36,6 +38,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of the SQL settings that nobody has chosen a value for."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -9,19 +9,20 @@ from tableferry.sources.file_tasks import over_all_cores, run_for_each_row
 from tableferry.sources.workspace import run_folder
 
 
-def unpack(archive: DataFrame, store: FileStore) -> None:
-    """Write the archived files into an empty store, keeping their bytes and modified times."""
+def unpack(archive: DataFrame, store: FileStore, keep_times: bool = True) -> None:
+    """Write the archived files into an empty store. Only a mounted one can keep their times."""
 
     def restore(location: str, mtime: datetime, content: bytes) -> None:
         store.write(location, [content])
-        store.set_mtime(location, mtime)
+        if keep_times:
+            store.set_mtime(location, mtime)
 
     files = archive.select("location", "mtime", "content")
-    run_for_each_row(over_all_cores(files, "location"), restore)
+    run_for_each_row(over_all_cores(files, "location"), restore, store.threads)
 
 
-def rehearsal_store(archive: DataFrame) -> FileStore:
+def rehearsal_store(archive: DataFrame, keep_times: bool = True) -> FileStore:
     """A new store in the scratch folder that holds the archived files, to try a migration on."""
     store = FileStore(run_folder(archive.sparkSession, "store").uri())
-    unpack(archive, store)
+    unpack(archive, store, keep_times)
     return store

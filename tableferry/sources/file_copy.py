@@ -6,11 +6,14 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from itertools import count
+from typing import Any
 
 from tableferry.sources.file_store import FileStore, Staging, is_lasting
 
 OUTCOME_SCHEMA = (
-    "destination string, resumed boolean, tries int, error string, "
+    "destination_root string, destination string, resumed boolean, tries int, error string, "
     "started_at timestamp_ntz, finished_at timestamp_ntz"
 )
 
@@ -39,7 +42,7 @@ Step = Callable[[Staging, Copy], bool]
 
 def save_origin(staging: Staging, copy: Copy) -> bool:
     """Put aside an origin that the run will write over; False if that has been done."""
-    saved = _saved_origin(staging, copy)
+    saved = _aside(staging, "origin", copy.destination_root, copy.destination)
     if staging.store.stat(saved):
         return False
     blocks = _steady_blocks(staging.store, copy.origin, copy.length)
@@ -49,35 +52,77 @@ def save_origin(staging: Staging, copy: Copy) -> bool:
 
 def land_copy(staging: Staging, copy: Copy) -> bool:
     """Bring the file to its destination; False if an earlier attempt has done so."""
-    found = staging.store.stat(copy.destination)
-    if found and found.length == copy.length and found.mtime != copy.destination_mtime:
-        return False
-    if copy.held_back:
-        raise CopyRefused("held back, because a data file of the pair failed")
-    source = _saved_origin(staging, copy) if copy.origin_replaced else copy.origin
-    blocks = _steady_blocks(staging.store, source, copy.length)
-    staging.land(copy.destination_root, copy.destination, blocks)
-    return True
+    return _copy_to(copy.destination, staging, copy)
+
+
+def stage_copy(staging: Staging, copy: Copy) -> bool:
+    """Bring the file into the staging folder, for a ``LogPublisher``; False if that was done."""
+    staged = _aside(staging, "ready", copy.destination_root, copy.destination)
+    return not staging.store.stat(staged) and _copy_to(staged, staging, copy)
+
+
+class LogPublisher:
+    """Renames staged files into place, one at a time. A log stops at its first file that failed.
+
+    It takes the outcomes of ``stage_copy``, sorted by ``table`` and within it by their order.
+    """
+
+    def __init__(self, staging: Staging, max_tries: int):
+        self._staging, self._max_tries = staging, max_tries
+        self._stopped_table: str | None = None
+
+    def __call__(self, table: str, **outcome: Any) -> Iterator[tuple]:
+        if table == self._stopped_table:
+            outcome["error"] = outcome["error"] or "held back, because an earlier log file failed"
+        elif not outcome["error"]:
+            publish = partial(self._publish, outcome["destination_root"], outcome["destination"])
+            _, _, outcome["error"] = with_retries(publish, self._max_tries)
+        if outcome["error"]:
+            self._stopped_table = table
+        yield tuple(outcome.values())
+
+    def _publish(self, root: str, destination: str) -> None:
+        store, staged = self._staging.store, _aside(self._staging, "ready", root, destination)
+        if store.stat(staged) or not store.stat(destination):
+            store.move(staged, destination)
 
 
 def attempt(step: Step, staging: Staging, max_tries: int, **row: object) -> Iterator[tuple]:
-    """Take a step for a plan row and yield its outcome; errors that may pass are tried again."""
+    """Take a step for a plan row and yield its outcome."""
     copy, started_at = Copy(**row), _now()
-    for tries in range(1, max_tries + 1):
+    was_due, tries, error = with_retries(partial(step, staging, copy), max_tries)
+    resumed = not (was_due or error)
+    yield copy.destination_root, copy.destination, resumed, tries, error, started_at, _now()
+
+
+def with_retries(action: Callable[[], Any], max_tries: int) -> tuple[Any, int, str | None]:
+    """The action's result, the number of tries and the last error; some errors may pass."""
+    for tries in count(1):
         try:
-            resumed, error = not step(staging, copy), None
-            break
+            return action(), tries, None
         except OSError as problem:
-            resumed, error = False, str(problem)
             if tries == max_tries or isinstance(problem, CopyRefused) or is_lasting(problem):
-                break
+                return None, tries, str(problem)
         time.sleep(_FIRST_PAUSE_SECONDS * 2 ** (tries - 1) * random.uniform(1, 2))
-    yield copy.destination, resumed, tries, error, started_at, _now()
 
 
-def _saved_origin(staging: Staging, copy: Copy) -> str:
-    name = hashlib.sha256(copy.destination.encode()).hexdigest()
-    return staging.location(copy.destination_root, f"origin-{name}")
+def _copy_to(target: str, staging: Staging, copy: Copy) -> bool:
+    """A destination that changed since the listing only counts as done if its bytes are right."""
+    store, source = staging.store, copy.origin
+    if copy.origin_replaced:
+        source = _aside(staging, "origin", copy.destination_root, copy.destination)
+    found = store.stat(copy.destination)
+    is_new = found and found.length == copy.length and found.mtime != copy.destination_mtime
+    if is_new and store.have_same_bytes(source, copy.destination):
+        return False
+    if copy.held_back:
+        raise CopyRefused("held back, because a data file of the pair failed")
+    staging.land(copy.destination_root, target, _steady_blocks(store, source, copy.length))
+    return True
+
+
+def _aside(staging: Staging, kind: str, root: str, destination: str) -> str:
+    return staging.location(root, f"{kind}-{hashlib.sha256(destination.encode()).hexdigest()}")
 
 
 def _steady_blocks(store: FileStore, location: str, length: int) -> Iterator[bytes]:

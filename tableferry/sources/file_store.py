@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import errno
+import operator
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -10,6 +11,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import starmap, zip_longest
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from tableferry.sources.file_tasks import map_ahead
 
 BLOCK_BYTES = 8 << 20
 STAGING_PREFIX = "_tableferry_staging_"
+STAGING_NAME = f"{STAGING_PREFIX}[0-9a-f]{{16}}"
 
 _EPOCH = datetime(1970, 1, 1)
 _NOTHING_THERE = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG, errno.EINVAL)
@@ -55,8 +58,8 @@ class FileStore:
     ``pyarrow.fs`` will do. Spark's own file sources do not suit here, because they skip names that
     start with an underscore or a dot and would lose the commit logs.
 
-    ``threads`` is the number of calls that one task keeps in flight. Remote stores need many to
-    hide their latency, which is the default for them.
+    ``threads`` is the number of listings or reads that one task keeps in flight. Remote stores need
+    many to hide their latency, which is the default for them. Copies go by their own concurrency.
     """
 
     def __init__(self, address: str, threads: int | None = None):
@@ -106,6 +109,14 @@ class FileStore:
 
             yield from map_ahead(read, offsets, threads)
 
+    def buffer_bytes(self, length: int) -> int:
+        """The most memory that ``blocks`` takes for a file of that length."""
+        return min(length, 2 * min(self.threads, _READS_PER_FILE) * BLOCK_BYTES)
+
+    def have_same_bytes(self, one: str, other: str) -> bool:
+        """Compare two files, up to the first block that differs."""
+        return all(starmap(operator.eq, zip_longest(self.blocks(one), self.blocks(other))))
+
     def write(self, location: str, blocks: Iterable[bytes]) -> None:
         """Write a file, with the folders it needs."""
         file_system, path = self._resolve(location)

@@ -4,11 +4,12 @@ import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 from itertools import chain
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,14 @@ Result = TypeVar("Result")
 RowAction = Callable[..., Iterable[tuple]]
 
 
+@dataclass(frozen=True)
+class MemoryLimit:
+    """Holds calls back while those in flight need over ``limit`` bytes, by ``needed``."""
+
+    limit: float = math.inf
+    needed: Callable[[Any], int] = lambda _: 0
+
+
 def task_count(spark: SparkSession, files: int, total_bytes: int = 0) -> int:
     """Enough tasks to use every core and to keep the work lost with an executor small."""
     full_tasks = files / FILES_PER_TASK + total_bytes / BYTES_PER_TASK
@@ -33,12 +42,23 @@ def task_count(spark: SparkSession, files: int, total_bytes: int = 0) -> int:
     return max(1, math.ceil(wanted))
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def threads_per_task(spark: SparkSession, tasks: int, concurrency: int) -> int:
+    """Each running task's share of the calls that may be in flight on the whole cluster."""
+    return max(1, concurrency // min(tasks, spark.sparkContext.defaultParallelism))
+
+
+def over_all_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread the rows. Left alone, Spark would put small rows of slow work into few tasks."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def for_each_row(rows: DataFrame, action: RowAction, schema: str, threads: int = 1) -> DataFrame:
+def for_each_row(
+    rows: DataFrame,
+    action: RowAction,
+    schema: str,
+    threads: int = 1,
+    memory: MemoryLimit = MemoryLimit(),
+) -> DataFrame:
     """Call ``action(**row)`` for every row and return the tuples it yields as ``schema``.
 
     Each task keeps up to ``threads`` calls in flight, which hides the latency of remote storage.
@@ -48,7 +68,7 @@ def for_each_row(rows: DataFrame, action: RowAction, schema: str, threads: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arguments = (row for batch in batches for row in batch.to_pylist())
-        calls = map_ahead(lambda row: _started(action(**row)), arguments, threads)
+        calls = map_ahead(lambda row: _started(action(**row)), arguments, threads, memory)
         for chunk in _chunks(chain.from_iterable(calls)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
@@ -67,20 +87,28 @@ def run_for_each_row(rows: DataFrame, action: Callable[..., None], threads: int
 
 
 def map_ahead(
-    function: Callable[[Item], Result], items: Iterable[Item], threads: int
+    function: Callable[[Item], Result],
+    items: Iterable[Item],
+    threads: int,
+    memory: MemoryLimit = MemoryLimit(),
 ) -> Iterator[Result]:
     """Like ``map``, with up to ``threads`` calls running and as many again done or waiting."""
     if threads == 1:
         yield from map(function, items)
         return
     with ThreadPoolExecutor(threads) as pool:
-        in_flight: deque[Future] = deque()
+        in_flight: deque[tuple[Future, int]] = deque()
+        held = 0
         for item in items:
-            in_flight.append(pool.submit(function, item))
-            if len(in_flight) >= 2 * threads:
-                yield in_flight.popleft().result()
+            needed = memory.needed(item)
+            while in_flight and (len(in_flight) >= 2 * threads or held + needed > memory.limit):
+                call, freed = in_flight.popleft()
+                held -= freed
+                yield call.result()
+            in_flight.append((pool.submit(function, item), needed))
+            held += needed
         while in_flight:
-            yield in_flight.popleft().result()
+            yield in_flight.popleft()[0].result()
 
 
 def _started(results: Iterable[tuple]) -> Iterator[tuple]:

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.paths import relative_to
-from tableferry.sources.file_store import STAGING_PREFIX, FileStore
+from tableferry.sources.file_store import STAGING_NAME, FileStore
 from tableferry.sources.file_tasks import for_each_row, over_all_cores, task_count
 from tableferry.sources.workspace import materialize_and_measure
 
 FOLDERS_PER_WALK = 64
 
+_IN_STAGING = rf"(?:\A|/){STAGING_NAME}/"
 _WALK_SCHEMA = (
     "root string, location string, kind string, length bigint, mtime timestamp_ntz, error string"
 )
@@ -37,9 +38,13 @@ class Listing:
     n_errors: int
     tasks: int
 
+    def drafts(self) -> DataFrame:
+        """The files that a running or stopped copy has in a staging folder below the root."""
+        return self.files.where(F.col("rel_path").rlike(_IN_STAGING))
+
     def finished_files(self) -> DataFrame:
-        """``files`` without the drafts that a running or stopped copy has in its staging folder."""
-        return self.files.where(~F.col("location").contains(f"/{STAGING_PREFIX}"))
+        """``files`` without the ``drafts``."""
+        return self.files.where(~F.col("rel_path").rlike(_IN_STAGING))
 
     def complete(self) -> Listing:
         """The listing itself, for callers that cannot work with a partial one."""

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from tableferry.session import side_by_side
+from tableferry.session import CLEAN_CHECKPOINTS, side_by_side
 
 _temporary_folder: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
 
@@ -67,20 +67,32 @@ class Folder:
         file_system, path = self.child(name)._hadoop()
         return file_system.exists(path)
 
-    def write_table(self, name: str, table: DataFrame) -> DataFrame:
+    def make(self) -> None:
+        """Make the folder and those above it, unless they exist."""
+        file_system, path = self._hadoop()
+        file_system.mkdirs(path)
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder or file. The target must not exist yet, but its parent must."""
+        file_system, path = self._hadoop()
+        _, target_path = target._hadoop()
+        if file_system.exists(target_path) or not file_system.rename(path, target_path):
+            raise OSError(f"{self.path} could not be renamed to {target.path}")
+
+    def write_table(self, name: str, table: DataFrame, *partition_by: str) -> DataFrame:
         """Write a new Parquet table and return it as read back."""
-        path = self.child(name).path
-        table.write.parquet(path)
-        return self.spark.read.schema(table.schema).parquet(escape_glob(path))
+        table.write.parquet(self.child(name).path, partitionBy=list(partition_by) or None)
+        return self.read_table(name, table.schema)
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """``write_table`` for several tables at the same time."""
         written = side_by_side(self.spark, lambda item: self.write_table(*item), tables.items())
         return dict(zip(tables, written))
 
-    def read_table(self, name: str) -> DataFrame:
+    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A Parquet table written earlier."""
-        return self.spark.read.parquet(escape_glob(self.child(name).path))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(escape_glob(self.child(name).path))
 
     def write_text(self, name: str, text: str) -> None:
         """Publish a new small text file; readers see all of it or nothing."""
@@ -148,11 +160,11 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
     So it does not suit results that may far outgrow their input, or that a loop joins to itself.
     """
-    if _temporary_folder.get():
+    spark, context = table.sparkSession, table.sparkSession.sparkContext
+    if _temporary_folder.get() and spark.conf.get(CLEAN_CHECKPOINTS, "false") != "true":
         return materialize(table)
-    context = table.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(_checkpoint_dir(table.sparkSession))
+        context.setCheckpointDir(_checkpoint_dir(spark))
     return table.checkpoint()
 
 

@@ -89,7 +89,9 @@ def test_lookup_can_match_null_keys(spark, monkeypatch, limit):
     assert_same_rows(table.join(rows, "left_anti"), [(1, None), (1, 1)])
 
 
-def test_longest_paths_in_a_random_graph_with_cycles(spark):
+@pytest.mark.parametrize("per_task", [0, 70, graphs.EDGES_PER_TASK])
+def test_longest_paths_in_a_random_graph_with_cycles(spark, monkeypatch, per_task):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", per_task)
     rng = random.Random(5)
     edges = [(n, rng.randrange(max(n - 9, 0), n), rng.randrange(3)) for n in [*range(1, 60)] * 2]
     edges = [*rng.sample(edges, 75), (45, 55, 1), (55, 45, 0), (70, 70, 1), (71, 70, 1)]
@@ -106,10 +108,12 @@ def test_longest_paths_in_a_random_graph_with_cycles(spark):
     assert_same_rows(graphs.longest_paths(graph), expected)
 
 
-def test_a_long_chain_takes_few_passes(spark, passes):
+def test_a_long_chain_takes_few_passes(spark, passes, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 0)
     chain = spark.range(1, 1001).selectExpr("id node", "id - 1 parent", "1 weight")
     assert_same_rows(graphs.longest_paths(chain), [(n, n) for n in range(1, 1001)])
-    assert len(passes) <= 11
+    stored_edges, *shortenings = passes
+    assert len(shortenings) <= 11
 
 
 @pytest.mark.parametrize("per_task", [0, 200, graphs.EDGES_PER_TASK])

@@ -4,6 +4,7 @@ import logging
 import os
 import random
 import sys
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -15,10 +16,12 @@ from tableferry.operators.attempts import summarize_runs
 from tableferry.operators.specs import Accounts, TransferSpec, spec_table
 from tableferry.plans import file_copier
 from tableferry.plans.outcome import PairsFailed
-from tableferry.plans.transfer import CopyOptions, preview_transfer, transfer
+from tableferry.plans.transfer import CopyOptions, preview_transfer
+from tableferry.plans.transfer import transfer as transfer_with_state
 from tableferry.queries import folders
 from tableferry.sources.file_store import STAGING_PREFIX, FileStore
 from tableferry.sources.inventory import ATTEMPT_SCHEMA
+from tableferry.sources.workspace import run_folder
 from tests.support.stores import (
     EARLY,
     LATE,
@@ -82,11 +85,39 @@ class DyingStore(FileStore):
         super().write(location, blocks)
 
 
+class SlowStore(FileStore):
+    def write(self, location, blocks):
+        time.sleep(2)
+        super().write(location, blocks)
+
+
+class RenameLoggingStore(FileStore):
+    """Notes each rename into a log, and cannot read the files that hold the word "lost"."""
+
+    def blocks(self, location):
+        for block in super().blocks(location):
+            if block == b"lost":
+                raise PermissionError(13, "Permission denied", location)
+            yield block
+
+    def move(self, location, target):
+        super().move(location, target)
+        if "/_delta_log/" in target:
+            with open(f"{self.address}.renames", "a") as renames:
+                print(target.rpartition("/")[2], file=renames)
+
+
 @pytest.fixture
 def lake(tmp_path) -> Path:
     return tmp_path / "lake"
 
 
+def transfer(specs, *arguments, **options):
+    """The job, with a new state folder unless one is given."""
+    options.setdefault("state_dir", run_folder(specs.sparkSession, "state").path)
+    return transfer_with_state(specs, *arguments, **options)
+
+
 def routes(spark, *paths: str):
     """Specs within one container, each written as ``source>destination``."""
     ends = (path.split(">") for path in paths)
@@ -205,8 +236,8 @@ def test_logs_land_after_all_data_also_in_nested_tables(spark, lake):
     store = lay_out(lake, table_at("from", 20) | table_at("from/nested", 20))
     transfer(routes(spark, "from>to"), FileStore(store.address, threads=4))
     landed = {p: p.stat().st_mtime_ns for p in (lake / "a/c/to").rglob("*") if p.is_file()}
-    logs = [time for path, time in landed.items() if "_delta_log" in path.parts]
-    data = [time for path, time in landed.items() if "_delta_log" not in path.parts]
+    logs = [mtime for path, mtime in landed.items() if "_delta_log" in path.parts]
+    data = [mtime for path, mtime in landed.items() if "_delta_log" not in path.parts]
     assert len(logs) == 2
     assert min(logs) > max(data)
 
@@ -286,19 +317,71 @@ def test_large_and_small_files_are_all_copied_once(spark, lake, monkeypatch):
     assert run_and_compare(routes(spark, "from>to"), lake, files).files.count() == 20
 
 
-def test_passes_follow_the_hops_and_not_the_specs_that_share_a_folder(spark, lake, monkeypatch):
-    real, passes = relays.checkpoint_and_measure, []
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """The number of rows that each pass of the relay planner stores."""
+    real, sizes = relays.checkpoint, []
+
+    def counting(table):
+        stored = real(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(relays, "checkpoint", counting)
+    return sizes
 
-    def counting(table, **metrics):
-        passes.append(table)
-        return real(table, **metrics)
 
-    monkeypatch.setattr(relays, "checkpoint_and_measure", counting)
+def test_passes_follow_the_hops_and_not_the_specs_that_share_a_folder(spark, lake, passes):
     files = {f"a/c/in{n}/{name}": File(bytes(n)) for n in range(40) for name in ("same", n % 5)}
     specs = routes(spark, *[f"in{n}>hub" for n in range(40)], *[f"hub>out{n}" for n in range(40)])
     lay_out(lake, files)
     run_and_compare(specs, lake, files)
-    assert len(passes) == 3
+    assert len(passes) == 2
+
+
+def test_a_long_chain_does_not_make_a_shared_folder_pay_for_every_hop(spark, lake, passes):
+    files = table_at("big", 300) | {"a/c/hop0/f": File(b"1")}
+    chain = [f"hop{n}>hop{n + 1}" for n in range(12)]
+    lay_out(lake, files)
+    run_and_compare(routes(spark, "big>hub", "other>hub", "hub>out", *chain), lake, files)
+    assert passes == [303, 303, *[1] * 10]
+
+
+def test_file_records_name_the_origin_and_the_superseded_copies(spark, lake):
+    files = {"a/c/old/f": File(b"1"), "a/c/new/f": File(b"22", LATE)}
+    specs = routes(spark, "old>hub", "new>way", "way>hub", "old>hub", "hub>out")
+    report = transfer(specs, lay_out(lake, files))
+    assert tuples(report.files["pair_id", "status", "was_present", "superseded", "origin"]) == [
+        (1, "copied", False, True, "a/c/old/f"),
+        (2, "copied", False, False, "a/c/new/f"),
+        (3, "copied", True, False, "a/c/new/f"),
+        (4, "skipped", True, False, "a/c/old/f"),
+        (5, "copied", False, False, "a/c/new/f"),
+    ]
+
+
+@pytest.mark.parametrize(("file_bytes", "in_flight"), [(10, 24), (100_000, 10)])
+def test_concurrency_sets_the_transfers_in_flight_within_memory(spark, lake, file_bytes, in_flight):
+    lay_out(lake, {f"a/c/from/{n}": File(bytes(file_bytes)) for n in range(in_flight + 5)})
+    options = CopyOptions(concurrency=24, buffer_mb=1)
+    report = transfer(routes(spark, "from>to"), SlowStore(str(lake)), options)
+    spans = tuples(report.files["started_at", "finished_at"])
+    assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) == in_flight
+
+
+@pytest.mark.parametrize("lost", [None, 1])
+def test_log_files_land_in_order_and_stop_at_the_first_failure(spark, lake, lost):
+    names = [f"{version:020d}.json" for version in range(12)]
+    names[11:] = f"{10:020d}.checkpoint.parquet", names[11], "_last_checkpoint"
+    log = {name: b"lost" if place == lost else b"{}" for place, name in enumerate(names)}
+    lay_out(lake, {f"a/c/from/_delta_log/{name}": File(content) for name, content in log.items()})
+    report = transfer(routes(spark, "from>to"), RenameLoggingStore(str(lake)), on_failure="report")
+
+    assert lake.with_suffix(".renames").read_text().split() == names[:lost]
+    assert sorted(contents_on_disk(lake / "a/c/to")) == sorted(
+        f"_delta_log/{n}" for n in names[:lost]
+    )
+    assert report.summary.first().files_failed == len(names) - len(names[:lost])
 
 
 def test_concurrency_of_one_copies_one_file_at_a_time(spark, lake):
@@ -338,7 +421,27 @@ def test_stopped_run_is_not_resumed_with_other_specs(spark, lake, tmp_path, monk
         transfer(routes(spark, "from>elsewhere"), store, state_dir=state)
 
 
-def test_leftovers_of_another_run_are_neither_copied_nor_removed(spark, lake):
-    files = {"a/c/from/f": File(b"1"), f"a/c/from/{STAGING_PREFIX}0123/draft": File(b"2")}
-    transfer(routes(spark, "from>to"), lay_out(lake, files))
+def test_restart_does_not_trust_a_file_that_someone_else_wrote(spark, lake, tmp_path, monkeypatch):
+    store, state = lay_out(lake, {"a/c/from/f": File(b"ours")}), str(tmp_path / "state")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_after_steps(patch, 0)
+        transfer(routes(spark, "from>to"), store, state_dir=state)
+    lay_out(lake, {"a/c/to/f": File(b"else", LATE)})
+    transfer(routes(spark, "from>to"), store, state_dir=state)
+    assert (lake / "a/c/to/f").read_bytes() == b"ours"
+
+
+def test_leftovers_of_another_run_are_counted_but_neither_copied_nor_removed(spark, lake):
+    draft = f"a/c/from/{STAGING_PREFIX}0123456789abcdef/draft"
+    files = {"a/c/from/f": File(b"1"), draft: File(b"2")}
+    report = transfer(routes(spark, "from>to"), lay_out(lake, files))
     assert contents_on_disk(lake) == contents(files) | {"a/c/to/f": b"1"}
+    assert report.summary.first().drafts_ignored == 1
+
+
+def test_names_that_only_resemble_a_staging_folder_are_copied(spark, lake):
+    exact = f"{STAGING_PREFIX}0123456789abcdef"
+    names = (f"s/{STAGING_PREFIX}notes.txt", f"s/{STAGING_PREFIX}x/f", f"s/{exact}", f"{exact}/t/f")
+    files = {f"a/c/{name}": File(b"1") for name in names}
+    lay_out(lake, files)
+    run_and_compare(routes(spark, "s>one", f"{exact}/t>two"), lake, files)
