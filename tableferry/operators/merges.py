@@ -29,15 +29,15 @@ def newest_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def absent_records(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest source row of every key that the stored rows lack."""
-    absent = (
+def absent_keys(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The source's keys that the stored rows lack."""
+    return (
         stack_sides(keyed(source), keyed(stored))
         .groupBy(*RECORD_KEY)
         .agg(F.bool_and(on_side("source")).alias("absent"))
         .where("absent")
+        .drop("absent")
     )
-    return newest_rows(Lookup(absent.drop("absent"), *RECORD_KEY).join(source, "left_semi"))
 
 
 def later_keys(source: DataFrame, stored: DataFrame) -> DataFrame:

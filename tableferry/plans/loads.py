@@ -1,58 +1,62 @@
 """Row-level loads and repairs of a stored table of records.
 
-Each job changes the table in one atomic step and works out that step from the table as it stands.
+Each job makes one change, which it works out from the table as it stands.
 A rerun, or a restart after a stop, therefore ends in the same table. Rows that a job cannot or
 must not keep are set aside in the folder that it returns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.aggregates import max_if
 from tableferry.operators import merges
 from tableferry.operators.counts import GROUPINGS, PairGroups, differing_groups, is_failed_group
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.merges import UPDATE_TIME
-from tableferry.operators.records import RECORD_KEY, keyed, keyless
-from tableferry.operators.sides import count_sides
+from tableferry.operators.records import RECORD_KEY, keyless
+from tableferry.operators.sides import stack, stack_sides
 from tableferry.plans.outcome import conclude
-from tableferry.plans.table_edits import replace_rows
-from tableferry.sources.stored_table import StoredTable
-from tableferry.sources.workspace import Folder, run_folder
+from tableferry.plans.table_edits import RECORD_CLUSTERS, replace_rows
+from tableferry.sources.partitioned_table import PartitionedTable
+from tableferry.sources.workspace import Folder, run_folder, temporary_intermediates
 
 
-def append_absent(source: DataFrame, table: StoredTable, output_dir: str | None = None) -> Folder:
+def append_absent(
+    source: DataFrame, table: PartitionedTable, output_dir: str | None = None
+) -> Folder:
     """Append the newest source row of each key that the table lacks; stored rows stay as they are.
 
     Source rows without a ``record_id`` go to the table ``keyless_rows``.
     """
-    folder = run_folder(table.spark, "append", output_dir)
-    folder.write_table("keyless_rows", keyless(source))
-    table.create_if_absent(source.schema)
-    table.append(merges.absent_records(source, table.read()))
+    with _load("append", source, table, output_dir) as folder:
+        folder.write_table("keyless_rows", keyless(source))
+        absent = Lookup(merges.absent_keys(source, table.read()), *RECORD_KEY)
+        if not absent.is_empty():
+            table.append(merges.newest_rows(absent.join(source, "left_semi")))
     return folder
 
 
-def merge_later(source: DataFrame, table: StoredTable, output_dir: str | None = None) -> Folder:
+def merge_later(
+    source: DataFrame, table: PartitionedTable, output_dir: str | None = None
+) -> Folder:
     """Insert new records, and let a strictly later source row replace all stored rows of its key.
 
     Source rows without a ``record_id`` go to the table ``keyless_rows``.
     """
-    folder = run_folder(table.spark, "merge", output_dir)
-    folder.write_table("keyless_rows", keyless(source))
-    table.create_if_absent(source.schema)
-    due = Lookup(merges.later_keys(source, table.read()), *RECORD_KEY)
-    if not due.is_empty():
-        replace_rows(table, due, merges.newest_rows(due.join(source, "left_semi")))
+    with _load("merge", source, table, output_dir) as folder:
+        folder.write_table("keyless_rows", keyless(source))
+        due = Lookup(merges.later_keys(source, table.read()), *RECORD_KEY)
+        if not due.is_empty():
+            replace_rows(table, due, merges.newest_rows(due.join(source, "left_semi")))
     return folder
 
 
 def repair_groups(
     specs: DataFrame,
     source: DataFrame,
-    table: StoredTable,
+    table: PartitionedTable,
     groupings: Sequence[str] = GROUPINGS,
     output_dir: str | None = None,
 ) -> Folder:
@@ -60,36 +64,35 @@ def repair_groups(
 
     Writes ``repaired_groups`` and ``remaining_groups``, and fails if the latter has any row.
     """
-    folder = run_folder(table.spark, "repair", output_dir)
-    groups = PairGroups(specs, groupings)
-    counted = groups.count(source, table.read())
-    failed = Lookup(counted.where(is_failed_group()), *groups.key, match_nulls=True)
-    folder.write_table("repaired_groups", differing_groups(failed.table))
-    if not failed.is_empty():
-        replacements = failed.join(groups.assign(source), "left_semi").select(*source.columns)
-        replace_rows(table, failed, replacements, derive_keys=groups.assign)
-
-    recounted = groups.count(source, table.read())
-    remaining = folder.write_table("remaining_groups", differing_groups(recounted))
+    with _load("repair", source, table, output_dir) as folder:
+        groups = PairGroups(specs, groupings)
+        counted = groups.count(source, table.read())
+        failed = Lookup(counted.where(is_failed_group()), *groups.key, match_nulls=True)
+        folder.write_table("repaired_groups", differing_groups(failed.table))
+        if not failed.is_empty():
+            replacements = failed.join(groups.assign(source), "left_semi").select(*source.columns)
+            replace_rows(table, failed, replacements, derive_keys=groups.assign)
+        recounted = groups.count(source, table.read())
+        remaining = folder.write_table("remaining_groups", differing_groups(recounted))
     conclude(remaining, "still differ after the repair", folder, "raise")
     return folder
 
 
 def remove_surplus_copies(
-    source: DataFrame, table: StoredTable, output_dir: str | None = None
+    source: DataFrame, table: PartitionedTable, output_dir: str | None = None
 ) -> Folder:
     """Keep each stored row at most as often as the source has it, but at least once.
 
     The other copies go to the table ``removed_rows``, before they leave the stored one.
     """
-    folder, stored = run_folder(table.spark, "dedup", output_dir), table.read()
-    surplus = merges.surplus_copies(source, stored)
-    repeated = Lookup(surplus, *stored.columns, match_nulls=True)
-    removed = merges.repeat_rows(repeated.table.drop("n_kept"), "n_surplus")
-    folder.write_table("removed_rows", removed)
-    if not repeated.is_empty():
-        kept = merges.repeat_rows(repeated.table.drop("n_surplus"), "n_kept")
-        replace_rows(table, repeated, kept)
+    with _load("dedup", source, table, output_dir) as folder:
+        stored = table.read()
+        repeated = Lookup(merges.surplus_copies(source, stored), *stored.columns, match_nulls=True)
+        removed = merges.repeat_rows(repeated.table.drop("n_kept"), "n_surplus")
+        folder.write_table("removed_rows", removed)
+        if not repeated.is_empty():
+            kept = merges.repeat_rows(repeated.table.drop("n_surplus"), "n_kept")
+            replace_rows(table, repeated, kept)
     return folder
 
 
@@ -102,21 +105,46 @@ def cut_increment(
     last ``marks``, so a stored mark never runs ahead of the rows that it stands for.
     """
     folder = run_folder(source.sparkSession, "increment", output_dir)
-    old_marks = destination.groupBy("pair_id").agg(F.max(UPDATE_TIME).alias("old_mark"))
-    marked = Lookup(old_marks, "pair_id").join(source, "left")
-    after_mark = F.isnull("old_mark") | (F.col(UPDATE_TIME) > F.col("old_mark")).eqNullSafe(True)
-    increment = folder.write_table("increment", marked.where(after_mark).select(*source.columns))
-
-    outside = keyed(marked.where(~after_mark))
-    covered = keyed(destination.select(*RECORD_KEY).union(increment.select(*RECORD_KEY)))
-    lost_keys = count_sides(outside, covered, RECORD_KEY).where("destination_count = 0")
-    missed = Lookup(lost_keys.select(*RECORD_KEY), *RECORD_KEY).join(source, "left_semi")
-    missed = folder.write_table("missed_rows", missed)
-
-    marks = marked.groupBy("pair_id", "old_mark").agg(
-        F.greatest("old_mark", max_if(after_mark, UPDATE_TIME)).alias("new_mark"),
-        F.count_if(after_mark).alias("increment_rows"),
-    )
-    n_missed = missed.groupBy("pair_id").agg(F.count("*").alias("missed_rows"))
-    folder.write_table("marks", marks.join(n_missed, "pair_id", "left").fillna(0, ["missed_rows"]))
+    with temporary_intermediates(folder.spark):
+        old_marks = Lookup(
+            stack_sides(source.select("pair_id"), destination)
+            .groupBy("pair_id")
+            .agg(F.max(UPDATE_TIME).alias("old_mark"), F.bool_or("is_source").alias("in_source"))
+            .where("in_source")
+            .drop("in_source"),
+            "pair_id",
+        )
+        marked = old_marks.join(source)
+        after_mark = F.expr(f"old_mark IS NULL OR ({UPDATE_TIME} > old_mark) IS TRUE")
+        increment = folder.write_table("increment", marked.where(after_mark).drop("old_mark"))
+
+        covered = destination.select(*RECORD_KEY).union(increment.select(*RECORD_KEY))
+        lost = Lookup(merges.absent_keys(source, covered), *RECORD_KEY)
+        missed = folder.write_table("missed_rows", lost.join(source, "left_semi"))
+
+        marks = (
+            stack(
+                old_marks.table,
+                increment.select("pair_id", UPDATE_TIME, F.lit(True).alias("in_increment")),
+                missed.select("pair_id", F.lit(True).alias("is_missed")),
+            )
+            .groupBy("pair_id")
+            .agg(
+                F.max("old_mark").alias("old_mark"),
+                F.max(F.coalesce("old_mark", UPDATE_TIME)).alias("new_mark"),
+                F.count("in_increment").alias("increment_rows"),
+                F.count("is_missed").alias("missed_rows"),
+            )
+        )
+        folder.write_table("marks", marks)
     return folder
+
+
+@contextmanager
+def _load(
+    job: str, source: DataFrame, table: PartitionedTable, output_dir: str | None
+) -> Iterator[Folder]:
+    """Readies the table and gives the run's folder. The run's intermediate tables go at its end."""
+    table.prepare(source.schema, RECORD_CLUSTERS)
+    with temporary_intermediates(table.spark):
+        yield run_folder(table.spark, job, output_dir)

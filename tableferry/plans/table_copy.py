@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tableferry.functions.fingerprints import bag_digest, row_hash
 from tableferry.operators.sides import count_sides, counts_differ
 from tableferry.session import side_by_side
-from tableferry.sources.stored_table import StoredTable
-from tableferry.sources.workspace import escape_glob
+from tableferry.sources.workspace import Folder, escape_glob
+
+# Marks a folder as a copy that this job made, and holds the digest of its source's files.
+_COPIED_FROM = "_copied_from"
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,10 @@ class TableCopy:
 def copy_tables(spark: SparkSession, tables: Sequence[TableCopy]) -> DataFrame:
     """Bring each copy up to date and compare it, as read back, with its source group by group.
 
-    A copy is replaced as a whole, so a rerun duplicates nothing. It is left alone if its source's
-    files have not changed since it was made.
+    A copy is a plain Parquet table, written beside its destination and renamed into place as a
+    whole, so a rerun duplicates nothing. It is left alone if its source's files have not changed.
+    An outdated copy moves to a hidden folder beside it, and a destination that holds anything else
+    is refused.
     """
     comparisons = side_by_side(spark, lambda table: _copy_and_compare(spark, table), tables)
     return reduce(DataFrame.unionByName, comparisons)
@@ -45,14 +49,27 @@ def compare_groups(source: DataFrame, destination: DataFrame, group_by: str) ->
 
 def _copy_and_compare(spark: SparkSession, table: TableCopy) -> DataFrame:
     source = spark.read.format(table.source_format).load(escape_glob(table.source_path))
-    copy = StoredTable(spark, table.destination_path)
-    label = f"copy of {_files_digest(spark, table.source_path)}"
-    if copy.label() != label:
-        copy.overwrite(source, label)
-    comparison = compare_groups(source, copy.read(), table.group_by)
+    parent, _, name = table.destination_path.rstrip("/").rpartition("/")
+    folder = Folder(spark, parent or ".")
+    _bring_up_to_date(folder, name, source, digest=_files_digest(spark, table.source_path) or "")
+    comparison = compare_groups(source, folder.read_table(name), table.group_by)
     return comparison.select(F.lit(table.name).alias("table_name"), "*")
 
 
+def _bring_up_to_date(folder: Folder, name: str, source: DataFrame, digest: str) -> None:
+    copy, draft = folder.child(name), folder.fresh(f"_{name}")
+    if copy.holds(_COPIED_FROM):
+        if copy.read_text(_COPIED_FROM) == digest:
+            return
+    elif copy.names():
+        raise FileExistsError(f"{copy.path} holds files that this job did not write")
+    draft.write_table("new", source)
+    draft.child("new").write_text(_COPIED_FROM, digest)
+    if folder.holds(name):
+        copy.move_to(draft.child("outdated"))
+    draft.child("new").move_to(copy)
+
+
 def _files_digest(spark: SparkSession, path: str) -> str | None:
     """A digest of the paths, sizes and times of a table's files, none of which is opened."""
     files = spark.read.load(escape_glob(path), "binaryFile", recursiveFileLookup=True)

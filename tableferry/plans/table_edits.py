@@ -1,39 +1,39 @@
-"""Changes rows of a stored table, rewriting only the files that hold them."""
+"""Changes rows of a stored table, reading and rewriting only the partitions that hold them."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tableferry.operators.lookup import Lookup
-from tableferry.sources.stored_table import FILE_COLUMN, StoredTable
+from tableferry.sources.partitioned_table import PartitionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Neighbouring records of a pair share a partition, and a large pair is spread over many.
+RECORD_CLUSTERS = "pair_id, shiftright(record_id, 16)"
+
 
 def rewrite_rows(
-    table: StoredTable, keys: Lookup, rewrite: Transform, derive_keys: Transform | None = None
+    table: PartitionedTable, keys: Lookup, rewrite: Transform, derive_keys: Transform | None = None
 ) -> None:
-    """In one step, put ``rewrite(rows)`` in the place of the stored rows that have the keys.
+    """In one change, put ``rewrite(rows)`` in the place of the stored rows that have the keys.
 
-    The files to rewrite are found from the key columns alone. Their other rows are carried over as
-    they are. ``derive_keys`` adds those key columns that the table does not store.
+    The partitions follow from the keys, without a look at the table. Keys that the table is not
+    clustered by need ``derive_keys`` to add their columns to stored rows, and a scan of those.
     """
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
         return keys.join(derive_keys(rows) if derive_keys else rows, how).select(*rows.columns)
 
-    if table.is_empty():
-        table.append(rewrite(table.read()))
-        return
-    hits = matching(table.read_with_files(), "left_semi")
-    files = [name for (name,) in hits.select(FILE_COLUMN).distinct().collect()]
-    touched = table.read(files)
+    hits = matching(table.read(), "left_semi") if derive_keys else keys.table
+    partitions = set() if table.is_empty() else table.partitions_of(hits)
+    touched = table.read(partitions)
     rewritten = rewrite(matching(touched, "left_semi"))
-    table.swap_files(files, matching(touched, "left_anti").unionByName(rewritten))
+    table.replace(partitions, matching(touched, "left_anti"), rewritten)
 
 
 def replace_rows(
-    table: StoredTable, keys: Lookup, rows: DataFrame, derive_keys: Transform | None = None
+    table: PartitionedTable, keys: Lookup, rows: DataFrame, derive_keys: Transform | None = None
 ) -> None:
-    """In one step, drop the stored rows that have the keys and add ``rows``."""
+    """In one change, drop the stored rows that have the keys and add ``rows``."""
     rewrite_rows(table, keys, lambda _: rows, derive_keys)

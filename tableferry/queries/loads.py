@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.plans import loads
 from tableferry.plans.table_copy import TableCopy, copy_tables
+from tableferry.plans.table_edits import RECORD_CLUSTERS
 from tableferry.sources.inventory import Inventory
-from tableferry.sources.stored_table import StoredTable
+from tableferry.sources.partitioned_table import PartitionedTable
 from tableferry.sources.workspace import run_folder
 
 # The warehouse tables that are copied whole, and what each copy is counted by.
@@ -64,8 +65,9 @@ def table_copy_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _source_and_stored_destination(
     spark: SparkSession, data_dir: str
-) -> tuple[DataFrame, StoredTable]:
+) -> tuple[DataFrame, PartitionedTable]:
     source, destination = Inventory(spark, data_dir).sides("rows")
-    table = StoredTable(spark, run_folder(spark, "destination").path)
+    table = PartitionedTable(spark, run_folder(spark, "destination").path)
+    table.prepare(destination.schema, RECORD_CLUSTERS)
     table.append(destination)
     return source, table

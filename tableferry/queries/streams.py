@@ -10,10 +10,9 @@ from tableferry.operators.specs import accepted_routes
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.inventory import Inventory
 from tableferry.sources.listing import digest_files, list_files
-from tableferry.sources.stored_table import StoredTable
+from tableferry.sources.partitioned_table import PartitionedTable
 from tableferry.sources.workspace import run_folder
 from tableferry.streaming import file_sync, incidents, replica, status
-from tableferry.streaming.status_table import StatusTable
 
 
 def stream_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +64,10 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _status(job: Callable[..., StreamingQuery], *streams: DataFrame) -> DataFrame:
     """Let a job work off its streams into a new status table."""
     spark = streams[0].sparkSession
-    table = StatusTable(spark, run_folder(spark, job.__name__).path)
+    table = PartitionedTable(spark, run_folder(spark, job.__name__).path)
     job(*streams, table).awaitTermination()
     return table.read()
 
 
-def _new_table(spark: SparkSession, label: str) -> StoredTable:
-    return StoredTable(spark, run_folder(spark, label).path)
+def _new_table(spark: SparkSession, label: str) -> PartitionedTable:
+    return PartitionedTable(spark, run_folder(spark, label).path)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.functions.paths import in_any_log, join_path, relative_to
+from tableferry.functions.paths import (
+    in_any_log,
+    join_path,
+    log_order,
+    relative_to,
+    table_of_log_file,
+)
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.sides import stack
 from tableferry.operators.specs import files_below
@@ -16,7 +22,7 @@ from tableferry.plans.file_copier import clear_staging
 from tableferry.plans.table_edits import replace_rows
 from tableferry.sources.file_store import FileStore, Staging, is_impossible_path
 from tableferry.sources.file_tasks import for_each_row, over_all_cores
-from tableferry.sources.stored_table import StoredTable
+from tableferry.sources.partitioned_table import PartitionedTable
 from tableferry.sources.workspace import materialize
 from tableferry.streaming.runner import start
 
@@ -27,30 +33,34 @@ def sync_files(
     arrivals: DataFrame,
     routes: DataFrame,
     store: FileStore,
-    ledger: StoredTable,
+    ledger: PartitionedTable,
     every: str | None = None,
 ) -> StreamingQuery:
     """Write each arriving file (``location, mtime, content``) to where the routes send it.
 
     Where files meet, the latest ``mtime`` wins, then the least source location. The ledger holds
     each location's winner and is updated only after the files have landed, so a stop loses none.
+    A batch's data files land first, and then the files of each log in their order.
     """
     sources = Lookup(
         routes.select(F.col("source_root").alias("root"), "destination_root").distinct(), "root"
     )
     staging = Staging(store, ledger.folder.identity())
-    ledger.create_if_absent(LEDGER_SCHEMA)
+    ledger.prepare(LEDGER_SCHEMA, cluster_by="regexp_replace(location, '/[^/]*$', '')")
 
     def copy_batch(batch: DataFrame, _: int) -> None:
         offers = _offers(batch, sources)
-        rivals = ledger.read()
+        rivals = ledger.read(partitions=())
         if not ledger.is_empty():
-            rivals = Lookup(offers.select("location"), "location").join(rivals, "left_semi")
+            offered = Lookup(offers.select("location"), "location")
+            rivals = offered.join(ledger.read(ledger.partitions_of(offered.table)), "left_semi")
         winners = Lookup(_winners(offers, rivals), "source_location", "mtime")
-        files = winners.join(batch.withColumnRenamed("location", "source_location"))
-        is_log = in_any_log(relative_to(F.col("location"), F.col("destination_root")))
-        data = _write_files(staging, files.where(~is_log))
-        logs = _write_files(staging, files.where(is_log))
+        arrived = over_all_cores(batch, "location").withColumnRenamed("location", "source_location")
+        files, location = winners.join(arrived), F.col("location")
+        is_log = in_any_log(relative_to(location, F.col("destination_root")))
+        data = _write_files(staging, files.where(~is_log), store.threads)
+        by_table = over_all_cores(files.where(is_log), table_of_log_file(location))
+        logs = _write_files(staging, by_table.sortWithinPartitions(log_order(location)), threads=1)
         clear_staging(staging, winners.table)
         replace_rows(ledger, Lookup(winners.table.select("location"), "location"), data.union(logs))
 
@@ -81,10 +91,8 @@ def _winners(offers: DataFrame, recorded: DataFrame) -> DataFrame:
     )
 
 
-def _write_files(staging: Staging, files: DataFrame) -> DataFrame:
-    spread = over_all_cores(files, "location")
-    write = partial(_write_file, staging)
-    return materialize(for_each_row(spread, write, LEDGER_SCHEMA, staging.store.threads))
+def _write_files(staging: Staging, files: DataFrame, threads: int) -> DataFrame:
+    return materialize(for_each_row(files, partial(_write_file, staging), LEDGER_SCHEMA, threads))
 
 
 def _write_file(

@@ -9,7 +9,7 @@ from tableferry.functions.times import floor_to_minutes, minutes
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.sides import stack
 from tableferry.plans.table_edits import replace_rows
-from tableferry.sources.stored_table import StoredTable
+from tableferry.sources.partitioned_table import PartitionedTable
 from tableferry.sources.workspace import materialize
 from tableferry.streaming.runner import append_once, start
 
@@ -21,7 +21,7 @@ INCIDENT_SCHEMA = (
 
 def raise_incidents(
     attempts: DataFrame,
-    table: StoredTable,
+    table: PartitionedTable,
     gap_minutes: int = 10,
     min_failures: int = 3,
     every: str | None = None,
@@ -38,23 +38,27 @@ def raise_incidents(
         .dropDuplicates(["attempt_id"])
     )
     log = table.side_table("failures")
-    log.create_if_absent(failures.schema)
-    table.create_if_absent(INCIDENT_SCHEMA)
+    log.prepare(failures.schema, "pair_id")
+    table.prepare(INCIDENT_SCHEMA, "pair_id")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if log.is_empty():
-            append_once(log, batch, batch_id)
-            table.overwrite(find_bursts(log.read(), gap_minutes, min_failures))
-            return
-        batch = materialize(batch)
+        batch, is_first = materialize(batch), log.is_empty()
         append_once(log, batch, batch_id)
-        _revise_incidents(table, log.read(), batch, gap_minutes, min_failures)
+        if is_first:
+            table.append(find_bursts(batch, gap_minutes, min_failures))
+        else:
+            nearby = log.read(log.partitions_of(batch))
+            _revise_incidents(table, nearby, batch, gap_minutes, min_failures)
 
     return start(failures, table.folder, update, every)
 
 
 def _revise_incidents(
-    table: StoredTable, failures: DataFrame, new: DataFrame, gap_minutes: int, min_failures: int
+    table: PartitionedTable,
+    failures: DataFrame,
+    new: DataFrame,
+    gap_minutes: int,
+    min_failures: int,
 ) -> None:
     """Replace the incidents that the ``new`` ones among all ``failures`` may have changed."""
 
@@ -67,7 +71,7 @@ def _revise_incidents(
         F.min("started_at").alias("first_new"), F.max("started_at").alias("last_new")
     )
     news = Lookup(spans, "pair_id")
-    touched = news.join(table.read()).where(near_news(gap_minutes))
+    touched = news.join(table.read(table.partitions_of(news.table))).where(near_news(gap_minutes))
     outdated = Lookup(touched, "pair_id", "first_failure")
 
     # A burst too small to be an incident cannot reach further from a new failure than this.

@@ -6,20 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.merges import newest_rows
 from tableferry.operators.records import RECORD_KEY, keyed, keyless
-from tableferry.plans.table_edits import rewrite_rows
-from tableferry.sources.stored_table import StoredTable
+from tableferry.plans.table_edits import RECORD_CLUSTERS, rewrite_rows
+from tableferry.sources.partitioned_table import PartitionedTable
 from tableferry.streaming.runner import append_once, start
 
 
-def replicate(rows: DataFrame, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def replicate(rows: DataFrame, table: PartitionedTable, every: str | None = None) -> StreamingQuery:
     """Keep the newest row of every record in the table, however late or often rows arrive.
 
     The table itself is the state: each batch competes with just the stored rows of its own keys.
     Rows without a ``record_id`` go to the side table ``keyless_rows``.
     """
     set_aside = table.side_table("keyless_rows")
-    table.create_if_absent(rows.schema)
-    set_aside.create_if_absent(rows.schema)
+    table.prepare(rows.schema, RECORD_CLUSTERS)
+    set_aside.prepare(rows.schema, RECORD_CLUSTERS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_once(set_aside, keyless(batch), batch_id)

@@ -9,9 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.sources.stored_table import StoredTable
+from tableferry.operators.lookup import Lookup
+from tableferry.plans.table_edits import replace_rows
+from tableferry.session import prefer_settings
+from tableferry.sources.partitioned_table import PartitionedTable
 from tableferry.sources.workspace import Folder, temporary_intermediates
-from tableferry.streaming.status_table import StatusTable
+
+# State that no watermark ever clears belongs on disk. These hold unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -31,26 +41,38 @@ def start(
         with temporary_intermediates(folder.spark):
             handle_batch(batch, batch_id)
 
+    prefer_settings(folder.spark, STATE_SETTINGS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", folder.child("checkpoint").path)
+        .option("checkpointLocation", folder.child("_checkpoint").path)
         .trigger(**trigger)
         .foreachBatch(handle_and_tidy)
         .start()
     )
 
 
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows, unless this is a replay of the batch that was appended last."""
-    label = f"batch {batch_id}"
-    if table.is_empty() or table.label() != label:
-        table.append(rows, label)
+def append_once(table: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, unless this is a replay of a batch that was appended."""
+    table.append(rows, once_as=f"batch-{batch_id}")
 
 
 def keep_current(
-    aggregate: DataFrame, table: StatusTable, keys: Sequence[str], every: str | None
+    aggregate: DataFrame,
+    table: PartitionedTable,
+    keys: Sequence[str],
+    cluster_by: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate, which is grouped by the keys, in a status table."""
-    table.create_if_absent(aggregate.schema, keys)
-    return start(aggregate, table.folder, table.put, every)
+    """Mirror a streaming aggregate, which is grouped by the keys, in a table of one row per key."""
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        if table.is_empty():
+            table.append(changed)
+            return
+        latest = Lookup(changed, *keys, match_nulls=True)
+        if not latest.is_empty():
+            replace_rows(table, latest, latest.table)
+
+    table.prepare(aggregate.schema, cluster_by)
+    return start(aggregate, table.folder, upsert, every)

@@ -10,8 +10,8 @@ from tableferry.functions.times import floor_to_minutes, seconds_between
 from tableferry.operators.history import COMMIT_KEY, commit_content
 from tableferry.operators.merges import UPDATE_TIME
 from tableferry.operators.sides import SIDES, counts_differ, on_side, side_counts, stack_sides
+from tableferry.sources.partitioned_table import PartitionedTable
 from tableferry.streaming.runner import keep_current
-from tableferry.streaming.status_table import StatusTable
 
 _OUTCOMES = ("copied", "skipped", "failed")
 
@@ -19,7 +19,7 @@ _OUTCOMES = ("copied", "skipped", "failed")
 def reconcile_groups(
     source: DataFrame,
     destination: DataFrame,
-    table: StatusTable,
+    table: PartitionedTable,
     group: str = "date",
     every: str | None = None,
 ) -> StreamingQuery:
@@ -37,11 +37,11 @@ def reconcile_groups(
             "newest_update",
         )
     )
-    return keep_current(status, table, keys, every)
+    return keep_current(status, table, keys, f"`{group}`", every)
 
 
 def match_commits(
-    source: DataFrame, destination: DataFrame, table: StatusTable, every: str | None = None
+    source: DataFrame, destination: DataFrame, table: PartitionedTable, every: str | None = None
 ) -> StreamingQuery:
     """Track each commit as pending, destination_only, matched or different, with its delay.
 
@@ -73,11 +73,11 @@ def match_commits(
             delay.alias("delay_seconds"),
         )
     )
-    return keep_current(status, table, COMMIT_KEY, every)
+    return keep_current(status, table, COMMIT_KEY, "pair_id, shiftright(version, 12)", every)
 
 
 def track_progress(
-    attempts: DataFrame, table: StatusTable, window_minutes: int = 5, every: str | None = None
+    attempts: DataFrame, table: PartitionedTable, window_minutes: int = 5, every: str | None = None
 ) -> StreamingQuery:
     """Count outcomes and copied bytes per pair and time window, each attempt once."""
     status = F.col("status")
@@ -93,4 +93,4 @@ def track_progress(
             sum_if(status == "copied", "length").alias("bytes_copied"),
         )
     )
-    return keep_current(progress, table, keys, every)
+    return keep_current(progress, table, keys, "date(window_start), hour(window_start)", every)

@@ -1,6 +1,7 @@
 """Row-level loads can be stopped and repeated, and set aside what they do not keep."""
 
 from collections import Counter
+from itertools import count
 
 import pytest
 
@@ -8,11 +9,11 @@ from tableferry.operators.lookup import Lookup
 from tableferry.operators.merges import repeat_rows
 from tableferry.plans import loads
 from tableferry.plans.table_copy import TableCopy, copy_tables
-from tableferry.plans.table_edits import replace_rows
+from tableferry.plans.table_edits import RECORD_CLUSTERS, replace_rows
 from tableferry.queries import duckdb_statement
 from tableferry.sources.inventory import Inventory
-from tableferry.sources.stored_table import StoredTable
-from tableferry.sources.workspace import Folder
+from tableferry.sources.partitioned_table import PARTITION, PartitionedTable
+from tableferry.sources.workspace import Folder, escape_glob
 from tests.support.tables import assert_same_rows, run_duckdb, tuples
 
 
@@ -20,8 +21,19 @@ class Stopped(Exception):
     pass
 
 
-def stop(*_):
-    raise Stopped
+def stop_at_rename(monkeypatch, number: int) -> None:
+    real, renames = Folder.move_to, count()
+
+    def stopping(*folders: Folder) -> None:
+        if next(renames) == number:
+            raise Stopped
+        real(*folders)
+
+    monkeypatch.setattr(Folder, "move_to", stopping)
+
+
+def plainly_read(table: PartitionedTable):
+    return table.spark.read.parquet(escape_glob(table.folder.path)).drop(PARTITION)
 
 
 @pytest.fixture
@@ -30,9 +42,10 @@ def inventory(spark, awkward_dir) -> Inventory:
 
 
 @pytest.fixture
-def table(spark, inventory, tmp_path) -> StoredTable:
-    stored = StoredTable(spark, str(tmp_path / "stored [table]"))
-    stored.append(inventory.table("destination_rows").repartition(5, "pair_id"))
+def table(spark, inventory, tmp_path) -> PartitionedTable:
+    stored = PartitionedTable(spark, str(tmp_path / "stored [table]"), n_partitions=5)
+    stored.prepare(inventory.table("destination_rows").schema, RECORD_CLUSTERS)
+    stored.append(inventory.table("destination_rows"))
     return stored
 
 
@@ -49,15 +62,21 @@ def test_stop_restart_and_rerun_end_in_the_same_table(inventory, table, monkeypa
         "destination_dedup": lambda: loads.remove_surplus_copies(source, table),
     }[query]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "write_text", stop)
+        stop_at_rename(patch, 0)
         job()
-    assert_same_rows(table.read(), inventory.table("destination_rows"))
+    assert_same_rows(plainly_read(table), inventory.table("destination_rows"))
+    for renames in (2, 1):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_at_rename(patch, renames)
+            job()
+    with pytest.raises(OSError, match="being changed"):
+        table.read()
 
     job()
     files = sorted(table.read().inputFiles())
     job()
     assert sorted(table.read().inputFiles()) == files
-    assert_same_rows(table.read(), run_duckdb(inventory.data_dir, duckdb_statement(query)))
+    assert_same_rows(plainly_read(table), run_duckdb(inventory.data_dir, duckdb_statement(query)))
 
 
 @pytest.mark.parametrize("job", [loads.append_absent, loads.merge_later])
@@ -95,21 +114,35 @@ def test_a_row_with_very_many_copies_is_repeated_exactly(spark):
     assert Counter(name for (name,) in tuples(repeat_rows(rows, "n"))) == Counter(counts)
 
 
-def test_upsert_rewrites_only_the_files_it_touches_and_matches_null_keys(spark, tmp_path):
-    def rows(*values):
-        return spark.createDataFrame(values, "key int, value string").coalesce(1)
+def test_a_small_change_leaves_the_other_partitions_untouched(spark, tmp_path):
+    rows = spark.range(300_000).selectExpr("id % 3 pair_id", "id record_id", "0 updated_at")
+    table = PartitionedTable(spark, str(tmp_path), n_partitions=32)
+    loads.merge_later(rows, table)
+    assert len(table.partitions_of(rows.where("pair_id = 0"))) > 1
+    before = set(table.read().inputFiles())
 
-    table = StoredTable(spark, str(tmp_path))
-    table.append(rows((1, "apart")))
-    untouched = set(table.read().inputFiles())
-    table.append(rows((None, "old"), (2, "neighbour")))
-    before = table.read()
+    later = rows.where("pair_id = 0 AND record_id < 600").replace(0, 1, "updated_at")
+    loads.merge_later(later, table)
+    changed = before ^ set(table.read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in changed}) == 1
+    assert tuples(plainly_read(table).groupBy("updated_at").count()) == [(0, 299_800), (1, 200)]
 
-    new = rows((None, "new"))
+
+def test_replacing_rows_can_match_null_keys(spark, tmp_path):
+    schema, table = "key int, value string", PartitionedTable(spark, str(tmp_path), 1)
+    table.prepare(schema, "key")
+    table.append(spark.createDataFrame([(None, "old"), (2, "neighbour")], schema))
+    new = spark.createDataFrame([(None, "new")], schema)
     replace_rows(table, Lookup(new, "key", match_nulls=True), new)
-    assert tuples(table.read()) == [(1, "apart"), (2, "neighbour"), (None, "new")]
-    assert set(before.inputFiles()) & set(table.read().inputFiles()) == untouched
-    assert (None, "old") in tuples(before)
+    assert tuples(table.read()) == [(2, "neighbour"), (None, "new")]
+
+
+def test_folders_that_hold_other_files_are_left_alone(spark, tmp_path):
+    spark.range(1).write.parquet(foreign := str(tmp_path / "foreign"))
+    with pytest.raises(FileExistsError):
+        PartitionedTable(spark, foreign).prepare("id bigint", "id")
+    with pytest.raises(FileExistsError):
+        copy_tables(spark, [TableCopy("t", foreign, foreign, "id")])
 
 
 def test_rows_of_another_schema_are_rejected(spark, table):
@@ -118,17 +151,17 @@ def test_rows_of_another_schema_are_rejected(spark, table):
 
 
 def test_table_copy_keeps_types_and_follows_its_source(spark, tmp_path):
-    source_path, copy = str(tmp_path / "source"), StoredTable(spark, str(tmp_path / "copy"))
+    source_path, copy = str(tmp_path / "source"), str(tmp_path / "copy")
     rows = spark.range(4).selectExpr("id count", "struct(id % 2 AS odd) n", "map('k', 1.50) m")
-    tables = [TableCopy("t", source_path, copy.folder.path, "n.odd")]
+    tables = [TableCopy("t", source_path, copy, "n.odd")]
     rows.write.parquet(source_path)
 
     copy_tables(spark, tables)
-    files = sorted(copy.read().inputFiles())
+    files = sorted(spark.read.parquet(copy).inputFiles())
     assert tuples(copy_tables(spark, tables)) == [("t", "0", 2, 2, True), ("t", "1", 2, 2, True)]
-    assert sorted(copy.read().inputFiles()) == files
+    assert sorted(spark.read.parquet(copy).inputFiles()) == files
 
     rows.write.mode("append").parquet(source_path)
     assert tuples(copy_tables(spark, tables)) == [("t", "0", 4, 4, True), ("t", "1", 4, 4, True)]
-    assert copy.read().dtypes == rows.dtypes
-    assert_same_rows(copy.read(), rows.union(rows))
+    assert spark.read.parquet(copy).dtypes == rows.dtypes
+    assert_same_rows(spark.read.parquet(copy), rows.union(rows))

@@ -8,15 +8,13 @@ from pathlib import Path
 import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
 from tableferry.operators.specs import TransferSpec, accepted_routes, spec_table
 from tableferry.queries import duckdb_statement
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.inventory import Inventory
-from tableferry.sources.stored_table import StoredTable
+from tableferry.sources.partitioned_table import PARTITION, PartitionedTable
 from tableferry.streaming import file_sync, incidents, replica, status
-from tableferry.streaming.status_table import StatusTable
 from tests.support.awkward_inventory import write_table
 from tests.support.stores import EARLY, contents_on_disk
 from tests.support.tables import assert_same_rows, run_duckdb, tuples
@@ -25,15 +23,16 @@ PARTS = 3
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path / "table"))
+def table(spark, tmp_path) -> PartitionedTable:
+    return PartitionedTable(spark, str(tmp_path / "table"))
 
 
 @pytest.fixture
 def feed(spark, awkward_dir, tmp_path, table, monkeypatch):
     """Delivers shuffled tables in three parts and restarts the stream for each.
 
-    The second part first dies just before the table changes, and the third just after it has.
+    The first part first dies just after the table has changed, the second just before, and the
+    third while its change is pending.
     """
     inbox = tmp_path / "inbox"
 
@@ -43,22 +42,21 @@ def feed(spark, awkward_dir, tmp_path, table, monkeypatch):
         (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
         parquet.write_table(rows.take(order[part::PARTS]), inbox / f"{name}.parquet/{part}.parquet")
 
-    def run(names: list[str], start, table: StoredTable = table) -> None:
-        real = table._publish
-        for part in range(PARTS):
+    def run(names: list[str], start) -> None:
+        real = table._change
+        for part, step in enumerate(("_change", "_change", "_complete_pending")):
             for name in names:
                 deliver(name, part)
             streams = [Inventory(spark, str(inbox)).stream(name) for name in names]
 
-            def dying(*arguments, after_change=part == 2):
+            def dying(*arguments, after_change=part == 0):
                 if after_change:
                     real(*arguments)
                 raise RuntimeError("stopped")
 
-            if part:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(table, "_publish", dying)
-                    start(*streams).awaitTermination()
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(table, step, dying)
+                start(*streams).awaitTermination()
             start(*streams).awaitTermination()
 
     return run
@@ -72,26 +70,13 @@ def feed(spark, awkward_dir, tmp_path, table, monkeypatch):
         ("stream_sync_progress", status.track_progress, ["copy_attempts"]),
     ],
 )
-def test_status_table_survives_stops(spark, feed, awkward_dir, tmp_path, query, job, inputs):
-    table = StatusTable(spark, str(tmp_path / "status"), fold_every=2)
-    feed(inputs, lambda *streams: job(*streams, table), table.changes)
-    assert_same_rows(table.read(), run_duckdb(awkward_dir, duckdb_statement(query)))
-
-
-def test_status_table_appends_changes_and_folds_them_now_and_then(spark, tmp_path):
-    def put(batch_id: int, *rows: tuple) -> int:
-        table.put(spark.createDataFrame(rows, schema), batch_id)
-        return table.changes.read().count()
-
-    schema = StructType.fromDDL("key int, value string")
-    table, reader = StatusTable(spark, str(tmp_path), 3), StatusTable(spark, str(tmp_path))
-    table.create_if_absent(schema, ["key"])
-    assert put(0, (None, "first"), (1, "first")) == 2
-    assert [put(1, (None, "second")), put(1, (None, "second")), put(2, (2, "third"))] == [3, 4, 5]
-    assert tuples(reader.read()) == [(1, "first"), (2, "third"), (None, "second")]
-    assert put(3, (1, "fourth")) == 3
-    assert put(4, (2, "fifth")) == 4
-    assert tuples(reader.read()) == [(1, "fourth"), (2, "fifth"), (None, "second")]
+def test_status_table_survives_stops(spark, feed, table, awkward_dir, query, job, inputs):
+    feed(inputs, lambda *streams: job(*streams, table))
+    stored = spark.read.parquet(table.folder.path).drop(PARTITION)
+    assert_same_rows(stored, run_duckdb(awkward_dir, duckdb_statement(query)))
+    assert "RocksDBStateStoreProvider" in Path(
+        table.folder.path, "_checkpoint/offsets/2"
+    ).read_text()
 
 
 def test_incidents_survive_stops(feed, table, awkward_dir):
