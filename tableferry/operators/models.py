@@ -2,14 +2,15 @@
 
 Both models use only what is known before a transfer starts: the file's length and tier, the run's
 concurrency and the time. Attempts are first counted into a bounded grid of such conditions, so the
-fit itself costs the same for any number of attempts.
+fit itself costs the same for any number of attempts. What that leaves unexplained goes into a table
+with a smoothed effect for every tier, null included, however many there are.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -18,12 +19,11 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.times import seconds_between
 from tableferry.operators.attempts import distinct_attempts
+from tableferry.operators.lookup import Lookup
 from tableferry.sources.workspace import Folder, checkpoint, checkpoint_and_measure
 
 CONDITIONS = ("length", "tier", "concurrency", "started_at")
 
-# Rarer and unseen tiers share the effects that are learned over all tiers.
-_TIERS_WITH_OWN_EFFECT = 32
 # Sizes, as powers of two, at which the effect of size may bend: small files cost a fixed latency,
 # large ones cost bandwidth.
 _SIZE_KNOTS = (17, 20, 22, 24, 27)
@@ -38,33 +38,42 @@ _GRID = (
     "weekday(started_at) >= 5 AS is_weekend",
 )
 _CELL = ("size_class", "load_class", "shift", "is_weekend")
+# Rises from 0 to 1 between files of 1 MB and 256 MB. A tier may have an effect on these of its own.
+_LARGENESS = "least(greatest(size_class - 20, 0) / 8, 1)"
+_EFFECT_SCHEMA = "tier string, effect double, large_effect double"
 
 
 @dataclass(frozen=True)
 class CopyModel:
-    """A linear score over the conditions: log seconds for durations, log odds for failures."""
+    """A linear score over the conditions: log seconds for durations, log odds for failures.
+
+    ``tier_effects`` has ``tier, effect, large_effect``. A tier that it lacks has no effect.
+    """
 
-    tiers: list[str | None]
     intercept: float
     weights: dict[str, float]
+    tier_effects: DataFrame
 
     def score(self, transfers: DataFrame) -> DataFrame:
         """Add a finite ``score`` to rows that have the ``CONDITIONS``."""
-        features = _features(len(self.tiers), detailed=True)
-        terms = [f"{features[name]} * {weight}D" for name, weight in self.weights.items()]
-        total = F.expr(" + ".join([f"{self.intercept}D", *terms]))
+        of_tier = F.expr(f"coalesce(effect + large_effect * {_LARGENESS}, 0)")
+        total = _shared_score(self.intercept, self.weights) + of_tier
         bounded = F.least(F.greatest(total, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
-        placed = transfers.selectExpr("*", *_GRID).select("*", _tier_number(self.tiers))
+        effects = Lookup(self.tier_effects, "tier", match_nulls=True)
+        placed = effects.join(transfers.selectExpr("*", *_GRID), "left")
         return placed.select(*transfers.columns, bounded.alias("score"))
 
     def save(self, folder: Folder) -> None:
         """Store the model in a folder that holds none yet."""
-        folder.write_text("model.json", json.dumps(asdict(self), indent=2))
+        folder.write_table("tier_effects", self.tier_effects)
+        shared = {"intercept": self.intercept, "weights": self.weights}
+        folder.write_text("model.json", json.dumps(shared, indent=2))
 
     @classmethod
     def load(cls, folder: Folder) -> CopyModel:
         """The model stored in the folder."""
-        return cls(**json.loads(folder.read_text("model.json")))
+        shared = json.loads(folder.read_text("model.json"))
+        return cls(**shared, tier_effects=folder.read_table("tier_effects", _EFFECT_SCHEMA))
 
 
 def timed_copies(attempts: DataFrame) -> DataFrame:
@@ -104,8 +113,22 @@ def predict_failures(model: CopyModel, transfers: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
-    tiers, cells = _count_into_cells(examples, label)
-    features = _features(len(tiers), detailed=family == "gaussian")
+    # Summing labels as decimals makes the result independent of the order of the rows.
+    by_tier = checkpoint(
+        examples.selectExpr("*", *_GRID)
+        .groupBy("tier", *_CELL)
+        .agg(F.count("*").alias("n"), F.sum(label.cast("decimal(8,4)")).alias("total"))
+    )
+    cells = by_tier.groupBy(*_CELL).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    intercept, weights = _fit_shared(cells.sort(*_CELL), family)
+    scored = by_tier.withColumn("score", _shared_score(intercept, weights))
+    effects = _failure_effects(scored) if family == "binomial" else _duration_effects(scored)
+    return CopyModel(intercept, weights, effects)
+
+
+def _fit_shared(cells: DataFrame, family: str) -> tuple[float, dict[str, float]]:
+    """The intercept and weights, from the number ``n`` and ``total`` of each cell's labels."""
+    features = _features(detailed=family == "gaussian")
     cells, seen = checkpoint_and_measure(
         cells.selectExpr("n", "total", *[f"{sql} AS {name}" for name, sql in features.items()]),
         n=F.zeroifnull(F.sum("n")),
@@ -115,7 +138,7 @@ def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
     varying = [name for name in features if seen[name]]
     one_outcome = family == "binomial" and seen["total"] in (0, seen["n"])
     if one_outcome or not varying:
-        return CopyModel(tiers, _flat_score(seen["total"], seen["n"], family), {})
+        return _flat_score(seen["total"], seen["n"], family), {}
 
     training = cells.select(
         array_to_vector(F.array(*varying)).alias("features"),
@@ -128,23 +151,37 @@ def _fit(examples: DataFrame, label: Column, family: str) -> CopyModel:
         family=family, weightCol="weight", regParam=penalty, tol=1e-3
     ).fit(training)
     weights = {name: round(float(value), 6) for name, value in zip(varying, fitted.coefficients)}
-    return CopyModel(tiers, round(fitted.intercept, 6), weights)
+    return round(fitted.intercept, 6), weights
 
 
-def _count_into_cells(examples: DataFrame, label: Column) -> tuple[list[str | None], DataFrame]:
-    """The most frequent tiers, and the number ``n`` and ``total`` of the labels in each cell."""
-    # Summing labels as decimals makes the result independent of the order of the rows.
-    by_tier = checkpoint(
-        examples.selectExpr("*", *_GRID)
-        .groupBy("tier", *_CELL)
-        .agg(F.count("*").alias("n"), F.sum(label.cast("decimal(8,4)")).alias("total"))
-    )
-    ranking = by_tier.groupBy("tier").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tier")
-    tiers = [row.tier for row in ranking.take(_TIERS_WITH_OWN_EFFECT)]
-    cells = by_tier.groupBy(_tier_number(tiers), *_CELL).agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total")
+def _shared_score(intercept: float, weights: dict[str, float]) -> Column:
+    features = _features(detailed=True)
+    terms = [f"{features[name]} * {weight}D" for name, weight in weights.items()]
+    return F.expr(" + ".join([f"{intercept}D", *terms]))
+
+
+def _sums_per_tier(cells: DataFrame, **terms: str) -> DataFrame:
+    sums = [f"double(sum(CAST({sql} AS DECIMAL(28, 8)))) AS {name}" for name, sql in terms.items()]
+    return cells.groupBy("tier").agg(*map(F.expr, sums))
+
+
+def _duration_effects(cells: DataFrame) -> DataFrame:
+    """Per tier, a ridge regression of the residual on largeness, with a penalty of one attempt."""
+    x, y = _LARGENESS, "(total - n * score)"
+    sums = _sums_per_tier(cells, n="n", x=f"n * {x}", xx=f"n * pow({x}, 2)", y=y, xy=f"{x} * {y}")
+    determinant = "((n + 1) * (xx + 1) - x * x)"
+    return sums.selectExpr(
+        "tier",
+        f"((xx + 1) * y - x * xy) / {determinant} AS effect",
+        f"((n + 1) * xy - x * y) / {determinant} AS large_effect",
     )
-    return tiers, cells.sort("tier_number", *_CELL)
+
+
+def _failure_effects(cells: DataFrame) -> DataFrame:
+    """Per tier, the log of its odds over the expected odds, with five more of either outcome."""
+    sums = _sums_per_tier(cells, n="n", seen="total", expected="n / (1 + exp(-score))")
+    effect = "ln((seen + 5) / (n - seen + 5)) - ln((expected + 5) / (n - expected + 5))"
+    return sums.selectExpr("tier", f"{effect} AS effect", "0D AS large_effect")
 
 
 def _flat_score(total: float, n: int, family: str) -> float:
@@ -154,13 +191,7 @@ def _flat_score(total: float, n: int, family: str) -> float:
     return total / n if n else 0.0
 
 
-def _tier_number(tiers: list[str | None]) -> Column:
-    """The tier's place in the list, or -1."""
-    numbers = [F.when(F.col("tier").eqNullSafe(tier), n) for n, tier in enumerate(tiers)]
-    return F.coalesce(*numbers, F.lit(-1)).alias("tier_number")
-
-
-def _features(n_tiers: int, detailed: bool) -> dict[str, str]:
+def _features(detailed: bool) -> dict[str, str]:
     """The terms of the score, as SQL over a cell of the grid, scaled to about unit range.
 
     A duration tells far more than a yes or no, so only durations support the detailed terms.
@@ -169,12 +200,9 @@ def _features(n_tiers: int, detailed: bool) -> dict[str, str]:
     def size_above(knot: int) -> str:
         return f"greatest(size_class - {knot}, 0) / 8"
 
-    in_tier = {f"tier_{n}": f"tier_number = {n}" for n in range(n_tiers)}
     features = {"load": "load_class / 8", "size": size_above(0), "size_above_20": size_above(20)}
-    features |= in_tier | {f"shift_{n}": f"shift = {n}" for n in range(24 // _HOURS_PER_SHIFT)}
+    features |= {f"shift_{n}": f"shift = {n}" for n in range(24 // _HOURS_PER_SHIFT)}
     if detailed:
-        large = f"least({size_above(20)}, 1)"
         features |= {"load_squared": "pow(load_class / 8, 2)", "weekend": "is_weekend"}
         features |= {f"size_above_{knot}": size_above(knot) for knot in _SIZE_KNOTS}
-        features |= {f"{name}_large": f"IF({test}, {large}, 0)" for name, test in in_tier.items()}
     return {name: f"double({sql})" for name, sql in features.items()}

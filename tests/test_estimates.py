@@ -182,10 +182,27 @@ def test_stored_models_predict_sanely_from_little_training(spark, tmp_path, trai
     ):
         model, folder = fit(examples.where(training)), Folder(spark, str(tmp_path / name))
         model.save(folder)
-        assert models.CopyModel.load(folder) == model
+        assert_same_rows(predict(models.CopyModel.load(folder), examples), predict(model, examples))
         assert all(0 < row[-1] < ceiling for row in tuples(predict(model, examples)))
 
 
+def test_forty_tiers_and_a_rare_null_each_get_their_own_effect(spark):
+    examples = spark.range(8020).selectExpr(
+        "IF(id < 8000, string(id % 40), NULL) tier",
+        "IF(id < 8000, id % 40 + 1, 100D) actual_seconds",
+        "id >= 8000 OR id DIV 40 < 2 * (id % 40) failed",
+        *("1000 length", "8 concurrency", "TIMESTAMP_NTZ '2024-01-01 00:00:00' started_at"),
+    )
+    tiers = examples.drop("failed").distinct()
+    durations = models.predict_durations(models.fit_durations(examples), tiers)
+    for actual, predicted in tuples(durations["actual_seconds", "predicted_seconds"]):
+        assert predicted == pytest.approx(actual, rel=0.1)
+    failures = models.predict_failures(models.fit_failures(examples), tiers)
+    chances = [chance for _, chance in sorted(tuples(failures["actual_seconds", "failure_chance"]))]
+    assert len(chances) == 41
+    assert chances == sorted(set(chances))
+
+
 def test_forecast_covers_exactly_the_due_files_of_each_wave(spark, data_dir):
     due = f"""
         SELECT wave_id, count(*), sum(bytes_to_copy)::BIGINT
