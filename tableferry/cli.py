@@ -11,7 +11,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators.specs import Accounts
-from tableferry.plans import scan_validation, stocktaking
+from tableferry.plans import scan_validation, snapshot_checks, stocktaking
+from tableferry.plans.cloning import clone_snapshots
 from tableferry.plans.folder_validation import CheckOptions, validate_folders
 from tableferry.plans.migration import migrate
 from tableferry.plans.outcome import PairsFailed
@@ -58,6 +59,24 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return _announced(report.folder, report.verdicts)
 
 
+def _validate_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
+    report = snapshot_checks.validate_snapshots(
+        *_specs_and_store(spark, args), accounts=_accounts(args), output_dir=args.output_dir
+    )
+    return _announced(report.folder, report.verdicts)
+
+
+def _outside(spark: SparkSession, args: Namespace) -> DataFrame:
+    return snapshot_checks.find_outside_references(
+        *_specs_and_store(spark, args), accounts=_accounts(args), output_dir=args.output_dir
+    )
+
+
+def _clone(spark: SparkSession, args: Namespace) -> DataFrame:
+    inputs = *_specs_and_store(spark, args), FileStore(args.target), CopyOptions(args.concurrency)
+    return clone_snapshots(*inputs, accounts=_accounts(args), output_dir=args.output_dir)
+
+
 def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     options = _options(CopyOptions, args), _options(CheckOptions, args)
     inputs = *_specs_and_store(spark, args), *options
@@ -133,6 +152,11 @@ def _parser() -> ArgumentParser:
     copy.add_argument("--dry-run", action="store_true", help="only say what would be copied")
     command("validate", _validate, "check the copies", pairs, checking, reporting)
     command("migrate", _migrate, "copy, then check", pairs, copying, checking)
+    command("validate-snapshots", _validate_snapshots, "check live rows only", pairs, reporting)
+    command("outside-references", _outside, "find files read from elsewhere", pairs, reporting)
+    clone = command("clone", _clone, "copy only the live files of each source", pairs, reporting)
+    clone.add_argument("--target", required=True, help="gets a folder for each clone")
+    clone.add_argument("--concurrency", type=int, default=CopyOptions.concurrency)
     command("manifest", _manifest, "list the files of both sides", pairs, reporting)
     command("inventory", _inventory, "write the tables that queries read", pairs, reporting)
     scans = command("validate-scans", _validate_scans, "check an inventory", reading, reporting)
@@ -157,7 +181,8 @@ def _pair_arguments() -> ArgumentParser:
 def _copy_arguments() -> ArgumentParser:
     group = ArgumentParser(add_help=False)
     group.add_argument("--state-dir", required=True, help="keeps plans and reports between runs")
-    group.add_argument("--concurrency", type=int, help="most transfers in flight")
+    group.add_argument("--concurrency", type=int, help="transfers in flight on the whole cluster")
+    group.add_argument("--buffer-mb", type=int, help="memory of one task for files in flight")
     group.add_argument("--log-level", choices=("INFO", "WARNING", "ERROR"), help="of the job's log")
     group.add_argument("--max-tries", type=int, help="per file, for errors that may pass")
     group.add_argument("--compare-lengths", action="store_true", help="recopy cut-off files")
@@ -170,7 +195,14 @@ def _check_arguments() -> ArgumentParser:
     group.add_argument("--table-format", help="parquet, orc or any that Spark has a reader for")
     group.add_argument("--groupings", nargs="+", help="what a spec's group_column may name")
     group.add_argument(
-        "--quick", dest="decode_all", action="store_false", help="read only the grouping column"
+        "--any-grouping",
+        dest="groupings",
+        action="store_const",
+        const=None,
+        help="let trusted specs name any column or SQL expression",
     )
+    group.add_argument("--partition-folders", action="store_true", help="read name=value folders")
+    group.add_argument("--commit-members", nargs="+", help="further members of commits to compare")
+    group.add_argument("--deep", dest="decode_all", action="store_true", help="decode all columns")
     group.set_defaults(**vars(CheckOptions()))
     return group

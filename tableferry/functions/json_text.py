@@ -22,3 +22,13 @@ def parse_object(text: Column, fields: str) -> Column:
 
     # Passing the array through a lambda binds it to a name, so the text is parsed only once.
     return F.transform(F.array(parsed), first_if_complete)[0]
+
+
+def canonical_members(text: Column, without: str) -> Column:
+    """A JSON object as a text that does not depend on spacing or on the order of members.
+
+    Its null members and the one named ``without`` are left out. Other text is kept as it is.
+    """
+    members = F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
+    kept = F.map_filter(members, lambda name, value: (name != without) & ~F.is_variant_null(value))
+    return F.coalesce(F.to_json(kept), text)

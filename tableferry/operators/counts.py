@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.aggregates import sum_if
+from tableferry.functions.aggregates import max_if, sum_if
 from tableferry.functions.text import lower_name
-from tableferry.operators.lookup import Lookup
-from tableferry.operators.records import changed_records
+from tableferry.operators.records import RECORD_KEY, keyed
 from tableferry.operators.sides import (
     SIDES,
     count_sides,
     counts_differ,
+    on_side,
     side_counts,
     side_sums,
     stack_sides,
@@ -22,11 +22,17 @@ DEFAULT_GROUPING = "date"
 GROUPINGS = ("date", "market", "status", "quantity")
 
 
-def grouping_of(groupings: Sequence[str] = GROUPINGS) -> Column:
-    """Which of the groupings a spec's ``group_column`` names, in any case; null if none."""
+def grouping_of(groupings: Sequence[str] | None = GROUPINGS) -> Column:
+    """Which of the groupings a spec's ``group_column`` names, in any case; null if none.
+
+    Without a list to choose from, it is whatever the spec says.
+    """
+    named = F.coalesce("group_column", F.lit(DEFAULT_GROUPING))
+    if groupings is None:
+        return named
     by_name = {grouping.lower(): grouping for grouping in groupings}
     choices = F.create_map(*[F.lit(text) for entry in by_name.items() for text in entry])
-    return choices[lower_name(F.coalesce("group_column", F.lit(DEFAULT_GROUPING)))]
+    return choices[lower_name(named)]
 
 
 class PairGroups:
@@ -39,20 +45,18 @@ class PairGroups:
 
     def __init__(self, specs: DataFrame, groupings: Sequence[str] = GROUPINGS):
         self._values = {f"group_value_{n}": grouping for n, grouping in enumerate(groupings)}
-        self._choices = Lookup(
-            specs.select("pair_id", grouping_of(groupings).alias("grouping")), "pair_id"
-        )
+        self._choices = specs.select("pair_id", grouping_of(groupings).alias("grouping"))
         self.key = ["pair_id", *self._values]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``grouping`` and the columns of the ``key``; they are null without a usable spec."""
         chosen = F.col("grouping")
         values = {name: F.when(chosen == sql, F.expr(sql)) for name, sql in self._values.items()}
-        return self._choices.join(rows, "left").withColumns(values)
+        return rows.join(self._choices, "pair_id", "left").withColumns(values)
 
-    def shown(self, prefix: str = "") -> Column:
-        """The group's value as text, from key columns whose names may have a prefix."""
-        return F.coalesce(*[F.col(prefix + name).cast("string") for name in self._values])
+    def shown(self) -> Column:
+        """The group's value as text."""
+        return F.coalesce(*[F.col(name).cast("string") for name in self._values])
 
     def count(self, source: DataFrame, destination: DataFrame) -> DataFrame:
         """Both sides' rows per group, 0 for none, with its ``grouping`` and its ``group_key``."""
@@ -106,17 +110,19 @@ def group_moves(groups: PairGroups, source: DataFrame, destination: DataFrame) -
 
     def direction(start: str, end: str, taken: bool) -> Column:
         return F.struct(
-            groups.shown(f"{start}_").alias("from_key"),
-            groups.shown(f"{end}_").alias("to_key"),
+            F.col(start).alias("from_key"),
+            F.col(end).alias("to_key"),
             F.lit(taken).alias("taken"),
         )
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return groups.assign(rows).select("record_id", *groups.key)
-
     both = F.array(direction(*SIDES, True), direction(*reversed(SIDES), False))
     return (
-        changed_records(placed(source), placed(destination))
+        groups.assign(stack_sides(keyed(source), keyed(destination)))
+        .where("grouping IS NOT NULL")
+        .select(*RECORD_KEY, "is_source", groups.shown().alias("group_key"))
+        .groupBy(*RECORD_KEY)
+        .agg(*side_counts(), *[max_if(on_side(side), "group_key").alias(side) for side in SIDES])
+        .where("source_count = 1 AND destination_count = 1 AND source IS DISTINCT FROM destination")
         .select("pair_id", F.inline(both))
         .groupBy("pair_id", "from_key", "to_key")
         .agg(

@@ -3,26 +3,39 @@
 import json
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.aggregates import max_if
-from tableferry.operators.lookup import Lookup
 from tableferry.operators.sides import SIDES
 from tableferry.operators.specs import roots_by_side
+from tableferry.sources.workspace import materialize
 
 _FLAT_FIELDS = "array<struct<path: string, type: string, nullable: boolean>>"
 
 
 def current_schemas(schema_texts: DataFrame) -> DataFrame:
-    """Each table's last well-formed schema, flattened: ``root, fields``."""
-    flatten = F.udf(flatten_schema, _FLAT_FIELDS, useArrow=True)
-    declared = F.struct("version", "line", "fields")
+    """Each table's last well-formed schema, flattened: ``root, fields``.
+
+    Tables repeat a few schemas over and over, so each distinct text is parsed only once.
+    """
+
+    def flatten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            fields = texts["schema_text"].map(flatten_schema)
+            yield pd.DataFrame({"digest": texts["digest"], "fields": fields}).dropna()
+
+    declared = materialize(
+        schema_texts.groupBy(F.col("table_root").alias("root"), "schema_text")
+        .agg(F.max(F.struct("version", "line")).alias("place"))
+        .withColumn("digest", F.sha2("schema_text", 256))
+    )
+    texts = declared.select("digest", "schema_text").distinct()
     return (
-        schema_texts.withColumn("fields", flatten("schema_text"))
-        .groupBy(F.col("table_root").alias("root"))
-        .agg(max_if(F.isnotnull("fields"), declared)["fields"].alias("fields"))
-        .where(F.isnotnull("fields"))
+        declared.join(texts.mapInPandas(flatten, f"digest string, fields {_FLAT_FIELDS}"), "digest")
+        .groupBy("root")
+        .agg(F.max_by("fields", "place").alias("fields"))
     )
 
 
@@ -32,8 +45,8 @@ def differing_schema_fields(pairs: DataFrame, schemas: DataFrame) -> DataFrame:
     ``pairs`` has the roots of ``specs.complete_specs``. Pairs without two schemas give no rows.
     """
     both = (
-        Lookup(schemas, "root")
-        .join(roots_by_side(pairs))
+        roots_by_side(pairs)
+        .join(schemas, "root")
         .groupBy("pair_id")
         .agg(*[max_if(F.col("side") == side, "fields").alias(side) for side in SIDES])
         .where(F.col("source") != F.col("destination"))

@@ -72,7 +72,7 @@ def pair_verdicts(report: DataFrame) -> DataFrame:
 def folder_verdicts(figures: DataFrame) -> DataFrame:
     """One row per pair: its ``problem`` if it has one, else whether it passed all three checks.
 
-    ``figures`` must have ``grouping``, ``problem`` and the ``error`` behind the problem.
+    ``figures`` must have ``grouping``, ``problem``, the ``error`` behind it and a ``warning``.
     """
     groups_match = F.isnotnull("grouping") & (F.col("differing_groups") == 0)
     history_match = F.col("unmatched_commits") == 0
@@ -88,6 +88,7 @@ def folder_verdicts(figures: DataFrame) -> DataFrame:
         F.coalesce("problem", verdict).alias("status"),
         *[F.when(F.isnull("problem"), finding).alias(name) for name, finding in findings.items()],
         "error",
+        "warning",
     )
 
 

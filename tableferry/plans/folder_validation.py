@@ -6,36 +6,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.aggregates import sum_if
 from tableferry.functions.paths import LOG_FOLDER
 from tableferry.operators.counts import GROUPINGS, differing_groups, grouping_of
 from tableferry.operators.history import COMMIT_KEY, pair_commits, unmatched_commits
-from tableferry.operators.lookup import Lookup
 from tableferry.operators.sides import SIDES, split_sides, stack
 from tableferry.operators.specs import Accounts, complete_specs, roots_by_side
 from tableferry.operators.verdicts import folder_verdicts, pair_figures
 from tableferry.plans.outcome import OnFailure, conclude
 from tableferry.plans.scan_validation import ValidationReport
 from tableferry.sources import commit_log
-from tableferry.sources.data_files import FILE_FORMATS, count_by_file, count_by_table
+from tableferry.sources.data_files import count_by_file, count_by_table, counts_per_pair
+from tableferry.sources.file_columns import FILE_FORMATS, ColumnReader
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.listing import Listing, list_files
-from tableferry.sources.workspace import materialize_all, run_folder
+from tableferry.sources.workspace import (
+    materialize,
+    materialize_all,
+    run_folder,
+    temporary_intermediates,
+)
 
 
 @dataclass(frozen=True)
 class CheckOptions:
     """How the tables are read.
 
-    ``groupings`` are what a spec's ``group_column`` may name. Parquet and ORC tables grouped by
-    plain columns are all read in one job; there, ``decode_all`` decodes every column to find
-    damage anywhere in a file. Any other ``table_format``, such as "delta", and groupings that are
-    SQL expressions go through Spark's reader, table by table.
+    ``groupings`` are the columns and SQL expressions that a spec's ``group_column`` may name. With
+    None it may name any, which is only safe for trusted specs. With ``partition_folders``, a folder
+    ``name=value`` supplies that column to its files. ``commit_members`` are compared in addition to
+    the usual members of a commit.
+
+    Parquet and ORC tables are read together, each in its footers and group columns only;
+    ``decode_all`` decodes every column, to find damage anywhere in a file. Any other
+    ``table_format``, such as "delta", goes through Spark's reader, table by table.
     """
 
     table_format: str = "parquet"
-    groupings: Sequence[str] = GROUPINGS
-    decode_all: bool = True
+    groupings: Sequence[str] | None = GROUPINGS
+    decode_all: bool = False
+    partition_folders: bool = False
+    commit_members: Sequence[str] = ()
 
 
 def validate_folders(
@@ -50,30 +60,33 @@ def validate_folders(
     """Compare total rows, rows per group and commit history of each spec's two tables.
 
     A pair is *missing* if a side has no commit file and *unreadable* if a side is damaged; neither
-    stops the other pairs. A table that several specs share is read once for each grouping.
+    stops the other pairs. A table that several specs share is read once for each grouping. A pair
+    whose rows all lack the group column has one null group, and a ``warning`` that says so.
 
     The job fails after the report unless all pairs passed or ``on_failure`` is "report".
     """
     pairs = complete_specs(specs, accounts).withColumn("grouping", grouping_of(options.groupings))
-    listing = list_files(store, roots_by_side(pairs), marker=LOG_FOLDER)
-    sides = Lookup(_sides_of_present_pairs(pairs, listing), "root")
-    group_counts, commits = materialize_all(
-        _count_groups(store, listing, sides, options),
-        sides.join(commit_log.read_commits(store, listing)),
-    )
-    errors = stack(group_counts, commits, sides.join(listing.errors)).where(F.isnotnull("error"))
-    compared = commits.select("side", *COMMIT_KEY, "commit_time", *commit_log.COMMIT_FIELDS)
-    paired, judged = materialize_all(
-        pair_commits(*split_sides(compared)), _with_problems(pairs, sides.table, errors)
-    )
-
-    sound = Lookup(judged.where(F.isnull("problem")).select("pair_id"), "pair_id")
     folder = run_folder(specs.sparkSession, "validation", output_dir)
-    written = folder.write_tables(
-        verdicts=folder_verdicts(pair_figures(judged, group_counts, paired)),
-        differing_groups=sound.join(differing_groups(group_counts), "left_semi"),
-        unmatched_commits=sound.join(unmatched_commits(paired), "left_semi"),
-    )
+    fields = commit_log.fields_with(options.commit_members)
+    with temporary_intermediates(folder.spark):
+        listing = list_files(store, roots_by_side(pairs), marker=LOG_FOLDER)
+        sides = materialize(_sides_of_present_pairs(pairs, listing))
+        group_counts, commits = materialize_all(
+            counts_per_pair(sides, _count_groups(store, listing, sides, options)),
+            commit_log.read_commits(store, listing, fields).join(sides, "root"),
+        )
+        errors = stack(commits.where("error IS NOT NULL"), listing.errors.join(sides, "root"))
+        compared = commits.select("side", *COMMIT_KEY, "commit_time", *fields)
+        paired, judged = materialize_all(
+            pair_commits(*split_sides(compared)), _with_problems(pairs, sides, group_counts, errors)
+        )
+        sound = judged.where("problem IS NULL")
+        grouped = sound.where("grouping IS NOT NULL")
+        written = folder.write_tables(
+            verdicts=folder_verdicts(pair_figures(judged, group_counts, paired)),
+            differing_groups=differing_groups(group_counts).join(grouped, "pair_id", "left_semi"),
+            unmatched_commits=unmatched_commits(paired).join(sound, "pair_id", "left_semi"),
+        )
     conclude(written["verdicts"].where("status != 'passed'"), "did not pass", folder, on_failure)
     return ValidationReport(folder, **written)
 
@@ -81,44 +94,39 @@ def validate_folders(
 def _sides_of_present_pairs(pairs: DataFrame, listing: Listing) -> DataFrame:
     """``roots_by_side`` for the pairs whose roots both have a commit file or a listing error."""
     sightings = stack(commit_log.listed_commits(listing), listing.errors)
-    tables = Lookup(sightings.select("root").distinct(), "root")
+    tables = sightings.select("root").distinct()
     for side in SIDES:
-        pairs = tables.join(pairs.withColumn("root", F.col(f"{side}_root")), "left_semi")
+        pairs = pairs.withColumn("root", F.col(f"{side}_root")).join(tables, "root", "left_semi")
     return roots_by_side(pairs.drop("root"), "grouping")
 
 
 def _count_groups(
-    store: FileStore, listing: Listing, sides: Lookup, options: CheckOptions
+    store: FileStore, listing: Listing, sides: DataFrame, options: CheckOptions
 ) -> DataFrame:
-    """Both sides' rows per pair and group, with an ``error`` where a file could not be read."""
-    tables = sides.table.select("root", "grouping").distinct()
-    by_column = all(name.isidentifier() for name in options.groupings)
-    if options.table_format in FILE_FORMATS and by_column:
-        counts = count_by_file(store, listing, tables, options.table_format, options.decode_all)
-    else:
-        counts = count_by_table(store, tables, options.table_format)
-    per_table = counts.groupBy("root", F.col("grouping").alias("counted_by"), "group_key").agg(
-        F.sum("n_rows").alias("n_rows"), F.min("error").alias("error")
-    )
-    return (
-        sides.join(per_table)
-        .where(F.equal_null("grouping", "counted_by"))
-        .groupBy("pair_id", "grouping", "group_key")
-        .agg(
-            *[sum_if(F.col("side") == side, "n_rows").alias(f"{side}_count") for side in SIDES],
-            F.min("error").alias("error"),
-        )
-    )
+    tables = sides.select("root", "grouping").distinct()
+    if options.table_format not in FILE_FORMATS:
+        return count_by_table(store, tables, options.table_format)
+    reader = ColumnReader(store, options.table_format, options.decode_all)
+    return count_by_file(reader, listing, tables, options.partition_folders)
 
 
-def _with_problems(pairs: DataFrame, present_sides: DataFrame, errors: DataFrame) -> DataFrame:
-    """Each pair's ``grouping``, its ``problem`` if it has one, and an ``error`` behind that."""
+def _with_problems(
+    pairs: DataFrame, present_sides: DataFrame, group_counts: DataFrame, errors: DataFrame
+) -> DataFrame:
+    """Each pair's usable ``grouping``, any ``problem`` with its ``error``, and any ``warning``."""
     problem = F.when(F.count("side") == 0, "missing").when(F.count("error") > 0, "unreadable")
+    grouping = F.when(F.count_if(~F.col("usable")) == 0, F.max("grouping"))
+    is_blind = F.expr("sum(source_count + destination_count) > 0 AND NOT bool_or(found)")
+    warning = F.when(is_blind, F.concat(F.lit("no data file has a column for "), grouping))
     findings = stack(
         pairs.select("pair_id", "grouping"),
-        present_sides.select("pair_id", "grouping", "side"),
-        errors.select("pair_id", "grouping", "error"),
+        present_sides.select("pair_id", "side"),
+        group_counts,
+        errors.select("pair_id", "error"),
     )
-    return findings.groupBy("pair_id", "grouping").agg(
-        problem.alias("problem"), F.min("error").alias("error")
+    return findings.groupBy("pair_id").agg(
+        grouping.alias("grouping"),
+        problem.alias("problem"),
+        F.min("error").alias("error"),
+        warning.alias("warning"),
     )

@@ -6,9 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tableferry.operators import counts, history, verdicts
-from tableferry.operators.lookup import Lookup
 from tableferry.plans.outcome import OnFailure, conclude
-from tableferry.sources.workspace import Folder, materialize, materialize_all, run_folder
+from tableferry.sources.workspace import (
+    Folder,
+    materialize,
+    materialize_all,
+    run_folder,
+    temporary_intermediates,
+)
 
 Sides = tuple[DataFrame, DataFrame]
 
@@ -37,16 +42,16 @@ def validate_scans(
     ``rows`` and ``histories`` each hold the source, then the destination. Both are read once.
     """
     pairs = specs.select("pair_id", counts.grouping_of(groupings).alias("grouping"))
-    group_counts, commits = materialize_all(
-        counts.PairGroups(specs, groupings).count(*rows), history.pair_commits(*histories)
-    )
-
     folder = run_folder(specs.sparkSession, "validation", output_dir)
-    written = folder.write_tables(
-        verdicts=verdicts.check_report(verdicts.pair_figures(pairs, group_counts, commits)),
-        differing_groups=counts.differing_groups(group_counts),
-        unmatched_commits=history.unmatched_commits(commits),
-    )
+    with temporary_intermediates(folder.spark):
+        group_counts, commits = materialize_all(
+            counts.PairGroups(specs, groupings).count(*rows), history.pair_commits(*histories)
+        )
+        written = folder.write_tables(
+            verdicts=verdicts.check_report(verdicts.pair_figures(pairs, group_counts, commits)),
+            differing_groups=counts.differing_groups(group_counts),
+            unmatched_commits=history.unmatched_commits(commits),
+        )
     conclude(written["verdicts"].where("NOT passed"), "failed a check", folder, on_failure)
     return ValidationReport(folder, **written)
 
@@ -66,18 +71,18 @@ def validate_waves_by_legacy_rules(
     evidence covers the one failed pair of each wave.
     """
     pairs = specs.select("pair_id", "wave_id", counts.grouping_of(groupings).alias("grouping"))
-    group_counts, commits = materialize_all(
-        counts.PairGroups(specs, groupings).count(*rows),
-        history.pair_commits(*histories, keep_map_order=True),
-    )
-    figures = materialize(verdicts.pair_figures(pairs, group_counts, commits))
-
     folder = run_folder(specs.sparkSession, "legacy-validation", output_dir)
-    report = folder.write_table("verdicts", verdicts.legacy_wave_report(figures))
-    failed = Lookup(report.where("status = 'failed'").select("pair_id"), "pair_id")
-    evidence = folder.write_tables(
-        differing_groups=failed.join(counts.unmatched_source_groups(group_counts)),
-        unmatched_commits=failed.join(history.unmatched_source_commits(commits)),
-    )
-    conclude(failed.table, "stopped their wave", folder, on_failure)
+    with temporary_intermediates(folder.spark):
+        group_counts, commits = materialize_all(
+            counts.PairGroups(specs, groupings).count(*rows),
+            history.pair_commits(*histories, keep_map_order=True),
+        )
+        figures = materialize(verdicts.pair_figures(pairs, group_counts, commits))
+        report = folder.write_table("verdicts", verdicts.legacy_wave_report(figures))
+        failed = report.where("status = 'failed'").select("pair_id")
+        evidence = folder.write_tables(
+            differing_groups=counts.unmatched_source_groups(group_counts).join(failed, "pair_id"),
+            unmatched_commits=history.unmatched_source_commits(commits).join(failed, "pair_id"),
+        )
+    conclude(failed, "stopped their wave", folder, on_failure)
     return ValidationReport(folder, report, **evidence)

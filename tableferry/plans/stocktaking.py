@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.times import floor_to_second
-from tableferry.operators.lookup import Lookup
 from tableferry.operators.sides import SIDES, split_sides
 from tableferry.operators.specs import Accounts, accepted_routes, complete_specs, roots_by_side
 from tableferry.sources import commit_log
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.inventory import Inventory
 from tableferry.sources.listing import list_files
-from tableferry.sources.workspace import materialize_and_measure, run_folder
+from tableferry.sources.workspace import (
+    materialize_and_measure,
+    run_folder,
+    temporary_intermediates,
+)
 
 
 def write_manifest(
@@ -25,11 +28,13 @@ def write_manifest(
 
     Times are cut to whole seconds, which is all that many stores keep.
     """
-    roots = Lookup(roots_by_side(accepted_routes(specs, accounts)), "root")
-    manifest = roots.join(list_files(store, roots.table).complete().files).select(
-        "pair_id", "side", "rel_path", "length", floor_to_second(F.col("mtime")).alias("mtime")
-    )
-    return run_folder(specs.sparkSession, "manifest", output_dir).write_table("manifest", manifest)
+    folder = run_folder(specs.sparkSession, "manifest", output_dir)
+    roots = roots_by_side(accepted_routes(specs, accounts))
+    with temporary_intermediates(folder.spark):
+        files = list_files(store, roots).complete().files.join(roots, "root")
+        mtime = floor_to_second(F.col("mtime")).alias("mtime")
+        manifest = files.select("pair_id", "side", "rel_path", "length", mtime)
+        return folder.write_table("manifest", manifest)
 
 
 def take_inventory(
@@ -45,8 +50,17 @@ def take_inventory(
     files are read, so the cost does not depend on the size of the data.
     """
     spark = specs.sparkSession
-    roots = Lookup(roots_by_side(accepted_routes(specs, accounts)), "root")
-    listing = list_files(store, roots.table).complete()
+    inventory = Inventory(spark, run_folder(spark, "inventory", output_dir).path)
+    with temporary_intermediates(spark):
+        inventory.write(**_inventory_tables(specs, store, accounts))
+    return inventory
+
+
+def _inventory_tables(
+    specs: DataFrame, store: FileStore, accounts: Accounts
+) -> dict[str, DataFrame]:
+    roots = roots_by_side(accepted_routes(specs, accounts))
+    listing = list_files(store, roots).complete()
     commits, seen = materialize_and_measure(
         commit_log.read_commits(store, listing), error=F.min("error")
     )
@@ -54,14 +68,13 @@ def take_inventory(
         raise OSError(f"a commit file could not be read: {seen['error']}")
 
     files = listing.finished_files().withColumn("content_md5", F.lit(None).cast("string"))
-    source_actions, _ = split_sides(roots.join(commit_log.read_file_actions(store, listing)))
+    actions = commit_log.read_file_actions(store, listing)
+    source_actions, _ = split_sides(actions.join(roots, "root"))
     named = complete_specs(specs, accounts).select("pair_id", "src_account", "dst_account")
     tables = {
         "transfer_specs": specs.drop("src_account", "dst_account").join(named, "pair_id"),
         "file_actions": source_actions,
     }
     for kind, rows in (("manifest", files), ("history", commits)):
-        tables |= zip((f"{side}_{kind}" for side in SIDES), split_sides(roots.join(rows)))
-    inventory = Inventory(spark, run_folder(spark, "inventory", output_dir).path)
-    inventory.write(**tables)
-    return inventory
+        tables |= zip((f"{side}_{kind}" for side in SIDES), split_sides(rows.join(roots, "root")))
+    return tables

@@ -18,6 +18,7 @@ from tableferry.queries import (
     loads,
     rows,
     runs,
+    snapshots,
     specs,
     streams,
     validation,
@@ -28,7 +29,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Query]:
     """All queries by name."""
-    modules = (folders, validation, specs, histories, rows, files, loads, runs, streams)
+    modules = (folders, snapshots, validation, specs, histories, rows, files, loads, runs, streams)
     return {
         name: function
         for module in modules

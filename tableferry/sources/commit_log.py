@@ -5,7 +5,7 @@ functions first fetch those files from storage. No connector is needed. Commits
 has already removed cannot be recovered.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -18,6 +18,8 @@ from tableferry.sources.file_store import FileStore
 from tableferry.sources.file_tasks import RowAction, for_each_row
 from tableferry.sources.listing import Listing
 
+CommitFields = Mapping[str, tuple[str, str]]
+
 # History column, then its member in a commitInfo object and the member's type.
 COMMIT_FIELDS = {
     "operation": ("operation", "string"),
@@ -35,18 +37,27 @@ _COMMIT_FILE = rf"{LOG_FOLDER}/([0-9]{{20}})\.json\z"
 _COMMIT_LOCATION = rf"(?s)\A(.*)/{_COMMIT_FILE}"
 
 
+def fields_with(members: Iterable[str]) -> CommitFields:
+    """``COMMIT_FIELDS`` and further members, such as ``userName``, which are read as text."""
+    known = {member for member, _ in COMMIT_FIELDS.values()}
+    further = sorted(set(members) - known)
+    return COMMIT_FIELDS | {f"member_{n}": (member, "string") for n, member in enumerate(further)}
+
+
 def listed_commits(listing: Listing) -> DataFrame:
     """The listed files that are commits of the table at their root."""
     return listing.files.where(F.col("rel_path").rlike(rf"\A{_COMMIT_FILE}"))
 
 
-def read_commits(store: FileStore, listing: Listing) -> DataFrame:
+def read_commits(
+    store: FileStore, listing: Listing, fields: CommitFields = COMMIT_FIELDS
+) -> DataFrame:
     """``scan_commits`` for each listed ``root``, with an ``error`` if a file could not be read.
 
     A commit may add millions of files. Those lines are dropped as the file streams by.
     """
     files = _fetch(store, listing, _without_file_actions)
-    return scan_commits(files).withColumnRenamed("table_root", "root").drop("bad_lines")
+    return scan_commits(files, fields).withColumnRenamed("table_root", "root").drop("bad_lines")
 
 
 def read_file_actions(store: FileStore, listing: Listing) -> DataFrame:
@@ -55,14 +66,14 @@ def read_file_actions(store: FileStore, listing: Listing) -> DataFrame:
     return scan_file_actions(pieces).withColumnRenamed("table_root", "root")
 
 
-def scan_commits(files: DataFrame) -> DataFrame:
+def scan_commits(files: DataFrame, fields: CommitFields = COMMIT_FIELDS) -> DataFrame:
     """One history row per commit file.
 
-    The row has ``table_root``, ``version``, ``commit_time`` and the ``COMMIT_FIELDS`` of the
+    The row has ``table_root``, ``version``, ``commit_time`` and the ``fields`` of the
     file's first ``commitInfo`` line. Lines that are not JSON objects are skipped and counted in
     ``bad_lines``. Further columns of ``files`` are kept.
     """
-    members = ", ".join(f"{member}: {kind}" for member, kind in COMMIT_FIELDS.values())
+    members = ", ".join(f"`{member}`: {kind}" for member, kind in fields.values())
     return (
         _commit_files(files)
         .withColumn("lines", _parsed_lines(f"commitInfo: struct<{members}>"))
@@ -71,7 +82,7 @@ def scan_commits(files: DataFrame) -> DataFrame:
             "table_root",
             "version",
             F.col("mtime").alias("commit_time"),
-            *[F.col(f"info.{member}").alias(name) for name, (member, _) in COMMIT_FIELDS.items()],
+            *[F.col("info")[member].alias(name) for name, (member, _) in fields.items()],
             F.size(F.filter("lines", F.isnull)).cast("bigint").alias("bad_lines"),
             *[name for name in files.columns if name not in ("mtime", "content")],
         )
@@ -109,6 +120,17 @@ def scan_file_actions(files: DataFrame) -> DataFrame:
     )
 
 
+def whole_lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes, cut only at line ends."""
+    rest = b""
+    for block in blocks:
+        piece, _, rest = (rest + block).rpartition(b"\n")
+        if piece:
+            yield piece
+    if rest:
+        yield rest
+
+
 def _commit_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("location").rlike(_COMMIT_LOCATION)).withColumns(
         {
@@ -140,7 +162,7 @@ def _without_file_actions(store: FileStore, location: str, mtime: datetime) -> I
     try:
         lines = [
             line
-            for piece in _whole_lines(store.blocks(location))
+            for piece in whole_lines(store.blocks(location))
             for line in piece.split(b"\n")
             if b"commitInfo" in line or not line.startswith(openings)
         ]
@@ -151,16 +173,5 @@ def _without_file_actions(store: FileStore, location: str, mtime: datetime) -> I
 
 
 def _in_pieces(store: FileStore, location: str, mtime: datetime) -> Iterator[tuple]:
-    for piece in _whole_lines(store.blocks(location)):
+    for piece in whole_lines(store.blocks(location)):
         yield location, mtime, piece, None
-
-
-def _whole_lines(blocks: Iterable[bytes]) -> Iterator[bytes]:
-    """The same bytes, cut only at line ends."""
-    rest = b""
-    for block in blocks:
-        piece, _, rest = (rest + block).rpartition(b"\n")
-        if piece:
-            yield piece
-    if rest:
-        yield rest

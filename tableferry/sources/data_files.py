@@ -1,60 +1,132 @@
 """Counts the rows of many stored tables by group, without letting one bad table stop the rest.
 
-Both readers take ``tables`` with the columns ``root, grouping`` and give rows of ``COUNT_SCHEMA``,
-to be summed per group. What cannot be read gives a row with an ``error``.
+The counters give rows of ``COUNT_SCHEMA``, which ``counts_per_pair`` adds up. ``usable`` is false
+if the grouping does not fit the table, ``found`` says that the rows had a column for it, and what
+cannot be read gives a row with an ``error``.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+import json
+from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
-from pyarrow import orc, parquet
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    DataType,
+    DoubleType,
+    FloatType,
+    StructType,
+    TimestampType,
+)
 
-from tableferry.functions.paths import is_hidden
-from tableferry.operators.lookup import Lookup
+from tableferry.functions.aggregates import sum_if
+from tableferry.functions.paths import is_hidden, parent_folder, percent_decode
+from tableferry.functions.text import lower_name
+from tableferry.operators.sides import SIDES
 from tableferry.session import side_by_side
+from tableferry.sources.file_columns import ColumnReader
 from tableferry.sources.file_store import FileStore
-from tableferry.sources.file_tasks import for_each_row
+from tableferry.sources.file_tasks import task_count
 from tableferry.sources.listing import Listing
-from tableferry.sources.workspace import escape_glob, run_folder
+from tableferry.sources.workspace import checkpoint, empty_table, escape_glob, run_folder
 
-FILE_FORMATS = ("parquet", "orc")
-BYTES_PER_PART = 256 << 20
-COUNT_SCHEMA = "root string, grouping string, group_key string, n_rows bigint, error string"
+COUNT_SCHEMA = (
+    "root string, grouping string, group_key string, n_rows bigint, usable boolean, found boolean, "
+    "error string"
+)
+# Columns with their types, each a name or JSON text as in Spark's JSON form of a schema.
+FIELDS = "array<struct<name: string, type: string>>"
+
+_PLAIN_NAME = r"\A[\p{L}_][\p{L}\p{N}_]*\z"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_BRANCHES_PER_JOB = 64
+
+
+def is_mentioned(name: Column) -> Column:
+    """Whether the row's ``grouping`` has the name as a word, in any case."""
+    quoted = F.regexp_replace(lower_name(name), r"[\p{Punct}]", r"\\$0")
+    return F.regexp_like(lower_name(F.col("grouping")), F.format_string(r"(?<!\w)%s(?!\w)", quoted))
+
+
+def values_by_name(entries: Column, names: Column) -> Column:
+    """For each name the value of the last entry with that key in any case; empty text is null."""
+
+    def value(name: Column) -> Column:
+        named = F.filter(entries, lambda entry: lower_name(entry["key"]) == lower_name(name))
+        return F.nullif(F.try_element_at(named, F.lit(-1))["value"], F.lit(""))
+
+    return F.transform(names, value)
+
+
+def count_groups(reader: ColumnReader, files: DataFrame) -> DataFrame:
+    """Count the rows of ``files`` by the SQL ``expression`` that each of them names.
+
+    Besides what the reader needs, a file has its ``root`` and ``grouping``, the expression's
+    ``inputs`` as ``FIELDS``, and ``constants``: the texts of those inputs that are not in the file.
+    All tables with the same expression and inputs share a branch of the plan, so the plan grows
+    with the distinct expressions and not with the tables.
+    """
+    shape = F.sha2(F.to_json(F.struct("expression", "inputs")), 256)
+    files, spark = checkpoint(files.withColumn("shape", shape)), files.sparkSession
+    sizes = F.count("*").alias("n_files"), F.sum(F.greatest("length", F.lit(0.0))).alias("n_bytes")
+
+    def branch(shapes: list[Row], inputs: StructType | None) -> DataFrame:
+        own = files.where(F.col("shape").isin([shape.shape for shape in shapes]))
+        columns = F.col("columns") if inputs else F.lit([]).cast("array<string>").alias("columns")
+        rows = reader.read(
+            own.select("root", "grouping", "constants", "location", "length", columns),
+            [field.dataType for field in inputs or ()],
+            task_count(spark, sum(s.n_files for s in shapes), sum(s.n_bytes for s in shapes)),
+        )
+        return _keyed(rows, inputs, shapes[0].expression)
+
+    branches, unusable = [], []
+    for shape in files.groupBy("shape", "expression", "inputs").agg(*sizes).collect():
+        if (inputs := _inputs_if_usable(spark, shape)) is None:
+            unusable.append(shape)
+        else:
+            branches.append(branch([shape], inputs))
+    if unusable:
+        branches.append(branch(unusable, None))
+    while len(branches) > _BRANCHES_PER_JOB:
+        counted = _summed(reduce(DataFrame.union, branches[:_BRANCHES_PER_JOB]))
+        branches = [*branches[_BRANCHES_PER_JOB:], checkpoint(counted)]
+    return _summed(reduce(DataFrame.union, branches, empty_table(spark, COUNT_SCHEMA)))
 
 
 def count_by_file(
-    store: FileStore, listing: Listing, tables: DataFrame, file_format: str, decode_all: bool
+    reader: ColumnReader, listing: Listing, tables: DataFrame, partition_folders: bool
 ) -> DataFrame:
-    """Count any number of tables in one Spark job, whose tasks read the listed data files.
+    """Count the ``tables``, which have ``root, grouping``, from all of their listed data files.
 
-    Spark's own reader needs all paths in the application process and can only fail on a damaged
-    file or skip it silently. Data files are those with the format's extension that are not hidden.
-    A column that a file lacks is null. With ``decode_all`` every column is decoded to find damage
-    anywhere in the file; without it only the footer and the grouping column are read. The row
-    groups of a large file are shared out among several tasks.
+    Data files are those with the format's extension that are not hidden. A column that a file lacks
+    is null, or with ``partition_folders`` the text that a folder ``name=value`` gives it. Columns
+    are compared as text, and an expression takes their types from the files' footers.
     """
-    rel_path = F.col("rel_path")
-    data_files = listing.files.where(rel_path.endswith(f".{file_format}") & ~is_hidden(rel_path))
-    parts = (
-        Lookup(tables, "root")
-        .join(data_files)
-        .withColumn("n_parts", F.floor(F.col("length") / BYTES_PER_PART) + 1)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .select("root", "grouping", "location", "part", "n_parts")
+    rel_path, grouping = F.col("rel_path"), F.col("grouping")
+    files = (
+        listing.files.where(rel_path.endswith(f".{reader.file_format}") & ~is_hidden(rel_path))
+        .join(tables, "root")
+        .withColumn("folders", _folder_values(rel_path if partition_folders else F.lit("")))
     )
-    return for_each_row(
-        parts.repartition(listing.tasks, "location", "part"),
-        _PartCounter(store, file_format, decode_all),
-        COUNT_SCHEMA,
-        store.threads,
+    is_expression = (~grouping.rlike(_PLAIN_NAME)).eqNullSafe(True)
+    described = files.where(~is_expression).withColumns(
+        {
+            "inputs": F.expr("array(struct('value' AS name, 'string' AS type))"),
+            "columns": F.array(grouping),
+            "expression": F.lit("value"),
+        }
     )
+    if not tables.where(is_expression).isEmpty():
+        by_expression = _with_inputs(files.where(is_expression), reader, listing.tasks)
+        described = described.unionByName(
+            by_expression.withColumns({"columns": F.col("inputs.name"), "expression": grouping})
+        )
+    constants = values_by_name(F.col("folders"), F.col("columns"))
+    return count_groups(reader, described.withColumn("constants", constants).drop("folders"))
 
 
 def count_by_table(store: FileStore, tables: DataFrame, table_format: str) -> DataFrame:
@@ -79,53 +151,114 @@ def count_by_table(store: FileStore, tables: DataFrame, table_format: str) -> Da
         constants = {"root": table.root, "grouping": table.grouping, "error": error}
         path = folder.fresh("table").path
         columns = {name: F.lit(text).cast("string") for name, text in constants.items()}
-        counts.withColumns(columns).write.parquet(path)
+        counts.withColumns(
+            columns | {"usable": F.lit(True), "found": F.lit(True)}
+        ).write.parquet(path)
         return escape_glob(path)
 
     paths = side_by_side(spark, count, tables.toLocalIterator())
     return spark.read.schema(COUNT_SCHEMA).parquet(*paths)
 
 
-@dataclass(frozen=True)
-class _PartCounter:
-    """Counts every ``n_parts``-th row group of a file, beginning with number ``part``."""
+def counts_per_pair(sides: DataFrame, counts: DataFrame) -> DataFrame:
+    """Both sides' rows per pair and group; ``sides`` has ``pair_id, side, root, grouping``."""
+    return (
+        counts.withColumnRenamed("grouping", "counted_by")
+        .join(sides, "root")
+        .where(F.equal_null("grouping", "counted_by"))
+        .groupBy("pair_id", "grouping", "group_key")
+        .agg(
+            *[sum_if(F.col("side") == side, "n_rows").alias(f"{side}_count") for side in SIDES],
+            *_findings(),
+        )
+    )
 
-    store: FileStore
-    file_format: str
-    decode_all: bool
 
-    def __call__(
-        self, root: str, grouping: str | None, location: str, part: int, n_parts: int
-    ) -> Iterator[tuple]:
-        counts: Counter = Counter()
-        try:
-            with self.store.open(location) as stream:
-                for batch in self._batches(stream, grouping, part, n_parts):
-                    counts.update(_count_batch(batch, grouping))
-        except (OSError, ValueError, pa.ArrowException) as error:
-            yield root, grouping, None, None, f"{location}: {error}"
-            return
-        for group_key, n_rows in counts.items():
-            yield root, grouping, group_key, n_rows, None
-
-    def _batches(
-        self, stream: pa.NativeFile, grouping: str | None, part: int, n_parts: int
-    ) -> Iterator[pa.RecordBatch]:
-        def wanted(schema: pa.Schema) -> list[str] | None:
-            return None if self.decode_all else [name for name in schema.names if name == grouping]
-
-        if self.file_format == "parquet":
-            file = parquet.ParquetFile(stream, page_checksum_verification=True)
-            groups, columns = range(part, file.num_row_groups, n_parts), wanted(file.schema_arrow)
-            yield from file.iter_batches(row_groups=groups, columns=columns, use_threads=False)
-        else:
-            file = orc.ORCFile(stream)
-            for stripe in range(part, file.nstripes, n_parts):
-                yield file.read_stripe(stripe, wanted(file.schema) or None)
+def _findings() -> list[Column]:
+    return [
+        F.bool_and("usable").alias("usable"),
+        F.bool_or("found").alias("found"),
+        F.min("error").alias("error"),
+    ]
 
 
-def _count_batch(batch: pa.RecordBatch, grouping: str | None) -> dict[str | None, int]:
-    if grouping not in batch.schema.names:
-        return {None: batch.num_rows}
-    keys, numbers = pc.value_counts(batch[grouping]).flatten()
-    return dict(zip(keys.cast("string").to_pylist(), numbers.to_pylist()))
+def _summed(counts: DataFrame) -> DataFrame:
+    n_rows = F.sum("n_rows").alias("n_rows")
+    return counts.groupBy("root", "grouping", "group_key").agg(n_rows, *_findings())
+
+
+def _inputs_if_usable(spark: SparkSession, shape: Row) -> StructType | None:
+    """The schema of the inputs, if the expression gives one value for a row of that schema."""
+    try:
+        fields = [
+            {"name": name, "type": json.loads(kind) if kind.startswith("{") else kind}
+            for name, kind in shape.inputs or ()
+        ]
+        inputs = StructType.fromJson({"fields": fields})
+        # A filter refuses aggregates, windows and generators, and a star needs two columns to fail.
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in inputs]
+        row = spark.sql("SELECT 0 AS ` `, 0 AS `  `").select("*", *nulls)
+        row.where(F.isnull(F.expr(shape.expression)))
+    except (AnalysisException, ValueError):
+        return None
+    return inputs
+
+
+def _keyed(rows: DataFrame, inputs: StructType | None, expression: str) -> DataFrame:
+    """Evaluate the expression where it sees nothing but its inputs, under their own names."""
+    found = (F.col("n_found") > 0) | F.exists("constants", F.isnotnull).eqNullSafe(True)
+    about = F.struct("root", "grouping", "n_rows", found.alias("found"), "error").alias("_about")
+    values = [
+        F.coalesce(f"value_{n}", _constant(n, field.dataType)).alias(field.name)
+        for n, field in enumerate(inputs or ())
+    ]
+    usable = inputs is not None
+    key = F.expr(expression if usable else "NULL").alias("key")
+    keyed = rows.select(about, *values).select("_about.*", key)
+    return keyed.select(
+        *("root", "grouping", _as_text(keyed.schema["key"].dataType).alias("group_key")),
+        *("n_rows", F.lit(usable).alias("usable"), "found", "error"),
+    )
+
+
+def _constant(place: int, kind: DataType) -> Column:
+    return F.get("constants", place).try_cast(kind) if isinstance(kind, AtomicType) else F.lit(None)
+
+
+def _as_text(kind: DataType) -> Column:
+    """The ``key`` as a text that equal keys share and others do not."""
+    key = F.col("key")
+    if isinstance(kind, TimestampType):
+        return F.date_format(key, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+    if isinstance(kind, (FloatType, DoubleType)):
+        key = F.when(key == 0, F.abs(key)).otherwise(key)
+    return (F.hex(key) if isinstance(kind, BinaryType) else key).cast("string")
+
+
+def _folder_values(rel_path: Column) -> Column:
+    """The entries ``key, value`` that the path's folders of the form ``name=value`` stand for."""
+
+    def entry(folder: Column) -> Column:
+        key, value = (percent_decode(F.split(folder, "=", 2)[n]) for n in range(2))
+        return F.struct(key.alias("key"), F.nullif(value, F.lit(_NULL_FOLDER)).alias("value"))
+
+    folders = F.split(parent_folder(rel_path), "/")
+    return F.transform(F.filter(folders, lambda folder: folder.contains("=")), entry)
+
+
+def _with_inputs(files: DataFrame, reader: ColumnReader, tasks: int) -> DataFrame:
+    """Add the columns that the ``grouping`` mentions, of those that any file of the table has."""
+    of_folders = files.select("root", F.explode("folders.key"), F.lit(None))
+    field = F.struct(
+        F.min("name").alias("name"), F.coalesce(F.min("type"), F.lit("string")).alias("type")
+    )
+    fields = (
+        reader.fields(files, tasks)
+        .union(of_folders)
+        .groupBy("root", lower_name(F.col("name")))
+        .agg(field.alias("field"))
+        .groupBy("root")
+        .agg(F.sort_array(F.collect_list("field")).alias("inputs"))
+    )
+    mentioned = F.filter("inputs", lambda field: is_mentioned(field["name"]))
+    return files.join(fields, "root", "left").withColumn("inputs", mentioned)

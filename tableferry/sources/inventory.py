@@ -50,6 +50,8 @@ SCHEMAS = {
     "copy_attempts": ATTEMPT_SCHEMA,
     "run_logs": RUN_LOG_SCHEMA,
     "stored_files": ARCHIVE_SCHEMA,
+    "snapshot_specs": SPEC_SCHEMA.replace("group_column", "group_by"),
+    "snapshot_files": ARCHIVE_SCHEMA,
 }
 
 

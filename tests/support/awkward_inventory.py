@@ -15,6 +15,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyarrow import parquet
 
+from tests.support.logged_tables import random_pairs
+
 _TEXT, _LONG, _INT, _TIME = pa.string(), pa.int64(), pa.int32(), pa.timestamp("us")
 _MAP = pa.map_(_TEXT, _TEXT)
 _TYPES = {
@@ -93,6 +95,7 @@ def write_awkward_inventory(folder: Path, seed: int) -> None:
     tables["copy_attempts"] = _attempts(rng, tables["source_manifest"])
     tables["run_logs"] = _run_logs(rng, tables["transfer_specs"])
     tables["stored_files"] = _stored_files(rng)
+    tables["snapshot_specs"], tables["snapshot_files"] = _snapshot_tables(rng)
     tables["orders"] = [{"o_orderdate": time} for time in (None, *_TIMES)]
     tables["events"] = [{"ts": time} for time in (None, None, *_TIMES)]
     tables["lineitem"] = [{"l_returnflag": text} for text in _TEXTS * 2]
@@ -114,6 +117,16 @@ def _pick(rng: random.Random, pools: dict) -> dict:
     return {name: rng.choice(pool) for name, pool in pools.items()}
 
 
+def _snapshot_tables(rng: random.Random) -> tuple[list[dict], list[dict]]:
+    pairs, files = random_pairs(rng)
+    unset = dict.fromkeys(("dst_container", "dst_path", "src_account", "dst_account"))
+    specs = [
+        {"pair_id": n, "wave_id": 1, "src_container": "c", "src_path": path, "group_by": by} | unset
+        for n, (path, by) in enumerate(pairs)
+    ]
+    return specs, [{"location": k, "mtime": _START, "content": v} for k, v in files.items()]
+
+
 def _transfer_specs(rng: random.Random) -> list[dict]:
     paths = [f"{top}{rest}" for top in "pqrstuv" for rest in ("", "//", "/a", "/a/b", "/c", "_v2")]
     pools = {

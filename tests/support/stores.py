@@ -26,8 +26,8 @@ class File(NamedTuple):
     mtime: datetime = EARLY
 
 
-def archived_files(data_dir: str) -> dict[str, File]:
-    rows = read_rows(data_dir, "stored_files")
+def archived_files(data_dir: str, table: str = "stored_files") -> dict[str, File]:
+    rows = read_rows(data_dir, table)
     return {row["location"]: File(row["content"], row["mtime"]) for row in rows}
 
 

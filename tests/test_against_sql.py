@@ -5,9 +5,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from tableferry.operators import lookup
+from tableferry.operators import graphs, lookup
 from tableferry.queries import catalog, duckdb_statement
-from tests.support.tables import NO_COALESCING, assert_same_rows, run_duckdb, settings
+from tableferry.session import side_by_side
+from tests.support.tables import NO_COALESCING, assert_same_rows, run_duckdb, settings, tuples
 
 STATED = [name for name in catalog() if duckdb_statement(name)]
 
@@ -38,11 +39,20 @@ def test_query_matches_its_statement(results, data_dir, name):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize(
-    "name", ["group_moves", "incremental_upsert", "repair_failed_groups", "destination_dedup"]
-)
-def test_results_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, name):
+def test_every_query_gives_the_same_rows_when_nothing_is_small(spark, awkward_dir, monkeypatch):
+    """Without broadcasts, and with graphs that no task can finish on its own."""
+
+    def run(name: str) -> pa.Table:
+        return catalog()[name](spark, awkward_dir).drop("elapsed_seconds").toArrow()
+
+    unstated = [name for name in catalog() if name not in STATED]
+    expected = dict(zip(unstated, side_by_side(spark, run, unstated)))
+    expected |= {name: run_duckdb(awkward_dir, duckdb_statement(name)) for name in STATED}
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        actual = catalog()[name](spark, awkward_dir)
-        assert_same_rows(actual, run_duckdb(awkward_dir, duckdb_statement(name)))
+        results = side_by_side(spark, run, expected)
+    for (name, rows), result in zip(expected.items(), results):
+        assert_same_rows(
+            [(name, *row) for row in tuples(result)], [(name, *r) for r in tuples(rows)]
+        )

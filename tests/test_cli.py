@@ -25,7 +25,7 @@ def pair_options(spark, tmp_path) -> list[str]:
 
 
 def test_validation_fails_before_the_transfer_and_passes_after_it(pair_options, tmp_path, capsys):
-    validate = ["validate", *pair_options, "--output-dir", str(tmp_path / "reports"), "--quick"]
+    validate = ["validate", *pair_options, "--output-dir", str(tmp_path / "reports"), "--deep"]
     assert main(validate) == 1
     assert "missing" in capsys.readouterr().out
     assert main(["transfer", *pair_options, "--state-dir", str(tmp_path / "state")]) == 0

@@ -49,3 +49,11 @@ def test_row_by_row_queries_do_not_shuffle(plan_of, name):
 )
 def test_ordered_passes_never_gather_a_pair_in_one_task(plan_of, name):
     assert not re.search(r"SinglePartition|hashpartitioning\(pair_id#\w+, \d+\)", plan_of(name))
+
+
+def test_schemas_are_not_parsed_row_by_row(plan_of):
+    assert "EvalPython" not in plan_of("schema_diff")
+
+
+def test_group_moves_reads_each_side_once(plan_of):
+    assert len(columns_read(plan_of("group_moves"), "source_rows")) == 1

@@ -14,7 +14,7 @@ from tableferry.plans.migration import migrate
 from tableferry.plans.outcome import PairsFailed
 from tableferry.plans.scan_validation import validate_scans, validate_waves_by_legacy_rules
 from tableferry.queries import duckdb_statement, folders
-from tableferry.sources import data_files
+from tableferry.sources import file_columns
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.inventory import Inventory
 from tests.support.awkward_inventory import parquet_bytes
@@ -24,8 +24,8 @@ from tests.support.tables import assert_same_rows, read_rows, run_duckdb, tuples
 SOURCE, DESTINATION = "srcstorageaccount/c", "dststorageaccount/c"
 
 
-def commit(root: str, version: int = 0) -> dict[str, File]:
-    line = json.dumps({"commitInfo": {"operation": "WRITE"}})
+def commit(root: str, version: int = 0, **members: str) -> dict[str, File]:
+    line = json.dumps({"commitInfo": {"operation": "WRITE", **members}})
     return {f"{root}/_delta_log/{version:020d}.json": File(line.encode())}
 
 
@@ -58,7 +58,7 @@ def test_folder_validation_writes_its_evidence_and_then_fails(spark, tmp_path):
     with pytest.raises(PairsFailed) as failure:
         validate_folders(spec_table(spark, [TransferSpec("c", "t")]), lay_out(tmp_path, files))
     written = failure.value.folder.read_table
-    assert tuples(written("verdicts")) == [(1, "failed", 2, 2, False, False, None)]
+    assert tuples(written("verdicts")) == [(1, "failed", 2, 2, False, False, None, None)]
     assert tuples(written("differing_groups")) == [
         (1, "2024-01-02", 1, None),
         (1, "2024-01-03", None, 1),
@@ -104,6 +104,59 @@ def test_other_formats_and_group_expressions(spark, tmp_path, table_format, grou
     ]
 
 
+def verdicts(spark, store, groups: dict[str, str | None], **options) -> list[tuple]:
+    specs = [TransferSpec("c", path, group_column=group) for path, group in groups.items()]
+    inputs = spec_table(spark, specs), store, CheckOptions(**options)
+    report = validate_folders(*inputs, on_failure="report")
+    return [row[1:] for row in tuples(report.verdicts["pair_id", "status", "warning"])]
+
+
+def test_an_unused_expression_changes_no_verdict(spark, tmp_path):
+    files = {}
+    for root in (f"{SOURCE}/t", f"{DESTINATION}/t"):
+        files |= table(root, 1, 2) | table(f"{root}/in/side", 3) | {f"{root}/README.txt": File(b"")}
+    store, groupings = lay_out(tmp_path, files), ["date", "year(date)"]
+    assert verdicts(spark, store, {"t": None}, groupings=groupings) == [("passed", None)]
+
+
+def test_specs_may_name_their_own_columns_and_expressions(spark, tmp_path):
+    store = lay_out(tmp_path, table(f"{SOURCE}/t", 1, 2) | table(f"{DESTINATION}/t", 3, 4))
+    groups = {
+        "t": "YEAR(date)", "t/": "note", "t//": "day(date) % 2 + length(note)", "t///": "x + 1"
+    }
+    statuses = [status for status, _ in verdicts(spark, store, groups, groupings=None)]
+    assert statuses == ["passed", "failed", "passed", "failed"]
+
+
+def test_column_names_match_in_any_case(spark, tmp_path):
+    files = {}
+    for root, day in ((f"{SOURCE}/t", 1), (f"{DESTINATION}/t", 9)):
+        content = parquet_bytes([{"Date": date(2024, 1, day)}])
+        files |= commit(root) | {f"{root}/part.parquet": File(content)}
+    assert verdicts(spark, lay_out(tmp_path, files), {"t": None}) == [("failed", None)]
+
+
+def test_partition_columns_are_read_on_request_and_else_reported_as_absent(spark, tmp_path):
+    files = {}
+    for root, day in ((f"{SOURCE}/t", "2024-01-01"), (f"{DESTINATION}/t", "2024-01-09")):
+        files |= commit(root) | {
+            f"{root}/date={day}/p.parquet": File(parquet_bytes([{"note": ""}]))
+        }
+    store, groups = lay_out(tmp_path, files), {"t": None, "t/": "month(date)"}
+    assert verdicts(spark, store, {"t": None}) == [("passed", "no data file has a column for date")]
+    assert verdicts(spark, store, groups, groupings=None, partition_folders=True) == [
+        ("failed", None),
+        ("passed", None),
+    ]
+
+
+def test_further_commit_members_are_compared_once_they_are_named(spark, tmp_path):
+    files = commit(f"{SOURCE}/t", userName="ann") | commit(f"{DESTINATION}/t", userName="bob")
+    store = lay_out(tmp_path, files)
+    assert verdicts(spark, store, {"t": None}) == [("passed", None)]
+    assert verdicts(spark, store, {"t": None}, commit_members=["userName"]) == [("failed", None)]
+
+
 def test_a_large_file_is_counted_in_parts(spark, tmp_path, monkeypatch):
     def stored(root: str, rows_per_group: int) -> dict[str, File]:
         content = io.BytesIO()
@@ -111,20 +164,20 @@ def test_a_large_file_is_counted_in_parts(spark, tmp_path, monkeypatch):
         parquet.write_table(rows, content, row_group_size=rows_per_group)
         return commit(root) | {f"{root}/part.parquet": File(content.getvalue())}
 
-    monkeypatch.setattr(data_files, "BYTES_PER_PART", 400)
+    monkeypatch.setattr(file_columns, "BYTES_PER_PART", 400)
     store = lay_out(tmp_path, stored(f"{SOURCE}/t", 7) | stored(f"{DESTINATION}/t", 100))
     report = validate_folders(spec_table(spark, [TransferSpec("c", "t")]), store)
-    assert tuples(report.verdicts) == [(1, "passed", 100, 100, True, True, None)]
+    assert tuples(report.verdicts) == [(1, "passed", 100, 100, True, True, None, None)]
 
 
 def test_migration_passes_for_a_clean_copy_and_fails_for_a_refused_one(spark, tmp_path):
     lay_out(tmp_path, table("c@srcstorageaccount/t", 1, 1, 2))
-    store = FileStore(f"{tmp_path}/{{container}}@{{account}}")
-    report = migrate(spec_table(spark, [TransferSpec("c", "t", "c")]), store)
+    store, state = FileStore(f"{tmp_path}/{{container}}@{{account}}"), f"{tmp_path}/state"
+    report = migrate(spec_table(spark, [TransferSpec("c", "t", "c")]), store, state_dir=state)
     assert tuples(report.verdicts) == [(1, "completed", 2, "passed", 3, 3)]
 
     with pytest.raises(PairsFailed) as failure:
-        migrate(spec_table(spark, [TransferSpec("c", "t")]), store)
+        migrate(spec_table(spark, [TransferSpec("c", "t")]), store, state_dir=state)
     assert tuples(failure.value.failures) == [(1, "refused", 0, "passed", 3, 3)]
 
 
