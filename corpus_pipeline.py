@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels and
-the benchmark, and fits what it needs on its own input. All but the last keep the columns of
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels
+and the benchmark, and fits what it needs on its own input. All but the last keep the columns of
 ``docs``, further ones included. Any column may be null, and an empty table stays empty.
 """
 

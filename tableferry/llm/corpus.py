@@ -18,6 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, is_raw, is_trusted``: all documents are raw, and those labelled as good are trusted."""
+    """``text, is_raw, is_trusted``: all documents are raw, and those labelled good are trusted."""
     good = labels.where("quality = 1").selectExpr("doc_id", "true AS is_trusted").distinct()
     return Lookup(good, "doc_id").join(docs.selectExpr("doc_id", "text", "true AS is_raw"), "left")

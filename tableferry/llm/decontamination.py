@@ -144,7 +144,7 @@ def _is_in_signature(apart: str, bits: Column) -> Column:
 def _candidates(
     docs: DataFrame, items: DataFrame, partitions: list[Row], search: Search
 ) -> DataFrame:
-    """``doc, item`` where the two signatures, at the length of their partitions, share a minimum."""
+    """``doc, item`` where the signatures, at the length for their partitions, share a minimum."""
     width = partitions[0].width
 
     def bits_against(partition: Row) -> Column:

@@ -1,11 +1,12 @@
 """Connect the similar members of groups of any size, without listing their pairs.
 
-Members are compared in *tiles* of bounded size. A tile skips pairs that it has already connected and
-gives fewer links than it has members. A small group is one tile. A large one takes two steps:
+Members are compared in *tiles* of bounded size. A tile skips pairs that it has already connected
+and gives fewer links than it has members. A small group is one tile. A large one takes two steps:
 
 1. It is cut into blocks, and each block shares a tile with the next. That is linear work, and it
    connects nearly all of a group of copies.
-2. The *strays*, which lie outside the group's largest component after that, meet every other member.
+2. The *strays*, which lie outside the group's largest component after that, meet every other
+   member.
 
 So no link is lost, and only members that are not copies of the rest cost more than linear work.
 """
@@ -50,7 +51,9 @@ def connect_similar(members: DataFrame, matcher: Matcher, block_weight: int) ->
     ring = F.when(F.isnull("blocks"), F.array(F.lit(0))).otherwise(
         F.array(own, (own + 1) % F.col("blocks"))
     )
-    links = _links(large.join(members, "left").withColumn("component", F.col("node")), ring, matcher)
+    links = _links(
+        large.join(members, "left").withColumn("component", F.col("node")), ring, matcher
+    )
     if large.is_empty():
         return connected_components(links)
 

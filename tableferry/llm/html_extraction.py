@@ -87,7 +87,9 @@ def fit_block_classifier(
     return BlockClassifier(tuple(weights.round(6).tolist()))
 
 
-def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClassifier()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, classifier: BlockClassifier = BlockClassifier()
+) -> DataFrame:
     """Add the article of each ``html`` as ``text``, with ``n_blocks`` and ``n_content_blocks``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
@@ -121,7 +123,8 @@ class _Page:
             containers[element] = containers[element.parent] if flows else element
         self.marks = [regions[block.element] for block in self.blocks]
         self.containers = [containers[block.element] for block in self.blocks]
-        # A container of one block, such as a cell or a div for a paragraph, joins the one around it.
+        # A container of one block, such as a cell or a div for a paragraph, joins the one around
+        # it.
         sizes = Counter(self.containers)
         for at, own in enumerate(self.containers):
             if sizes[own] == 1 and own.parent and not own.mark:
@@ -138,7 +141,9 @@ class _Page:
 
     def examples(self) -> list[tuple[float, ...]]:
         """The label and features of marked blocks, evenly spaced over the page."""
-        marked = [(float(mark == ARTICLE), *x) for mark, x in zip(self.marks, self.features()) if mark]
+        marked = [
+            (float(mark == ARTICLE), *x) for mark, x in zip(self.marks, self.features()) if mark
+        ]
         return marked[:: len(marked) // _BLOCKS_PER_SAMPLED_PAGE + 1]
 
     def content(self, costs: BlockClassifier) -> list[str]:
@@ -152,7 +157,9 @@ class _Page:
             log_odds = sum(weight * value for weight, value in zip(costs.weights, features))
             log_odds = max(-costs.feature_limit, min(log_odds, costs.feature_limit))
             terminals.append(round(_CAPACITY_PER_NAT * (log_odds + by_mark[mark])))
-        is_content = source_side(terminals, self._edges(round(_CAPACITY_PER_NAT * costs.smoothness)))
+        is_content = source_side(
+            terminals, self._edges(round(_CAPACITY_PER_NAT * costs.smoothness))
+        )
         return [block.text for block, kept in zip(self.blocks, is_content) if kept]
 
     def _around_title(self, least_prose: float) -> set[Element]:

@@ -24,7 +24,8 @@ _BUCKET_BITS = 12
 _LONGEST_NGRAM = 3
 _TEXTS_PER_CHUNK = 256
 _MOST_LANGUAGES_OF_A_FULL_CODE = 7
-# Besides each sampled text, training sees an excerpt of this length, to learn what short texts show.
+# Besides each sampled text, training sees an excerpt of this length, to learn what short texts
+# show.
 _EXCERPT_CHARS = 40
 
 
@@ -71,7 +72,9 @@ def fit_language_code(docs: DataFrame, sample_size: int = 2000) -> LanguageCode:
     )
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     packed = bytes_of(sample["features"].combine_chunks())[0]
-    features, code = packed.view(np.float16).reshape(-1, 1 << _BUCKET_BITS), codewords(len(languages))
+    features, code = packed.view(np.float16).reshape(
+        -1, 1 << _BUCKET_BITS
+    ), codewords(len(languages))
     classifiers = _fit_bits(features, code[labels] > 0)
 
     is_right = np.sign(features @ classifiers) == code[labels]
@@ -115,7 +118,9 @@ def _features(texts: pa.Array) -> np.ndarray:
     for back in range(_LONGEST_NGRAM):
         # Spaces stand on both sides of each text, so an n-gram never sees its neighbour's letters.
         grams = grams << 8 | np.roll(data, back)
-        counts += np.bincount(rows + (grams * np.uint32(2654435761) >> 32 - _BUCKET_BITS), None, size)
+        counts += np.bincount(
+            rows + (grams * np.uint32(2654435761) >> 32 - _BUCKET_BITS), None, size
+        )
     counts = counts.reshape(len(texts), -1)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 

@@ -7,8 +7,8 @@ and last byte. The counts share out a symbol's probability among its words:
 
     P(word | context) = P(symbol | context) * (count + 1) / mass of the symbol
 
-A mass is the sum of count + 1 over the symbol's words. Each shape holds one more, for the words that
-training never saw, so the probabilities add up to one in every context.
+A mass is the sum of count + 1 over the symbol's words. Each shape holds one more, for the words
+that training never saw, so the probabilities add up to one in every context.
 """
 
 import math
@@ -74,7 +74,7 @@ class Lexicon:
     training: Training
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """For all tokens their symbol trigrams and ranks; the texts' offsets; the unranked words."""
+        """The tokens' symbol trigrams and ranks, the texts' offsets, and the unranked words."""
         words, offsets = words_of(pc.ascii_lower(texts))
         ranks = pc.index_in(words, self.words)
         unranked = words.filter(ranks.is_null())
@@ -156,7 +156,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = materialize(
         docs.withColumns({own: partly, row: F.monotonically_increasing_id()}).drop("text")
     )
-    sums = F.struct(F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
+    sums = F.struct(
+        F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts")
+    )
     uncommon = (
         scored.select(row, F.explode(F.col(own)["uncommon"]).alias("word"))
         .join(model.counts, "word")
@@ -236,13 +238,17 @@ def _masses(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return np.concatenate([of_shapes, of_words])
 
 
-def _train_round(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, share: int) -> LogBilinear:
+def _train_round(
+    texts: DataFrame, lexicon: Lexicon, network: LogBilinear, share: int
+) -> LogBilinear:
     """The mean of the tasks' models, each weighted by the tokens that it learned from."""
     training = lexicon.training
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed, n_tokens = TaskContext.get().partitionId() * training.rounds + share, 0
-        trainer = NoiseContrastiveTrainer(network, training.noise_samples, training.learning_rate, seed)
+        trainer = NoiseContrastiveTrainer(
+            network, training.noise_samples, training.learning_rate, seed
+        )
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             trigrams = lexicon.read(chunk["text"])[0]
             trainer.learn(trigrams, training.batch_size)

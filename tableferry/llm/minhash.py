@@ -98,7 +98,9 @@ class MinHash:
         """The sorted distinct 64-bit hashes of each text's shingles."""
         words, offsets = words_of(pc.ascii_lower(texts))
         coded = words.cast(pa.binary()).dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
+        distinct = np.fromiter(
+            map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64
+        )
         # Zeros after each text fill up the only shingle of a short one.
         width = self.shingle_words
         padded = np.insert(distinct[coded.indices.to_numpy()], np.repeat(offsets[1:], width), 0)

@@ -100,9 +100,11 @@ class _Exact(_Estimated):
 
 
 def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per row its ``key``, ``n_shingles``, ``has_copies`` and the ``first`` key of its component."""
+    """Per row its ``key, n_shingles, has_copies`` and the ``first`` key of its component."""
     sketches = materialize(
-        docs.select(row_key().alias("key"), over_texts(minhash.sketch, SKETCH, text_of()).alias("of"))
+        docs.select(
+            row_key().alias("key"), over_texts(minhash.sketch, SKETCH, text_of()).alias("of")
+        )
         .select(F.monotonically_increasing_id().alias("row"), "key", "of.*")
     )
     equal_sets = (
@@ -115,7 +117,9 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     rows = rows.withColumn("node", F.coalesce("original", "row"))
     nodes = rows.where("n_shingles > 0 AND node = row")
 
-    clusters = connect_similar(_bucket_members(nodes), partial(_Estimated, minhash), BLOCK_DOCUMENTS)
+    clusters = connect_similar(
+        _bucket_members(nodes), partial(_Estimated, minhash), BLOCK_DOCUMENTS
+    )
     members = _cluster_members(clusters, nodes, docs)
     confirmed = connect_similar(members, partial(_Exact, minhash), BLOCK_DOCUMENTS)
 

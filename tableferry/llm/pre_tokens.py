@@ -16,13 +16,15 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 def character_classes() -> np.ndarray:
-    """The class of every code point by tiktoken's own Unicode tables, which Python's differ from."""
+    """The class of every code point by tiktoken's Unicode tables, which differ from Python's."""
     code_points = np.arange(sys.maxunicode + 1, dtype="<u4")
     everything = code_points.tobytes().decode("utf-32-le", errors="ignore")
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     classes = np.full(len(code_points), _OTHER, np.uint8)
     for number, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
-        finder = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        finder = tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
         classes[_code_points(bytes(finder.encode_ordinary(everything)))] = number
     return classes
 

@@ -49,7 +49,9 @@ class Rules:
         return ~self.fails(figures) & (figures["log_ratio"] >= self.min_log_ratio)
 
 
-def fit_log_ratios(corpus: DataFrame, buckets: int = 1 << 14, smoothing: float = 4.0) -> list[float]:
+def fit_log_ratios(
+    corpus: DataFrame, buckets: int = 1 << 14, smoothing: float = 4.0
+) -> list[float]:
     """log P(bucket | trusted) - log P(bucket | raw), counted over every ``text`` in one pass.
 
     A row may be in either corpus or both, as ``is_trusted`` and ``is_raw`` say; null is false. Each
@@ -62,7 +64,9 @@ def fit_log_ratios(corpus: DataFrame, buckets: int = 1 << 14, smoothing: float =
     counted = (
         corpus.select(*roles, once(matches(text_of(), TOKEN)).alias("token"))
         .select(*roles, F.inline(with_next))
-        .select(*roles, F.explode(F.array(*_buckets(tokens, F.col("next"), buckets))).alias("bucket"))
+        .select(
+            *roles, F.explode(F.array(*_buckets(tokens, F.col("next"), buckets))).alias("bucket")
+        )
         .where(F.isnotnull("bucket"))
         .groupBy("bucket")
         .agg(F.count_if("is_trusted").alias("trusted"), F.count_if("is_raw").alias("raw"))
@@ -97,7 +101,9 @@ def judge_documents(docs: DataFrame, log_ratios: list[float], rules: Rules = Rul
 def drop_rejected(docs: DataFrame, log_ratios: list[float], rules: Rules = Rules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, unchanged."""
     figures = spare_name()
-    measured = docs.withColumn(figures, once(let(text_of(), lambda text: _measure(text, log_ratios))))
+    measured = docs.withColumn(
+        figures, once(let(text_of(), lambda text: _measure(text, log_ratios)))
+    )
     return measured.where(rules.keeps(F.col(figures))).drop(figures)
 
 
@@ -152,7 +158,9 @@ def _n_repeat_words(words: Column) -> Column:
         def twins(ordered: Column) -> Column:
             return F.filter(
                 ordered,
-                lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
+                lambda own, at: key(own).isin(
+                    key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+                ),
             )
 
         return let(F.sort_array(items), twins)

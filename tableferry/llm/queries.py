@@ -56,7 +56,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each text, learned from four fifths of the documents."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(5, 0), "text", "lang")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", _held_out(5, 0), "text", "lang"
+    )
     code = fit_language_code(docs.where("NOT held_out"))
     return identify_language(docs, code).drop("text", "lang")
 

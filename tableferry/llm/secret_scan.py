@@ -86,7 +86,9 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     if all(counts.values()):
         ordinary, random = _chances(counts[False]), _chances(counts[True])
         for (first, second), chance in random.items():
-            log_ratios[ord(first) * _ASCII + ord(second)] = math.log(chance / ordinary[first, second])
+            log_ratios[
+                ord(first) * _ASCII + ord(second)
+            ] = math.log(chance / ordinary[first, second])
     return RandomnessModel(tuple(log_ratios))
 
 
@@ -140,7 +142,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     assigned value. A ``random`` span is reported unless a pattern's span already holds it. Null and
     empty texts have none, and repeated rows get the same spans.
     """
-    return with_fields(docs, F.struct(let(text_of(), lambda text: _spans(text, model)).alias("secrets")))
+    return with_fields(
+        docs, F.struct(let(text_of(), lambda text: _spans(text, model)).alias("secrets"))
+    )
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mark: str = "[SECRET]") -> DataFrame:
@@ -237,7 +241,7 @@ def _reach(spans: Column) -> Column:
 
 
 def _without(text: Column, spans: Column, mark: str) -> Column:
-    """Slices an array of the characters, as each ``substring`` would walk the text from its start."""
+    """Slices an array of the characters, as each ``substring`` would walk the text anew."""
     starts = F.concat(spans["start"], F.array(F.length(text)))
     gaps = F.zip_with(
         _reach(spans), starts, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
@@ -246,7 +250,9 @@ def _without(text: Column, spans: Column, mark: str) -> Column:
 
     def spell(characters: Column) -> Column:
         def piece(gap: Column) -> Column:
-            return F.array_join(F.slice(characters, gap["start"] + 1, gap["end"] - gap["start"]), "")
+            return F.array_join(
+                F.slice(characters, gap["start"] + 1, gap["end"] - gap["start"]), ""
+            )
 
         return F.array_join(F.transform(kept, piece), mark)
 

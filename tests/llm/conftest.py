@@ -20,7 +20,13 @@ def odd_rows() -> list[tuple]:
     twice = (100, prose(rng, 60), "en")
     return [
         *[(n, text, (None, "en", "de")[n % 3]) for n, text in enumerate(ODD_TEXTS)],
-        *[twice, twice, (100, prose(rng, 30), "de"), (None, prose(rng, 40), None), (None, None, None)],
+        *[
+            twice,
+            twice,
+            (100, prose(rng, 30), "de"),
+            (None, prose(rng, 40), None),
+            (None, None, None),
+        ],
         (-(2**63), prose(rng, 120_000), "en"),
     ]
 

@@ -35,14 +35,18 @@ def test_many_small_blocks_and_any_characters(spark, many_partitions, name):
     texts = [" a".join(map(chr, rng.choices(code_points, k=200))) for _ in range(60)]
     texts += [prose(rng, 50)] * 60 + [""] * 200
     encoded = encode(documents(spark, texts), Vocabulary.read(name), block_bytes=3000, buckets=5)
-    assert_same_rows(encoded, [(n, tokenizer.encode_ordinary(text)) for n, text in enumerate(texts)])
+    assert_same_rows(
+        encoded, [(n, tokenizer.encode_ordinary(text)) for n, text in enumerate(texts)]
+    )
 
 
 def test_odd_rows_make_the_round_trip(odd_docs, odd_rows):
     vocabulary, tokenizer = Vocabulary.read(), plain.tokenizer()
     result = encode(odd_docs, vocabulary).withColumn("bytes", decode(F.col("ids"), vocabulary))
     texts = [(doc_id, text or "") for doc_id, text, _ in odd_rows]
-    assert_same_rows(result, [(n, tokenizer.encode_ordinary(text), text.encode()) for n, text in texts])
+    assert_same_rows(
+        result, [(n, tokenizer.encode_ordinary(text), text.encode()) for n, text in texts]
+    )
 
 
 def test_ids_without_bytes_decode_to_null(spark):

@@ -24,9 +24,13 @@ def test_codewords_lie_far_apart(n_languages, distance):
 
 def test_ten_languages_are_told_apart_and_a_mixture_is_ambiguous(spark):
     rng = random.Random(1)
-    syllables = [["".join(rng.choices("aeioubdgklmnprstzéñ", k=2)) for _ in range(15)] for _ in range(10)]
+    syllables = [
+        ["".join(rng.choices("aeioubdgklmnprstzéñ", k=2)) for _ in range(15)] for _ in range(10)
+    ]
     rows = [(prose(rng, 60, syllables[n % 10]), f"l{n % 10}") for n in range(500)]
-    code = fit_language_code(spark.createDataFrame(rows, "text string, lang string"), sample_size=300)
+    code = fit_language_code(
+        spark.createDataFrame(rows, "text string, lang string"), sample_size=300
+    )
     texts = [prose(rng, 25, syllables[n % 10]) for n in range(100)]
     texts.append(f"{prose(rng, 500, syllables[0])} {prose(rng, 500, syllables[1])}")
     result = identify_language(documents(spark, texts), code)
@@ -34,7 +38,9 @@ def test_ten_languages_are_told_apart_and_a_mixture_is_ambiguous(spark):
     assert column(result, "ambiguous") == [False] * 100 + [True]
 
 
-@pytest.mark.parametrize(("training", "learned"), [("true", "de en"), ("lang = 'de'", "de"), ("false", "und")])
+@pytest.mark.parametrize(
+    ("training", "learned"), [("true", "de en"), ("lang = 'de'", "de"), ("false", "und")]
+)
 def test_odd_rows_get_a_learned_language_or_none(odd_docs, odd_rows, training, learned):
     result = identify_language(odd_docs, fit_language_code(odd_docs.where(training)))
     rows = tuples(result.select("text", "lang_pred", "score"))
@@ -74,7 +80,9 @@ def test_statistics_do_not_depend_on_neighbouring_texts():
     assert np.isfinite(alone).all() and np.array_equal(statistics_of(texts), alone)
 
 
-@pytest.mark.parametrize("labels", [[], [(3, 1)], [(0, 0), (3, 1), (3, 0), (None, 1), (7, None), (100, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(3, 1)], [(0, 0), (3, 1), (3, 0), (None, 1), (7, None), (100, 1)]]
+)
 def test_odd_rows_are_scored_whatever_the_labels(spark, odd_docs, odd_rows, labels):
     model = fit_discriminant(odd_docs, spark.createDataFrame(labels, LABELS))
     rows = tuples(score_quality(odd_docs, model).select("score", "predicted"))
@@ -84,7 +92,9 @@ def test_odd_rows_are_scored_whatever_the_labels(spark, odd_docs, odd_rows, labe
 
 
 def test_samples_are_bounded_balanced_and_independent_of_partitions(spark):
-    rows = spark.range(9000).selectExpr("greatest(id, 3000) value", "nullif(id % 100 DIV 49, 1) label")
+    rows = spark.range(9000).selectExpr(
+        "greatest(id, 3000) value", "nullif(id % 100 DIV 49, 1) label"
+    )
     assert tuples(bounded_sample(rows, 50)) == tuples(bounded_sample(rows.repartition(5), 50))
     assert bounded_sample(rows, 50).distinct().count() == 50
     assert tuples(balanced_sample(rows, "label", 60).groupBy("label").count()) == [(0, 30), (2, 30)]

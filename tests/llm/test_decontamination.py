@@ -33,7 +33,9 @@ def test_whole_edited_and_partial_items_in_texts_of_all_sizes(spark, monkeypatch
         cut = rng.randrange(len(words))
         passage = rng.choice((words, words[cut:], [*words[:cut], "changed", *words[cut + 1 :]], []))
         passage = rng.choice((" ", "\n", "!! ")).join(passage).upper()
-        texts.append(f"{prose(rng, 20_000 if n < 4 else 2 ** (n % 10) - 1)} {passage} {prose(rng, 3)}")
+        texts.append(
+            f"{prose(rng, 20_000 if n < 4 else 2 ** (n % 10) - 1)} {passage} {prose(rng, 3)}"
+        )
     flagged = flag_contaminated(documents(spark, texts), spark.createDataFrame(items, ITEMS))
     wanted = expected(list(enumerate(texts)), items)
     assert 50 < sum(row[1] for row in wanted) < 120
@@ -49,7 +51,9 @@ def test_exactly_half_of_an_item_contaminates(spark):
 
 def test_odd_rows_on_both_sides(spark, odd_docs, odd_rows):
     repeated, long = (odd_rows[at][1] for at in (-6, -1))
-    items = [(1, None), (2, "?!"), (3, "same line"), (4, repeated), (4, repeated), (None, long[-90:])]
+    items = [
+        (1, None), (2, "?!"), (3, "same line"), (4, repeated), (4, repeated), (None, long[-90:])
+    ]
     flagged = flag_contaminated(odd_docs, spark.createDataFrame(items, ITEMS))
     assert_same_rows(flagged.select(*RESULT), expected(odd_rows, items))
 

@@ -41,7 +41,8 @@ PAGES = {
         ARTICLE,
     ),
     "table layout": (
-        f"<table><tr><td><ul>{MENU}</ul><p>Buy one now.<td>{ONE}<br>Short.<br>{TWO}<tr><td>Imprint</table>",
+        f"<table><tr><td><ul>{MENU}</ul><p>Buy one now."
+        f"<td>{ONE}<br>Short.<br>{TWO}<tr><td>Imprint</table>",
         f"{ONE}\nShort.\n{TWO}",
     ),
     "wrapped in a form": (f"<form><nav>{MENU}</nav><div>{BODY}</div></form>", ARTICLE),
@@ -66,7 +67,9 @@ def test_the_cut_is_the_cheapest_labelling_with_the_least_content(seed):
 
     def cost(labels) -> tuple[int, int]:
         wrong = sum(abs(t) for t, label in zip(terminals, labels) if label != (t > 0))
-        return wrong + sum(capacity for a, b, capacity in edges if labels[a] != labels[b]), sum(labels)
+        return wrong + sum(
+            capacity for a, b, capacity in edges if labels[a] != labels[b]
+        ), sum(labels)
 
     assert tuple(source_side(terminals, edges)) == min(product([False, True], repeat=9), key=cost)
 
@@ -87,7 +90,8 @@ def test_articles_of_many_layouts(spark, sample_dir, fitted_on):
 
 def test_any_text_is_a_page(spark, odd_docs, odd_rows):
     rng = random.Random(2)
-    pieces = "< > </ <! <![ <? <!-- --> & &# &#xD800; ; = \" p div a script svg td li article x".split()
+    pieces = "< > </ <! <![ <? <!-- --> & &# &#xD800; ; = \"".split()
+    pieces += "p div a script svg td li article x".split()
     soup = documents(spark, ["".join(rng.choices([*pieces, " "], k=60)) for _ in range(500)])
     pages = odd_docs.unionByName(soup, allowMissingColumns=True).selectExpr("*", "text AS html")
     texts = tuples(extract_main_text(pages).select("text"))

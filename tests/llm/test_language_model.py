@@ -43,5 +43,7 @@ def test_odd_rows_are_counted_exactly(odd_docs, odd_rows, training):
     learned = [text for _, text, lang in odd_rows if lang == "en" and training != "false"]
     scored = score_documents(odd_docs, fit_language_model(odd_docs.where(training), SMALL))
     counted = plain.unigram_scores(learned, [text for _, text, _ in odd_rows])
-    assert_same_rows(scored.select(*COUNTED), [(row[0], *own) for row, own in zip(odd_rows, counted)])
+    assert_same_rows(
+        scored.select(*COUNTED), [(row[0], *own) for row, own in zip(odd_rows, counted)]
+    )
     assert scored.where("score < 0 AND score > -1e9 AND word = 'extra'").count() == len(odd_rows)

@@ -49,7 +49,9 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, nothing_is_small):
 
 
 @pytest.mark.parametrize("bits", [1, 2, 8])
-@pytest.mark.parametrize(("n_words", "shift", "similarity"), [(7, 1, 0.5), (704, 100, 0.75), (9, 9, 0)])
+@pytest.mark.parametrize(
+    ("n_words", "shift", "similarity"), [(7, 1, 0.5), (704, 100, 0.75), (9, 9, 0)]
+)
 def test_estimates_are_corrected_for_chance_agreement(bits, n_words, shift, similarity):
     minhash = MinHash(bits=bits)
     texts = [

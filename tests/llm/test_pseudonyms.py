@@ -25,7 +25,9 @@ INVALID = (
 
 
 def shape(text: str) -> str:
-    return "".join("9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in text)
+    return "".join(
+        "9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in text
+    )
 
 
 def passes_luhn(number: str) -> bool:
@@ -37,7 +39,9 @@ def test_valid_values_change_within_their_format_and_stay_linked(spark):
     values = [(kind, value) for kind, own in VALID.items() for value in own]
     docs = documents(spark, [f"😀 {value}, {INVALID} ({value})." for _, value in values])
     result, new = pseudonymize(docs, KEY), {}
-    for (kind, value), text, spans in zip(values, column(result, "text"), column(result, "pseudonyms")):
+    for (kind, value), text, spans in zip(
+        values, column(result, "text"), column(result, "pseudonyms")
+    ):
         new[value] = text[2 : 2 + len(value)]
         assert text == f"😀 {new[value]}, {INVALID} ({new[value]})."
         assert new[value] != value and shape(new[value]) == shape(value)

@@ -43,7 +43,9 @@ def test_log_ratio_is_that_of_the_two_multinomials(spark):
 
     texts = ["the cat sat.", "the dog sat, the end", "BUY!! BUY!! the", ""]
     docs = documents(spark, texts)
-    trusted, raw = (Counter(gram for text in own for gram in ngrams(text)) for own in (texts[:2], texts))
+    trusted, raw = (
+        Counter(gram for text in own for gram in ngrams(text)) for own in (texts[:2], texts)
+    )
     scale = trusted.total() / raw.total()
     ratios = [[math.log((trusted[g] + 1) / (raw[g] * scale + 1)) for g in ngrams(t)] for t in texts]
     judged = judge_documents(docs, fit(docs, "doc_id < 2", smoothing=1))
@@ -62,7 +64,9 @@ def test_junk_goes_and_unlabelled_prose_stays(spark):
 def test_ties_with_the_limits_are_kept(spark):
     repeated = "a b c d e " + " ".join(map(str, range(40))) + " a b c d e"
     docs = documents(spark, [repeated, repeated.replace(" 39", ""), "1 2 3 4 5 6 7 8 9 10"])
-    assert column(judge_documents(docs, [-0.5], Rules(min_log_ratio=-0.5)), "kept") == [True, False, True]
+    assert column(
+        judge_documents(docs, [-0.5], Rules(min_log_ratio=-0.5)), "kept"
+    ) == [True, False, True]
 
 
 def test_without_trusted_or_any_texts_only_the_rules_decide(odd_docs):

@@ -13,7 +13,7 @@ import corpus_pipeline
 from tableferry.llm import queries, statements
 from tableferry.session import side_by_side
 from tests.llm import plain
-from tests.support.tables import assert_same_rows, read_rows, run_duckdb, tuples
+from tests.support.tables import assert_same_rows, read_rows, run_duckdb
 
 WITHOUT_PYTHON = (
     queries.pseudonymized_texts,
@@ -59,7 +59,9 @@ def digest(content: bytes) -> str:
 
 def test_main_texts_are_the_articles(results, sample_dir):
     pages = read_rows(sample_dir, "pages")
-    expected = [(p["page_id"], p["url"], text := plain.article(p["html"]), len(text)) for p in pages]
+    expected = [
+        (p["page_id"], p["url"], text := plain.article(p["html"]), len(text)) for p in pages
+    ]
     assert_same_rows([row[:4] for row in results[queries.main_texts][1]], expected)
 
 
@@ -104,7 +106,9 @@ def test_near_duplicate_groups_match_their_statement(results, sample_dir):
 def test_contamination_secrets_and_pseudonyms(results, docs, sample_dir):
     items = [tuple(item.values()) for item in read_rows(sample_dir, "benchmark")]
     contained = plain.contained_items([doc["text"] for doc in docs], items)
-    assert [row.item_ids for row in results[queries.benchmark_contamination][1]] == list(map(sorted, contained))
+    assert [
+        row.item_ids for row in results[queries.benchmark_contamination][1]
+    ] == list(map(sorted, contained))
     for doc, row in zip(docs, results[queries.secret_spans][1], strict=True):
         listed = ",".join(":".join(map(str, span)) for span in plain.pattern_secrets(doc["text"]))
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
@@ -117,7 +121,9 @@ def test_contamination_secrets_and_pseudonyms(results, docs, sample_dir):
 def test_quality_verdicts_follow_the_labels(results, docs, sample_dir):
     rows = {row.doc_id: row for row in results[queries.quality_verdicts][1]}
     assert [row[1:7] for row in rows.values()] == [plain.rule_figures(doc["text"]) for doc in docs]
-    judged = [(rows[label["doc_id"]], label["quality"]) for label in read_rows(sample_dir, "labels")]
+    judged = [
+        (rows[label["doc_id"]], label["quality"]) for label in read_rows(sample_dir, "labels")
+    ]
     assert mean(row.kept == quality for row, quality in judged if not row.base_failed) > 0.99
     assert not any(row.kept and row.base_failed for row in rows.values())
 
@@ -132,9 +138,13 @@ def test_every_stage_of_the_pipeline_takes_effect(results, docs, sample_dir):
     verdicts = results[queries.quality_verdicts][1]
     texts = {doc["doc_id"]: doc["text"] for doc, row in zip(docs, verdicts) if row.kept}
     groups = plain.near_duplicate_groups(list(texts.items()))
-    tainted = {row.doc_id for row in results[queries.benchmark_contamination][1] if row.contaminated}
+    tainted = {
+        row.doc_id for row in results[queries.benchmark_contamination][1] if row.contaminated
+    }
     rows, tokenizer, n_redacted = results[corpus_pipeline.run][1], plain.tokenizer(), 0
-    assert [row.doc_id for row in rows] == [n for n, *_, kept in groups if kept and n not in tainted]
+    assert [row.doc_id for row in rows] == [
+        n for n, *_, kept in groups if kept and n not in tainted
+    ]
     for row in rows:
         text = tokenizer.decode(row.ids)
         assert not plain.pattern_secrets(text)
@@ -163,4 +173,6 @@ def test_empty_tables_give_no_rows(spark, results, sample_dir, tmp_path):
         table = query(spark, str(tmp_path))
         return table.dtypes, table.collect()
 
-    assert side_by_side(spark, run, QUERIES) == [(results[query][0].dtypes, []) for query in QUERIES]
+    assert side_by_side(spark, run, QUERIES) == [
+        (results[query][0].dtypes, []) for query in QUERIES
+    ]

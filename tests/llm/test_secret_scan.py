@@ -33,7 +33,9 @@ def spans(found: list[dict], *kinds: str) -> list[tuple]:
 
 def test_pattern_spans_of_random_texts(spark, model):
     rng = random.Random(2)
-    pieces = ["ToKen", "api_key", "passwd", "=", ": ", '"', " ", "😀", "AKIA", "0123ABCD", "abcdef012345"]
+    pieces = [
+        "ToKen", "api_key", "passwd", "=", ": ", '"', " ", "😀", "AKIA", "0123ABCD", "abcdef012345"
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(400)]
     texts += ["token=token = abcdefgh", "secret=abcde", "secret=abcdef", "a" * 23, "ſecret=abcdef"]
     found = column(secret_scan.find_secrets(documents(spark, texts), model), "secrets")
@@ -44,10 +46,14 @@ def test_pattern_spans_of_random_texts(spark, model):
 
 def test_models_tell_unannounced_keys_from_identifiers(spark, model):
     rng, digits = random.Random(3), string.digits
-    alphabets = (string.ascii_letters + digits + "+/", string.ascii_letters + digits, digits + "ABCDEF")
+    alphabets = (
+        string.ascii_letters + digits + "+/", string.ascii_letters + digits, digits + "ABCDEF"
+    )
     keys = ["".join(rng.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(50)]
     docs = documents(spark, [f"é see {token} here" for token in keys + IDENTIFIERS])
-    found = [spans(own, "random") for own in column(secret_scan.find_secrets(docs, model), "secrets")]
+    found = [
+        spans(own, "random") for own in column(secret_scan.find_secrets(docs, model), "secrets")
+    ]
     assert found[: len(keys)].count([("random", 6, 38)]) >= 0.95 * len(keys)
     assert not any(found[len(keys) :])
 
@@ -56,7 +62,9 @@ def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark, model):
     key = "0123456789abcdef" * 2
     texts = [f'😀 token = "x{key}" and {key}', key, "clean", None, f"secret={key} " * 5000]
     redacted = secret_scan.redact_secrets(documents(spark, texts), model, mark="#")
-    assert column(redacted, "text") == ['😀 token = "#" and #', "#", "clean", None, "secret=# " * 5000]
+    assert column(redacted, "text") == [
+        '😀 token = "#" and #', "#", "clean", None, "secret=# " * 5000
+    ]
     assert not any(column(secret_scan.find_secrets(redacted, model), "secrets"))
 
 
