@@ -111,7 +111,7 @@ def identify_language(docs: DataFrame, code: LanguageCode, min_margin: float = 0
 
 def _features(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its hashed n-grams: a vector of length one."""
-    spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
+    spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts), " ", " ")
     data, offsets = bytes_of(spaced)
     rows, size = owners_of(offsets) << _BUCKET_BITS, len(texts) << _BUCKET_BITS
     grams, counts = np.zeros(len(data), np.uint32), np.zeros(size, np.float32)

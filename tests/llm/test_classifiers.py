@@ -45,6 +45,9 @@ def test_odd_rows_get_a_learned_language_or_none(odd_docs, odd_rows, training, l
     result = identify_language(odd_docs, fit_language_code(odd_docs.where(training)))
     rows = tuples(result.select("text", "lang_pred", "score"))
     assert len(rows) == len(odd_rows)
+    assert len(
+        {(text, round(score, 5)) for text, _, score in rows}
+    ) == len({row[0] for row in rows})
     for text, language, score in rows:
         assert language in (learned.split() if any(map(str.isalpha, text or "")) else ["und"])
         assert 0 <= score <= 1
