@@ -70,7 +70,7 @@ class ColumnReader:
         )
 
     def fields(self, files: DataFrame, tasks: int) -> DataFrame:
-        """``root, name, type`` for the columns in each file's footer; the type is Spark's JSON."""
+        """``root, name, type`` for the columns in each footer; a type is a name or JSON text."""
 
         def describe(root: str, location: str) -> Iterator[tuple]:
             try:
@@ -81,10 +81,10 @@ class ColumnReader:
                 return
             for field in schema:
                 try:
-                    kind = from_arrow_type(field.type, prefer_timestamp_ntz=True)
+                    kind = from_arrow_type(field.type, prefer_timestamp_ntz=True).jsonValue()
                 except TypeError:
-                    kind = StringType()
-                yield root, field.name, json.dumps(kind.jsonValue())
+                    kind = "string"
+                yield root, field.name, kind if isinstance(kind, str) else json.dumps(kind)
 
         spread = files.select("root", "location").repartition(tasks, "location")
         schema = "root string, name string, type string"
