@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tableferry.llm.batches import bytes_of, chunk_ranges, cut_bytes, offsets_of, text_chunks
 from tableferry.llm.columns import text_of
 from tableferry.llm.pre_tokens import character_classes, pre_tokens
+from tableferry.session import prefer_settings
 
 # A layout is routed by its block and holds words per document and slots per position. A packet of
 # words is routed by its bucket, as a negative number, and holds their lengths, slots and bytes.
@@ -41,6 +42,9 @@ _PACKET = (
 )
 _ANSWER = "block bigint not null, sizes binary, slots binary, content binary"
 
+# A task that encodes and decodes holds several Arrow batches at once, in two Python processes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _MOST_DEFAULT_BUCKETS = 4096
 _WORDS_PER_BUCKET = 1 << 20
 _WORDS_PER_BATCH = 1 << 18
@@ -81,6 +85,7 @@ def encode(
     than the shuffle partitions if each would get over a million distinct words; beyond that some
     are encoded again.
     """
+    prefer_settings(docs.sparkSession, _SMALL_BATCHES)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     explode = partial(
         _explode,
@@ -134,7 +139,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
     def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
         seen = 0
         for batch in batches:
-            ends = seen + offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_OVERHEAD_BYTES)
+            ends = seen + offsets_of(
+                pc.binary_length(batch["text"]).to_numpy() + _ROW_OVERHEAD_BYTES
+            )
             numbers, starts = np.unique(ends[:-1] // block_bytes, return_index=True)
             for number, start, stop in zip(numbers, starts, [*starts[1:], len(batch)]):
                 yield number, batch[start:stop]
@@ -152,7 +159,9 @@ def _explode(
         coded = pa.concat_arrays(words).dictionary_encode()
         doc_ids = [doc_id for part in rows for doc_id in part["doc_id"].to_pylist()]
         layout = _pack(np.concatenate(sizes)), _pack(coded.indices.to_numpy())
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
+        hashes = np.fromiter(
+            map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64
+        )
         # Named after its words as well as its place, so no layout can meet the ids of other words.
         place = TaskContext.get().partitionId() << 32 | number
         block = xxhash.xxh3_64_intdigest(hashes.tobytes(), seed=place) >> 1
@@ -177,7 +186,9 @@ def _rows(batches: Iterator[pa.RecordBatch], layouts: bool) -> Iterator[dict]:
             yield from batch[at : at + 1].to_pylist()
 
 
-def _encode_words(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _encode_words(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[pa.RecordBatch]:
     merger = None
     for _, packets in groupby(_rows(batches, layouts=False), key=lambda packet: packet["route"]):
         merger = merger or _merger(vocabulary)
