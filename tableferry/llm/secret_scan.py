@@ -92,16 +92,24 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(log_ratios))
 
 
-def labelled_tokens(docs: DataFrame, sample_documents: int = 300) -> DataFrame:
+def labelled_tokens(
+    docs: DataFrame, sample_documents: int = 300, per_label: int = 10_000
+) -> DataFrame:
     """Training rows ``token, is_random`` for those who have none, from a bounded sample of texts.
 
     Ordinary tokens are the corpus's words, alone and joined in the styles of identifiers, paths and
-    numbers. Random ones are digests, written in the alphabets that keys commonly use.
+    numbers. Random ones are digests, written in the alphabets that keys commonly use. There are at
+    most ``per_label`` of either kind, however long the sampled texts are.
     """
     words = bounded_sample(docs.select(text_of().alias("text")), sample_documents).select(
         once(matches(F.col("text"), r"(?<![A-Za-z0-9])[A-Z]?[a-z]+(?![A-Za-z0-9])")).alias("words")
     )
-    triples = words.select(F.explode(windows(F.col("words"), 3, F.array)).alias("triple"))
+    triples = (
+        words.select(F.explode(windows(F.col("words"), 3, F.array)).alias("triple"))
+        .distinct()
+        .orderBy(F.xxhash64(F.reverse("triple")))
+        .limit(per_label)
+    )
     first, second, third = (F.col("triple")[at] for at in range(3))
     joined, draw = F.array_join("triple", "_"), F.pmod(F.xxhash64("triple"), F.lit(10**16))
     digest = F.sha2(joined, 256)
