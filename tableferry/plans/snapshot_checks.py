@@ -9,7 +9,14 @@ from tableferry.functions.aggregates import max_if
 from tableferry.functions.paths import is_below, join_path, relative_to
 from tableferry.functions.text import lower_name
 from tableferry.operators.counts import differing_groups, grouping_of
-from tableferry.operators.sides import SIDES, counts_differ, join_sides, side_sums, split_sides
+from tableferry.operators.sides import (
+    SIDES,
+    counts_differ,
+    join_sides,
+    side_sums,
+    split_sides,
+    stack,
+)
 from tableferry.operators.specs import Accounts, complete_specs, roots_by_side
 from tableferry.plans.outcome import OnFailure, conclude
 from tableferry.plans.scan_validation import ValidationReport
@@ -112,7 +119,7 @@ def find_outside_references(
 
 
 def _files_to_count(sides: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """Each live file once per grouping of its table; a table without any has a null location."""
+    """Each live file once per grouping of its table, and a null location for the table itself."""
     fields = F.from_json("metaData.schemaString", f"fields {data_files.FIELDS}")["fields"]
     partition_columns = F.transform("metaData.partitionColumns", lower_name)
 
@@ -131,7 +138,8 @@ def _files_to_count(sides: DataFrame, snapshots: Snapshots) -> DataFrame:
     )
     logged = data_files.values_by_name(F.map_entries("add.partitionValues"), F.col("inputs.name"))
     constants = F.zip_with("columns", logged, lambda name, value: F.when(name.isNull(), value))
-    return tables.join(snapshots.live_files, "root", "left").select(
+    files = stack(snapshots.live_files, snapshots.tables.select("root"))
+    return files.join(tables, "root").select(
         *("root", "grouping", "inputs", "columns", "location"),
         F.col("grouping").alias("expression"),
         F.col("add.size").alias("length"),

@@ -39,6 +39,14 @@ def test_migration_and_manifest(spark, pair_options, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lists/*/manifest").count() == 4
 
 
+def test_jobs_that_read_the_log_fail_for_one_without_a_schema(pair_options, tmp_path, capsys):
+    options = [*pair_options, "--output-dir", str(tmp_path / "reports")]
+    assert main(["clone", *options, "--target", str(tmp_path / "clones")]) == 1
+    assert "unreadable" in capsys.readouterr().out
+    assert main(["validate-snapshots", *options]) == 1
+    assert main(["outside-references", *options]) == 0
+
+
 def test_dry_run_copies_nothing_and_inventory_feeds_queries(pair_options, tmp_path, capsys):
     assert main(["transfer", *pair_options, "--state-dir", f"{tmp_path}/state", "--dry-run"]) == 0
     assert main(["inventory", *pair_options, "--output-dir", f"{tmp_path}/stock"]) == 0
