@@ -9,14 +9,20 @@ _LOWER_WORDS = r"""
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
-shingled AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[place:place + 4], ' ')
-        FOR place IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)
-    ]) AS shingles
+placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM worded
 ),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled),
+shingled AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w,
+        lead(word, 4) OVER w
+    ) AS shingle
+    FROM placed
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 4, 1)
+),
+members AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingled),
 links AS (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM members a JOIN members b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
@@ -30,9 +36,9 @@ reached AS (
 )
 SELECT
     doc_id,
-    any_value(len(shingles)) AS n_shingles,
+    coalesce(any_value(size), 0) AS n_shingles,
     min(other) AS component_id,
     doc_id = min(other) AS kept
-FROM shingled JOIN reached USING (doc_id)
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
 GROUP BY doc_id
 """
