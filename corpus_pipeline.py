@@ -45,10 +45,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id, ids, n_tokens`` for every row, and the digest of what the ids decode to."""
-    vocabulary = byte_pairs.Vocabulary.read()
-    decoded = byte_pairs.decode(F.col("ids"), vocabulary)
-    return byte_pairs.encode(docs, vocabulary).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
+    return byte_pairs.encode(docs, byte_pairs.Vocabulary.read(), with_decoded=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

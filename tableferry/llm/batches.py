@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART_SCHEMA = "start bigint, numbers binary"
+# A Python process keeps the memory that its largest batch took, for as long as it lives.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 _CHUNK_BYTES = 1 << 20
 _NUMBERS_PER_PART = 1024

@@ -29,7 +29,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import bytes_of, chunk_ranges, cut_bytes, offsets_of, text_chunks
+from tableferry.llm.batches import (
+    SMALL_BATCHES,
+    bytes_of,
+    chunk_ranges,
+    cut_bytes,
+    offsets_of,
+    text_chunks,
+)
 from tableferry.llm.columns import text_of
 from tableferry.llm.pre_tokens import character_classes, pre_tokens
 from tableferry.session import prefer_settings
@@ -42,9 +49,6 @@ _PACKET = (
 )
 _ANSWER = "block bigint not null, sizes binary, slots binary, content binary"
 
-# A task that encodes and decodes holds several Arrow batches at once, in two Python processes.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
-
 _MOST_DEFAULT_BUCKETS = 4096
 _WORDS_PER_BUCKET = 1 << 20
 _WORDS_PER_BATCH = 1 << 18
@@ -76,7 +80,11 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 << 20, buckets: int | None = None
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int = 8 << 20,
+    buckets: int | None = None,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """One row ``doc_id, ids`` for each input row, as tiktoken encodes without special tokens.
 
@@ -84,8 +92,11 @@ def encode(
     ignored. A longer text than ``block_bytes`` just makes its block larger. Choose more ``buckets``
     than the shuffle partitions if each would get over a million distinct words; beyond that some
     are encoded again.
+
+    ``with_decoded`` adds what ``decode`` gives as ``decoded``, without a second Python process in
+    each task.
     """
-    prefer_settings(docs.sparkSession, _SMALL_BATCHES)
+    prefer_settings(docs.sparkSession, SMALL_BATCHES)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     explode = partial(
         _explode,
@@ -107,7 +118,15 @@ def encode(
         .agg(F.collect_list(F.struct("sizes", "slots", "content")).alias("answers"))
     )
     joined = packets.join(answers.hint("merge"), "route", "left")
-    return joined.mapInArrow(_reassemble, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>"
+    if not with_decoded:
+        return joined.mapInArrow(_reassemble, schema)
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _reassemble(batches):
+            yield batch.append_column("decoded", vocabulary.spell(batch["ids"]))
+
+    return joined.mapInArrow(round_trip, f"{schema}, decoded binary")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import over_texts
+from tableferry.llm.batches import SMALL_BATCHES, over_texts
 from tableferry.llm.columns import row_key, spare_name, text_of
 from tableferry.llm.group_links import connect_similar
 from tableferry.llm.minhash import SKETCH, MinHash
 from tableferry.operators.lookup import Lookup
+from tableferry.session import prefer_settings
 from tableferry.sources.workspace import materialize
 
 # A block holds this many documents, each begun 8 KB of text counting as one.
@@ -101,12 +102,10 @@ class _Exact(_Estimated):
 
 def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Per row its ``key, n_shingles, has_copies`` and the ``first`` key of its component."""
-    sketches = materialize(
-        docs.select(
-            row_key().alias("key"), over_texts(minhash.sketch, SKETCH, text_of()).alias("of")
-        )
-        .select(F.monotonically_increasing_id().alias("row"), "key", "of.*")
-    )
+    prefer_settings(docs.sparkSession, SMALL_BATCHES)
+    sketch, row = over_texts(minhash.sketch, SKETCH, text_of()), F.monotonically_increasing_id()
+    sketched = docs.select(row_key().alias("key"), sketch.alias("sketch"))
+    sketches = materialize(sketched.select(row.alias("row"), "key", "sketch.*"))
     equal_sets = (
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")

@@ -147,6 +147,7 @@ def test_every_stage_of_the_pipeline_takes_effect(results, docs, sample_dir):
     ]
     for row in rows:
         text = tokenizer.decode(row.ids)
+        assert row.decoded_sha256 == digest(text.encode())
         assert not plain.pattern_secrets(text)
         assert (text == texts[row.doc_id]) == (not plain.pattern_secrets(texts[row.doc_id]))
         n_redacted += "[SECRET]" in text
