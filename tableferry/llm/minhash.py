@@ -74,6 +74,11 @@ class MinHash:
             bands=pa.array(list(keys.view(np.int64))),
         )
 
+    def hashed_shingles(self, texts: pa.Array) -> pa.Array:
+        """Each text's full set, as a list of 64-bit hashes."""
+        sets = [hashes.view(np.int64) for hashes in self._shingle_hashes(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
     def estimates(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The similarity of one packed signature to many, from a count of the differing fields.
 

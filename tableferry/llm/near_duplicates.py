@@ -1,7 +1,8 @@
 """Group near-duplicate documents by b-bit MinHash.
 
 1. Every text is sketched in one pass. Documents with the same shingle set become one *node*.
-2. Nodes that agree in a band of minima share a bucket.
+2. Nodes that agree in a band of minima share a bucket. A passage that many texts quote crowds its
+   buckets, so those are cleared of the nodes with too much text of their own to have a link.
 3. Within buckets, similarity is estimated from the packed signatures. What may be similar is
    connected into clusters.
 4. Within clusters, links are confirmed on the full shingle sets and connected into components.
@@ -27,6 +28,8 @@ from tableferry.sources.workspace import materialize
 # A block holds this many documents, each begun 8 KB of text counting as one.
 BLOCK_DOCUMENTS = 256
 _BYTES_PER_WEIGHT = 8 << 10
+# From this size on, counting the shingles of a bucket's members is cheaper than comparing them.
+CROWDED_BUCKET = 16 * BLOCK_DOCUMENTS
 
 
 def label_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -117,7 +120,7 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     nodes = rows.where("n_shingles > 0 AND node = row")
 
     clusters = connect_similar(
-        _bucket_members(nodes), partial(_Estimated, minhash), BLOCK_DOCUMENTS
+        _bucket_members(nodes, docs, minhash), partial(_Estimated, minhash), BLOCK_DOCUMENTS
     )
     members = _cluster_members(clusters, nodes, docs)
     confirmed = connect_similar(members, partial(_Exact, minhash), BLOCK_DOCUMENTS)
@@ -134,24 +137,63 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return firsts.join(rows, "left").withColumn("first", F.coalesce("first", "key"))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of shared buckets. Of buckets with the very same members, one is enough."""
     placed = nodes.select("node", F.explode("bands").alias("group"))
-    shared = (
+    shared = Lookup(
         placed.groupBy("group")
-        .agg(F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("members"))
-        .where(F.col("members") != F.xxhash64("least"))
-        .groupBy("least", "members")
+        .agg(
+            F.min("node").alias("least"),
+            F.bit_xor(F.xxhash64("node")).alias("members"),
+            F.count("*").alias("size"),
+        )
+        .where("size > 1")
+        .groupBy("least", "members", "size")
         .agg(F.min("group").alias("group"))
+        .select("group", (F.col("size") >= CROWDED_BUCKET).alias("is_crowded")),
+        "group",
     )
+    members = shared.join(placed)
+    if not shared.table.where("is_crowded").isEmpty():
+        members = materialize(members)
+        crowded = _without_loners(members.where("is_crowded"), nodes, docs, minhash)
+        members = members.where("NOT is_crowded").unionByName(crowded)
     return (
-        Lookup(shared.select("group"), "group")
-        .join(placed, "left_semi")
+        members.drop("is_crowded")
         .join(nodes.select("node", F.struct("signature").alias("payload")), "node")
         .withColumn("weight", F.lit(1))
     )
 
 
+def _without_loners(
+    members: DataFrame, nodes: DataFrame, docs: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """The members that may be similar to another of their bucket. No link is lost.
+
+    A node's *own* shingles, which no other member has, count towards each of its unions and towards
+    none of its intersections. That bounds its similarity to all others at once, in linear work.
+    """
+    involved = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    involved = Lookup(involved.select("node", "key", "n_shingles"), "key")
+    shingles = over_texts(minhash.hashed_shingles, "array<bigint>", F.col("text"))
+    own = (
+        involved.join(docs.select(row_key().alias("key"), text_of().alias("text")))
+        .select("node", F.explode(shingles).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        .where("node = last")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_own"))
+    )
+    sizes = involved.table.drop("key").join(own, "node", "left").fillna(0, "n_own")
+    sized = Lookup(sizes, "node").join(members)
+    least = Lookup(sized.groupBy("group").agg(F.min("n_own").alias("least_own")), "group")
+    most_shared = F.col("n_shingles") - F.col("n_own")
+    least_union = F.col("n_shingles") + F.col("least_own")
+    may_link = 100 * most_shared >= minhash.min_percent * least_union
+    return least.join(sized).where(may_link).select(*members.columns)
+
+
 def _cluster_members(clusters: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = nodes.select("node", "key", "signature").join(clusters.toDF("node", "group"), "node")
     texts = docs.select(row_key().alias("key"), text_of().cast("binary").alias("text"))
