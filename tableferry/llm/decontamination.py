@@ -7,8 +7,11 @@ the length that its size bounds call for (Zhu et al., "LSH Ensemble", 2016).
 
 A signature is the least shingle hash in each of 2^bits equal bins (Li, Owen and Zhang, "One
 permutation hashing", 2012). Halving the bins keeps every minimum, so one list of minima serves all
-lengths. A shared minimum makes a candidate, which is verified on the shingles' text. Everything
-runs as DataFrame expressions.
+lengths. A shared minimum makes a candidate, which is verified on the shingles' text.
+
+Items often share a template, such as "which of the following is true". Its shingles would pair all
+those items with every document that has the phrase, so an item is sought by its other shingles, as
+far as a document that contains it is sure to have some. Everything runs as DataFrame expressions.
 """
 
 import math
@@ -32,15 +35,23 @@ _OVERLAP_SCHEMA = "doc struct<id: bigint, hash: bigint>, item_id bigint, contain
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as contained, and the chance of missing an item that is barely so."""
+    """What counts as contained, and the chance of missing an item that is barely so.
+
+    A shingle that ``template_items`` items share is part of a template. It still counts towards
+    containment, so this setting changes the work and not the result.
+    """
 
     shingle_words: int = 5
     min_containment: float = 0.5
     miss_rate: float = 1e-4
+    template_items: int = 8
+
+    def least_shared(self, item_size: Column) -> Column:
+        """How many of an item's shingles a document needs, however the product is rounded."""
+        return F.greatest(F.ceil(self.min_containment * item_size - 1e-6), F.lit(1)).cast("int")
 
-    def shingles_per_bin(self, item_size: int) -> float:
-        """How full the bins may be for a shared shingle to be the least of its bin."""
-        shared = math.ceil(self.min_containment * item_size)
+    def shingles_per_bin(self, shared: int) -> float:
+        """How full the bins may be for one of the shared shingles to be the least of its bin."""
         load = float(shared)
         while (1 + math.expm1(-load) / load) ** shared > self.miss_rate:
             load *= 0.9
@@ -82,10 +93,11 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search
 def _overlaps(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """``doc, item_id, containment`` for the pairs that reach the threshold."""
     docs = docs.select(row_key().alias("doc"), text_of().alias("text"))
-    items = materialize(_shingled_items(items, search.shingle_words))
+    items = _with_templates(materialize(_shingled_items(items, search.shingle_words)), search)
+    needed = search.least_shared(F.col("size")) - F.size("template")
     partitions = (
         items.groupBy("width", "partition")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        .agg(F.min(needed).alias("needed"), F.max("size").alias("largest"))
         .collect()
     )
     found = [empty_table(docs.sparkSession, _OVERLAP_SCHEMA)]
@@ -122,13 +134,31 @@ def _shingled_items(items: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _minima(rows: DataFrame, width: int, *kept: str) -> DataFrame:
+def _hashes(width: int) -> Column:
+    return windows(F.col("words"), width, F.xxhash64)
+
+
+def _with_templates(items: DataFrame, search: Search) -> DataFrame:
+    """Add ``template``: an item's most widely shared hashes, too few to contain it on their own."""
+    hashes = F.explode(F.array_distinct(_hashes(search.shingle_words)))
+    placed = items.select("item", hashes.alias("hash"))
+    counted = placed.groupBy("hash").count()
+    common = Lookup(counted.where(F.col("count") >= search.template_items), "hash")
+    none = F.array().cast("array<bigint>")
+    if common.is_empty():
+        return items.withColumn("template", none)
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)
+    templates = common.join(placed).groupBy("item").agg(commonest_first["hash"].alias("template"))
+    spared = F.slice(F.coalesce("template", none), 1, search.least_shared(F.col("size")) - 1)
+    return materialize(items.join(templates, "item", "left").withColumn("template", spared))
+
+
+def _minima(rows: DataFrame, hashes: Column, *kept: str) -> DataFrame:
     """Each shingle hash as ``minimum``, with the bits that set it apart from the next lower one."""
-    hashes = once(windows(F.col("words"), width, F.xxhash64))
     with_lower = F.arrays_zip("hashes", F.concat(F.array(F.lit(None)), "hashes").alias("lower"))
     apart = F.coalesce(F.col("hashes").bitwiseXOR(F.col("lower")), F.lit(-1))
     return (
-        rows.select(*kept, hashes.alias("hashes"))
+        rows.select(*kept, once(hashes).alias("hashes"))
         .select(*kept, once(F.sort_array("hashes")).alias("hashes"))
         .select(*kept, F.inline(with_lower))
         .select(*kept, F.col("hashes").alias("minimum"), apart.alias("apart"))
@@ -149,15 +179,17 @@ def _candidates(
 
     def bits_against(partition: Row) -> Column:
         union_size = _size_partition(F.size("words")) + partition.largest
-        bins = union_size / search.shingles_per_bin(partition.smallest)
+        bins = union_size / search.shingles_per_bin(partition.needed)
         return F.greatest(F.ceil(F.log2(bins)), F.lit(1)).cast("int")
 
     place = F.array_position(F.lit([row.partition for row in partitions]), F.col("partition"))
-    indexed = _minima(items.withColumn("place", place.cast("int")), width, "item", "place")
+    telling = F.array_except(_hashes(width), "template")
+    indexed = _minima(items.withColumn("place", place.cast("int")), telling, "item", "place")
     index = Lookup(indexed.withColumnRenamed("apart", "item_apart"), "minimum")
 
     lengths = {f"bits_{n}": bits_against(partition) for n, partition in enumerate(partitions)}
-    signatures = _minima(docs.select("doc", _words()).withColumns(lengths), width, "doc", *lengths)
+    worded = docs.select("doc", _words()).withColumns(lengths)
+    signatures = _minima(worded, _hashes(width), "doc", *lengths)
     signatures = signatures.where(_is_in_signature("apart", F.greatest(F.lit(1), *lengths)))
     if not index.is_broadcast:
         signatures = _screened(signatures, index)
