@@ -1,5 +1,6 @@
 """Checks that look at one column at a time."""
 
+import operator
 from functools import reduce
 
 import pandas as pd
@@ -11,13 +12,7 @@ from tableferry.functions.times import floor_to_second, format_micros
 from tableferry.operators.records import RECORD_KEY, changed_records, value_columns
 from tableferry.operators.sides import SIDES, side_counts, stack_sides
 
-# A side's figures, as aggregates over each distinct value and its number of rows on that side.
-_FIGURES = {
-    "nulls": "sum(IF(value IS NULL, {count}, 0))",
-    "distinct": "count_if({count} > 0 AND value IS NOT NULL)",
-    "min": "min(IF({count} > 0, value, NULL))",
-    "max": "max(IF({count} > 0, value, NULL))",
-}
+_FIGURES = ("nulls", "distinct", "min", "max")
 
 
 def mismatch_causes(source: DataFrame, destination: DataFrame) -> DataFrame:
@@ -69,30 +64,53 @@ def _text_cause(before: pd.Series, after: pd.Series) -> pd.Series:
 def compare_profiles(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Each column's nulls, exact distinct values, least and greatest value on both sides.
 
-    Every column is scanned and counted on its own. Its values thus keep their type and order, and
-    a wide column does not widen the shuffle of the others.
+    Each side is read once, however wide it is. A cell travels in the slot for its type, so values
+    keep their own order, and a shuffled row grows with the number of types and not of columns.
     """
     rows = stack_sides(source, destination)
-    profiles = [_profile(rows, field) for field in source.drop("pair_id").schema]
+    fields = [rows.schema[name] for name in source.columns if name != "pair_id"]
+    kinds = dict.fromkeys(field.dataType for field in fields)
+    slots = {f"slot_{n}": kind for n, kind in enumerate(kinds)}
+    cells = F.array(*[_slotted_cell(place, field, slots) for place, field in enumerate(fields)])
+    figures = {
+        f"{side}_{name}": _figure(name, side, slots) for name in _FIGURES for side in SIDES
+    }
+    column_name = F.lit([field.name for field in fields])[F.col("place")].alias("column_name")
     agree = " AND ".join(f"source_{name} <=> destination_{name}" for name in _FIGURES)
-    return reduce(DataFrame.union, profiles).withColumn("is_match", F.expr(agree))
-
-
-def _profile(rows: DataFrame, field: StructField) -> DataFrame:
-    def figure(name: str, side: str) -> Column:
-        result = F.expr(_FIGURES[name].format(count=f"{side}_count"))
-        if name in ("min", "max"):
-            result = format_micros(result) if _is_time(field.dataType) else result.cast("string")
-        return result.alias(f"{side}_{name}")
-
-    figures = [figure(name, side) for name in _FIGURES for side in SIDES]
     return (
-        rows.groupBy("pair_id", F.col(field.name).alias("value"))
+        rows.select("pair_id", "is_source", F.inline(cells))
+        .groupBy("pair_id", "place", *slots)
         .agg(*side_counts())
-        .groupBy("pair_id")
-        .agg(F.lit(field.name).alias("column_name"), *figures)
+        .groupBy("pair_id", "place")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select("pair_id", column_name, *figures, F.expr(agree).alias("is_match"))
+    )
+
+
+def _slotted_cell(place: int, field: StructField, slots: dict[str, DataType]) -> Column:
+    values = [
+        (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
+        for slot, kind in slots.items()
+    ]
+    return F.struct(F.lit(place).alias("place"), *values)
+
+
+def _figure(name: str, side: str, slots: dict[str, DataType]) -> Column:
+    """An aggregate over a column's distinct values and their numbers of rows on that side."""
+    count, is_null = F.col(f"{side}_count"), reduce(operator.and_, map(F.isnull, slots))
+    if name == "nulls":
+        return F.sum(F.when(is_null, count).otherwise(0))
+    if name == "distinct":
+        return F.count_if((count > 0) & ~is_null)
+    extreme = F.min if name == "min" else F.max
+    return F.coalesce(
+        *[_as_text(extreme(F.when(count > 0, F.col(slot))), kind) for slot, kind in slots.items()]
     )
 
 
+def _as_text(value: Column, kind: DataType) -> Column:
+    return format_micros(value) if _is_time(kind) else value.cast("string")
+
+
 def _is_time(kind: DataType) -> bool:
     return isinstance(kind, (TimestampNTZType, TimestampType))

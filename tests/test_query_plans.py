@@ -57,3 +57,9 @@ def test_schemas_are_not_parsed_row_by_row(plan_of):
 
 def test_group_moves_reads_each_side_once(plan_of):
     assert len(columns_read(plan_of("group_moves"), "source_rows")) == 1
+
+
+def test_all_columns_are_profiled_in_one_scan(plan_of):
+    plan = plan_of("column_profile_diff")
+    assert [len(columns_read(plan, f"{side}_rows")) for side in ("source", "destination")] == [1, 1]
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
