@@ -5,7 +5,7 @@ Any numbers within the cells' ranges give a valid value of the same format.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,23 @@ _ALPHABETS = [(ord(first), ord(last)) for first, last in ("09", "AZ", "az", "À
 _OCTETS = [(0, 9), (10, 99), (100, 255)]
 _OCTET = r"(?:[1-9]\d\d|[1-9]?\d)"
 _PHONE_CELLS = 9
+_DATE_BEFORE, _DATE_AFTER = r"(?=[\dA-S])(?<![A-Za-z\d]|\d[./-])", r"(?![./-]?\d)"
+# European countries by the length of their international bank account numbers (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
 
 
 @dataclass(frozen=True)
@@ -85,8 +102,40 @@ def _card() -> Format:
     def is_valid(value: Column) -> Column:
         return _luhn_sum(_numbers(value, r"\d")) % 10 == 0
 
-    pattern = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-    return Format("card", pattern, is_valid, read, write)
+    major_networks = r"[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})"
+    any_network = r"\d{4}(?:\d{12}|(?:[ -]\d{4}){3})"
+    return Format("card", f"{any_network}|{major_networks}", is_valid, read, write)
+
+
+def _bank_account() -> Format:
+    """An IBAN keeps its country and its letters, and gets new check digits."""
+
+    def remainder(value: Column) -> Column:
+        def append(total: Column, character: Column) -> Column:
+            number = F.conv(character, 36, 10).cast("int")
+            return (total * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+        rotated = F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4)))
+        return F.aggregate(matches(rotated, r"[A-Z\d]"), F.lit(0), append)
+
+    def read(value: Column) -> Column:
+        return F.transform(_numbers(F.substr(value, F.lit(5)), r"\d"), lambda n: cell(n, (0, 9)))
+
+    def write(value: Column, numbers: Column) -> Column:
+        def checked(new: Column) -> Column:
+            return F.overlay(new, F.format_string("%02d", 98 - remainder(new)), 3)
+
+        return let(_refill(value, r"\d", F.concat(F.lit([0, 0]), numbers)), checked)
+
+    def is_valid(value: Column) -> Column:
+        return (remainder(value) == 1) & ~value.rlike("^..(?:00|01|99)")
+
+    pattern = "|".join(
+        rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    before, after = r"(?=[A-Z]{2}\d)(?<![A-Za-z\d])", r"(?![A-Za-z\d])"
+    return Format("iban", pattern, is_valid, read, write, before, after)
 
 
 def _social_security_number() -> Format:
@@ -187,13 +236,46 @@ def date_format(pattern: str, layout: str) -> Format:
     def is_valid(value: Column) -> Column:
         return day(value).between(0, highs * lows - 1)
 
-    before, after = r"(?=[\dA-S])(?<![A-Za-z\d]|\d[./-])", r"(?![./-]?\d)"
-    return Format("date", pattern, is_valid, read, write, before, after)
+    return Format("date", pattern, is_valid, read, write, _DATE_BEFORE, _DATE_AFTER)
+
+
+def _day_first_date() -> Format:
+    """Dates such as 25/12/2024, which cannot be read month first.
+
+    They are permuted among themselves, so that their pseudonyms cannot be misread either. They are
+    thus not linked with the same day in another layout. A leap day becomes another leap day.
+    """
+    days = (date(2001, 1, 1) + timedelta(n) for n in range(365))
+    spellings = [*[f"{day:%d/%m}" for day in days if day.day > 12], "29/02"]
+    leap_day = len(spellings)
+
+    def table() -> Column:
+        return F.split(F.lit(" ".join(spellings)), " ")
+
+    def read(value: Column) -> Column:
+        place = F.array_position(table(), F.left(value, F.lit(5)))
+        year = _numbers(value, r"\d+")[2]
+        of_leap_day = F.when(place == leap_day, cell(year / 4, (1904 // 4, 2096 // 4)))
+        return F.array(
+            cell(place, (1, leap_day - 1), (leap_day, leap_day)),
+            of_leap_day.otherwise(cell(year, (1900, 2099))),
+        )
+
+    def write(_: Column, numbers: Column) -> Column:
+        year = numbers[1] * F.when(numbers[0] == leap_day, 4).otherwise(1)
+        return F.concat_ws("/", F.element_at(table(), numbers[0]), year)
+
+    def is_valid(value: Column) -> Column:
+        return F.year(F.try_to_date(value, "dd/MM/yyyy")).between(1900, 2099)
+
+    pattern = r"(?:1[3-9]|[23]\d)/\d\d/\d{4}"
+    return Format("date", pattern, is_valid, read, write, _DATE_BEFORE, _DATE_AFTER)
 
 
 FORMATS = (
     _email_address(),
     _card(),
+    _bank_account(),
     _social_security_number(),
     _ip_address(),
     _phone_number(),
@@ -201,6 +283,7 @@ FORMATS = (
     date_format(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
     date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    _day_first_date(),
     date_format(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
     date_format(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
 )

@@ -11,16 +11,17 @@ from tests.support.tables import assert_same_rows
 
 KEY = "key of the tests"
 VALID = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "9792000000000003"],
+    "iban": ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82WEST12345698765432"],
     "ssn": ["123-45-6789", "667-01-0001"],
     "phone": ["+1 (755) 555-3798", "755-555-3798", "+49 30 1234567"],
     "ip": ["192.168.0.17", "8.8.8.8"],
     "email": ["Zoë.O+x42@mail.example.com"],
-    "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01"],
+    "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01", "25/12/2024", "29/02/2024"],
 }
 INVALID = (
     "4111111111111112 666-45-6789 123-00-6789 256.1.1.1 1.2.3.4.5 2023-02-29 1899-12-31 4.0 "
-    "x4111111111111111 155-555-3798 @example.com ann@localhost"
+    "x4111111111111111 155-555-3798 @example.com ann@localhost DE88370400440532013000 31/04/2024"
 )
 
 
@@ -49,6 +50,9 @@ def test_valid_values_change_within_their_format_and_stay_linked(spark):
 
     assert all(passes_luhn(new[card]) for card in VALID["card"])
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
+    for account in (new[value].replace(" ", "") for value in VALID["iban"]):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert new["DE89 3704 0044 0532 0130 00"].replace(" ", "") == new["DE89370400440532013000"]
     assert new["+1 (755) 555-3798"][-8:] == new["755-555-3798"][-8:]
     assert f"{date.fromisoformat(new['2024-02-29']):%d.%m.%Y}" == new["29.02.2024"]
     assert not set(column(pseudonymize(docs, "another key"), "text")) & set(column(result, "text"))
@@ -67,6 +71,16 @@ def test_different_values_get_different_pseudonyms_and_are_restored(spark):
     assert_same_rows(restore(result, KEY).select("doc_id", "text"), docs)
 
 
+def test_dates_with_slashes_stay_apart_in_both_readings(spark):
+    days = [date(2023, 1, 1) + timedelta(n) for n in range(731)]
+    docs = documents(spark, [" ".join(f"{day:%d/%m/%Y}" for day in days)])
+    result = pseudonymize(docs, KEY)
+    new_days = column(result, "text")[0].split()
+    assert len(set(new_days)) == len(days)
+    assert sum(day[-4:] in ("2023", "2024") for day in new_days) < 30
+    assert_same_rows(restore(result, KEY).select("doc_id", "text"), docs)
+
+
 def test_odd_rows_are_kept_as_they_are(odd_docs):
     def clean(table):
         return table.where("doc_id IS DISTINCT FROM 10").drop("pseudonyms")
