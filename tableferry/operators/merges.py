@@ -40,6 +40,22 @@ def absent_keys(source: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def absent_keys_and_pairs(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """``absent_keys``, and from the same scan every pair of the source.
+
+    All other source rows of a pair give one key with a null ``record_id``, which joins no row.
+    """
+    is_source = on_side("source")
+    return (
+        stack_sides(source, keyed(stored))
+        .groupBy(*RECORD_KEY)
+        .agg(F.bool_and(is_source).alias("absent"), F.bool_or(is_source).alias("offered"))
+        .where("offered")
+        .selectExpr("pair_id", "IF(absent, record_id, NULL) AS record_id")
+        .distinct()
+    )
+
+
 def later_keys(source: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys that are not stored, or only with update times before the source's latest.
 

@@ -16,7 +16,7 @@ from tableferry.operators.counts import GROUPINGS, PairGroups, differing_groups,
 from tableferry.operators.lookup import Lookup
 from tableferry.operators.merges import UPDATE_TIME
 from tableferry.operators.records import RECORD_KEY, keyless
-from tableferry.operators.sides import stack, stack_sides
+from tableferry.operators.sides import stack
 from tableferry.plans.outcome import conclude
 from tableferry.plans.table_edits import RECORD_CLUSTERS, replace_rows
 from tableferry.sources.partitioned_table import PartitionedTable
@@ -103,28 +103,23 @@ def cut_increment(
 
     Writes ``increment``, then ``missed_rows`` (late records that the cut would lose for good), and
     last ``marks``, so a stored mark never runs ahead of the rows that it stands for.
+    The source is read once for each of the two tables of rows, and once for its keys.
     """
     folder = run_folder(source.sparkSession, "increment", output_dir)
     with temporary_intermediates(folder.spark):
-        old_marks = Lookup(
-            stack_sides(source.select("pair_id"), destination)
-            .groupBy("pair_id")
-            .agg(F.max(UPDATE_TIME).alias("old_mark"), F.bool_or("is_source").alias("in_source"))
-            .where("in_source")
-            .drop("in_source"),
-            "pair_id",
-        )
-        marked = old_marks.join(source)
+        latest = F.max(UPDATE_TIME).alias("old_mark")
+        old_marks = Lookup(destination.groupBy("pair_id").agg(latest), "pair_id")
+        marked = old_marks.join(source, "left")
         after_mark = F.expr(f"old_mark IS NULL OR ({UPDATE_TIME} > old_mark) IS TRUE")
         increment = folder.write_table("increment", marked.where(after_mark).drop("old_mark"))
 
         covered = destination.select(*RECORD_KEY).union(increment.select(*RECORD_KEY))
-        lost = Lookup(merges.absent_keys(source, covered), *RECORD_KEY)
+        lost = Lookup(merges.absent_keys_and_pairs(source, covered), *RECORD_KEY)
         missed = folder.write_table("missed_rows", lost.join(source, "left_semi"))
 
         marks = (
             stack(
-                old_marks.table,
+                old_marks.join(lost.table.select("pair_id").distinct(), "left"),
                 increment.select("pair_id", UPDATE_TIME, F.lit(True).alias("in_increment")),
                 missed.select("pair_id", F.lit(True).alias("is_missed")),
             )
