@@ -5,6 +5,20 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JSON numbers that a parser would spell anew: those with a fraction or an exponent, and -0.
+_RESPELLED = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Runs from the end of the last match over whole strings, so it never starts inside one.
+_UP_TO_RESPELLED = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_RESPELLED}))*+:\s*+)({_RESPELLED})'
+
+
+def quote_fractions(text: Column) -> Column:
+    """JSON text with members such as 1.10 and 1e3 in quotes, so that they are read as written.
+
+    Malformed text stays malformed.
+    """
+    return F.regexp_replace(text, _UP_TO_RESPELLED, '$1"$2"')
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """The text as a struct of the given DDL fields, or null unless it is exactly one JSON object.

@@ -5,14 +5,14 @@ functions first fetch those files from storage. No connector is needed. Commits
 has already removed cannot be recovered.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.json_text import parse_object
+from tableferry.functions.json_text import parse_object, quote_fractions
 from tableferry.functions.paths import LOG_FOLDER, percent_decode
 from tableferry.sources.file_store import FileStore
 from tableferry.sources.file_tasks import RowAction, for_each_row
@@ -71,12 +71,12 @@ def scan_commits(files: DataFrame, fields: CommitFields = COMMIT_FIELDS) -> Data
 
     The row has ``table_root``, ``version``, ``commit_time`` and the ``fields`` of the
     file's first ``commitInfo`` line. Lines that are not JSON objects are skipped and counted in
-    ``bad_lines``. Further columns of ``files`` are kept.
+    ``bad_lines``. Numbers in the maps keep their spelling. Further columns of ``files`` are kept.
     """
     members = ", ".join(f"`{member}`: {kind}" for member, kind in fields.values())
     return (
         _commit_files(files)
-        .withColumn("lines", _parsed_lines(f"commitInfo: struct<{members}>"))
+        .withColumn("lines", _parsed_lines(f"commitInfo: struct<{members}>", _as_written))
         .withColumn("info", F.get(F.array_compact("lines.commitInfo"), 0))
         .select(
             "table_root",
@@ -140,11 +140,15 @@ def _commit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_lines(members: str) -> Column:
+def _as_written(line: Column) -> Column:
+    return F.when(line.contains("commitInfo"), quote_fractions(line)).otherwise(line)
+
+
+def _parsed_lines(members: str, prepare: Callable[[Column], Column] = lambda line: line) -> Column:
     """The lines that are not blank, as in ``parse_object``. A CR is white space to JSON."""
     lines = F.split(F.col("content").cast("string"), "\n")
     filled = F.filter(lines, lambda line: line.rlike(r"\S"))
-    return F.transform(filled, lambda line: parse_object(line, members))
+    return F.transform(filled, lambda line: parse_object(prepare(line), members))
 
 
 def _fetch(store: FileStore, listing: Listing, read: RowAction) -> DataFrame:
