@@ -73,9 +73,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def double_reach(totals: Column, level: Column) -> Column:
         step = F.pow(2, level).cast("int")
         return F.transform(
-            totals, lambda own, at: F.when(at < step, own).otherwise(
-                combine(totals[at - step], own)
-            )
+            totals,
+            lambda own, at: F.when(at < step, own).otherwise(combine(totals[at - step], own)),
         )
 
     def scan(items: Column) -> Column:

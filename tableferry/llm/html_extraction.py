@@ -123,8 +123,7 @@ class _Page:
             containers[element] = containers[element.parent] if flows else element
         self.marks = [regions[block.element] for block in self.blocks]
         self.containers = [containers[block.element] for block in self.blocks]
-        # A container of one block, such as a cell or a div for a paragraph, joins the one around
-        # it.
+        # A container of one block, such as a cell or a paragraph's div, joins the one around it.
         sizes = Counter(self.containers)
         for at, own in enumerate(self.containers):
             if sizes[own] == 1 and own.parent and not own.mark:

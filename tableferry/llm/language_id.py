@@ -24,8 +24,7 @@ _BUCKET_BITS = 12
 _LONGEST_NGRAM = 3
 _TEXTS_PER_CHUNK = 256
 _MOST_LANGUAGES_OF_A_FULL_CODE = 7
-# Besides each sampled text, training sees an excerpt of this length, to learn what short texts
-# show.
+# Training also sees an excerpt of this length of each text, to learn what short texts show.
 _EXCERPT_CHARS = 40
 
 
@@ -72,9 +71,8 @@ def fit_language_code(docs: DataFrame, sample_size: int = 2000) -> LanguageCode:
     )
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     packed = bytes_of(sample["features"].combine_chunks())[0]
-    features, code = packed.view(np.float16).reshape(
-        -1, 1 << _BUCKET_BITS
-    ), codewords(len(languages))
+    features = packed.view(np.float16).reshape(-1, 1 << _BUCKET_BITS)
+    code = codewords(len(languages))
     classifiers = _fit_bits(features, code[labels] > 0)
 
     is_right = np.sign(features @ classifiers) == code[labels]

@@ -82,11 +82,8 @@ def fit_discriminant(
             yield vector_parts(sums.ravel())
 
     marks = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int"))
-    labelled = docs.select(
-        "doc_id", over_texts(pack, "binary", text_of()).alias("statistics")
-    ).join(
-        marks.distinct(), "doc_id"
-    )
+    measured = docs.select("doc_id", over_texts(pack, "binary", text_of()).alias("statistics"))
+    labelled = measured.join(marks.distinct(), "doc_id")
     moments = sum_vectors(labelled.mapInArrow(add_moments, PART_SCHEMA), 2 * (_WIDTH + 1) ** 2)
     return _from_moments(moments.reshape(2, _WIDTH + 1, -1), pooling, ridge)
 

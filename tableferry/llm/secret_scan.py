@@ -86,9 +86,8 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     if all(counts.values()):
         ordinary, random = _chances(counts[False]), _chances(counts[True])
         for (first, second), chance in random.items():
-            log_ratios[
-                ord(first) * _ASCII + ord(second)
-            ] = math.log(chance / ordinary[first, second])
+            pair = ord(first) * _ASCII + ord(second)
+            log_ratios[pair] = math.log(chance / ordinary[first, second])
     return RandomnessModel(tuple(log_ratios))
 
 

@@ -106,9 +106,8 @@ def test_near_duplicate_groups_match_their_statement(results, sample_dir):
 def test_contamination_secrets_and_pseudonyms(results, docs, sample_dir):
     items = [tuple(item.values()) for item in read_rows(sample_dir, "benchmark")]
     contained = plain.contained_items([doc["text"] for doc in docs], items)
-    assert [
-        row.item_ids for row in results[queries.benchmark_contamination][1]
-    ] == list(map(sorted, contained))
+    found = [row.item_ids for row in results[queries.benchmark_contamination][1]]
+    assert found == list(map(sorted, contained))
     for doc, row in zip(docs, results[queries.secret_spans][1], strict=True):
         listed = ",".join(":".join(map(str, span)) for span in plain.pattern_secrets(doc["text"]))
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
