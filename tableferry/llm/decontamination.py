@@ -206,24 +206,37 @@ def _candidates(
     )
 
 
-def _screened(signatures: DataFrame, index: Lookup) -> DataFrame:
-    """Keeps most minima that a large index lacks out of the shuffle, by a bounded Bloom filter."""
+def _screened(rows: DataFrame, index: Lookup) -> DataFrame:
+    """Keeps most hashes that a large index lacks out of the shuffle, by a bounded Bloom filter."""
     n_blocks = min(bloom.blocks_for(index.n_rows), _MAX_BLOOM_BLOCKS)
-    layout = bloom.BloomLayout(F.col("minimum"), n_blocks)
+    layout = bloom.BloomLayout(F.col(index.keys[0]), n_blocks)
     blocks = F.broadcast(layout.build(index.table))
-    probed = layout.place(signatures).join(blocks, bloom.BLOCK)
-    return probed.where(bloom.may_hold()).select(*signatures.columns)
+    probed = layout.place(rows).join(blocks, bloom.BLOCK)
+    return probed.where(bloom.may_hold()).select(*rows.columns)
+
+
+def _quoted_shingles(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """``doc, shingle`` for all shingles that some item has too, and few others, without a shuffle.
+
+    A long document thus costs no more to verify than the passages that it quotes.
+    """
+    hash_ = F.xxhash64("shingle").alias("hash")
+    of_items = items.select(F.explode("shingles").alias("shingle"))
+    known = Lookup(of_items.select(hash_).distinct(), "hash")
+    shingles = (
+        docs.select("doc", _words())
+        .select("doc", F.explode(windows(F.col("words"), width, phrase)).alias("shingle"))
+        .select("*", hash_)
+    )
+    quoted = known.join(shingles, "left_semi") if known.is_broadcast else _screened(shingles, known)
+    return quoted.drop("hash")
 
 
 def _verify(candidates: DataFrame, docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """The exact containment of each candidate; only their documents are split into words again."""
     candidates = materialize(candidates)
-    present = (
-        Lookup(candidates.select("doc").distinct(), "doc")
-        .join(docs, "left_semi")
-        .select("doc", _words())
-        .select("doc", F.explode(windows(F.col("words"), width, phrase)).alias("shingle"))
-    )
+    suspects = Lookup(candidates.select("doc").distinct(), "doc").join(docs, "left_semi")
+    present = _quoted_shingles(suspects, items, width)
     return (
         Lookup(items.select("item", "item_id", "size", "shingles"), "item")
         .join(candidates)

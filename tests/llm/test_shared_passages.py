@@ -2,7 +2,10 @@
 
 import random
 
+import pytest
+
 from tableferry.llm import decontamination, near_duplicates
+from tableferry.operators import lookup
 from tests.llm import plain
 from tests.llm.texts import column, documents, prose
 from tests.support.tables import assert_same_rows, tuples
@@ -58,3 +61,23 @@ def test_a_template_does_not_pair_its_items_with_every_text(spark, monkeypatch):
     assert found == list(map(sorted, plain.contained_items(texts, items)))
     assert found == [[7], [9], list(range(50, 60)), *[[]] * 100]
     assert verified[0].count() == 12
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
+def test_only_the_quoted_part_of_a_long_text_is_shuffled(spark, monkeypatch, broadcast_bytes):
+    shuffled, quoted_shingles = [], decontamination._quoted_shingles
+
+    def watched(*arguments):
+        shuffled.append(quoted_shingles(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(decontamination, "_quoted_shingles", watched)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    item = numbered("item", 24)
+    texts = [f"{numbered(f'd{n}', 1000)} {item}" for n in range(30)]
+
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    flagged = decontamination.flag_contaminated(documents(spark, texts), benchmark)
+
+    assert column(flagged, "containment") == [1.0] * len(texts)
+    assert 20 <= shuffled[0].count() / len(texts) < 50
