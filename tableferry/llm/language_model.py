@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.batches import (
     PART_SCHEMA,
+    SMALL_BATCHES,
     bytes_of,
     offsets_of,
     over_texts,
@@ -35,6 +36,7 @@ from tableferry.llm.batches import (
 )
 from tableferry.llm.columns import spare_name, text_of
 from tableferry.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
+from tableferry.session import prefer_settings
 from tableferry.sources.workspace import materialize, materialize_and_measure
 
 # No word is empty, so the end token cannot be mistaken for one.
@@ -105,6 +107,7 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from every ``text``; a repeated row counts again, and no row is needed."""
+    prefer_settings(docs.sparkSession, SMALL_BATCHES)
     texts = docs.select(text_of().alias("text"))
     counts, totals = materialize_and_measure(
         _count_tokens(texts, training.shapes),
@@ -132,6 +135,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just its end token. Rows are scored on their own, whatever their ids.
     Only uncommon words are shuffled; adaptive execution splits any of them that is hot here.
     """
+    prefer_settings(docs.sparkSession, SMALL_BATCHES)
     lexicon, network, log_masses = model.lexicon, model.network, np.log(model.masses)
     log_normalisers = network.log_normalisers()
 
