@@ -145,9 +145,10 @@ def labelled_tokens(
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add ``secrets``: the spans ``kind, start, end`` in code points from 0, the end exclusive.
 
-    They are ordered by start and then by ``KINDS``, and may overlap. An ``assign`` span is the
-    assigned value. A ``random`` span is reported unless a pattern's span already holds it. Null and
-    empty texts have none, and repeated rows get the same spans.
+    They are ordered by start and then by ``KINDS``, and may overlap. An ``assign`` span runs from
+    the name, such as ``token``, to the end of its value. A ``random`` span is reported unless a
+    pattern's span already holds it. Null and empty texts have none, and repeated rows get the same
+    spans.
     """
     return with_fields(
         docs, F.struct(let(text_of(), lambda text: _spans(text, model)).alias("secrets"))
@@ -155,11 +156,14 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mark: str = "[SECRET]") -> DataFrame:
-    """Replace each stretch of ``text`` that spans cover with ``mark``; a null text stays null."""
+    """Replace each stretch of ``text`` that spans cover with ``mark``; a null text stays null.
+
+    An assignment keeps its name and loses only its value.
+    """
 
     def redacted(text: Column) -> Column:
         return let(
-            _spans(text, model),
+            _spans(text, model, values_only=True),
             lambda spans: F.when(F.size(spans) > 0, _without(text, spans, mark)),
         )
 
@@ -189,10 +193,10 @@ def _chances(counts: Counter) -> dict[tuple[str, str], float]:
     return chances
 
 
-def _spans(text: Column, model: RandomnessModel) -> Column:
+def _spans(text: Column, model: RandomnessModel, values_only: bool = False) -> Column:
     def assigned_length(match: Column) -> Column:
         length = F.length(F.regexp_replace(match, f"^{ASSIGNMENT}", ""))
-        return F.when(length >= MIN_ASSIGNED_LENGTH, length)
+        return F.when(length >= MIN_ASSIGNED_LENGTH, length if values_only else F.length(match))
 
     def random_length(match: Column) -> Column:
         return F.when(model.is_random(match), F.length(match))

@@ -13,6 +13,7 @@ import corpus_pipeline
 from tableferry.llm import queries, statements
 from tableferry.session import side_by_side
 from tests.llm import plain
+from tests.llm.texts import documents
 from tests.support.tables import assert_same_rows, read_rows, run_duckdb
 
 WITHOUT_PYTHON = (
@@ -117,6 +118,24 @@ def test_contamination_secrets_and_pseudonyms(results, docs, sample_dir):
         assert not any(value in row.text for value in re.findall(r"\S+@|555-\d{4}", doc["text"]))
 
 
+def test_an_assignment_is_listed_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("😀 PassWord': 'abc.12' ok", (1, 0, 0), "assign:2:20"),
+        ("password = abcde", (0, 0, 0), ""),
+        ("token=token = abcdefgh", (0, 0, 0), ""),
+        (f'my_token = "{"a" * 24}"', (1, 0, 1), "assign:3:36,hex:12:36"),
+        (f"apikey:AKIA{'B' * 16} secret==12345", (2, 1, 0), "assign:0:27,access:7:27,assign:28:41"),
+        (f"{'0' * 23}api_key=abcdef", (1, 0, 1), "hex:0:24,assign:23:37"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [text for text, *_ in cases])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
+        (n, *counts, digest(listed.encode()), listed) for n, (_, counts, listed) in enumerate(cases)
+    ]
+
+
 def test_quality_verdicts_follow_the_labels(results, docs, sample_dir):
     rows = {row.doc_id: row for row in results[queries.quality_verdicts][1]}
     assert [row[1:7] for row in rows.values()] == [plain.rule_figures(doc["text"]) for doc in docs]
