@@ -215,7 +215,10 @@ def test_forecast_covers_exactly_the_due_files_of_each_wave(spark, data_dir):
 
 
 def test_a_window_is_shared_by_the_transfers_in_flight_but_holds_the_slowest(spark):
-    model = models.CopyModel(["cold"], math.log(2), {"tier_0": math.log(50)})
+    tier_effects = spark.createDataFrame(
+        [("cold", math.log(50), 0.0)], "tier string, effect double, large_effect double"
+    )
+    model = models.CopyModel(math.log(2), {}, tier_effects)
     transfers = spark.range(200).selectExpr(
         "id % 2 pair_id",
         "1L length",

@@ -75,15 +75,23 @@ class ThrottledStore(FileStore):
 class DyingStore(FileStore):
     """The first attempt of each task lands two files, then its process dies amid the third."""
 
-    n_writes = 0
+    n_writes = n_landed = 0
 
     def write(self, location, blocks):
         self.n_writes += 1
         if self.n_writes == 3 and TaskContext.get().attemptNumber() == 0:
             super().write(location, [b"half"])
+            # A task copies files side by side, so the first two may still be on their way.
+            deadline = time.monotonic() + 30
+            while self.n_landed < 2 and time.monotonic() < deadline:
+                time.sleep(0.001)
             os._exit(1)
         super().write(location, blocks)
 
+    def move(self, location, target):
+        super().move(location, target)
+        self.n_landed += 1
+
 
 class SlowStore(FileStore):
     def write(self, location, blocks):
