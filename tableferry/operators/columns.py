@@ -6,8 +6,16 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, TimestampNTZType, TimestampType
-
+from pyspark.sql.types import (
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from tableferry.functions.ordinals import from_ordinal, has_ordinal, to_ordinal
 from tableferry.functions.times import floor_to_second, format_micros
 from tableferry.operators.records import RECORD_KEY, changed_records, value_columns
 from tableferry.operators.sides import SIDES, side_counts, stack_sides
@@ -64,22 +72,23 @@ def _text_cause(before: pd.Series, after: pd.Series) -> pd.Series:
 def compare_profiles(source: DataFrame, destination: DataFrame) -> DataFrame:
     """Each column's nulls, exact distinct values, least and greatest value on both sides.
 
-    Each side is read once, however wide it is. A cell travels in the slot for its type, so values
-    keep their own order, and a shuffled row grows with the number of types and not of columns.
+    Each side is read once, however wide it is. A task holds a row for each distinct cell, in which
+    empty slots take up room too. So exact numbers, dates and times share one slot, as ordinals.
+    Other cells travel in the slot for their type. Either way values keep their own order.
     """
     rows = stack_sides(source, destination)
     fields = [rows.schema[name] for name in source.columns if name != "pair_id"]
-    kinds = dict.fromkeys(field.dataType for field in fields)
-    slots = {f"slot_{n}": kind for n, kind in enumerate(kinds)}
+    kinds = dict.fromkeys(map(_slot_type, fields))
+    slots = {kind: f"slot_{n}" for n, kind in enumerate(kinds)}
     cells = F.array(*[_slotted_cell(place, field, slots) for place, field in enumerate(fields)])
     figures = {
-        f"{side}_{name}": _figure(name, side, slots) for name in _FIGURES for side in SIDES
+        f"{side}_{name}": _figure(name, side, fields, slots) for name in _FIGURES for side in SIDES
     }
     column_name = F.lit([field.name for field in fields])[F.col("place")].alias("column_name")
     agree = " AND ".join(f"source_{name} <=> destination_{name}" for name in _FIGURES)
     return (
         rows.select("pair_id", "is_source", F.inline(cells))
-        .groupBy("pair_id", "place", *slots)
+        .groupBy("pair_id", "place", *slots.values())
         .agg(*side_counts())
         .groupBy("pair_id", "place")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
@@ -87,24 +96,38 @@ def compare_profiles(source: DataFrame, destination: DataFrame) -> DataFrame:
     )
 
 
-def _slotted_cell(place: int, field: StructField, slots: dict[str, DataType]) -> Column:
+def _slot_type(field: StructField) -> DataType:
+    return LongType() if has_ordinal(field.dataType) else field.dataType
+
+
+def _slotted_cell(place: int, field: StructField, slots: dict[DataType, str]) -> Column:
+    value = F.col(field.name)
+    if has_ordinal(field.dataType):
+        value = to_ordinal(value, field.dataType)
     values = [
-        (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-        for slot, kind in slots.items()
+        (value if kind == _slot_type(field) else F.lit(None).cast(kind)).alias(slot)
+        for kind, slot in slots.items()
     ]
     return F.struct(F.lit(place).alias("place"), *values)
 
 
-def _figure(name: str, side: str, slots: dict[str, DataType]) -> Column:
+def _figure(name: str, side: str, fields: list[StructField], slots: dict[DataType, str]) -> Column:
     """An aggregate over a column's distinct values and their numbers of rows on that side."""
-    count, is_null = F.col(f"{side}_count"), reduce(operator.and_, map(F.isnull, slots))
+    count, is_null = F.col(f"{side}_count"), reduce(operator.and_, map(F.isnull, slots.values()))
     if name == "nulls":
         return F.sum(F.when(is_null, count).otherwise(0))
     if name == "distinct":
         return F.count_if((count > 0) & ~is_null)
     extreme = F.min if name == "min" else F.max
+
+    def text(field: StructField) -> Column:
+        value = extreme(F.when(count > 0, F.col(slots[_slot_type(field)])))
+        if has_ordinal(field.dataType):
+            value = from_ordinal(value, field.dataType)
+        return _as_text(value, field.dataType)
+
     return F.coalesce(
-        *[_as_text(extreme(F.when(count > 0, F.col(slot))), kind) for slot, kind in slots.items()]
+        *[F.when(F.col("place") == place, text(field)) for place, field in enumerate(fields)]
     )
 
 
