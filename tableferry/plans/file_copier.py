@@ -25,12 +25,16 @@ from tableferry.sources.workspace import checkpoint_and_measure, empty_table
 
 LARGE_FILE_BYTES = 256 << 20
 
+# A store without threads of its own may be a quick disk or a slow mount. Its first copies tell.
+_PATIENCE_SECONDS = 0.1
+
 
 @dataclass(frozen=True)
 class FileCopier:
     """Makes the copies of a plan with ``concurrency`` transfers in flight, shared by the tasks.
 
-    A task only starts fewer while the buffers of large files take up its ``buffer_bytes``.
+    A task only starts fewer while the buffers of large files take up its ``buffer_bytes``, or while
+    a local store is so quick that one small copy after another keeps its core busy.
 
     Every step can be repeated, by a retried task or by a restarted job: a file that has already
     landed is recognised and left alone.
@@ -114,6 +118,7 @@ class FileCopier:
             OUTCOME_SCHEMA,
             threads_per_task(files.sparkSession, tasks, self.concurrency),
             MemoryLimit(self.buffer_bytes, lambda row: store.buffer_bytes(row["length"])),
+            patience=_PATIENCE_SECONDS if store.threads == 1 else 0,
         )
         return _stored(outcomes)
 

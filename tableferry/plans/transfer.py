@@ -27,9 +27,10 @@ class CopyOptions:
     """How files are copied.
 
     ``concurrency`` is the number of transfers in flight on the whole cluster. A task only starts
-    fewer while the buffers of large files take up its ``buffer_mb``. A transfer that fails in a way
-    that may pass gets up to ``max_tries``. With ``compare_lengths`` a file is also copied if the
-    destination has it with another length, which mends cut-off copies that look new.
+    fewer while the buffers of large files take up its ``buffer_mb``, or while small copies on a
+    local store hardly wait. A transfer that fails in a way that may pass gets up to ``max_tries``.
+    With ``compare_lengths`` a file is also copied if the destination has it with another length,
+    which mends cut-off copies that look new.
     """
 
     concurrency: int = 4000

@@ -1,6 +1,7 @@
 """Runs storage calls for the rows of a DataFrame on the executors."""
 
 import math
+import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,6 +21,8 @@ BYTES_PER_TASK = 1 << 30
 _LEAST_SHARE = 1 / 128
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 4 << 20
+# A call that moves more than this is always worth a thread.
+_SMALL_CALL_BYTES = 1 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -58,17 +61,19 @@ def for_each_row(
     schema: str,
     threads: int = 1,
     memory: MemoryLimit = MemoryLimit(),
+    patience: float = 0,
 ) -> DataFrame:
     """Call ``action(**row)`` for every row and return the tuples it yields as ``schema``.
 
     Each task keeps up to ``threads`` calls in flight, which hides the latency of remote storage.
+    ``patience`` is as in ``map_ahead``.
     """
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arguments = (row for batch in batches for row in batch.to_pylist())
-        calls = map_ahead(lambda row: _started(action(**row)), arguments, threads, memory)
+        calls = map_ahead(lambda row: _started(action(**row)), arguments, threads, memory, patience)
         for chunk in _chunks(chain.from_iterable(calls)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
@@ -91,8 +96,14 @@ def map_ahead(
     items: Iterable[Item],
     threads: int,
     memory: MemoryLimit = MemoryLimit(),
+    patience: float = 0,
 ) -> Iterator[Result]:
-    """Like ``map``, with up to ``threads`` calls running and as many again done or waiting."""
+    """Like ``map``, with up to ``threads`` calls running and as many again done or waiting.
+
+    Threads only help calls that wait; others just contend for the interpreter's lock. So with
+    ``patience``, small calls are made one by one until they have waited that many seconds longer
+    than they have worked. From then on, or from the first large call, threads take all the rest.
+    """
     if threads == 1:
         yield from map(function, items)
         return
@@ -101,6 +112,11 @@ def map_ahead(
         held = 0
         for item in items:
             needed = memory.needed(item)
+            if patience > 0 and needed <= _SMALL_CALL_BYTES and not in_flight:
+                result, worked, waited = _timed(function, item)
+                patience += worked - waited
+                yield result
+                continue
             while in_flight and (len(in_flight) >= 2 * threads or held + needed > memory.limit):
                 call, freed = in_flight.popleft()
                 held -= freed
@@ -111,6 +127,14 @@ def map_ahead(
             yield in_flight.popleft()[0].result()
 
 
+def _timed(function: Callable[[Item], Result], item: Item) -> tuple[Result, float, float]:
+    """The result of the call, and the seconds that it spent on the processor and off it."""
+    began, used = time.perf_counter(), time.thread_time()
+    result = function(item)
+    worked = time.thread_time() - used
+    return result, worked, time.perf_counter() - began - worked
+
+
 def _started(results: Iterable[tuple]) -> Iterator[tuple]:
     """Produce the first chunk of a call now and the rest on demand, so memory stays bounded."""
     remaining = iter(results)
