Size later listing passes by the folders found

Symptom: transfer_restart spends far more CPU on listing the store than reading its folders takes.
Evidence: Passes after the first were sized as if every waiting folder held 64 more. That started 110 Python tasks for 6,815 mostly small folders, which took 11.6 task seconds.
Fix: Such a pass still takes every core, but gets more tasks only in proportion to the folders that are waiting. Each walk stays bounded and hands back what it does not reach.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1511 -> 1032 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6577 -> 4351 s, shuffle 2.55 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.06 GB, longest task 83 -> 63 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 1 GB of input CPU 1385 -> 1004 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.paths import relative_to
@@ -88,7 +88,7 @@ def list_files(
         if not seen["folders"]:
             break
         pending = found.where(kind == "folder").selectExpr("root", "location AS folder")
-        tasks = task_count(spark, seen["folders"] * folders_per_walk)
+        tasks = _walk_tasks(spark, seen["folders"], folders_per_walk)
         starts = pending.repartition(tasks, "folder")
 
     found = reduce(DataFrame.unionByName, passes)
@@ -101,6 +101,16 @@ def list_files(
     )
 
 
+def _walk_tasks(spark: SparkSession, n_folders: int, folders_per_walk: int) -> int:
+    """Walks that may be long get every core, but further tasks go by the folders that are known.
+
+    Most folders of a tree lie near its leaves, and listing one costs far less than starting a task.
+    """
+    if_all_are_long = task_count(spark, n_folders * folders_per_walk)
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(if_all_are_long, cores), task_count(spark, n_folders))
+
+
 def _walk(
     store: FileStore, budget: int, marker: str | None, root: str, folder: str
 ) -> Iterator[tuple]:

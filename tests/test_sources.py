@@ -1,11 +1,12 @@
 """Listings, file access and working folders."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tableferry.sources import file_store
+from tableferry.sources import file_store, file_tasks
 from tableferry.sources.file_store import FileStore, Staging
 from tableferry.sources.file_tasks import for_each_row
 from tableferry.sources.listing import list_files
@@ -32,6 +33,24 @@ def test_a_tree_larger_than_one_walk_is_listed_in_full(spark, tmp_path):
     assert_same_rows(listing.complete().files, expected)
 
 
+@pytest.mark.parametrize(("folders_per_core", "tasks_per_core"), [(25, 1), (200, 2)])
+def test_listing_tasks_grow_with_the_folders_found(
+    spark, tmp_path, monkeypatch, folders_per_core, tasks_per_core
+):
+    monkeypatch.setattr(file_tasks, "FILES_PER_TASK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"day={day}/part" for day in range(folders_per_core * cores)]
+    store = lay_out(tmp_path, {f"a/c/t/{name}": File(b"") for name in names})
+    (tmp_path / "a/c/t/empty").mkdir()
+    roots = spark.createDataFrame([("a/c/t",), ("a/c/t",), ("a/c/absent",)], "root string")
+
+    files = list_files(store, roots, folders_per_walk=16).complete().files
+    assert_same_rows(files.select("rel_path"), [(name,) for name in names])
+    # Each pass is stored in a folder of its own, with one file per task.
+    tasks = Counter(Path(file).parent for file in files.inputFiles())
+    assert max(tasks.values()) == tasks_per_core * cores
+
+
 def test_files_move_in_bounded_blocks_and_unchanged(tmp_path, monkeypatch):
     monkeypatch.setattr(file_store, "BLOCK_BYTES", 4)
     store = lay_out(tmp_path, {"a/c/from/f.gz": File(b"0123456789")})
